@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from repairlens.cases.findings import gather
 from repairlens.functions.predicates import any_of
 from repairlens.operators.joins import lookup
+from repairlens.operators.skew import hot_keys
 from repairlens.rules import Rules
 from repairlens.schemas import LABEL
 from repairlens.sources.feeds import Feeds
@@ -53,13 +54,17 @@ class Check:
         """True for the rows that are in scope and fail."""
         return self.scope(rules) & self.fails(rules) if self.scope else self.fails(rules)
 
+    def rows(self, feeds: Feeds) -> DataFrame:
+        """The rows that the check looks at."""
+        return self.feed(feeds).where(self.scope(feeds.rules)) if self.scope else self.feed(feeds)
+
     def run(self, feeds: Feeds) -> DataFrame:
         """The failing rows, with the explaining columns and the label."""
-        rows = self.feed(feeds)
-        failing = _with_evidence(rows, [self], build_evidence(feeds, [self])).where(
-            self.condition(feeds.rules)
+        rows = self.rows(feeds)
+        informed = _with_evidence(rows, [self], build_evidence(feeds, [self]))
+        return informed.where(self.fails(feeds.rules)).select(
+            *rows.columns, *self.shows(), F.lit(self.label).alias(LABEL)
         )
-        return failing.select(*rows.columns, *self.shows(), F.lit(self.label).alias(LABEL))
 
 
 def evidence(keys: tuple[str, ...]) -> Callable[[View], Evidence]:
@@ -84,9 +89,10 @@ def build_evidence(feeds: Feeds, checks: Iterable[Check]) -> dict[Evidence, Data
 def _with_evidence(
     rows: DataFrame, checks: Iterable[Check], tables: Mapping[Evidence, DataFrame]
 ) -> DataFrame:
+    informed = rows
     for item in _needed_by(checks):
-        rows = lookup(rows, tables[item], item.keys)
-    return rows
+        informed = lookup(informed, tables[item], item.keys, hot_keys(rows, item.keys))
+    return informed
 
 
 def run_checks(
@@ -105,10 +111,10 @@ def run_checks(
         passes.setdefault((each.feed, each.scope), []).append(each)
 
     results = []
-    for (feed, scope), together in passes.items():
-        rows = feed(feeds).where(scope(feeds.rules)) if scope else feed(feeds)
+    for together in passes.values():
         labels = F.array(*[F.when(each.fails(feeds.rules), each.label) for each in together])
-        judged = _with_evidence(rows, together, tables).withColumn(LABEL, F.explode(labels))
+        informed = _with_evidence(together[0].rows(feeds), together, tables)
+        judged = informed.withColumn(LABEL, labels).withColumn(LABEL, F.explode(LABEL))
         results.append(judged.where(F.isnotnull(LABEL)))
     return gather(results, schema)
 

@@ -32,7 +32,8 @@ def rma_number_of(workorder: Column) -> Column:
 
 def workorder_suffix(workorder: Column) -> Column:
     """The text after the first ``RMA``, up to a line feed; null if there is no ``RMA``."""
-    return F.when(workorder.contains("RMA"), F.regexp_extract(workorder, r"RMA([^\n]*)", 1))
+    rest = F.substr(workorder, F.instr(workorder, "RMA") + len("RMA"))
+    return F.when(workorder.contains("RMA"), F.substring_index(rest, "\n", 1))
 
 
 def workorder_items(workorder: Column) -> tuple[Column, Column]:

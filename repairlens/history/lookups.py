@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from repairlens.functions.keys import as_whole_number, clean_serial
-from repairlens.operators.joins import lookup, lookup_all, matched
+from repairlens.operators.joins import Hot, lookup, lookup_all, matched
 from repairlens.operators.latest import latest_per_key
+from repairlens.operators.skew import hot_keys
 from repairlens.schemas import RECORD_KEY, UNIT_KEY
 
 EVENT_ORDER = ("status_at", "id")
@@ -53,9 +54,9 @@ def latest_events(history: DataFrame, key: tuple[str, ...] = RECORD_KEY) -> Data
     return latest_per_key(history.select(*key, "id", "status", "status_at"), key, EVENT_ORDER)
 
 
-def by_unit_key(history: DataFrame, units: DataFrame) -> DataFrame:
+def by_unit_key(history: DataFrame, units: DataFrame, hot: Hot = ()) -> DataFrame:
     """Re-key a history from portal ids to unit keys, pooling the records that share one."""
-    return matched(history, units, RECORD_KEY).drop(*RECORD_KEY)
+    return matched(history, units, RECORD_KEY, hot).drop(*RECORD_KEY)
 
 
 def with_current_status(
@@ -77,7 +78,8 @@ def with_current_status(
     current = latest_events(_with_clean_key(history, key), key).select(
         *key, *[F.col(source).alias(name) for source, name in added.items()]
     )
-    return lookup(_with_clean_key(base, key), current, key)
+    base = _with_clean_key(base, key)
+    return lookup(base, current, key, hot_keys(base, key))
 
 
 def with_milestone_date(

@@ -12,6 +12,7 @@ from repairlens.operators.frames import record, rows_of, stack
 from repairlens.operators.joins import lookup, matched
 from repairlens.operators.latest import latest_per_key
 from repairlens.operators.ordered import OrderedRows, as_of_join, max_of, numbered, sum_of
+from repairlens.operators.skew import hot_keys
 from repairlens.schemas import RECORD_KEY, UNIT_KEY
 from repairlens.sources.feeds import Feeds
 
@@ -88,7 +89,8 @@ def status_moves(history: DataFrame) -> DataFrame:
 
 def status_at_checkin(feeds: Feeds) -> DataFrame:
     """Each step with the repair status that the portal showed when the step began."""
-    events = by_unit_key(feeds.repairs.where(F.isnotnull("status_at")), feeds.distinct_units)
+    dated = feeds.repairs.where(F.isnotnull("status_at"))
+    events = by_unit_key(dated, feeds.distinct_units, hot_keys(feeds.repairs, RECORD_KEY))
     steps = feeds.steps.select("step_id", *UNIT_KEY, "datetime_checkin")
     return as_of_join(steps, F.col("datetime_checkin"), events, UNIT_KEY, EVENT_ORDER).select(
         *steps.columns,

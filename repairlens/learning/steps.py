@@ -26,6 +26,7 @@ from repairlens.learning.models import (
     with_probability,
 )
 from repairlens.operators.joins import lookup, matched
+from repairlens.operators.skew import hot_keys
 from repairlens.schemas import STEP_KEY
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import materialize
@@ -99,7 +100,8 @@ def late_entry_risk(feeds: Feeds, training_end: datetime) -> Learned:
     """The chance that a diagnosis step gets a late entry, from what is known at its checkout."""
     closed = feeds.steps.where(is_diagnosis(feeds.rules) & F.isnotnull("datetime_checkout"))
     is_late = F.bool_or(holds(check_late_parameters.fails(feeds.rules))).alias("is_late")
-    steps = _per_step(lookup(closed, evidence.step_entries.build(feeds), STEP_KEY), is_late)
+    entries = evidence.step_entries.build(feeds)
+    steps = _per_step(lookup(closed, entries, STEP_KEY, hot_keys(closed, STEP_KEY)), is_late)
     description = tokens(
         operation=F.col("operation"),
         kind=F.col("sn_attr_code"),

@@ -1,9 +1,11 @@
-"""Equi-joins in which a null key matches a null key, shaped so that a hot key can be split.
+"""Equi-joins in which a null key matches a null key, and in which a hot key is split over tasks.
 
-Adaptive execution can split an oversized partition on the left of any of these joins, but on the
-right only for an inner join. So the right side is either reduced to one row per key beforehand or
-joined as an inner join. No join is hinted: Spark broadcasts a side only when it measures below the
-session's threshold, and shuffles otherwise.
+Keys passed as ``hot``, from :func:`repairlens.operators.skew.hot_keys` on the left side, are salted.
+Any other oversized partition is left to adaptive execution, which can split the left side of all
+these joins but the right side only of an inner one. So a right side is either reduced to few rows
+per key beforehand or joined as an inner join.
+
+No join is hinted: Spark broadcasts a side only if it is below the session's size threshold.
 """
 
 from collections.abc import Sequence
@@ -12,41 +14,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.operators.frames import stack
+from repairlens.operators.skew import SALT, hot_keys, salted
+
+Keys = Sequence[str]
+Hot = Sequence[int]
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Keys, hot: Hot, how: str) -> DataFrame:
+    if hot:
+        return _join(*salted(left, right, keys, hot), [*keys, SALT], (), how).drop(SALT)
     right_names = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(name)) for key, name in right_names.items()]
     joined = left.join(right.withColumnsRenamed(right_names), same_keys, how)
     return joined.drop(*right_names.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
     """Add the columns of a table that has few rows per key; they are null without a match."""
-    return _join(rows, table, keys, "left")
+    return _join(rows, table, keys, hot, "left")
 
 
-def matched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matched(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
     """One row for each row and partner in ``other``, with the columns of both."""
-    return _join(rows, other, keys, "inner")
+    return _join(rows, other, keys, hot, "inner")
 
 
-def with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
     """The rows that have a partner in ``other``. Repeats in ``other`` change nothing."""
-    return _join(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return _join(rows, other.select(*keys).distinct(), keys, hot, "left_semi")
 
 
-def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
     """The rows that have no partner in ``other``, with all their copies."""
-    return _join(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return _join(rows, other.select(*keys).distinct(), keys, hot, "left_anti")
 
 
-def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_all(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
     """The result of :func:`lookup`, for a table in which one key may have very many rows."""
-    return stack([matched(rows, table, keys), without_match(rows, table, keys)])
+    found = matched(table, rows, keys, hot_keys(table, keys))
+    return stack([without_match(rows, table, keys), found])
 
 
-def with_repeated_key(rows: DataFrame, keys: Sequence[str], count_column: str) -> DataFrame:
+def with_repeated_key(rows: DataFrame, keys: Keys, count_column: str) -> DataFrame:
     """The rows whose key occurs more than once, with the number of rows that have it."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias(count_column))
-    return matched(rows, counts.where(F.col(count_column) > 1), keys)
+    return matched(rows, counts.where(F.col(count_column) > 1), keys, hot_keys(rows, keys))

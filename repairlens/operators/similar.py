@@ -63,7 +63,9 @@ def _signed(rows: DataFrame, text: str, distance: int, slack: int, is_small: Col
     signatures = F.when(is_small, F.array(F.lit(0).cast("long"))).otherwise(
         F.concat(short.otherwise(none), long.otherwise(none))
     )
-    return rows.withColumn("_signature", F.explode(signatures)).drop("_is_small")
+    # Spark sizes partitions by their rows before the expansion, which would leave too few of them.
+    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), text)
+    return spread.withColumn("_signature", F.explode(signatures)).drop("_is_small")
 
 
 def _measured(pairs: DataFrame, probe: str, target: str, distance: int) -> DataFrame:

@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets a join skip sorting its wide side wherever the other side's partitions measure small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128MB",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

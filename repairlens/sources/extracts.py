@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from repairlens.functions.times import combine_date_time, moment
 from repairlens.operators.frames import conform
@@ -47,13 +48,20 @@ def row_time(table: str) -> Column:
     return combine_date_time(time, F.col("event_time")) if table == "repair_status" else time
 
 
+@functools.lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    """Reading a Parquet footer takes a Spark job, so it is done once per state of the table."""
+    return spark.read.parquet(path).schema
+
+
 def read_table(
     spark: SparkSession, folder: str, name: str, csv: CsvOptions = CsvOptions()
 ) -> DataFrame:
     """Read ``<name>.parquet``, ``<name>.csv`` or the source system's export, in that order."""
     parquet_path = f"{folder}/{name}.parquet"
-    if files.exists(spark, parquet_path):
-        return conform(spark.read.parquet(parquet_path), TABLES[name], parquet_path)
+    if (modified_at := files.modified_at(spark, parquet_path)) is not None:
+        reader = spark.read.schema(_stored_schema(spark, parquet_path, modified_at))
+        return conform(reader.parquet(parquet_path), TABLES[name], parquet_path)
     for file_name in filter(None, (f"{name}.csv", EXPORT_FILES.get(name))):
         path = f"{folder}/{file_name}"
         if files.exists(spark, path):

@@ -17,6 +17,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder last changed, or None if it is not there."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = locate(spark, pattern)

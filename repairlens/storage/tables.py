@@ -1,6 +1,6 @@
 """Parquet tables that take changes batch by batch, at a cost that follows the batch's size."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from repairlens.operators.frames import conform, empty
 from repairlens.operators.joins import without_match
 from repairlens.operators.latest import latest_per_key
+from repairlens.operators.skew import hot_keys
 from repairlens.storage import versions
 
 _FOLDED = "-folded"
@@ -33,10 +34,14 @@ class BatchTable:
         with versions.publish(self.spark, f"{self.folder}/batch-{batch_id}") as path:
             conform(rows, self.schema).write.parquet(path)
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        batches = versions.current_by_name(self.spark, self.folder)
-        return read_parquet(self.spark, list(batches.values()), self.schema)
+    def read(self, batch_ids: Container[int] | None = None) -> DataFrame:
+        """The rows of all complete batches, or of those with the given ids."""
+        paths = [
+            path
+            for name, path in versions.current_by_name(self.spark, self.folder).items()
+            if batch_ids is None or int(name.removeprefix("batch-")) in batch_ids
+        ]
+        return read_parquet(self.spark, paths, self.schema)
 
 
 @dataclass(frozen=True)
@@ -85,7 +90,9 @@ class KeyedTable:
         """The initial rows whose key has no change; their precedence is null."""
         newest = versions.complete(self.spark, f"{self.folder}/initial")[-1:]
         initial = read_parquet(self.spark, newest, self.schema)
-        return without_match(initial, self._changes(), self.keys) if newest else initial
+        if not newest:
+            return initial
+        return without_match(initial, self._changes(), self.keys, hot_keys(initial, self.keys))
 
     def read(self) -> DataFrame:
         """The table as it stands."""

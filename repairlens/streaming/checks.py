@@ -7,10 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repairlens.cases.compare import new_cases
 from repairlens.cases.ledgers import DatedLedger
 from repairlens.checks import standard
 from repairlens.checks.framework import Check, build_evidence, run_checks
 from repairlens.checks.suite import Suite
+from repairlens.operators.frames import stack
+from repairlens.operators.joins import matched
+from repairlens.operators.skew import hot_keys
 from repairlens.rules import Rules
 from repairlens.schemas import STEP_FINDING, STEP_KEY
 from repairlens.session import concurrently
@@ -70,39 +74,34 @@ def case_ledger(
     return StreamJob(spark, folder, writer, ledger.load)
 
 
+def _late_pairs(steps: DataFrame, entries: DataFrame) -> DataFrame:
+    steps = steps.select(*STEP_KEY, "step_id", "datetime_checkout").dropna()
+    entries = entries.select(*STEP_KEY, "parameter_id", "datetime_script").dropna()
+    pairs = matched(entries, steps, STEP_KEY, hot_keys(entries, STEP_KEY))
+    return pairs.where(F.col("datetime_script") > F.col("datetime_checkout"))
+
+
 def late_entries(
-    raw_steps: DataFrame,
-    raw_entries: DataFrame,
-    folder: str,
-    rules: Rules = Rules(),
-    salts: int = 8,
+    raw_steps: DataFrame, raw_entries: DataFrame, folder: str, rules: Rules = Rules()
 ) -> StreamJob:
     """Store each entry made after its diagnosis step's checkout, whichever of them arrives first.
 
-    Both sides drop their repeats before the join, so each match is stored once. A step's entries
-    are spread over ``salts`` state partitions, each of which gets a copy of the step; the number
-    must not change while the folder is in use.
+    Either side may be late by any amount, so both must be kept for good. A stream-stream join would
+    keep them row by row in its state store, where a hot key cannot be split. Here they go into a
+    narrow Parquet table instead, which each batch is joined with.
     """
     spark = raw_steps.sparkSession
-    steps = (
-        with_clean_serial(raw_steps.where(standard.is_diagnosis(rules)))
-        .select(*STEP_KEY, "step_id", "datetime_checkout")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    steps = with_clean_serial(raw_steps.where(standard.is_diagnosis(rules)))
+    arrivals = stack([steps, with_clean_serial(raw_entries)]).select(
+        "step_id", "parameter_id", *STEP_KEY, "datetime_checkout", "datetime_script"
     )
-    entries = (
-        with_clean_serial(raw_entries)
-        .select(*STEP_KEY, "parameter_id", "datetime_script")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("salt", F.pmod(F.hash("parameter_id", "datetime_script"), F.lit(salts)))
-    )
-    late = (
-        steps.join(entries, [*STEP_KEY, "salt"])
-        .where(F.col("datetime_script") > F.col("datetime_checkout"))
-        .select("step_id", "parameter_id", *STEP_KEY, "datetime_checkout", "datetime_script")
-    )
-    path = f"{folder}/table"
-    writer = late.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(late.schema).parquet(path))
+    seen = BatchTable(spark, f"{folder}/seen", arrivals.schema)
+    late = BatchTable(spark, f"{folder}/table", arrivals.schema)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        seen.append(batch.distinct(), batch_id)
+        new, old = seen.read([batch_id]), seen.read(range(batch_id))
+        pairs = stack([_late_pairs(stack([old, new]), new), _late_pairs(new, old)])
+        late.append(new_cases(pairs.distinct(), late.read(range(batch_id))), batch_id)
+
+    return StreamJob(spark, folder, arrivals.writeStream.foreachBatch(match), late.read)

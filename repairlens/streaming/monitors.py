@@ -4,7 +4,7 @@ Each is a streaming aggregate whose changed rows are upserted into a stored tabl
 combined within each input partition first, so a hot key reaches its state as a few rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from repairlens.checks.standard import check_open_rma_present
 from repairlens.functions.predicates import holds
 from repairlens.functions.times import hour_start
 from repairlens.history.lookups import EVENT_ORDER, latest_events
-from repairlens.operators.frames import stack
+from repairlens.operators.frames import empty, stack
 from repairlens.operators.joins import matched
 from repairlens.operators.latest import latest
 from repairlens.schemas import LABEL, RECORD_KEY, STEP_ROW_KEY, UNIT, UNIT_KEY
@@ -25,23 +25,16 @@ from repairlens.streaming.runner import StreamJob
 _BATCH = "batch_id"
 
 
-def _keep_current(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    folder: str,
-    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    deleted: str | None = None,
-) -> StreamJob:
-    """Upsert each batch's changed rows. A replayed batch writes the same rows, which is harmless."""
-    spark = aggregate.sparkSession
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
 
-    def changes(rows: DataFrame, batch_id: int) -> DataFrame:
-        return shape(rows).withColumn(_BATCH, F.lit(batch_id).cast("long"))
 
-    schema = changes(aggregate, 0).schema
-    table = KeyedTable(spark, f"{folder}/table", schema, keys, [_BATCH], deleted)
+def _keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
+    """Upsert each batch's changed rows. A replayed batch writes them again, which is harmless."""
+    spark = aggregate.sparkSession
+    table = KeyedTable(spark, f"{folder}/table", _numbered(aggregate, 0).schema, keys, [_BATCH])
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
-        lambda rows, batch_id: table.merge(changes(rows, batch_id))
+        lambda changed, batch_id: table.merge(_numbered(changed, batch_id))
     )
     return StreamJob(spark, folder, writer, lambda: table.read().drop(_BATCH))
 
@@ -79,30 +72,34 @@ def feed_activity(raw_entries: DataFrame, folder: str) -> StreamJob:
 def open_rma_cases(
     raw_steps: DataFrame, raw_history: DataFrame, static: Feeds, folder: str
 ) -> StreamJob:
-    """Keep the open units that have no step; a step or a closing status withdraws the case."""
-    check, units = check_open_rma_present, materialize(static.distinct_units)
-    first_sightings = with_unit_key(raw_steps).select(*UNIT_KEY).dropDuplicates()
-    sightings = matched(first_sightings, units, UNIT_KEY).select(
-        *RECORD_KEY, F.lit(True).alias("on_floor")
-    )
-    # A sighting may pass for the latest event, but the status of a sighted unit no longer matters.
+    """Keep the open units that have no step; a step or a closing status withdraws the case.
+
+    One aggregate follows both streams: events by portal id, and steps by unit key. A closed repair
+    can be reopened but a step cannot be taken back, so a step's withdrawal outranks every status.
+    """
+    spark, units = raw_steps.sparkSession, materialize(static.distinct_units)
     states = (
-        stack([with_status_time(raw_history), sightings])
-        .groupBy(*RECORD_KEY)
-        .agg(
-            latest(EVENT_ORDER, ["status"])["status"].alias("current_repair_status"),
-            F.bool_or("on_floor").alias("on_floor"),
-        )
+        stack([with_status_time(raw_history), with_unit_key(raw_steps).select(*UNIT_KEY)])
+        .groupBy(*UNIT.names)
+        .agg(latest(EVENT_ORDER, ["status"])["status"].alias("current_repair_status"))
     )
 
-    def as_cases(changed: DataFrame) -> DataFrame:
-        # An outer join reads every changed state even without units, as committing them requires.
-        joined = changed.join(units.withColumn("in_scope", F.lit(True)), [*RECORD_KEY], "left")
-        return joined.select(
-            *UNIT.names,
-            "current_repair_status",
-            F.lit(check.label).alias(LABEL),
-            (~holds(F.col("in_scope") & check.fails(static.rules))).alias("is_withdrawn"),
-        )
-
-    return _keep_current(states, RECORD_KEY, folder, as_cases, deleted="is_withdrawn")
+    def as_changes(changed: DataFrame, batch_id: int) -> DataFrame:
+        is_step = F.isnull("rma_dim_id")
+        statuses = changed.where(~is_step).drop(*UNIT_KEY)
+        sightings = changed.where(is_step).select(*UNIT_KEY, F.lit(True).alias("on_floor"))
+        touched = stack([matched(units, statuses, RECORD_KEY), matched(units, sightings, UNIT_KEY)])
+        verdict = {
+            LABEL: F.lit(check_open_rma_present.label),
+            "is_withdrawn": ~holds(check_open_rma_present.fails(static.rules)),
+            "on_floor": holds(F.col("on_floor")),
+        }
+        return _numbered(touched.withColumns(verdict), batch_id)
+
+    schema = as_changes(empty(spark, states.schema), 0).schema
+    precedence = ["on_floor", _BATCH]
+    table = KeyedTable(spark, f"{folder}/table", schema, RECORD_KEY, precedence, "is_withdrawn")
+    writer = states.writeStream.outputMode("update").foreachBatch(
+        lambda changed, batch_id: table.merge(as_changes(materialize(changed), batch_id))
+    )
+    return StreamJob(spark, folder, writer, lambda: table.read().drop(*precedence))
