@@ -30,9 +30,9 @@ def tokens(**features: Column) -> Column:
     )
 
 
-def magnitude(seconds: Column) -> Column:
-    """A signed duration on a doubling scale: 0, then 1 for about a second, 12 for about an hour."""
-    return (F.signum(seconds) * F.ceil(F.log2(F.abs(seconds) + 1))).cast("int")
+def magnitude(number: Column) -> Column:
+    """A number on a signed doubling scale: 0 gives 0, 1 gives 1, -3 gives -2 and 3,600 gives 12."""
+    return (F.signum(number) * F.ceil(F.log2(F.abs(number) + 1))).cast("int")
 
 
 def fit(weighted: DataFrame, *estimators: Estimator) -> PipelineModel | None:

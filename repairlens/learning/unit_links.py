@@ -8,7 +8,7 @@ it also learns to link nothing.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repairlens.functions.keys import clean_serial, workorder_items
@@ -123,16 +123,25 @@ def _candidates(searches: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _compared(candidates: DataFrame) -> DataFrame:
+    """Describe how well each candidate agrees with its unit, and how it stands among its rivals."""
+
     def gap(step_time: str, portal_time: Column) -> Column:
         seconds = seconds_between(portal_time, F.col(step_time))
         return magnitude((seconds / _SAME_TIME_SECONDS).cast("long"))
 
-    rma_distance = F.levenshtein("rma_text", F.col("portal_rma").cast("string"))
+    # A unit has at most two candidates for each serial within one slip of its own.
+    rivals = Window.partitionBy(*UNIT_KEY)
+    rma_edits = F.levenshtein("rma_text", F.col("portal_rma").cast("string"))
+    rma_distance = F.when(rma_edits.isNotNull(), F.least(rma_edits, F.lit(3)))
+    start_gap = gap("first_step", F.coalesce("first_status", "arrived_at"))
     agreement = tokens(
         serial_distance=F.col("distance"),
-        rma_distance=F.when(rma_distance.isNotNull(), F.least(rma_distance, F.lit(3))),
-        start_gap=gap("first_step", F.coalesce("first_status", "arrived_at")),
+        rma_distance=rma_distance,
+        start_gap=start_gap,
         end_gap=gap("last_step", F.col("last_status")),
+        rivals=magnitude(F.count("*").over(rivals)),
+        nearest_serial=F.col("distance") == F.min("distance").over(rivals),
+        nearest_start=F.abs(start_gap) == F.min(F.abs(start_gap)).over(rivals),
     )
     is_true = F.struct(*UNIT_KEY).eqNullSafe(F.struct("portal_serial", "portal_rma"))
     offered = candidates.where(~(is_true & F.col("is_withheld")))

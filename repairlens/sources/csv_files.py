@@ -12,6 +12,8 @@ from repairlens.functions.parsing import missing_to_null, parse_as
 from repairlens.operators.frames import computed_once, require_columns
 from repairlens.storage import versions
 
+# Quotes are doubled, as in RFC 4180, and no other character is special.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Spark reads an empty field as its null token and a quoted empty field as empty text, then turns
 # the token into null. With a token that no file holds, null and empty text stay apart.
 _NULL_TOKEN = uuid.uuid4().hex
@@ -57,11 +59,7 @@ def read_csv(
     fails the first action, even one that does not use that column.
     """
     reader = spark.read.options(
-        header=True,
-        escape='"',
-        multiLine=options.line_breaks,
-        nullValue=_NULL_TOKEN,
-        mode="FAILFAST",
+        **_DIALECT, multiLine=options.line_breaks, nullValue=_NULL_TOKEN, mode="FAILFAST"
     )
     texts = reader.csv(path)
     if len(texts.inputFiles()) > 1:
@@ -78,9 +76,7 @@ def read_csv(
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV parts from which :func:`read_csv` gets back every value."""
     rows.write.partitionBy(*partition_by).options(
-        header=True,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
+        **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

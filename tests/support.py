@@ -1,20 +1,27 @@
 """Comparing Spark results with DuckDB's, and building small tables."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from repairlens.operators import skew
 from repairlens.schemas import TABLES
 
+# Without this, a small table ends up in one partition and no boundary between two is ever crossed.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     """Tuples as an Arrow table."""
@@ -103,3 +110,17 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def every_key_hot(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make the joins salt every repeated key, however small the input."""
+    limits = {"MIN_INPUT_BYTES": 0, "SAMPLE_SHARE": 1.0, "HOT_ROWS": 2, "SALTS": 7}
+    for name, value in limits.items():
+        monkeypatch.setattr(skew, name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after an action, the plan that ran."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain()
+    return output.getvalue()
