@@ -68,7 +68,7 @@ def sequence_faults(steps: DataFrame) -> DataFrame:
     compared = followed.select(
         *STEP_KEY,
         previous_seq.alias("previous_seq"),
-        (F.col("trans_seq") - 1 - previous_seq).alias("missing_steps"),
+        (F.col("trans_seq") - previous_seq - 1).alias("missing_steps"),
         holds(F.col("began") < F.col("previous.ended")).alias("overlaps_previous"),
     )
     return compared.where((F.col("missing_steps") > 0) | F.col("overlaps_previous"))

@@ -54,3 +54,19 @@ def case_changes(
     """The step cases that were opened, cleared or merely changed since a past moment."""
     feeds, suite = Feeds.read(spark, data_dir), Suite()
     return compare.case_changes(suite.step_findings(feeds.as_of(since)), suite.step_findings(feeds))
+
+
+def new_step_cases(
+    spark: SparkSession, data_dir: str, *, since: datetime = period.PREVIOUS_RUN_TIME
+) -> DataFrame:
+    """The step cases that a run at a past moment would not have had; needs no stored ledger."""
+    feeds, suite = Feeds.read(spark, data_dir), Suite()
+    return compare.new_cases(suite.step_findings(feeds), suite.step_findings(feeds.as_of(since)))
+
+
+def new_rma_cases(
+    spark: SparkSession, data_dir: str, *, since: datetime = period.PREVIOUS_RUN_TIME
+) -> DataFrame:
+    """The RMA cases that a run at a past moment would not have had; needs no stored ledger."""
+    feeds, suite = Feeds.read(spark, data_dir), Suite()
+    return compare.new_cases(suite.rma_findings(feeds), suite.rma_findings(feeds.as_of(since)))

@@ -4,8 +4,10 @@ from repairlens.checks.sql import (
     ALL_FINDINGS_SQL,
     CHECK_LIST_SQL,
     EARLIER_STEP_FINDINGS_SQL,
+    RMA_FINDINGS_SQL,
     STEP_COLUMNS,
     STEP_FINDINGS_SQL,
+    as_of,
 )
 
 
@@ -14,6 +16,9 @@ def unknown_to(known: str, findings: str) -> str:
     return f"SELECT * FROM ({findings}) f ANTI JOIN ({known}) k ON f IS NOT DISTINCT FROM k"
 
 
+NEW_STEP_CASES_SQL = unknown_to(EARLIER_STEP_FINDINGS_SQL, STEP_FINDINGS_SQL)
+NEW_RMA_CASES_SQL = unknown_to(as_of("2023-08-17", RMA_FINDINGS_SQL), RMA_FINDINGS_SQL)
+
 FOLDED_FINDINGS_SQL = f"""
 SELECT {STEP_COLUMNS}, string_agg(dh_failure, ' | ' ORDER BY check_order) AS dh_failure
 FROM ({STEP_FINDINGS_SQL}) JOIN ({CHECK_LIST_SQL}) USING (dh_failure)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from repairlens.checks.framework import evidence
 from repairlens.history.lookups import first_milestones, latest_events
-from repairlens.operators.joins import lookup, matched
 from repairlens.schemas import RECORD_KEY, STEP_KEY, UNIT_KEY
 from repairlens.sources.feeds import Feeds
 
@@ -18,7 +17,7 @@ def _flagged_units(rows: DataFrame, flag: str) -> DataFrame:
 def portal_units(feeds: Feeds) -> DataFrame:
     """``in_portal`` for every unit in scope, and ``shipped_at`` if it has a dated shipment."""
     shipments = first_milestones(feeds.logistics, {"shipped_at": feeds.rules.shipped})
-    units = lookup(feeds.distinct_units, shipments, RECORD_KEY).groupBy(*UNIT_KEY)
+    units = feeds.distinct_units.join(shipments, "rma_dim_id", "left").groupBy(*UNIT_KEY)
     return units.agg(F.min("shipped_at").alias("shipped_at"), F.lit(True).alias("in_portal"))
 
 
@@ -40,7 +39,7 @@ def closed_units(feeds: Feeds) -> DataFrame:
     """``is_closed`` for every unit with a portal record whose repair is closed."""
     is_closed = F.col("current_repair_status") == feeds.rules.repair_closed
     closed_records = repair_statuses.build(feeds).where(is_closed)
-    return _flagged_units(matched(feeds.distinct_units, closed_records, RECORD_KEY), "is_closed")
+    return _flagged_units(feeds.distinct_units.join(closed_records, "rma_dim_id"), "is_closed")
 
 
 @evidence(RECORD_KEY)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from repairlens import period
-from repairlens.history import lookups, timelines
+from repairlens.history import conflicts, lookups, timelines
 from repairlens.history.outlook import close_outlook
 from repairlens.rules import Rules
 from repairlens.schemas import UNIT_KEY
@@ -95,3 +95,13 @@ def repair_close_outlook(spark: SparkSession, data_dir: str, *, max_changes: int
     """How likely a repair in each status is to close within a number of status changes."""
     feeds = Feeds.read(spark, data_dir)
     return close_outlook(feeds.repairs, feeds.rules.repair_closed, max_changes)
+
+
+def overruled_repair_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose newest entry loses to an undated or later-dated event."""
+    return conflicts.overruled_statuses(Feeds.read(spark, data_dir).repairs)
+
+
+def duplicate_portal_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units entered twice on one return, flagging those whose records contradict each other."""
+    return conflicts.duplicate_records(Feeds.read(spark, data_dir))

@@ -118,3 +118,23 @@ outlook AS (
     FROM shares s JOIN outlook o ON o.status = s.target WHERE max_changes < 20 GROUP BY ALL)
 SELECT * FROM outlook WHERE max_changes > 0
 """
+
+OVERRULED_STATUSES_SQL = f"""
+SELECT rma_dim_id, c.status AS current_status, c.status_at AS current_at,
+    e.status AS entered_status, e.status_at AS entered_at,
+    if(c.status_at IS NULL, 'undated_event', 'back_dated') AS cause
+FROM ({LATEST_REPAIR_EVENTS_SQL}) c JOIN (
+    FROM ({REPAIRS_SQL}) QUALIFY row_number() OVER (PARTITION BY rma_dim_id ORDER BY id DESC) = 1
+) e USING (rma_dim_id)
+WHERE c.status IS DISTINCT FROM e.status
+"""
+
+DUPLICATE_RECORDS_SQL = f"""
+SELECT serial_number, rma_number, count(*) AS records, min(rma_dim_id) AS first_rma_dim_id,
+    count(*) FILTER (current_repair_status <> 'Repair Close') AS open_records,
+    count(*) FILTER (current_repair_status = 'Repair Close') AS closed_records,
+    open_records > 0 AND closed_records > 0 AS is_contradictory
+FROM (SELECT DISTINCT * FROM ({CURRENT_REPAIR_STATUS_SQL}))
+WHERE serial_number IS NOT NULL AND rma_number IS NOT NULL
+GROUP BY serial_number, rma_number HAVING records > 1
+"""

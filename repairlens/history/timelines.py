@@ -9,7 +9,7 @@ from repairlens.functions.predicates import any_of, differs, holds
 from repairlens.functions.times import SECONDS_PER_DAY, seconds_between
 from repairlens.history.lookups import EVENT_ORDER, by_unit_key, first_milestones
 from repairlens.operators.frames import record, rows_of, stack
-from repairlens.operators.joins import lookup, matched
+from repairlens.operators.joins import lookup
 from repairlens.operators.latest import latest_per_key
 from repairlens.operators.ordered import OrderedRows, as_of_join, max_of, numbered, sum_of
 from repairlens.operators.skew import hot_keys
@@ -30,7 +30,7 @@ def unit_milestones(feeds: Feeds) -> DataFrame:
         {"created_at": rules.created, "received_at": rules.received, "shipped_at": rules.shipped},
     )
     created, received, shipped = F.col("created_at"), F.col("received_at"), F.col("shipped_at")
-    return lookup(feeds.distinct_units, dates, RECORD_KEY).withColumns(
+    return feeds.distinct_units.join(dates, "rma_dim_id", "left").withColumns(
         {
             "turnaround_days": seconds_between(received, shipped) / SECONDS_PER_DAY,
             "out_of_order": any_of([received < created, shipped < created, shipped < received]),
@@ -123,7 +123,7 @@ def daily_open_backlog(feeds: Feeds, first_day: date, last_day: date) -> DataFra
     arrivals = feeds.steps.groupBy(*UNIT_KEY).agg(
         F.min("datetime_checkin").cast("date").alias("arrival")
     )
-    periods = matched(open_periods, lookup(feeds.distinct_units, arrivals, UNIT_KEY), RECORD_KEY)
+    periods = open_periods.join(lookup(feeds.distinct_units, arrivals, UNIT_KEY), "rma_dim_id")
     changes = periods.select(
         "status",
         rows_of(

@@ -27,6 +27,14 @@ def learn_operation_names(
     return _reported("operation names", learned)
 
 
+def operation_name_proposals(
+    spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END
+) -> DataFrame:
+    """One proposed mapping row per unknown operation code, with the share of steps that agree."""
+    predictions = learn_operation_names(spark, data_dir, training_end=training_end)
+    return steps.name_proposals(Feeds.read(spark, data_dir), predictions)
+
+
 def learn_late_entry_risk(
     spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.checks import evidence
-from repairlens.checks.standard import check_late_parameters, is_diagnosis
+from repairlens.checks.standard import check_late_parameters, check_unknown_operation, is_diagnosis
 from repairlens.functions.predicates import holds
 from repairlens.functions.times import moment, seconds_between
 from repairlens.learning.models import (
@@ -96,6 +96,19 @@ def operation_names(feeds: Feeds, training_end: datetime) -> Learned:
     return Learned(predictions, scores.first().asDict())
 
 
+def name_proposals(feeds: Feeds, predictions: DataFrame) -> DataFrame:
+    """Per code of the unnamed steps, the name that most of them get from :func:`operation_names`."""
+    unnamed = predictions.where(F.isnull("known_name"))
+    codes = check_unknown_operation.run(feeds).select("step_id", "operation").distinct()
+    votes = codes.join(unnamed, "step_id").groupBy("operation", "predicted_name").count()
+    winner = F.min(F.struct(-F.col("count"), "predicted_name"))
+    return votes.groupBy("operation").agg(
+        winner["predicted_name"].alias("proposed_name"),
+        F.sum("count").alias("step_count"),
+        (F.max("count") / F.sum("count")).alias("vote_share"),
+    )
+
+
 def late_entry_risk(feeds: Feeds, training_end: datetime) -> Learned:
     """The chance that a diagnosis step gets a late entry, from what is known at its checkout."""
     closed = feeds.steps.where(is_diagnosis(feeds.rules) & F.isnotnull("datetime_checkout"))

@@ -42,7 +42,8 @@ def _portal_records(feeds: Feeds) -> DataFrame:
         F.min("status_at").alias("first_status"), F.max("status_at").alias("last_status")
     )
     receipts = first_milestones(feeds.logistics, {"received_at": feeds.rules.received})
-    return lookup(lookup(feeds.all_units, repairs, RECORD_KEY), receipts, RECORD_KEY).select(
+    timed = feeds.all_units.join(repairs, "rma_dim_id", "left").join(receipts, "rma_dim_id", "left")
+    return timed.select(
         *RECORD_KEY,
         F.col("serial_number").alias("portal_serial"),
         F.col("rma_number").alias("portal_rma"),

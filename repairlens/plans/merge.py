@@ -1,12 +1,16 @@
 """Keeping stored copies of the extracts current from delivered files, without full reloads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from repairlens.operators.frames import stack
 from repairlens.operators.joins import lookup
+from repairlens.operators.latest import latest_per_key
 from repairlens.schemas import EXTRACTS, STEP_ROW_KEY
+from repairlens.session import concurrently
 from repairlens.sources.extracts import Extracts
 from repairlens.sources.feeds import with_clean_serial
 from repairlens.sources.landed import ARRIVAL_ORDER, parse_feed
@@ -50,6 +54,33 @@ def merge_deliveries(extracts: Extracts, feed: str, folder: str) -> KeyedTable:
     return table
 
 
+def _fates(files: DataFrame, lines: DataFrame, feed: str) -> DataFrame:
+    """The file of each of a feed's records, and once more of each record that wins its key."""
+    delivery = parse_feed(files, lines, feed).materialized()
+    versions = with_clean_serial(delivery.accepted()).select(*MERGE_KEYS[feed], *ARRIVAL_ORDER)
+    winners = latest_per_key(versions, MERGE_KEYS[feed], ARRIVAL_ORDER)
+    parts = {"refused": delivery.refused(), "accepted": versions, "winning": winners}
+    return stack(rows.select("file_id", F.lit(fate).alias("fate")) for fate, rows in parts.items())
+
+
+def summarize_deliveries(extracts: Extracts) -> DataFrame:
+    """Per file, the records that a merge would refuse, accept, and keep as their key's newest."""
+    files, lines = extracts["landed_files"], extracts["landed_lines"]
+    fates = concurrently(files.sparkSession, [partial(_fates, files, lines, f) for f in MERGE_KEYS])
+    counts = (
+        stack(fates)
+        .groupBy("file_id")
+        .agg(
+            *[
+                F.count_if(F.col("fate") == fate).alias(f"{fate}_records")
+                for fate in ("refused", "accepted", "winning")
+            ]
+        )
+    )
+    listed = files.where(F.col("feed").isin(*MERGE_KEYS)).select("file_id", "feed", "landed_at")
+    return listed.join(counts, "file_id", "left").fillna(0)
+
+
 def with_outcome(table: KeyedTable, original: DataFrame) -> DataFrame:
     """The table's rows, marked ``inserted``, ``updated`` or ``unchanged`` against the original.
 

@@ -17,7 +17,7 @@ from repairlens.checks.suite import Suite
 from repairlens.operators.frames import constant_table, stack
 from repairlens.plans.backfill import backfill
 from repairlens.plans.daily import ledger_of
-from repairlens.plans.merge import merge_deliveries, with_outcome
+from repairlens.plans.merge import merge_deliveries, summarize_deliveries, with_outcome
 from repairlens.plans.run_folder import RunFolder
 from repairlens.schemas import LABEL
 from repairlens.sources.extracts import Extracts
@@ -97,3 +97,8 @@ def merge_landed_rmas(
     extracts = Extracts.read(spark, data_dir)
     table = merge_deliveries(extracts, "rma_dim", output_dir or new_folder(spark, "rmas"))
     return with_outcome(table, extracts["rma_dim"])
+
+
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the merges that stores nothing: what each delivered file would contribute."""
+    return summarize_deliveries(Extracts.read(spark, data_dir))

@@ -2,7 +2,13 @@
 
 from repairlens.cases.sql import FINDING_COUNTS_SQL
 from repairlens.checks.sql import ALL_FINDINGS_SQL, CHECK_LIST_SQL, STEP_FINDINGS_SQL, as_of
-from repairlens.sources.sql import DELIVERED_RMAS_SQL, DELIVERED_STEPS_SQL, SERIAL, STEPS_SQL
+from repairlens.sources.sql import (
+    DELIVERED_ENTRIES_SQL,
+    DELIVERED_RMAS_SQL,
+    DELIVERED_STEPS_SQL,
+    SERIAL,
+    STEPS_SQL,
+)
 
 NEWEST_FIRST = "ORDER BY landed_at DESC, file_id DESC, line_id DESC"
 
@@ -55,3 +61,21 @@ FROM winners w LEFT JOIN rma_dim d ON d.id = w.id
 UNION ALL
 SELECT *, 'unchanged' FROM rma_dim ANTI JOIN winners USING (id)
 """
+
+_RANKED_RECORDS = " UNION ALL ".join(
+    f"SELECT line_id, row_number() OVER (PARTITION BY {key} {NEWEST_FIRST}) AS age FROM ({records})"
+    for records, key in (
+        (DELIVERED_STEPS_SQL, f"{SERIAL}, trans_seq, sn_attr_code"),
+        (DELIVERED_ENTRIES_SQL, "parameter_id"),
+        (DELIVERED_RMAS_SQL, "id"),
+    )
+)
+
+DELIVERY_SUMMARY_SQL = f"""
+SELECT file_id, feed, landed_at, count(line_id) - count(age) AS refused_records,
+    count(age) AS accepted_records, count(*) FILTER (age = 1) AS winning_records
+FROM landed_files LEFT JOIN landed_lines USING (file_id)
+LEFT JOIN ({_RANKED_RECORDS}) USING (line_id)
+WHERE feed IN ('process_steps', 'parameter_entries', 'rma_dim')
+GROUP BY ALL
+"""

@@ -94,7 +94,7 @@ class Feeds:
 
     @cached_property
     def distinct_units(self) -> DataFrame:
-        """The portal units in scope, once each."""
+        """The portal units in scope, once each, so a join on their id has no hot or null key."""
         return self._with_one_serial(self._records_in_scope)
 
     @cached_property

@@ -65,6 +65,16 @@ def test_operation_names_are_mostly_right_without_seeing_the_code(feeds):
     assert bag(blind.select(*guesses)) == bag(predictions.select(*guesses))
 
 
+def test_a_code_taken_out_of_the_mapping_gets_its_name_proposed(feeds):
+    mapping = feeds.extracts["operations_mapping"]
+    [(_, name)] = tuples(mapping.where("operation = 'RMA44'"))
+    forgetful = feeds.replacing(operations_mapping=mapping.where("operation <> 'RMA44'"))
+    predictions, _ = steps.operation_names(forgetful, TRAINING_END)
+    proposals = steps.name_proposals(forgetful, predictions).where("operation = 'RMA44'")
+    [(_, proposed, _, share)] = tuples(proposals)
+    assert proposed == name and share > 0.8
+
+
 def test_late_entry_risk_ranks_well_and_is_calibrated(feeds):
     predictions, scores = steps.late_entry_risk(feeds, TRAINING_END)
     rows = tuples(predictions.select("is_late", "risk"))

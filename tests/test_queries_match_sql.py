@@ -44,6 +44,8 @@ STATEMENTS = {
     "fetch_limit": cases.FIRST_FINDINGS_SQL,
     "worst_rmas": cases.WORST_RMAS_SQL,
     "case_changes": cases.CASE_CHANGES_SQL,
+    "new_step_cases": cases.NEW_STEP_CASES_SQL,
+    "new_rma_cases": cases.NEW_RMA_CASES_SQL,
     "current_repair_status": history.CURRENT_REPAIR_STATUS_SQL,
     "current_rma_status": history.CURRENT_RMA_STATUS_SQL,
     "status_date": history.SHIPPED_DATES_SQL,
@@ -54,6 +56,8 @@ STATEMENTS = {
     "repair_status_spans": history.STATUS_SPANS_SQL,
     "daily_open_backlog": history.DAILY_OPEN_BACKLOG_SQL,
     "repair_close_outlook": history.CLOSE_OUTLOOK_SQL,
+    "overruled_repair_statuses": history.OVERRULED_STATUSES_SQL,
+    "duplicate_portal_records": history.DUPLICATE_RECORDS_SQL,
     "profile_columns": audits.COLUMN_PROFILE_SQL,
     "key_audit": audits.KEY_AUDIT_SQL,
     "value_domain": audits.VALUE_DOMAIN_SQL,
@@ -76,6 +80,7 @@ STATEMENTS = {
     "update_dated_ledger": plans.FIRST_DATED_LEDGER_SQL,
     "merge_landed_steps": plans.MERGED_STEPS_SQL,
     "merge_landed_rmas": plans.MERGED_RMAS_SQL,
+    "delivery_summary": plans.DELIVERY_SUMMARY_SQL,
     "stream_landed_parameters": streaming.NEWEST_DELIVERED_ENTRIES_SQL,
     "stream_step_checks": streaming.ARRIVAL_FINDINGS_SQL,
     "stream_case_ledger": streaming.STEP_HISTORY_CASES_SQL,
