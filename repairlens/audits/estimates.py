@@ -62,10 +62,8 @@ def serial_overlap(extracts: Extracts) -> DataFrame:
 
     def compared(first: str, second: str) -> Column:
         either = F.theta_sketch_estimate(F.theta_union(first, second, _LOG2_SLOTS))
-        both = F.theta_sketch_estimate(F.theta_intersection(first, second))
-        return record(
-            feed_a=first, feed_b=second, union_estimate=either, shared_estimate=F.least(both, either)
-        )
+        both = F.least(F.theta_sketch_estimate(F.theta_intersection(first, second)), either)
+        return record(feed_a=first, feed_b=second, union_estimate=either, shared_estimate=both)
 
     return sketches.select(rows_of(compared(*pair) for pair in combinations(sorted(columns), 2)))
 

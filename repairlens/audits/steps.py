@@ -37,8 +37,8 @@ def unmapped_operations(feeds: Feeds) -> DataFrame:
     )
     listed = mapping.select("operation").distinct().withColumn("in_mapping", F.lit(True))
     names = mapping.groupBy(spelling).agg(F.min("opn_map").alias("suggested_name")).dropna()
-    explained = lookup(lookup(usage, listed, ["operation"]).select("*", spelling), names, ["spelling"])
-    return explained.drop("spelling").fillna({"in_mapping": False})
+    located = lookup(usage, listed, ["operation"]).fillna({"in_mapping": False})
+    return lookup(located.select("*", spelling), names, ["spelling"]).drop("spelling")
 
 
 def steps_after_shipment(feeds: Feeds) -> DataFrame:

@@ -33,8 +33,8 @@ def mismatch_reasons(feeds: Feeds) -> DataFrame:
     """For each shop-floor unit that the portal match flags, the most specific explanation."""
     per_unit = feeds.named_steps.groupBy(*UNIT_KEY).agg(F.count("*").alias("finding_count"))
     flagged = without_match(per_unit, feeds.distinct_units, UNIT_KEY)
-    partial_keys = {"has_pair": UNIT_KEY, "has_serial": ["serial_number"], "has_rma": ["rma_number"]}
-    for flag, keys in partial_keys.items():
+    clues = {"has_pair": UNIT_KEY, "has_serial": ["serial_number"], "has_rma": ["rma_number"]}
+    for flag, keys in clues.items():
         known = feeds.all_units.select(*keys).distinct().withColumn(flag, F.lit(True))
         flagged = lookup(flagged, known, keys)
     reason = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.operators.frames import constant_table, record, rows_of, stack
-from repairlens.operators.joins import without_match
+from repairlens.operators.joins import Hot, without_match
 from repairlens.schemas import LABEL
 
 log = logging.getLogger(__name__)
@@ -36,9 +36,11 @@ class GuardedCases(NamedTuple):
     guard: Guard
 
 
-def new_cases(findings: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+def new_cases(
+    findings: DataFrame, known: DataFrame, ignore: Sequence[str] = (), hot: Hot = ()
+) -> DataFrame:
     """All copies of the findings that equal no known case, leaving the ``ignore`` columns aside."""
-    return without_match(findings, known, findings.drop(*ignore).columns)
+    return without_match(findings, known, findings.drop(*ignore).columns, hot)
 
 
 def _count_sides(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -55,9 +55,9 @@ def fold_labels(findings: DataFrame, labels: Sequence[str]) -> DataFrame:
     label = F.col(LABEL)
     complaint = F.concat_ws(" ", F.lit("Unlisted failure label:"), label)
     checked = F.when(label.isin(*labels), label).otherwise(F.raise_error(complaint))
-    repeats = [F.array_repeat(F.lit(text), F.count_if(label == text).cast("int")) for text in labels]
+    runs = [F.array_repeat(F.lit(text), F.count_if(label == text).cast("int")) for text in labels]
     records = findings.withColumn(LABEL, checked).groupBy(*findings.drop(LABEL).columns)
-    return records.agg(F.array_join(F.concat(*repeats), LABEL_SEPARATOR).alias(LABEL))
+    return records.agg(F.array_join(F.concat(*runs), LABEL_SEPARATOR).alias(LABEL))
 
 
 def with_case_keys(findings: DataFrame) -> DataFrame:

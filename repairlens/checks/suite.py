@@ -15,7 +15,7 @@ from repairlens.sources.feeds import Feeds
 
 @dataclass(frozen=True)
 class Suite:
-    """Checks on steps and checks on portal units, in reporting order; by default the daily eight."""
+    """Checks on steps and on portal units, in reporting order; by default the daily eight."""
 
     step_checks: tuple[Check, ...] = (
         standard.check_unknown_operation,

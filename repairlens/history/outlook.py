@@ -8,7 +8,7 @@ from repairlens.operators.frames import record, rows_of, stack
 from repairlens.operators.joins import lookup
 from repairlens.storage.scratch import materialize, stage, temporary_folder
 
-# A chain with at most this many links fits in one row, where it needs no shuffle per change.
+# A chain with at most this many links is iterated within one row, without a shuffle per change.
 MAX_LINKS_IN_ONE_ROW = 1_000
 
 

@@ -97,7 +97,7 @@ def operation_names(feeds: Feeds, training_end: datetime) -> Learned:
 
 
 def name_proposals(feeds: Feeds, predictions: DataFrame) -> DataFrame:
-    """Per code of the unnamed steps, the name that most of them get from :func:`operation_names`."""
+    """Per unknown code, the name that most of its steps get from :func:`operation_names`."""
     unnamed = predictions.where(F.isnull("known_name"))
     codes = check_unknown_operation.run(feeds).select("step_id", "operation").distinct()
     votes = codes.join(unnamed, "step_id").groupBy("operation", "predicted_name").count()
@@ -155,7 +155,9 @@ def step_duration(feeds: Feeds, training_end: datetime) -> Learned:
         weekday=F.dayofweek("began"),
     )
     is_past = holds(F.col("ended") < moment(training_end)).alias("is_past")
-    described = materialize(steps.select("step_id", "seconds", description.alias("tokens"), is_past))
+    described = materialize(
+        steps.select("step_id", "seconds", description.alias("tokens"), is_past)
+    )
     examples = described.where(F.col("is_past") & (F.col("seconds") > 0)).groupBy("tokens")
     model = fit(
         examples.agg(F.avg(F.log("seconds")).alias("label"), F.count("*").alias("weight")),

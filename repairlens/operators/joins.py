@@ -1,9 +1,9 @@
 """Equi-joins in which a null key matches a null key, and in which a hot key is split over tasks.
 
-Keys passed as ``hot``, from :func:`repairlens.operators.skew.hot_keys` on the left side, are salted.
-Any other oversized partition is left to adaptive execution, which can split the left side of all
-these joins but the right side only of an inner one. So a right side is either reduced to few rows
-per key beforehand or joined as an inner join.
+Keys passed as ``hot``, which ``hot_keys`` finds on the left side, are salted. Any other oversized
+partition is left to adaptive execution, which can split the left side of all these joins but the
+right side only of an inner one. So a right side is either reduced to few rows per key beforehand or
+joined as an inner join.
 
 No join is hinted: Spark broadcasts a side only if it is below the session's size threshold.
 """

@@ -63,9 +63,10 @@ def _signed(rows: DataFrame, text: str, distance: int, slack: int, is_small: Col
     signatures = F.when(is_small, F.array(F.lit(0).cast("long"))).otherwise(
         F.concat(short.otherwise(none), long.otherwise(none))
     )
-    # Spark sizes partitions by their rows before the expansion, which would leave too few of them.
+    # Spark sizes the rows before their expansion. Left alone, it would give them too few partitions
+    # and might broadcast a side that is many times its limit.
     spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), text)
-    return spread.withColumn("_signature", F.explode(signatures)).drop("_is_small")
+    return spread.withColumn("_signature", F.explode(signatures)).drop("_is_small").hint("merge")
 
 
 def _measured(pairs: DataFrame, probe: str, target: str, distance: int) -> DataFrame:

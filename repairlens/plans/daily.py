@@ -13,18 +13,20 @@ from repairlens.cases.findings import Findings
 from repairlens.cases.ledgers import Progress, SnapshotLedger
 from repairlens.checks.integrity import has_critical_error
 from repairlens.checks.suite import Suite
+from repairlens.operators.skew import hot_keys
 from repairlens.plans.run_folder import RunFolder
 from repairlens.rules import Rules
 from repairlens.schemas import EXTRACTS, LABEL
 from repairlens.session import concurrently
 from repairlens.sources.csv_files import CsvOptions
+from repairlens.sources.extracts import STEP_TABLES
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import stage, temporary_folder
 
 log = logging.getLogger(__name__)
 
 # The checks scan these extracts several times, so their CSV is parsed once into Parquet.
-_SCANNED_REPEATEDLY = ("process_steps", "rma_dim", "serialship", "repair_status")
+_SCANNED_REPEATEDLY = (*STEP_TABLES, "rma_dim", "serialship", "repair_status")
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,10 @@ def _load(spark: SparkSession, feeds: Feeds, scratch: str) -> Feeds:
     return feeds.replacing(**dict(zip(EXTRACTS, tables)))
 
 
+def _unknown(findings: DataFrame, known: DataFrame) -> DataFrame:
+    return new_cases(findings, known, hot=hot_keys(findings, findings.columns))
+
+
 def _count(findings: Findings, suite: Suite) -> dict[str, int]:
     found = dict(findings.combined().groupBy(LABEL).count().collect())
     return {check.name: found.get(check.label, 0) for check in suite.checks}
@@ -98,7 +104,7 @@ def run_daily(
             [
                 lambda: _count(findings, suite),
                 lambda: output.publish_reports(findings),
-                lambda: output.publish_new_cases(Findings(*map(new_cases, findings, known))),
+                lambda: output.publish_new_cases(Findings(*map(_unknown, findings, known))),
             ],
         )
         progress("Published the reports and the new cases")

@@ -87,7 +87,8 @@ def with_outcome(table: KeyedTable, original: DataFrame) -> DataFrame:
     The original must have one row per key.
     """
     values = F.struct(*original.columns)
-    compared = lookup(table.changed(), original.select(*table.keys, values.alias("was")), table.keys)
+    before = original.select(*table.keys, values.alias("was"))
+    compared = lookup(table.changed(), before, table.keys)
     outcome = (
         F.when(F.isnull("was"), "inserted")
         .when(values.eqNullSafe(F.col("was")), "unchanged")

@@ -42,11 +42,11 @@ def _choose_layouts(readings: DataFrame, source: str) -> DataFrame:
     ballots = readings.select(
         source,
         rows_of(
-            record(rank=rank, layout=_layout_name(order, separator), fits=F.isnotnull(order))
+            record(rank=rank, layout=_layout_name(order, separator), is_date=F.isnotnull(order))
             for rank, order in enumerate(FIELD_ORDERS)
         ),
     )
-    votes = ballots.where("fits").groupBy(source, "rank", "layout").count()
+    votes = ballots.where("is_date").groupBy(source, "rank", "layout").count()
     # A source has at most one entry per field order and separator.
     standings = votes.groupBy(source).agg(
         F.array_sort(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from repairlens.cases.compare import new_cases
 from repairlens.cases.ledgers import DatedLedger
 from repairlens.checks import standard
+from repairlens.checks.evidence import step_entries
 from repairlens.checks.framework import Check, build_evidence, run_checks
 from repairlens.checks.suite import Suite
 from repairlens.operators.frames import stack
@@ -23,10 +24,10 @@ from repairlens.storage.scratch import materialize
 from repairlens.storage.tables import BatchTable
 from repairlens.streaming.runner import StreamJob
 
-# The daily checks that judge a row of the step history, and those of them that need no parameter
-# entries and so can be answered the moment a step arrives.
+# The daily checks on the step history, and those of them that need no parameter entries and so can
+# be answered the moment a step arrives.
 STEP_HISTORY_CHECKS = tuple(each for each in Suite().step_checks if each.feed == standard.STEPS)
-ARRIVAL_CHECKS = tuple(each for each in STEP_HISTORY_CHECKS if each.scope is None)
+ARRIVAL_CHECKS = tuple(each for each in STEP_HISTORY_CHECKS if step_entries not in each.needs)
 
 
 def _batch_checker(

@@ -16,7 +16,10 @@ def quarantine_of(spark: SparkSession, folder: str) -> BatchTable:
 
 
 def ingest_feed(lines: DataFrame, files: DataFrame, feed: str, folder: str) -> StreamJob:
-    """Upsert a feed's sound records into its stored copy, and quarantine the others."""
+    """Upsert a feed's sound records into its stored copy, and quarantine the others.
+
+    ``files`` must list a file before its records arrive, since only that tells their feed.
+    """
     spark = lines.sparkSession
     table, quarantine = stored_feed(spark, f"{folder}/table", feed), quarantine_of(spark, folder)
 

@@ -33,9 +33,15 @@ OPERATIONS = [None, "", "RMA01", "RMA08", "RMA08", "RMA09", "RMA11", "RMA30", "r
 STEP_STATUSES = [None, "", "PASS", "CHECKIN", "checkin", "Shipped", "SHIPPED ", "SCRAPPED", "null"]
 REPAIR_STATUSES = [None, "", "Debug", "Debug", "Repair Close", "Repair Close", "repair close"]
 LOGISTICS_STATUSES = [None, "Created", "Receipt", "Receipt", "Shipped", "SHIPPED"]
-TIMES_OF_DAY = [None, "", "8:05:00", "15:17:00", "23:59:59", "25:10:00", "08:30", "1:60:00", "0:00:01\n"]
-NOTES = [None, "", " ", "NA", 'say "hi", then\r\nleave\\', "😀", "￿", "7.10"]
-NUMBERS = ["1", "2", "2.0", "3.5", "-1", "4", "5", "2.5"] * 4 + ["999999999999.999999", "-40", "1e3"]
+TIMES_OF_DAY = [
+    *[None, "", "8:05:00", "15:17:00", "23:59:59", "25:10:00"],
+    *["08:30", "1:60:00", "0:00:01\n"],
+]
+NOTES = [None, "", " ", "NA", 'say "hi", then\r\nleave\\', "😀", "\uffff", "7.10"]
+NUMBERS = [
+    *["1", "2", "2.0", "3.5", "-1", "4", "5", "2.5"] * 4,
+    *["999999999999.999999", "-40", "1e3"],
+]
 TIMES = [
     None,
     datetime(1999, 12, 31),
@@ -112,7 +118,8 @@ def _deliveries(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         header = _csv_record(rng, names)
         spoilt = {19: None, 20: header + ',"', 21: header.upper(), 22: ""}
         arrival = datetime(2023, 8, rng.randrange(25, 28))
-        files.append((file_id, "other" if file_id == 23 else feed, arrival, spoilt.get(file_id, header)))
+        declared_feed = "other" if file_id == 23 else feed
+        files.append((file_id, declared_feed, arrival, spoilt.get(file_id, header)))
         for _ in range(0 if file_id == 18 else 20):
             line = _csv_record(rng, [rng.choice(texts.get(types.get(n), words)) for n in names])
             broken = [line + ",", line + '"', '"' + line, line + "\n", 'x"y' + line, header, ""]

@@ -130,10 +130,11 @@ def test_units_with_both_keys_damaged_find_their_record(spark, feeds, medium_dir
         at = rng.randrange(len(serial))
         typos[serial, rma] = (serial[:at] + "Z" + serial[at:], rma * 10 + 3)
     _, raw = run_sql(STEPS_SQL, medium_dir)
-    damaged = [
-        (row[0], typo[0], f"RMA{typo[1]}", *row[3:-2]) if (typo := typos.get(row[-2:])) else row[:-2]
-        for row in raw
-    ]
+    damaged = []
+    for *step, serial, rma in raw:
+        if typo := typos.get((serial, rma)):
+            step[1:3] = typo[0], f"RMA{typo[1]}"
+        damaged.append(step)
     strangers = [(n, f"UNKNOWN{n}", "RMA1", 1, 1, None, None, None, None) for n in range(3)]
     table = frame(spark, damaged + strangers, EXTRACTS["process_steps"])
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,7 +29,7 @@ def read_text(spark, tmp_path, text, schema=SERIALS, **options):
 
 def test_any_text_and_every_microsecond_survive_a_round_trip(spark, tmp_path):
     rng = random.Random(5)
-    marks = ["a", " ", '"', ",", "\n", "\r", "\\", "\0", "\t", "#", "﻿", "😀", "NA", "null"]
+    marks = ["a", " ", '"', ",", "\n", "\r", "\\", "\0", "\t", "#", "\ufeff", "😀", "NA", "null"]
 
     def text():
         return None if rng.random() < 0.1 else "".join(rng.choices(marks, k=rng.randrange(5)))
@@ -42,7 +42,7 @@ def test_any_text_and_every_microsecond_survive_a_round_trip(spark, tmp_path):
 
 
 def test_columns_bind_by_name_and_others_are_ignored(spark, tmp_path):
-    text = '﻿serial_number,,note,"id"\r\n007,0,x,12.0\r\n'
+    text = '\ufeffserial_number,,note,"id"\r\n007,0,x,12.0\r\n'
     assert tuples(read_text(spark, tmp_path, text)) == [(12, "007")]
 
 
@@ -86,7 +86,8 @@ def test_parts_with_differing_headers_fail_instead_of_swapping_columns(spark, tm
 
 def test_a_parquet_table_is_checked_again_after_it_changes(spark, tmp_path):
     path = tmp_path / "serialship.parquet"
-    pq.write_table(arrow_table([("a", 1)], StructType.fromDDL("serial_number string, id int")), path)
+    reordered = StructType.fromDDL("serial_number string, id int")
+    pq.write_table(arrow_table([("a", 1)], reordered), path)
     rows = read_table(spark, str(tmp_path), "serialship")
     assert rows.dtypes == [("id", "bigint"), ("serial_number", "string")]
     assert tuples(rows) == [(1, "a")]
@@ -126,7 +127,7 @@ def test_a_files_other_values_settle_day_and_month(spark):
         (2, "28.03.2023", "dd.MM.yyyy", datetime(2023, 3, 28), "file_layout"),
         (3, "03/04/2023", "MM/dd/yyyy", None, "ambiguous"),
         (3, "04/04/2023", "MM/dd/yyyy", datetime(2023, 4, 4), "file_layout"),
-        (4, "2023-03-04T00:00:00.5", "yyyy-MM-dd", march.replace(microsecond=500000), "file_layout"),
+        (4, "2023-03-04T00:00:00.5", "yyyy-MM-dd", march + timedelta(seconds=0.5), "file_layout"),
         (5, "########", None, None, "unreadable"),
     ]
     texts = frame(spark, [row[:2] for row in expected], "file_id bigint, raw_text string")

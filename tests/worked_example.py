@@ -1,4 +1,4 @@
-"""A made-up set of exports that is small enough to check by eye, under the source systems' names."""
+"""Made-up exports that are small enough to check by eye, under the source systems' names."""
 
 from pathlib import Path
 
