@@ -130,6 +130,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="repairlens", description="Reconcile shop-floor repair records with a returns portal."
     )
+    parser.add_argument(
+        "--conf",
+        type=lambda text: text.split("=", 1),
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which overrides the recommended ones",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add_command(name: str, function: Callable) -> argparse.ArgumentParser:
@@ -147,4 +155,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("repairlens").setLevel(logging.INFO)
-    arguments.action(spark or build_session("repairlens"), arguments)
+    arguments.action(spark or build_session("repairlens", dict(arguments.conf)), arguments)

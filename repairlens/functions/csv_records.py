@@ -12,15 +12,19 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def _unquote(field: Column) -> Column:
+def raw_fields(record: Column) -> Column:
+    """The record's fields as written, quotes included; null if its quoting is broken."""
+    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), quoted_fields)
+
+
+def unquote(field: Column) -> Column:
+    """The text that a raw field stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_record(record: Column) -> Column:
     """The record's fields, unquoted and untrimmed; null if its quoting is broken."""
-    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(is_plain, F.split(record, ",")).when(
-        record.rlike(_RECORD), F.transform(quoted_fields, _unquote)
-    )
+    return F.transform(raw_fields(record), unquote)

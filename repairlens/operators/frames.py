@@ -29,6 +29,12 @@ def conform(rows: DataFrame, schema: StructType, what: str = "The table") -> Dat
     return rows if list(types) == schema.names else rows.select(*schema.names)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a frame, which Spark knows without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, repeats kept; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -65,6 +65,13 @@ class OrderedRows:
         """Cut the rows. Range boundaries come from a sample, so a checkpoint pins them."""
         return cls(materialize(_in_ranges(rows, [*keys, *order])), keys, order)
 
+    @classmethod
+    def in_blocks(
+        cls, rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[Column | str]
+    ) -> OrderedRows:
+        """Take rows that come cut already: each key's rows lie in small, rising ``block``s."""
+        return cls(materialize(rows.withColumn(_RANGE, F.struct(*keys, block))), keys, order)
+
     def rows(self) -> DataFrame:
         """The rows as an ordinary frame."""
         return self.ranged.drop(_RANGE)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repairlens.operators.frames import input_bytes
+
 SALT = "_salt"
 SALTS = 8_192
 HOT_ROWS = 100_000
@@ -23,14 +25,9 @@ def _digest(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Digests of the hottest keys, from a sample that is drawn now; the rows should be a scan."""
-    if _input_bytes(rows) < MIN_INPUT_BYTES:
+    if input_bytes(rows) < MIN_INPUT_BYTES:
         return []
     counts = rows.sample(SAMPLE_SHARE, seed=0).groupBy(_digest(keys).alias("digest")).count()
     hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from repairlens.functions.parsing import missing_to_null, parse_as
-from repairlens.operators.frames import computed_once, require_columns
-from repairlens.storage import versions
+from repairlens.operators.frames import computed_once, input_bytes, require_columns
+from repairlens.sources.large_csv import read_in_blocks
+from repairlens.storage import files, versions
 
 # Quotes are doubled, as in RFC 4180, and no other character is special.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -23,16 +24,37 @@ _NULL_TOKEN = uuid.uuid4().hex
 class CsvOptions:
     """How to read CSV input.
 
-    ``line_breaks``: quoted fields may hold line breaks. Such a file can only be read by one task,
-    so deliver a large extract as a folder of parts, or turn this off to let Spark split the file.
+    ``line_breaks``: quoted fields may hold line breaks. Turn it off where they never do, since that
+    is the cheapest way to read a large file with many tasks.
+    ``max_task_bytes``: with line breaks, the largest file that one task reads whole. Larger ones
+    are read in blocks, which costs a shuffle and demands strict RFC 4180 quoting.
     ``text_markers``: ``NA``, ``null`` and the like mean null in text columns too, as they always do
     in integer and timestamp columns.
     """
 
     line_breaks: bool = True
+    max_task_bytes: int = 8 * 2**30
     text_markers: bool = False
 
 
+def _has_file_above(spark: SparkSession, path: str, limit: int) -> bool:
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
+
+
+def _texts(spark: SparkSession, path: str, options: CsvOptions) -> DataFrame:
+    """All columns as text, under their header names."""
+    reader = spark.read.options(
+        **_DIALECT, multiLine=options.line_breaks, nullValue=_NULL_TOKEN, mode="FAILFAST"
+    )
+    texts, limit = reader.csv(path), options.max_task_bytes
+    if options.line_breaks and input_bytes(texts) > limit and _has_file_above(spark, path, limit):
+        return read_in_blocks(spark, path, texts.columns)
+    if files.is_file(spark, path):
+        return texts
+    # Spark takes the names from one part; this makes it check them against every other.
+    return reader.csv(path, schema=texts.schema, enforceSchema=False)
+
+
 def _typed(field: StructField, path: str, options: CsvOptions) -> Column:
     text = F.col(field.name)
     if field.dataType == StringType():
@@ -58,13 +80,7 @@ def read_csv(
     ignored. A missing column raises a ValueError at once. A malformed record or an unreadable value
     fails the first action, even one that does not use that column.
     """
-    reader = spark.read.options(
-        **_DIALECT, multiLine=options.line_breaks, nullValue=_NULL_TOKEN, mode="FAILFAST"
-    )
-    texts = reader.csv(path)
-    if len(texts.inputFiles()) > 1:
-        # Spark takes the names from one part; this makes it check them against every other.
-        texts = reader.csv(path, schema=texts.schema, enforceSchema=False)
+    texts = _texts(spark, path, options)
     if renames := {old: new for old, new in (aliases or {}).items() if new not in texts.columns}:
         texts = texts.withColumnsRenamed(renames)
     require_columns(texts, schema.names, path)

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file, as opposed to a folder or a pattern."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When a file or folder last changed, or None if it is not there."""
     file_system, location = locate(spark, path)

@@ -15,7 +15,7 @@ from repairlens.sources.csv_files import read_csv, write_csv
 from repairlens.sources.date_layouts import parse_with_inferred_layout
 from repairlens.sources.extracts import read_table
 from repairlens.sources.sql import TYPED_STEP_RECORDS_SQL
-from tests.support import arrow_table, bag, frame, run_sql, tuples
+from tests.support import arrow_table, bag, frame, run_sql, settings, tuples
 from tests.worked_example import write_exports
 
 SERIALS = EXTRACTS["serialship"]
@@ -27,7 +27,13 @@ def read_text(spark, tmp_path, text, schema=SERIALS, **options):
     return read_csv(spark, str(path), schema, CsvOptions(**options))
 
 
-def test_any_text_and_every_microsecond_survive_a_round_trip(spark, tmp_path):
+@pytest.fixture(params=[CsvOptions.max_task_bytes, 0], ids=["whole files", "in blocks"])
+def task_bytes(request, spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9001"}):
+        yield request.param
+
+
+def test_any_text_and_every_microsecond_come_back(spark, tmp_path, task_bytes):
     rng = random.Random(5)
     marks = ["a", " ", '"', ",", "\n", "\r", "\\", "\0", "\t", "#", "\ufeff", "😀", "NA", "null"]
 
@@ -35,15 +41,16 @@ def test_any_text_and_every_microsecond_survive_a_round_trip(spark, tmp_path):
         return None if rng.random() < 0.1 else "".join(rng.choices(marks, k=rng.randrange(5)))
 
     rows = [(text(), n, datetime(2023, 3, 12, 2, 30, 0, n), text()) for n in range(5_000)]
-    rows += [(None, None, None, None), ("x" * 100_000, -1, datetime(1, 1, 1), "")]
+    rows += [(None, None, None, None), ("x" * 100_000, -1, datetime(1, 1, 1), "log\n" * 20_000)]
     table = frame(spark, rows, "first string, n bigint, at timestamp_ntz, last string")
     write_csv(table, str(tmp_path / "out"))
-    assert bag(read_csv(spark, str(tmp_path / "out"), table.schema)) == Counter(rows)
+    options = CsvOptions(max_task_bytes=task_bytes)
+    assert bag(read_csv(spark, str(tmp_path / "out"), table.schema, options)) == Counter(rows)
 
 
-def test_columns_bind_by_name_and_others_are_ignored(spark, tmp_path):
+def test_columns_bind_by_name_and_others_are_ignored(spark, tmp_path, task_bytes):
     text = '\ufeffserial_number,,note,"id"\r\n007,0,x,12.0\r\n'
-    assert tuples(read_text(spark, tmp_path, text)) == [(12, "007")]
+    assert tuples(read_text(spark, tmp_path, text, max_task_bytes=task_bytes)) == [(12, "007")]
 
 
 def test_markers_in_text_columns_are_null_only_on_request(spark, tmp_path):
@@ -77,11 +84,12 @@ def test_an_impossible_date_fails(spark, tmp_path):
         read_text(spark, tmp_path, text, EXTRACTS["rma_operations"]).collect()
 
 
-def test_parts_with_differing_headers_fail_instead_of_swapping_columns(spark, tmp_path):
+@pytest.mark.parametrize("part", ["serial_number,id\n3,4\n", "id,serial_number\n3,4,5\n"])
+def test_another_header_or_field_count_fails_the_read(spark, tmp_path, task_bytes, part):
     (tmp_path / "a.csv").write_text("id,serial_number\n1,2\n")
-    (tmp_path / "b.csv").write_text("serial_number,id\n3,4\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), SERIALS).collect()
+    (tmp_path / "b.csv").write_text(part)
+    with pytest.raises(Exception, match="FAILED_READ_FILE|unexpected header or record at line"):
+        read_csv(spark, str(tmp_path), SERIALS, CsvOptions(max_task_bytes=task_bytes)).collect()
 
 
 def test_a_parquet_table_is_checked_again_after_it_changes(spark, tmp_path):
