@@ -8,6 +8,7 @@ from repairlens.operators.components import connected_components
 from repairlens.operators.frames import computed_once, stack
 from repairlens.operators.joins import lookup, matched, without_match
 from repairlens.operators.similar import within_edit_distance
+from repairlens.operators.skew import hot_keys
 from repairlens.schemas import UNIT_KEY
 from repairlens.sources.feeds import Feeds
 
@@ -98,4 +99,4 @@ def mixed_up_serials(steps: DataFrame) -> DataFrame:
         "serial_number", "group_serial"
     )
     sizes = members.groupBy("group_serial").agg(F.count("*").alias("group_size"))
-    return matched(members, sizes, ["group_serial"])
+    return matched(members, sizes, ["group_serial"], hot_keys(members, ["group_serial"]))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.operators.frames import record, rows_of
-from repairlens.operators.joins import lookup
+from repairlens.operators.joins import Hot, lookup
+from repairlens.operators.skew import hot_keys
 from repairlens.storage.scratch import materialize, stage, temporary_folder
 
 
@@ -20,19 +21,19 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(rows_of([record(node=high, other=low), record(node=low, other=high)]))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hot: Hot) -> DataFrame:
     """Link every node's larger neighbours to the smallest node it knows."""
-    smallest = links.groupBy(F.col("high").alias("low")).agg(F.min(links.low).alias("smallest"))
-    return lookup(links, smallest, ["low"]).select(
+    smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
+    return lookup(links, smallest, ["low"], hot).select(
         "high", F.coalesce("smallest", "low").alias("low")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: Hot) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
     mover = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    moved = lookup(links, smallest, ["high"]).select(
+    moved = lookup(links, smallest, ["high"], hot).select(
         mover.alias("high"), F.col("smallest").alias("low")
     )
     return moved.distinct()
@@ -60,6 +61,7 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
             links = stage(links, f"{folder}/{iteration}")
             if _all_stars(links):
                 break
-            links = _small_star(_large_star(links))
+            hot_lows, hot_highs = hot_keys(links, ["low"]), hot_keys(links, ["high"])
+            links = _small_star(_large_star(links, hot_lows), hot_highs)
         members = _both_ways(links).select("node", F.least("node", "other").alias("component"))
         return materialize(members.distinct())

@@ -17,7 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repairlens.operators.joins import matched, with_match
+from repairlens.operators.frames import stack
+from repairlens.operators.joins import matched
+from repairlens.operators.skew import hot_keys
 from repairlens.storage.scratch import materialize
 
 # Up to this many targets, measuring each one costs less than expanding a text into its variants.
@@ -87,14 +89,21 @@ def within_edit_distance(
     Returns the block's columns, both texts and their ``distance``. Null texts match nothing.
     """
     probes = materialize(probes.select(*block, probe).dropna(subset=[probe]).distinct())
-    targets = targets.select(*block, target).dropna(subset=[target]).distinct()
-    targets = materialize(with_match(targets, probes, block))
-    blocks = targets.groupBy(*block).agg((F.count("*") <= SMALL_BLOCK).alias("_is_small"))
-    pairs = matched(
-        _signed(matched(probes, blocks, block), probe, distance, distance, F.col("_is_small")),
-        _signed(matched(targets, blocks, block), target, distance, 0, F.col("_is_small")),
-        [*block, "_signature"],
+    targets = materialize(targets.select(*block, target).dropna(subset=[target]).distinct())
+    blocks = (
+        stack([probes, targets])
+        .groupBy(*block)
+        .agg(F.count(probe).alias("probes"), F.count(target).alias("targets"))
+        .where(F.least("probes", "targets") > 0)
+        .select(*block, (F.col("targets") <= SMALL_BLOCK).alias("_is_small"))
     )
+
+    def signed(rows: DataFrame, text: str, slack: int) -> DataFrame:
+        sized = matched(rows, blocks, block, hot_keys(rows, block))
+        return _signed(sized, text, distance, slack, F.col("_is_small"))
+
+    keys = [*block, "_signature"]
+    pairs = matched(signed(probes, probe, distance), signed(targets, target, 0), keys)
     return _measured(pairs, probe, target, distance)
 
 

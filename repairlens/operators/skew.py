@@ -17,7 +17,7 @@ HOT_ROWS = 100_000
 MAX_HOT_KEYS = 64
 SAMPLE_SHARE = 0.01
 # Files smaller than this in total are not worth sampling.
-MIN_INPUT_BYTES = 8 * 2**20
+MIN_INPUT_BYTES = 4 * 2**20
 
 
 def _digest(keys: Sequence[str]) -> Column:
@@ -26,7 +26,7 @@ def _digest(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Digests of the hottest keys, from a sample that is drawn now; the rows should be a scan."""
+    """Digests of the hottest keys. They are sampled now, so the rows should be cheap to read."""
     if input_bytes(rows) < MIN_INPUT_BYTES:
         return []
     counts = rows.sample(SAMPLE_SHARE, seed=0).groupBy(_digest(keys).alias("digest")).count()

@@ -43,11 +43,12 @@ class RunFolder:
     def reports(self) -> dict[str, DataFrame]:
         """The published reports by check name."""
         version = self._current("reports")
-        return {
-            path.rpartition("=")[2]: read_cases(self.spark, path, grain)
+        readers = {
+            path.rpartition("=")[2]: partial(read_cases, self.spark, path, grain)
             for grain in GRAINS
             for path in files.matching(self.spark, f"{version}/{grain}/check_name=*")
         }
+        return dict(zip(readers, concurrently(self.spark, readers.values())))
 
     def publish_new_cases(self, cases: Findings) -> None:
         """Write the new step cases and the new RMA cases, even if there are none."""

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets a join skip sorting its wide side wherever the other side's partitions measure small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128MB",
+    # One daily run generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

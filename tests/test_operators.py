@@ -115,7 +115,8 @@ def test_quantiles_are_exact(spark, rng):
     )
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(spark, rng):
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, rng, monkeypatch):
+    every_key_hot(monkeypatch)
     chain = rng.sample(range(1_000, 1_200), 200)
     links = [*zip(chain, chain[1:]), *[(2_050, n) for n in range(2_000, 2_100)], (7, None)]
     links += [(rng.randrange(150), rng.randrange(150)) for _ in range(90)]

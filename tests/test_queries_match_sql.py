@@ -115,6 +115,8 @@ WITH_SALTED_JOINS = (
     "status_at_checkin",
     "merge_landed_steps",
     "stream_late_parameters",
+    "serial_match_suggestions",
+    "mixed_up_serial_groups",
 )
 
 
