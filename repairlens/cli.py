@@ -6,8 +6,8 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime, time
-from pathlib import Path
 from types import UnionType
 
 from pyspark.sql import SparkSession
@@ -18,21 +18,21 @@ from repairlens.checks.suite import Suite
 from repairlens.plans.daily import run_daily
 from repairlens.rules import Rules
 from repairlens.session import build_session
+from repairlens.settings import PREFIX, overriding
 from repairlens.sources.csv_files import CsvOptions, write_csv
 
 SHOWN_ROWS = 20
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _pair(text: str) -> tuple[str, str]:
     first, second = text.split(":")
     return first, second
 
 
-def _rules(path: str) -> Rules:
-    codes = json.loads(Path(path).read_text(encoding="utf-8"))
-    return Rules(**{name: tuple(v) if isinstance(v, list) else v for name, v in codes.items()})
-
-
 def _converter(annotation: object) -> Callable[[str], object]:
     """What turns an argument into a value of the annotated type, or into one item of it."""
     origin = typing.get_origin(annotation)
@@ -53,13 +53,7 @@ def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.received_by:
         suite = suite.replacing(open_rma_received_by(arguments.received_by))
     result = run_daily(
-        spark,
-        arguments.input_dir,
-        arguments.output_dir,
-        arguments.run_date,
-        rules=arguments.rules,
-        suite=suite,
-        csv=CsvOptions(line_breaks=arguments.line_breaks, text_markers=arguments.text_markers),
+        spark, arguments.input_dir, arguments.output_dir, arguments.run_date, suite=suite
     )
     print(json.dumps({"critical_error": result.critical_error, "findings": result.finding_counts}))
 
@@ -80,9 +74,6 @@ def _describe_daily(command: argparse.ArgumentParser) -> None:
     command.add_argument("input_dir", help="folder with the eight extracts")
     command.add_argument("output_dir", help="folder for reports, new cases and ledgers")
     command.add_argument("run_date", type=date.fromisoformat, help="YYYY-MM-DD")
-    command.add_argument(
-        "--rules", type=_rules, default=Rules(), help="JSON file with business codes to override"
-    )
     command.add_argument(
         "--received-by",
         type=datetime.fromisoformat,
@@ -96,15 +87,6 @@ def _describe_daily(command: argparse.ArgumentParser) -> None:
         metavar="OPERATION:STATUS",
         help="current steps to accept for a closed repair",
     )
-    command.add_argument(
-        "--text-markers", action="store_true", help="read NA and the like as null in text too"
-    )
-    command.add_argument(
-        "--no-line-breaks",
-        dest="line_breaks",
-        action="store_false",
-        help="no field holds a line break, so large files can be split",
-    )
 
 
 def _describe_query(command: argparse.ArgumentParser, query: Query) -> None:
@@ -113,7 +95,7 @@ def _describe_query(command: argparse.ArgumentParser, query: Query) -> None:
     for option in _options_of(query):
         is_required = option.default is option.empty
         command.add_argument(
-            "--" + option.name.replace("_", "-"),
+            _flag(option.name),
             type=_converter(option.annotation),
             nargs="*" if typing.get_origin(option.annotation) is Sequence else None,
             required=is_required,
@@ -125,12 +107,19 @@ def _describe_query(command: argparse.ArgumentParser, query: Query) -> None:
     target.add_argument("--to-parquet", metavar="FOLDER", help="the same as Parquet")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser; a query's keyword options become the flags of its command."""
-    parser = argparse.ArgumentParser(
-        prog="repairlens", description="Reconcile shop-floor repair records with a returns portal."
-    )
-    parser.add_argument(
+def _shared_flags() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    group = parser.add_argument_group("settings that every command takes")
+    for field in (*fields(Rules), *fields(CsvOptions)):
+        default = ",".join(field.default) if isinstance(field.default, tuple) else field.default
+        group.add_argument(
+            _flag(field.name),
+            dest=PREFIX + field.name,
+            default=argparse.SUPPRESS,
+            metavar="VALUE",
+            help=f"default: {default!r}",
+        )
+    group.add_argument(
         "--conf",
         type=lambda text: text.split("=", 1),
         action="append",
@@ -138,11 +127,20 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="a Spark setting, which overrides the recommended ones",
     )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    return parser
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser; a query's keyword options become the flags of its command."""
+    parser = argparse.ArgumentParser(
+        prog="repairlens", description="Reconcile shop-floor repair records with a returns portal."
+    )
+    commands, shared = parser.add_subparsers(required=True, metavar="COMMAND"), _shared_flags()
 
     def add_command(name: str, function: Callable) -> argparse.ArgumentParser:
         text = inspect.getdoc(function)
-        return commands.add_parser(name, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0]
+        return commands.add_parser(name, parents=[shared], help=summary, description=text)
 
     _describe_daily(add_command("daily", run_daily))
     for name, query in all_queries().items():
@@ -155,4 +153,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("repairlens").setLevel(logging.INFO)
-    arguments.action(spark or build_session("repairlens", dict(arguments.conf)), arguments)
+    spark = spark or build_session("repairlens", dict(arguments.conf))
+    settings = {key: value for key, value in vars(arguments).items() if key.startswith(PREFIX)}
+    with overriding(spark, settings):
+        arguments.action(spark, arguments)

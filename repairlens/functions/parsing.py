@@ -39,6 +39,15 @@ def parse_timestamp(text: Column) -> Column:
     return iso_text.try_cast("timestamp_ntz")
 
 
+def parse_timestamp_with(text: Column, pattern: str) -> Column:
+    """A wall-clock time from ISO text, or else by a Spark datetime pattern.
+
+    Unlike the other parsers, this one may fail the job on unreadable text.
+    """
+    by_pattern = F.to_timestamp_ntz(missing_to_null(text), F.lit(pattern))
+    return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp_ntz")).otherwise(by_pattern)
+
+
 def parse_duration_seconds(text: Column) -> Column:
     """The seconds in ``H:mm:ss``. Hours may pass 23."""
     hours = F.substring_index(text, ":", 1).try_cast("int")

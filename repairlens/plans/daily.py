@@ -69,9 +69,9 @@ def run_daily(
     output_dir: str,
     run_date: date,
     *,
-    rules: Rules = Rules(),
+    rules: Rules | None = None,
     suite: Suite = Suite(),
-    csv: CsvOptions = CsvOptions(),
+    csv: CsvOptions | None = None,
     progress: Progress = log.info,
 ) -> RunResult:
     """Run all checks on a folder of extracts and publish the reports and the new cases.

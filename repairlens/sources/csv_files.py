@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from repairlens.functions.parsing import missing_to_null, parse_as
+from repairlens.functions.parsing import missing_to_null, parse_as, parse_timestamp_with
 from repairlens.operators.frames import computed_once, input_bytes, require_columns
 from repairlens.sources.large_csv import read_in_blocks
 from repairlens.storage import files, versions
@@ -30,11 +30,14 @@ class CsvOptions:
     are read in blocks, which costs a shuffle and demands strict RFC 4180 quoting.
     ``text_markers``: ``NA``, ``null`` and the like mean null in text columns too, as they always do
     in integer and timestamp columns.
+    ``timestamp_format``: a Spark datetime pattern for the times that are not ISO, in place of
+    ``MM/dd/yyyy HH:mm``.
     """
 
     line_breaks: bool = True
     max_task_bytes: int = 8 * 2**30
     text_markers: bool = False
+    timestamp_format: str = ""
 
 
 def _has_file_above(spark: SparkSession, path: str, limit: int) -> bool:
@@ -59,12 +62,16 @@ def _typed(field: StructField, path: str, options: CsvOptions) -> Column:
     text = F.col(field.name)
     if field.dataType == StringType():
         return missing_to_null(text) if options.text_markers else text
+    if field.dataType == TimestampNTZType() and options.timestamp_format:
+        value = parse_timestamp_with(text, options.timestamp_format)
+    else:
+        value = parse_as(text, field.dataType)
     complaint = F.concat(
         F.lit(f"{path}: {field.name} is not a valid {field.dataType.simpleString()}: "),
         F.coalesce(text, F.lit("(blank)")),
     )
     needs_value = missing_to_null(text).isNotNull() if field.nullable else F.lit(True)
-    return F.coalesce(parse_as(text, field.dataType), F.when(needs_value, F.raise_error(complaint)))
+    return F.coalesce(value, F.when(needs_value, F.raise_error(complaint)))
 
 
 def read_csv(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from repairlens.functions.times import combine_date_time, moment
 from repairlens.operators.frames import conform
 from repairlens.schemas import TABLES
+from repairlens.settings import configured
 from repairlens.sources.csv_files import CsvOptions, read_csv
 from repairlens.storage import files
 
@@ -55,7 +56,7 @@ def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructTy
 
 
 def read_table(
-    spark: SparkSession, folder: str, name: str, csv: CsvOptions = CsvOptions()
+    spark: SparkSession, folder: str, name: str, csv: CsvOptions | None = None
 ) -> DataFrame:
     """Read ``<name>.parquet``, ``<name>.csv`` or the source system's export, in that order."""
     parquet_path = f"{folder}/{name}.parquet"
@@ -65,7 +66,8 @@ def read_table(
     for file_name in filter(None, (f"{name}.csv", EXPORT_FILES.get(name))):
         path = f"{folder}/{file_name}"
         if files.exists(spark, path):
-            return read_csv(spark, path, TABLES[name], csv, EXPORT_HEADERS.get(name))
+            options = csv or configured(spark, CsvOptions)
+            return read_csv(spark, path, TABLES[name], options, EXPORT_HEADERS.get(name))
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
@@ -76,7 +78,7 @@ class Extracts:
         self._open_table = functools.cache(open_table)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, csv: CsvOptions = CsvOptions()) -> Extracts:
+    def read(cls, spark: SparkSession, folder: str, csv: CsvOptions | None = None) -> Extracts:
         """The tables in a folder, as Parquet or CSV."""
         return cls(lambda name: read_table(spark, folder, name, csv))
 

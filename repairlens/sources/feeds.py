@@ -14,6 +14,7 @@ from repairlens.functions.predicates import differs
 from repairlens.operators.joins import lookup, lookup_all
 from repairlens.rules import Rules
 from repairlens.schemas import STEP, UNIT
+from repairlens.settings import configured
 from repairlens.sources.csv_files import CsvOptions
 from repairlens.sources.extracts import Extracts, row_time
 
@@ -47,11 +48,11 @@ class Feeds:
         cls,
         spark: SparkSession,
         folder: str,
-        rules: Rules = Rules(),
-        csv: CsvOptions = CsvOptions(),
+        rules: Rules | None = None,
+        csv: CsvOptions | None = None,
     ) -> Feeds:
-        """The feeds of the extracts in a folder."""
-        return cls(Extracts.read(spark, folder, csv), rules)
+        """The feeds of the extracts in a folder. Options left out come from the session."""
+        return cls(Extracts.read(spark, folder, csv), rules or configured(spark, Rules))
 
     def as_of(self, cutoff: datetime) -> Feeds:
         """The feeds with only what had happened before the cut-off."""

@@ -83,7 +83,7 @@ def _late_pairs(steps: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def late_entries(
-    raw_steps: DataFrame, raw_entries: DataFrame, folder: str, rules: Rules = Rules()
+    raw_steps: DataFrame, raw_entries: DataFrame, rules: Rules, folder: str
 ) -> StreamJob:
     """Store each entry made after its diagnosis step's checkout, whichever of them arrives first.
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repairlens import period
 from repairlens.cases.ledgers import DatedLedger
+from repairlens.rules import Rules
+from repairlens.settings import configured
 from repairlens.sources.extracts import read_table
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import new_folder
@@ -68,6 +70,7 @@ def stream_late_parameters(
     return checks.late_entries(
         read_stream(spark, data_dir, "process_steps"),
         read_stream(spark, data_dir, "parameter_entries"),
+        configured(spark, Rules),
         output_dir or new_folder(spark, "late-parameters"),
     ).catch_up()
 

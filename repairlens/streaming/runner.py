@@ -1,13 +1,13 @@
 """Reading a table as a stream, and running a job either continuously or until it has caught up."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from repairlens.schemas import TABLES
+from repairlens.settings import overriding
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -31,18 +31,6 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}.parquet}}")
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and the stored ``result`` that it keeps current.
@@ -59,7 +47,8 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.spark, _STATE_SETTINGS):
+        chosen = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        with overriding(self.spark, chosen):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

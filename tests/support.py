@@ -3,8 +3,8 @@
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -96,22 +96,6 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(tuples(rows), expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def every_key_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make the joins salt every repeated key, however small the input."""
     limits = {"MIN_INPUT_BYTES": 0, "SAMPLE_SHARE": 1.0, "HOT_ROWS": 2, "SALTS": 7}

@@ -71,11 +71,9 @@ def test_a_damaged_extract_stops_the_run_before_it_publishes(spark, tmp_path, da
 
 
 def test_the_daily_command_applies_its_options(spark, tmp_path, capsys):
-    rules = tmp_path / "rules.json"
-    rules.write_text(json.dumps({"diagnosis_operations": ["RMA09"]}))
     arguments = ["daily", write_exports(tmp_path / "in"), str(tmp_path / "out"), "2023-08-24"]
-    options = ["--rules", str(rules), "--received-by", "2023-08-21", "--allowed", "RMA20:SCRAPPED"]
-    cli.main(arguments + options, spark)
+    leniency = ["--received-by", "2023-08-21", "--allowed", "RMA20:SCRAPPED"]
+    cli.main([*arguments, *leniency, "--diagnosis-operations", "RMA09,RMA77"], spark)
     counts = json.loads(capsys.readouterr().out)["findings"]
     assert counts["check_missing_parameters"] == 0
     assert counts["check_open_rma_present"] == 1

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from repairlens.functions import keys, parsing, times
 from repairlens.functions.csv_records import split_record
-from tests.support import frame, settings, tuples
+from repairlens.settings import overriding
+from tests.support import frame, tuples
 
 
 def evaluate(spark, function, inputs, data_type="string"):
@@ -73,7 +74,7 @@ EXAMPLES = {
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("function", EXAMPLES, ids=lambda function: function.__name__)
 def test_examples(spark, function, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overriding(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, function, EXAMPLES[function]) == EXAMPLES[function]
 
 
@@ -133,7 +134,7 @@ def test_row_keys_tell_near_misses_apart_in_any_time_zone(spark):
 
     in_new_york = row_keys()
     assert len(set(in_new_york)) == len(rows)
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Bangkok"}):
+    with overriding(spark, {"spark.sql.session.timeZone": "Asia/Bangkok"}):
         assert row_keys() == in_new_york
 
 

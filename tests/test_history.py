@@ -9,7 +9,8 @@ import pytest
 from repairlens import Feeds
 from repairlens.history import outlook, queries, sql
 from repairlens.history.lookups import by_unit_key, with_current_status, with_milestone_date
-from tests.support import MANY_PARTITIONS, assert_matches_sql, frame, settings, tuples, values
+from repairlens.settings import overriding
+from tests.support import MANY_PARTITIONS, assert_matches_sql, frame, tuples, values
 from tests.worked_example import write_exports
 
 
@@ -67,7 +68,7 @@ def test_an_unknown_milestone_or_a_taken_name_is_refused(feeds):
 
 
 def test_the_exported_history_is_in_order_across_its_files(spark, small_dir, tmp_path):
-    with settings(spark, MANY_PARTITIONS):
+    with overriding(spark, MANY_PARTITIONS):
         rows = queries.sort_history(spark, small_dir, output_dir=str(tmp_path))
     parts = sorted(Path(tmp_path).glob("v*/part-*.parquet"))
     positions = [n for part in parts for n in pq.read_table(part)["sort_position"].to_pylist()]
@@ -77,7 +78,7 @@ def test_the_exported_history_is_in_order_across_its_files(spark, small_dir, tmp
 
 
 def test_spans_are_whole_when_a_record_crosses_ranges(spark, awkward_dir):
-    with settings(spark, MANY_PARTITIONS):
+    with overriding(spark, MANY_PARTITIONS):
         spans = queries.repair_status_spans(spark, awkward_dir)
         assert_matches_sql(spans, sql.STATUS_SPANS_SQL, awkward_dir)
 

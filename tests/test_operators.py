@@ -14,12 +14,13 @@ from repairlens.operators.latest import latest_per_key
 from repairlens.operators.ordered import OrderedRows, as_of_join, max_of, numbered, sum_of
 from repairlens.operators.preview import first_rows, sample_rows
 from repairlens.operators.quantiles import exact_quantiles
-from tests.support import MANY_PARTITIONS, bag, every_key_hot, frame, settings, tuples
+from repairlens.settings import overriding
+from tests.support import MANY_PARTITIONS, bag, every_key_hot, frame, tuples
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with settings(spark, MANY_PARTITIONS):
+    with overriding(spark, MANY_PARTITIONS):
         yield
 
 

@@ -10,7 +10,8 @@ from repairlens.catalog import all_queries
 from repairlens.checks import standard
 from repairlens.operators import joins
 from repairlens.operators.skew import hot_keys
-from tests.support import MANY_PARTITIONS, NO_BROADCASTS, plan_of, settings, tuples
+from repairlens.settings import overriding
+from tests.support import MANY_PARTITIONS, NO_BROADCASTS, plan_of, tuples
 
 LAZY_QUERIES = (
     "findings_as_of",
@@ -44,7 +45,7 @@ def scanned_columns(rows):
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_plan_needs_python_all_pairs_or_a_broadcast(spark, small_dir, name):
-    with settings(spark, NO_BROADCASTS):
+    with overriding(spark, NO_BROADCASTS):
         plan = plan_of(all_queries()[name](spark, small_dir))
     assert not re.search("EvalPython|ExistingRDD|CartesianProduct|NestedLoop|Broadcast", plan)
 
@@ -74,7 +75,7 @@ def test_ranks_are_limited_before_the_shuffle(spark, small_dir):
 def test_a_salted_join_spreads_a_hot_key_evenly(spark, skewed):
     hot = hot_keys(skewed, ["k"])
     assert len(hot) == 1
-    with settings(spark, NO_BROADCASTS | MANY_PARTITIONS):
+    with overriding(spark, NO_BROADCASTS | MANY_PARTITIONS):
         joined = joins.lookup(skewed, skewed.groupBy("k").count(), ["k"], hot)
         placed = joined.withColumn("task", F.spark_partition_id()).where("count > 0")
         sizes = [size for _, size in tuples(placed.groupBy("task").agg(F.count("*")))]
@@ -91,7 +92,7 @@ def test_adaptive_execution_can_split_an_unsalted_join_with_an_aggregate(spark,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     rows = skewed.where("id % 10 = 0")
-    with settings(spark, NO_BROADCASTS | sensitive):
+    with overriding(spark, NO_BROADCASTS | sensitive):
         joined = join(rows, rows.groupBy("k").count(), ["k"])
         joined.toArrow()
         assert "skew=true" in plan_of(joined)

@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from repairlens import CsvOptions
 from repairlens.schemas import EXTRACTS
+from repairlens.settings import overriding
 from repairlens.sources import queries
 from repairlens.sources.csv_files import read_csv, write_csv
 from repairlens.sources.date_layouts import parse_with_inferred_layout
 from repairlens.sources.extracts import read_table
 from repairlens.sources.sql import TYPED_STEP_RECORDS_SQL
-from tests.support import arrow_table, bag, frame, run_sql, settings, tuples
+from tests.support import arrow_table, bag, frame, run_sql, tuples, values
 from tests.worked_example import write_exports
 
 SERIALS = EXTRACTS["serialship"]
@@ -29,7 +30,7 @@ def read_text(spark, tmp_path, text, schema=SERIALS, **options):
 
 @pytest.fixture(params=[CsvOptions.max_task_bytes, 0], ids=["whole files", "in blocks"])
 def task_bytes(request, spark):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9001"}):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "9001"}):
         yield request.param
 
 
@@ -59,6 +60,23 @@ def test_markers_in_text_columns_are_null_only_on_request(spark, tmp_path):
     assert tuples(read_text(spark, tmp_path, text, text_markers=True)) == [(1, None)]
 
 
+def test_queries_follow_the_sessions_rules_and_csv_options(spark, tmp_path):
+    folder = write_exports(tmp_path / "in", ("Receipt,2023-08-05", "NA,05/08/2023 07:00"))
+    settings = {
+        "spark.repairlens.sites": "OTH,FPT",
+        "spark.repairlens.text_markers": "true",
+        "spark.repairlens.timestamp_format": "dd/MM/yyyy HH:mm",
+    }
+    with overriding(spark, settings):
+        units = queries.load_rma_data(spark, folder)
+        events = queries.load_rma_operations(spark, folder).where("rma_dim_id = 1")
+    assert values(units, "rma_dim_id") == [2, 4]
+    assert tuples(events) == [
+        (1, "Created", datetime(2023, 8, 1), 1),
+        (2, None, datetime(2023, 8, 5, 7), 1),
+    ]
+
+
 def test_files_without_line_breaks_read_the_same_when_split(spark, tmp_path):
     text = 'id,serial_number\n1,"a,""b"""\n2,\n3,""\n'
     rows = read_text(spark, tmp_path, text, line_breaks=False)
