@@ -1,14 +1,17 @@
 """Queries that summarise and preview the findings."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from repairlens import period
 from repairlens.cases import compare, findings
-from repairlens.checks.queries import step_findings
+from repairlens.cases.ledgers import stamped
+from repairlens.checks.queries import rma_findings, step_findings
 from repairlens.checks.suite import Suite
 from repairlens.operators.preview import first_rows, sample_rows
+from repairlens.schemas import LABEL, STEP_FINDING, UNIT_KEY
 from repairlens.sources.feeds import Feeds
 
 
@@ -43,6 +46,24 @@ def case_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.with_case_keys(step_findings(spark, data_dir))
 
 
+def rma_case_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct RMA case with a key by which a ticket can refer to it across runs."""
+    return findings.with_case_keys(rma_findings(spark, data_dir))
+
+
+def dated_findings(
+    spark: SparkSession, data_dir: str, *, run_date: date = period.RUN_DATE
+) -> DataFrame:
+    """All findings stamped with the run date, to be appended to a warehouse table of one's own."""
+    return stamped(_all_findings(spark, data_dir), run_date)
+
+
+def unit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of both grains in the columns that they share: the unit and the label."""
+    shared = StructType([STEP_FINDING[name] for name in (*UNIT_KEY, LABEL)])
+    return findings.gather(Suite().findings(Feeds.read(spark, data_dir)), shared)
+
+
 def worst_rmas(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
     """For each check, the RMAs on which one correction would clear the most units."""
     return findings.rank_rmas(_all_findings(spark, data_dir), places)

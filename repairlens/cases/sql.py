@@ -3,11 +3,11 @@
 from repairlens.checks.sql import (
     ALL_FINDINGS_SQL,
     CHECK_LIST_SQL,
+    EARLIER_RMA_FINDINGS_SQL,
     EARLIER_STEP_FINDINGS_SQL,
     RMA_FINDINGS_SQL,
     STEP_COLUMNS,
     STEP_FINDINGS_SQL,
-    as_of,
 )
 
 
@@ -17,7 +17,7 @@ def unknown_to(known: str, findings: str) -> str:
 
 
 NEW_STEP_CASES_SQL = unknown_to(EARLIER_STEP_FINDINGS_SQL, STEP_FINDINGS_SQL)
-NEW_RMA_CASES_SQL = unknown_to(as_of("2023-08-17", RMA_FINDINGS_SQL), RMA_FINDINGS_SQL)
+NEW_RMA_CASES_SQL = unknown_to(EARLIER_RMA_FINDINGS_SQL, RMA_FINDINGS_SQL)
 
 FOLDED_FINDINGS_SQL = f"""
 SELECT {STEP_COLUMNS}, string_agg(dh_failure, ' | ' ORDER BY check_order) AS dh_failure
@@ -39,6 +39,12 @@ FIRST_FINDINGS_SQL = f"SELECT * FROM ({STEP_FINDINGS_SQL}) ORDER BY ALL NULLS LA
 
 DISTINCT_CASES_SQL = f"SELECT *, count(*) AS copies FROM ({STEP_FINDINGS_SQL}) GROUP BY ALL"
 
+DISTINCT_RMA_CASES_SQL = f"SELECT *, count(*) AS copies FROM ({RMA_FINDINGS_SQL}) GROUP BY ALL"
+
+DATED_FINDINGS_SQL = f"SELECT *, DATE '2023-08-24' AS file_date FROM ({ALL_FINDINGS_SQL})"
+
+UNIT_FINDINGS_SQL = f"SELECT serial_number, rma_number, dh_failure FROM ({ALL_FINDINGS_SQL})"
+
 WORST_RMAS_SQL = f"""
 SELECT dh_failure, row_number() OVER (
         PARTITION BY dh_failure ORDER BY serial_count DESC, finding_count DESC, rma_number

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame
 
 Query = Callable[..., DataFrame]
 
-PACKAGES = ("sources", "checks", "cases", "history", "audits", "plans", "streaming", "learning")
+PACKAGES = (
+    "sources",
+    "checks",
+    "cases",
+    "history",
+    "audits",
+    "probes",
+    "plans",
+    "streaming",
+    "learning",
+)
 
 
 def all_queries() -> dict[str, Query]:

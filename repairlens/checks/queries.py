@@ -1,7 +1,7 @@
 """Queries that run the checks.
 
-Each of the eight daily checks can run alone. It then publishes a CSV report in place of the
-previous one in ``output_dir``, or in a new shared folder, and returns the report's rows.
+A check that is run alone publishes a CSV report in place of the previous one, in
+``output_dir`` or in a new shared folder, and returns the report's rows.
 """
 
 import logging
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repairlens import period
 from repairlens.checks import integrity, standard
-from repairlens.checks.framework import Check
+from repairlens.checks.framework import Check, run_checks
 from repairlens.checks.suite import Suite
+from repairlens.schemas import STEP_FINDING
 from repairlens.sources.csv_files import publish_csv
 from repairlens.sources.extracts import Extracts
 from repairlens.sources.feeds import Feeds
@@ -83,6 +84,13 @@ def check_open_rma_present(
     return _report(standard.check_open_rma_present, spark, data_dir, output_dir)
 
 
+def check_checkin_present(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Report the steps without a check-in. This check is not part of the daily run."""
+    return _report(standard.check_checkin_present, spark, data_dir, output_dir)
+
+
 def check_open_rma_grace(
     spark: SparkSession,
     data_dir: str,
@@ -110,6 +118,21 @@ def step_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Suite().step_findings(Feeds.read(spark, data_dir))
 
 
+def rma_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings about portal units, in the columns of their ledger."""
+    return Suite().rma_findings(Feeds.read(spark, data_dir))
+
+
+def chosen_findings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    names: Sequence[str] = ("check_missing_parameters", "check_late_parameters"),
+) -> DataFrame:
+    """The findings of the step checks that one team answers for; by default, on parameters."""
+    return run_checks(Feeds.read(spark, data_dir), Suite().named(names), STEP_FINDING)
+
+
 def findings_as_of(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = period.PREVIOUS_RUN_TIME
 ) -> DataFrame:

@@ -96,6 +96,14 @@ FROM ({ABSENT_UNITS_SQL}) a JOIN (
 WHERE received_at <= TIMESTAMP '2023-08-21 15:17:00'
 """
 
+MISSING_CHECKIN_SQL = f"""
+SELECT *, 'Check-in missing' AS dh_failure FROM ({NAMED_STEPS_SQL}) WHERE datetime_checkin IS NULL
+"""
+
+PARAMETER_FINDINGS_SQL = f"""
+{MISSING_PARAMETERS_SQL} UNION ALL SELECT {FINDING_COLUMNS} FROM ({LATE_PARAMETERS_SQL})
+"""
+
 STEP_FINDINGS_SQL = "UNION ALL\n".join(
     f"SELECT {FINDING_COLUMNS} FROM ({check})\n"
     for check in (
@@ -133,6 +141,7 @@ SELECT * FROM ({sql})
 
 EARLIER_FINDINGS_SQL = as_of("2023-08-17", ALL_FINDINGS_SQL)
 EARLIER_STEP_FINDINGS_SQL = as_of("2023-08-17", STEP_FINDINGS_SQL)
+EARLIER_RMA_FINDINGS_SQL = as_of("2023-08-17", RMA_FINDINGS_SQL)
 
 SHARED_KEYS_SQL = f"""
 SELECT step_id, serial_no, serial_number, trans_seq, sn_attr_code,

@@ -1,4 +1,4 @@
-"""The eight daily checks, and two lenient variants.
+"""The eight daily checks, an optional ninth, and two lenient variants.
 
 A label is part of a case's identity in the ledgers: changing one makes all its cases new.
 """
@@ -97,6 +97,12 @@ def check_open_rma_present(rules: Rules) -> Column:
     return (F.col("current_repair_status") != rules.repair_closed) & F.isnull("on_floor")
 
 
+@check("Check-in missing", STEPS)
+def check_checkin_present(rules: Rules) -> Column:
+    """The step has no check-in, so it shows up in every past run and in no period's figures."""
+    return F.isnull("datetime_checkin")
+
+
 def open_rma_received_by(deadline: datetime) -> Check:
     """``check_open_rma_present`` for the units that were received at or before a deadline."""
     strict = check_open_rma_present

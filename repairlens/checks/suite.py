@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,11 @@ class Suite:
         """The name of the check behind each label."""
         return {each.label: each.name for each in self.checks}
 
+    def named(self, names: Iterable[str]) -> list[Check]:
+        """The checks with these names; an unknown name raises a KeyError."""
+        by_name = {each.name: each for each in self.checks}
+        return [by_name[name] for name in names]
+
     def replacing(self, variant: Check) -> Suite:
         """This suite with a variant in place of the check of the same name."""
 

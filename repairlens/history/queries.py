@@ -50,12 +50,22 @@ def status_date(
     return lookups.with_milestone_date(feeds.units, feeds.logistics, milestone, column)
 
 
+def _current_steps_with(feeds: Feeds, history: DataFrame, column: str) -> DataFrame:
+    pooled = lookups.by_unit_key(lookups.latest_events(history), feeds.distinct_units)
+    steps = feeds.current_steps.select("step_id", *UNIT_KEY, "status")
+    return lookups.with_current_status(steps, pooled, column, "status_at")
+
+
 def status_by_unit_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current step with the portal's latest repair status for its serial and RMA number."""
     feeds = Feeds.read(spark, data_dir)
-    history = lookups.by_unit_key(lookups.latest_events(feeds.repairs), feeds.distinct_units)
-    steps = feeds.current_steps.select("step_id", *UNIT_KEY, "status")
-    return lookups.with_current_status(steps, history, "current_repair_status", "status_at")
+    return _current_steps_with(feeds, feeds.repairs, "current_repair_status")
+
+
+def logistics_by_unit_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current step with the portal's latest logistics status for its serial and RMA number."""
+    feeds = Feeds.read(spark, data_dir)
+    return _current_steps_with(feeds, feeds.logistics, "current_rma_status")
 
 
 def sort_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

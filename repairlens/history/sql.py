@@ -41,6 +41,15 @@ FROM ({CURRENT_STEPS_SQL}) a LEFT JOIN (
 ) b ON {SAME_UNIT}
 """
 
+LOGISTICS_BY_UNIT_KEY_SQL = f"""
+SELECT step_id, a.serial_number, a.rma_number, status, process_status AS current_rma_status,
+    event_date AS status_at
+FROM ({CURRENT_STEPS_SQL}) a LEFT JOIN (
+    FROM rma_operations JOIN ({UNITS_SQL}) USING (rma_dim_id) QUALIFY row_number() OVER (
+        PARTITION BY serial_number, rma_number ORDER BY event_date DESC NULLS FIRST, id DESC) = 1
+) b ON {SAME_UNIT}
+"""
+
 SORTED_HISTORY_SQL = f"""
 SELECT row_number() OVER (ORDER BY status_at NULLS LAST, id) AS sort_position, *
 FROM ({REPAIRS_SQL})

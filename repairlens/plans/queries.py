@@ -14,17 +14,40 @@ from repairlens.cases.compare import case_aging
 from repairlens.cases.findings import count_by_label
 from repairlens.cases.ledgers import DatedLedger
 from repairlens.checks.suite import Suite
-from repairlens.operators.frames import constant_table, stack
+from repairlens.operators.frames import constant_table, empty, stack
 from repairlens.plans.backfill import backfill
 from repairlens.plans.daily import ledger_of
 from repairlens.plans.merge import merge_deliveries, summarize_deliveries, with_outcome
 from repairlens.plans.run_folder import RunFolder
-from repairlens.schemas import LABEL
+from repairlens.schemas import LABEL, STEP_FINDING
 from repairlens.sources.extracts import Extracts
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import new_folder
 
 
+def _publish_reports(
+    spark: SparkSession, data_dir: str, run_date: date, output_dir: str | None
+) -> dict[str, DataFrame]:
+    output = RunFolder(spark, output_dir or new_folder(spark, "reports"), run_date)
+    output.publish_reports(output.suite.findings(Feeds.read(spark, data_dir)))
+    return output.reports()
+
+
+def report_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = period.RUN_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish one CSV report per check, and return all their rows with the report's name."""
+    reports = _publish_reports(spark, data_dir, run_date, output_dir)
+    named = [rows.withColumn("report", F.lit(name)) for name, rows in reports.items()]
+    return stack([empty(spark, STEP_FINDING), *named]).select(
+        "report", *STEP_FINDING.names, "rma_dim_id"
+    )
+
+
 def check_reports(
     spark: SparkSession,
     data_dir: str,
@@ -32,11 +55,8 @@ def check_reports(
     run_date: date = period.RUN_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish one CSV report per check in the run's dated folder, and list what they hold."""
-    suite = Suite()
-    output = RunFolder(spark, output_dir or new_folder(spark, "reports"), run_date, suite)
-    output.publish_reports(suite.findings(Feeds.read(spark, data_dir)))
-    reports = output.reports()
+    """Publish one CSV report per check in the run's dated folder, and count what they hold."""
+    suite, reports = Suite(), _publish_reports(spark, data_dir, run_date, output_dir)
     listing = [
         {"check_name": check.name, LABEL: check.label, "written": check.name in reports}
         for check in suite.checks
@@ -47,6 +67,22 @@ def check_reports(
     )
 
 
+def accept_findings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = period.RUN_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Make all present findings known cases without publishing them, and count what was stored.
+
+    Do this once before the first daily run, which would otherwise report the whole backlog as new.
+    """
+    suite, ledger = Suite(), ledger_of(spark, output_dir or new_folder(spark, "ledgers"))
+    ledger.save(suite.findings(Feeds.read(spark, data_dir)), run_date)
+    return count_by_label(ledger.load(up_to=run_date).combined(), suite.labels)
+
+
 def backfill_runs(
     spark: SparkSession,
     data_dir: str,

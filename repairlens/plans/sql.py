@@ -12,6 +12,11 @@ from repairlens.sources.sql import (
 
 NEWEST_FIRST = "ORDER BY landed_at DESC, file_id DESC, line_id DESC"
 
+REPORT_ROWS_SQL = f"""
+SELECT check_name AS report, f.*
+FROM ({ALL_FINDINGS_SQL}) f JOIN ({CHECK_LIST_SQL}) USING (dh_failure)
+"""
+
 REPORT_LISTING_SQL = f"""
 SELECT check_name, dh_failure, NOT is_empty OR check_name = 'check_open_rma_present' AS written,
     finding_count AS row_count, unit_count

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from repairlens.operators.frames import record, rows_of
-from repairlens.operators.joins import lookup, matched
+from repairlens.operators.joins import lookup
 from repairlens.schemas import DELIVERED_FEEDS, EXTRACTS
-from repairlens.sources.landed import read_headers, with_fields
 from repairlens.storage.scratch import materialize
 
+TIMESTAMP_COLUMNS = tuple(
+    field.name
+    for feed in DELIVERED_FEEDS
+    for field in EXTRACTS[feed]
+    if field.dataType == TimestampNTZType()
+)
+
 # The orders in which year, month and day are written; on equal votes the first one wins.
 FIELD_ORDERS = ("ymd", "mdy", "dmy")
 
@@ -86,20 +92,3 @@ def parse_with_inferred_layout(values: DataFrame, source: str) -> DataFrame:
         F.when(~is_ambiguous, F.coalesce(by_layout, *FIELD_ORDERS)).alias("parsed_at"),
         outcome.alias("outcome"),
     )
-
-
-def timestamp_texts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The filled timestamp fields of all well-formed delivered records, one per row."""
-    columns = [
-        (feed, index, field.name)
-        for feed in DELIVERED_FEEDS
-        for index, field in enumerate(EXTRACTS[feed])
-        if field.dataType == TimestampNTZType()
-    ]
-    headers = read_headers(files, sorted({feed for feed, _, _ in columns}))
-    records = with_fields(matched(lines, headers, ["file_id"])).where("is_whole")
-    fields = rows_of(
-        record(column_name=name, raw_text=F.when(F.col("feed") == feed, F.get("texts", index)))
-        for feed, index, name in columns
-    )
-    return records.select("line_id", "file_id", fields).where(F.isnotnull("raw_text"))

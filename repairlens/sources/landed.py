@@ -6,25 +6,31 @@ wherever they lie, however large that file is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, TimestampNTZType
 
 from repairlens.functions.csv_records import split_record
 from repairlens.functions.parsing import missing_to_null, parse_as
 from repairlens.functions.predicates import holds
-from repairlens.operators.frames import computed_once, record
+from repairlens.operators.frames import computed_once, record, rows_of
 from repairlens.operators.joins import lookup, matched
 from repairlens.schemas import DELIVERED_FEEDS, EXTRACTS, REFUSAL
+from repairlens.sources.extracts import read_table
 from repairlens.storage.scratch import materialize
 
 # Of several delivered versions of a row, the one greatest in these columns is the newest.
 ARRIVAL_ORDER = ("landed_at", "file_id", "line_id")
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A folder's table of delivered files and its table of their records."""
+    return read_table(spark, folder, "landed_files"), read_table(spark, folder, "landed_lines")
+
+
 def _by_feed(feeds: Sequence[str], value: Callable[[str], Column]) -> Column:
     return F.coalesce(*[F.when(F.col("feed") == feed, value(feed)) for feed in feeds])
 
@@ -59,7 +65,7 @@ def audit_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def with_fields(records: DataFrame) -> DataFrame:
+def _with_fields(records: DataFrame) -> DataFrame:
     """Split records that carry their header: ``is_whole``, and ``texts`` in the table's order."""
     split = records.select("*", computed_once(fields=split_record(F.col("line_text"))))
     texts = F.transform("positions", lambda at: missing_to_null(F.get("fields", at - 1)))
@@ -67,6 +73,23 @@ def with_fields(records: DataFrame) -> DataFrame:
     return split.select("*", computed_once(texts=texts, is_whole=is_whole))
 
 
+def field_texts(files: DataFrame, lines: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The ``raw_text`` that well-formed records hold in these columns, one filled field per row."""
+    places = [
+        (feed, index, name)
+        for feed in DELIVERED_FEEDS
+        for index, name in enumerate(EXTRACTS[feed].names)
+        if name in columns
+    ]
+    headers = read_headers(files, sorted({feed for feed, _, _ in places}))
+    records = _with_fields(matched(lines, headers, ["file_id"])).where("is_whole")
+    fields = rows_of(
+        record(column_name=name, raw_text=F.when(F.col("feed") == feed, F.get("texts", index)))
+        for feed, index, name in places
+    )
+    return records.select("line_id", "file_id", fields).where(F.isnotnull("raw_text"))
+
+
 def _typed_row(feed: str) -> Column:
     return record(
         **{
@@ -91,7 +114,7 @@ def _first_unreadable(feed: str, data_type: DataType) -> Column:
 
 def _judge(records: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Add a typed struct named after the feed, and the ``reason`` for refusing the record."""
-    typed = with_fields(records)
+    typed = _with_fields(records)
     for feed in feeds:
         typed = typed.select("*", computed_once(**{feed: _by_feed([feed], _typed_row)}))
     bad_integer = _by_feed(feeds, lambda feed: _first_unreadable(feed, LongType()))

@@ -16,10 +16,6 @@ from repairlens.storage.scratch import materialize, new_folder
 log = logging.getLogger(__name__)
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "landed_lines")
-
-
 def load_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step history with clean serials, RMA numbers and operation names."""
     return Feeds.read(spark, data_dir).named_steps
@@ -54,9 +50,21 @@ def load_repair_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_status_time(history)
 
 
+def export_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "process_steps",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish an input table as CSV in place of the last export, and return it as read back."""
+    folder = output_dir or new_folder(spark, "exports")
+    return publish_csv(read_table(spark, data_dir, table), f"{folder}/{table}")
+
+
 def scan_csv_typed(spark: SparkSession, data_dir: str, *, feed: str = "process_steps") -> DataFrame:
     """A feed's sound delivered records, typed; logs how many were refused."""
-    delivery = landed.parse_feed(*_deliveries(spark, data_dir), feed).materialized()
+    delivery = landed.parse_feed(*landed.read_deliveries(spark, data_dir), feed).materialized()
     refused = delivery.refused().count()
     log.log(logging.WARNING if refused else logging.INFO, "Refused %s records: %d", feed, refused)
     return delivery.accepted().select("line_id", "file_id", *EXTRACTS[feed].names)
@@ -66,16 +74,17 @@ def scan_csv_rejects(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the delivered records that cannot be loaded, each with the reason."""
-    refused = landed.refused_records(*_deliveries(spark, data_dir))
+    refused = landed.refused_records(*landed.read_deliveries(spark, data_dir))
     return publish_csv(refused, output_dir or new_folder(spark, "quarantine"))
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's missing and extra columns, and the records at stake."""
-    return landed.audit_headers(*_deliveries(spark, data_dir))
+    return landed.audit_headers(*landed.read_deliveries(spark, data_dir))
 
 
 def infer_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered timestamp, parsed with the date layout that its file's values point to."""
-    texts = date_layouts.timestamp_texts(*_deliveries(spark, data_dir))
+    files, lines = landed.read_deliveries(spark, data_dir)
+    texts = landed.field_texts(files, lines, date_layouts.TIMESTAMP_COLUMNS)
     return date_layouts.parse_with_inferred_layout(texts, "file_id")

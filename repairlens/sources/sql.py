@@ -26,6 +26,7 @@ LEFT JOIN operations_mapping m ON s.operation IS NOT DISTINCT FROM m.operation
 """
 
 
+RAW_STEPS_SQL = "SELECT * FROM process_steps"
 STEPS_SQL = _keyed_steps("process_steps")
 CURRENT_STEPS_SQL = _keyed_steps("current_operations")
 NAMED_STEPS_SQL = _named_steps("process_steps")
@@ -75,6 +76,25 @@ _PARSED = {
 }
 
 
+def _split_records(feed: str) -> str:
+    return f"""
+SELECT *, {_csv_fields("header_text")} AS names,
+    [if(t IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, t)
+        FOR t IN ({_csv_fields("line_text")})] AS texts
+FROM landed_lines JOIN landed_files USING (file_id) WHERE feed = '{feed}'
+"""
+
+
+def delivered_field(feed: str, column: str) -> str:
+    """One column's filled texts in a feed's well-formed records, and their parsed values."""
+    parsed = _PARSED[EXTRACTS[feed][column].dataType.simpleString()].format("raw_text")
+    return f"""
+SELECT line_id, file_id, '{column}' AS column_name,
+    texts[list_position(names, '{column}')] AS raw_text, {parsed} AS parsed
+FROM ({_split_records(feed)}) WHERE len(texts) = len(names) AND raw_text IS NOT NULL
+"""
+
+
 def _judged_records(feed: str) -> str:
     """A feed's delivered records with typed columns and, for a refused one, the reason."""
     schema = EXTRACTS[feed]
@@ -92,11 +112,7 @@ def _judged_records(feed: str) -> str:
         return f"CASE WHEN false THEN '' {cases} END"
 
     return f"""
-WITH split AS (
-    SELECT *, {_csv_fields("header_text")} AS names,
-        [if(t IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, t)
-            FOR t IN ({_csv_fields("line_text")})] AS texts
-    FROM landed_lines JOIN landed_files USING (file_id) WHERE feed = '{feed}'),
+WITH split AS ({_split_records(feed)}),
 typed AS (SELECT *, {values} FROM (SELECT *, {texts} FROM split)),
 faults AS (
     SELECT *, {first_bad("bigint")} AS bad_integer, {first_bad("timestamp_ntz")} AS bad_timestamp

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from repairlens import Extracts
 from repairlens.audits import estimates, queries
-from repairlens.cases.queries import case_keys, fetch_sample
-from repairlens.cases.sql import DISTINCT_CASES_SQL
+from repairlens.cases.queries import case_keys, fetch_sample, rma_case_keys
+from repairlens.cases.sql import DISTINCT_CASES_SQL, DISTINCT_RMA_CASES_SQL
 from repairlens.checks.sql import LATE_PARAMETERS_SQL, STEP_FINDINGS_SQL
 from repairlens.sources.sql import SERIAL, STEPS_SQL
 from tests.support import assert_matches_sql, bag, run_sql, tuples
@@ -107,8 +107,13 @@ def test_the_sample_is_drawn_evenly_from_the_findings(spark, medium_dir):
         assert drawn[label] / 200 == pytest.approx(count / len(findings), abs=0.1)
 
 
-def test_every_distinct_case_has_a_key_of_its_own(spark, awkward_dir):
-    cases = case_keys(spark, awkward_dir)
-    assert_matches_sql(cases.drop("case_key"), DISTINCT_CASES_SQL, awkward_dir)
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(case_keys, DISTINCT_CASES_SQL), (rma_case_keys, DISTINCT_RMA_CASES_SQL)],
+    ids=["steps", "rmas"],
+)
+def test_every_distinct_case_has_a_key_of_its_own(spark, awkward_dir, query, statement):
+    cases = query(spark, awkward_dir)
+    assert_matches_sql(cases.drop("case_key"), statement, awkward_dir)
     keys = bag(cases.select("case_key"))
     assert (None,) not in keys and set(keys.values()) == {1}

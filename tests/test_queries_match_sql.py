@@ -8,6 +8,7 @@ from repairlens.catalog import all_queries
 from repairlens.checks import sql as checks
 from repairlens.history import sql as history
 from repairlens.plans import sql as plans
+from repairlens.probes import sql as probes
 from repairlens.sources import sql as sources
 from repairlens.streaming import sql as streaming
 from tests.support import assert_matches_sql, every_key_hot
@@ -20,6 +21,7 @@ STATEMENTS = {
     "load_rma_data": sources.UNITS_SQL,
     "load_rma_operations": sources.LOGISTICS_SQL,
     "load_repair_status": sources.REPAIRS_SQL,
+    "export_table": sources.RAW_STEPS_SQL,
     "scan_csv_typed": sources.TYPED_STEP_RECORDS_SQL,
     "scan_csv_rejects": sources.REFUSED_RECORDS_SQL,
     "check_columns": sources.HEADER_AUDIT_SQL,
@@ -31,9 +33,12 @@ STATEMENTS = {
     "check_late_parameters": checks.LATE_PARAMETERS_SQL,
     "check_shipped_in_wip": checks.SHIPPED_IN_WIP_SQL,
     "check_open_rma_present": checks.ABSENT_UNITS_SQL,
+    "check_checkin_present": checks.MISSING_CHECKIN_SQL,
     "check_open_rma_grace": checks.ABSENT_PAST_GRACE_SQL,
     "check_repair_close_exempt": checks.WRONGLY_CLOSED_UNLESS_EXEMPT_SQL,
     "step_findings": checks.STEP_FINDINGS_SQL,
+    "rma_findings": checks.RMA_FINDINGS_SQL,
+    "chosen_findings": checks.PARAMETER_FINDINGS_SQL,
     "findings_as_of": checks.EARLIER_FINDINGS_SQL,
     "check_unique_key": checks.SHARED_KEYS_SQL,
     "check_current_operation_present": checks.UNITS_WITHOUT_CURRENT_STEP_SQL,
@@ -42,6 +47,8 @@ STATEMENTS = {
     "group_failures": cases.FOLDED_FINDINGS_SQL,
     "count_findings": cases.FINDING_COUNTS_SQL,
     "fetch_limit": cases.FIRST_FINDINGS_SQL,
+    "dated_findings": cases.DATED_FINDINGS_SQL,
+    "unit_findings": cases.UNIT_FINDINGS_SQL,
     "worst_rmas": cases.WORST_RMAS_SQL,
     "case_changes": cases.CASE_CHANGES_SQL,
     "new_step_cases": cases.NEW_STEP_CASES_SQL,
@@ -50,6 +57,7 @@ STATEMENTS = {
     "current_rma_status": history.CURRENT_RMA_STATUS_SQL,
     "status_date": history.SHIPPED_DATES_SQL,
     "status_by_unit_key": history.STATUS_BY_UNIT_KEY_SQL,
+    "logistics_by_unit_key": history.LOGISTICS_BY_UNIT_KEY_SQL,
     "sort_history": history.SORTED_HISTORY_SQL,
     "status_at_checkin": history.STATUS_AT_CHECKIN_SQL,
     "unit_milestones": history.UNIT_MILESTONES_SQL,
@@ -75,7 +83,29 @@ STATEMENTS = {
     "step_sequence_audit": audits.SEQUENCE_FAULTS_SQL,
     "diagnosis_sheet": audits.DIAGNOSIS_SHEET_SQL,
     "failure_rates": audits.FAILURE_RATES_SQL,
+    "serial_readings": probes.SERIAL_READINGS_SQL,
+    "workorder_rma_numbers": probes.WORKORDER_RMA_NUMBERS_SQL,
+    "workorder_parts": probes.WORKORDER_PARTS_SQL,
+    "non_numeric_workorders": probes.NON_NUMERIC_WORKORDERS_SQL,
+    "repair_event_times": probes.REPAIR_EVENT_TIMES_SQL,
+    "delivered_rma_numbers": probes.DELIVERED_RMA_NUMBERS_SQL,
+    "delivered_timestamps": probes.DELIVERED_TIMESTAMPS_SQL,
+    "diagnosis_steps": probes.DIAGNOSIS_STEPS_SQL,
+    "return_records": probes.RETURN_RECORDS_SQL,
+    "shipment_events": probes.SHIPMENT_EVENTS_SQL,
+    "open_steps": probes.OPEN_STEPS_SQL,
+    "reversed_steps": probes.REVERSED_STEPS_SQL,
+    "work_in_progress": probes.WORK_IN_PROGRESS_SQL,
+    "shop_floor_units": probes.SHOP_FLOOR_UNITS_SQL,
+    "last_entry_times": probes.LAST_ENTRY_TIMES_SQL,
+    "latest_repair_events": history.LATEST_REPAIR_EVENTS_SQL,
+    "portal_records": probes.PORTAL_RECORDS_SQL,
+    "steps_of_closed_repairs": probes.STEPS_OF_CLOSED_REPAIRS_SQL,
+    "stray_entries": probes.STRAY_ENTRIES_SQL,
+    "entries_after_checkout": probes.ENTRIES_AFTER_CHECKOUT_SQL,
+    "report_rows": plans.REPORT_ROWS_SQL,
     "check_reports": plans.REPORT_LISTING_SQL,
+    "accept_findings": cases.FINDING_COUNTS_SQL,
     "backfill_runs": plans.WEEKLY_TURNOVER_SQL,
     "update_dated_ledger": plans.FIRST_DATED_LEDGER_SQL,
     "merge_landed_steps": plans.MERGED_STEPS_SQL,
@@ -100,6 +130,7 @@ ON_EMPTY_TABLES = (
     "value_domain",
     "failure_rates",
     "check_reports",
+    "report_rows",
     "sort_history",
     "mixed_up_serial_groups",
     "repair_close_outlook",
