@@ -6,6 +6,7 @@ A dated ledger holds everything ever found, each case with the date on which it
 
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,9 +26,6 @@ from repairlens.storage.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
-# Receives a line of text whenever a job has finished one of its stages.
-Progress = Callable[[str], None]
-
 # Header names of case files kept by hand, which follow the source systems' exports.
 _HEADER_ALIASES = {"OPN_Map": "opn_map", "RMA_dim_id": "rma_dim_id"}
 
@@ -43,6 +41,20 @@ def read_cases(spark: SparkSession, path: str, grain: str) -> DataFrame:
     return cases.withColumn("serial_number", clean_serial(F.col("serial_number")))
 
 
+def write_findings(
+    findings: Findings, path: str, on_written: Callable[[str], None] = lambda grain: None
+) -> None:
+    """Write both grains as CSV tables under a path, each with a header even if it is empty."""
+    for grain, rows in zip(GRAINS, findings):
+        write_csv(conform(rows, GRAINS[grain]), f"{path}/{grain}")
+        on_written(grain)
+
+
+def read_findings(spark: SparkSession, path: str) -> Findings:
+    """Read what :func:`write_findings` wrote."""
+    return Findings(*(read_cases(spark, f"{path}/{grain}", grain) for grain in GRAINS))
+
+
 @dataclass(frozen=True)
 class SnapshotLedger:
     """Each run's findings as two CSV tables, which become visible together or not at all."""
@@ -50,12 +62,14 @@ class SnapshotLedger:
     spark: SparkSession
     folder: str
 
-    def save(self, findings: Findings, run_date: date, progress: Progress = log.info) -> None:
+    def next_snapshot(self, run_date: date) -> AbstractContextManager[str]:
+        """A path to write findings to; they become the known cases when the block ends."""
+        return versions.publish(self.spark, f"{self.folder}/{day_folder(run_date)}")
+
+    def save(self, findings: Findings, run_date: date) -> None:
         """Make these findings the known cases, even if there are none."""
-        with versions.publish(self.spark, f"{self.folder}/{day_folder(run_date)}") as path:
-            for grain, rows in zip(GRAINS, findings):
-                write_csv(conform(rows, GRAINS[grain]), f"{path}/{grain}")
-                progress(f"Wrote the ledger of {grain}")
+        with self.next_snapshot(run_date) as path:
+            write_findings(findings, path)
 
     def load(self, up_to: date | None = None) -> Findings:
         """The snapshot of the last run date, or of the last one up to a day; empty if none is."""
@@ -63,8 +77,7 @@ class SnapshotLedger:
         days = [day for day in snapshots if up_to is None or day <= day_folder(up_to)]
         if not days:
             return Findings(*(empty(self.spark, schema) for schema in GRAINS.values()))
-        path = snapshots[max(days)]
-        return Findings(*(read_cases(self.spark, f"{path}/{grain}", grain) for grain in GRAINS))
+        return read_findings(self.spark, snapshots[max(days)])
 
 
 def stamped(batch: DataFrame, run_date: date) -> DataFrame:

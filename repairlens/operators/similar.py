@@ -72,8 +72,9 @@ def _signed(rows: DataFrame, text: str, distance: int, slack: int, is_small: Col
 
 
 def _measured(pairs: DataFrame, probe: str, target: str, distance: int) -> DataFrame:
-    measured = pairs.drop("_signature").withColumn("distance", F.levenshtein(probe, target))
-    return measured.where(F.col("distance") <= distance).distinct()
+    # With a threshold the work is linear in the texts' length, and a greater distance gives -1.
+    measured = pairs.withColumn("distance", F.levenshtein(probe, target, distance))
+    return measured.where(F.col("distance") >= 0).drop("_signature").distinct()
 
 
 def within_edit_distance(

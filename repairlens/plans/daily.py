@@ -1,7 +1,7 @@
 """The daily run: check the extracts, report the findings and publish the cases that are new."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repairlens.cases.compare import new_cases
 from repairlens.cases.findings import Findings
-from repairlens.cases.ledgers import Progress, SnapshotLedger
+from repairlens.cases.ledgers import SnapshotLedger, write_findings
 from repairlens.checks.integrity import has_critical_error
 from repairlens.checks.suite import Suite
 from repairlens.operators.skew import hot_keys
-from repairlens.plans.run_folder import RunFolder
+from repairlens.plans.run_folder import RunFolder, write_reports
 from repairlens.rules import Rules
 from repairlens.schemas import EXTRACTS, LABEL
 from repairlens.session import concurrently
@@ -72,17 +72,21 @@ def run_daily(
     rules: Rules | None = None,
     suite: Suite = Suite(),
     csv: CsvOptions | None = None,
-    progress: Progress = log.info,
+    progress: Callable[[str], None] = log.info,
 ) -> RunResult:
     """Run all checks on a folder of extracts and publish the reports and the new cases.
 
-    The known cases are those of the last finished run of an earlier date, and this run's ledgers
-    are saved last. So a run that is stopped at any point, or repeated, can simply be started again
-    and publishes the same cases. Steps that share a key raise the critical-error flag, but the run
-    carries on.
+    The known cases are those of the last finished run of an earlier date. Nothing is published
+    before everything is written, and the ledgers are published last. So a run that is stopped at
+    any point, or repeated, can simply be started again and gives the same cases. Steps that share
+    a key raise the critical-error flag, but the run carries on.
     """
-    output = RunFolder(spark, output_dir, run_date, suite)
+    output = RunFolder(spark, output_dir, run_date)
     ledger = ledger_of(spark, output_dir)
+
+    def ledger_written(grain: str) -> None:
+        progress(f"Wrote the ledger of {grain}")
+
     with temporary_folder(spark, "daily-run") as scratch:
         feeds = _load(spark, Feeds.read(spark, input_dir, rules, csv), scratch)
         steps, rmas, critical_error, known = concurrently(
@@ -99,14 +103,20 @@ def run_daily(
         progress("Ran the checks")
 
         findings = Findings(steps, rmas)
-        finding_counts, *_ = concurrently(
-            spark,
-            [
-                lambda: _count(findings, suite),
-                lambda: output.publish_reports(findings),
-                lambda: output.publish_new_cases(Findings(*map(_unknown, findings, known))),
-            ],
-        )
-        progress("Published the reports and the new cases")
-        ledger.save(findings, run_date, progress)
+        unknown = Findings(*map(_unknown, findings, known))
+        with (
+            ledger.next_snapshot(run_date) as ledger_path,
+            output.next_new_cases() as cases_path,
+            output.next_reports() as reports_path,
+        ):
+            finding_counts, *_ = concurrently(
+                spark,
+                [
+                    lambda: _count(findings, suite),
+                    lambda: write_reports(findings, suite, reports_path),
+                    lambda: write_findings(unknown, cases_path),
+                    lambda: write_findings(findings, ledger_path, ledger_written),
+                ],
+            )
+    progress("Published the reports, the new cases and the ledgers")
     return RunResult(output, critical_error, finding_counts)

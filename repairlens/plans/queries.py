@@ -18,7 +18,7 @@ from repairlens.operators.frames import constant_table, empty, stack
 from repairlens.plans.backfill import backfill
 from repairlens.plans.daily import ledger_of
 from repairlens.plans.merge import merge_deliveries, summarize_deliveries, with_outcome
-from repairlens.plans.run_folder import RunFolder
+from repairlens.plans.run_folder import RunFolder, write_reports
 from repairlens.schemas import LABEL, STEP_FINDING
 from repairlens.sources.extracts import Extracts
 from repairlens.sources.feeds import Feeds
@@ -29,7 +29,9 @@ def _publish_reports(
     spark: SparkSession, data_dir: str, run_date: date, output_dir: str | None
 ) -> dict[str, DataFrame]:
     output = RunFolder(spark, output_dir or new_folder(spark, "reports"), run_date)
-    output.publish_reports(output.suite.findings(Feeds.read(spark, data_dir)))
+    suite = Suite()
+    with output.next_reports() as path:
+        write_reports(suite.findings(Feeds.read(spark, data_dir)), suite, path)
     return output.reports()
 
 

@@ -1,5 +1,6 @@
 """A run's CSV output for the people who fix the data. Publishing again replaces it all at once."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repairlens.cases.findings import GRAINS, Findings
-from repairlens.cases.ledgers import day_folder, read_cases
+from repairlens.cases.ledgers import day_folder, read_cases, read_findings
 from repairlens.checks.suite import Suite
 from repairlens.operators.frames import conform
 from repairlens.schemas import LABEL, RMA_FINDING, STEP_FINDING
@@ -17,6 +18,20 @@ from repairlens.sources.csv_files import write_csv
 from repairlens.storage import files, versions
 
 
+def write_reports(findings: Findings, suite: Suite, path: str) -> None:
+    """Write one report per check. Empty step reports are left out; RMA reports never are."""
+    names = suite.names_by_label
+    name_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    steps = conform(findings.steps, STEP_FINDING, "The step report")
+    steps = steps.withColumn("check_name", name_of[F.col(LABEL)])
+    rmas = conform(findings.rmas, RMA_FINDING, "The RMA report")
+    writes = [partial(write_csv, steps, f"{path}/steps", ["check_name"])]
+    for check in suite.rma_checks:
+        rows = rmas.where(F.col(LABEL) == check.label)
+        writes.append(partial(write_csv, rows, f"{path}/rmas/check_name={check.name}"))
+    concurrently(steps.sparkSession, writes)
+
+
 @dataclass(frozen=True)
 class RunFolder:
     """What the run of one date publishes under ``<output>/<yyyyMMdd>``."""
@@ -24,21 +39,14 @@ class RunFolder:
     spark: SparkSession
     output_dir: str
     run_date: date
-    suite: Suite = Suite()
 
-    def publish_reports(self, findings: Findings) -> None:
-        """Write one report per check. Empty step reports are left out; RMA reports never are."""
-        names = self.suite.names_by_label
-        name_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-        steps = conform(findings.steps, STEP_FINDING, "The step report")
-        steps = steps.withColumn("check_name", name_of[F.col(LABEL)])
-        rmas = conform(findings.rmas, RMA_FINDING, "The RMA report")
-        with versions.publish(self.spark, self._folder("reports")) as path:
-            writes = [partial(write_csv, steps, f"{path}/steps", ["check_name"])]
-            for check in self.suite.rma_checks:
-                rows = rmas.where(F.col(LABEL) == check.label)
-                writes.append(partial(write_csv, rows, f"{path}/rmas/check_name={check.name}"))
-            concurrently(self.spark, writes)
+    def next_reports(self) -> AbstractContextManager[str]:
+        """A path to write reports to; they replace the published ones when the block ends."""
+        return versions.publish(self.spark, self._folder("reports"))
+
+    def next_new_cases(self) -> AbstractContextManager[str]:
+        """A path to write new cases to; they replace the published ones when the block ends."""
+        return versions.publish(self.spark, self._folder("new_cases"))
 
     def reports(self) -> dict[str, DataFrame]:
         """The published reports by check name."""
@@ -50,18 +58,9 @@ class RunFolder:
         }
         return dict(zip(readers, concurrently(self.spark, readers.values())))
 
-    def publish_new_cases(self, cases: Findings) -> None:
-        """Write the new step cases and the new RMA cases, even if there are none."""
-        with versions.publish(self.spark, self._folder("new_cases")) as path:
-            writes = [
-                partial(write_csv, rows, f"{path}/{grain}") for grain, rows in zip(GRAINS, cases)
-            ]
-            concurrently(self.spark, writes)
-
     def new_cases(self) -> Findings:
         """The published new cases."""
-        version = self._current("new_cases")
-        return Findings(*(read_cases(self.spark, f"{version}/{grain}", grain) for grain in GRAINS))
+        return read_findings(self.spark, self._current("new_cases"))
 
     def _folder(self, part: str) -> str:
         return f"{self.output_dir}/{day_folder(self.run_date)}/{part}"

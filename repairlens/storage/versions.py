@@ -1,8 +1,8 @@
 """Folders whose contents are replaced all at once.
 
 A writer fills a new numbered subfolder and marks it complete as its last act; readers see marked
-versions only. A stopped job therefore leaves the previous contents readable, and nothing is ever
-renamed, overwritten or deleted, which also holds up on object stores. One writer at a time per
+versions only. A stopped job therefore leaves the previous contents readable. No earlier version is
+ever renamed, overwritten or deleted, which also holds up on object stores. One writer at a time per
 folder is assumed.
 """
 
@@ -22,11 +22,19 @@ _ANY_VERSION = "v" + "[0-9]" * _DIGITS + "-*"
 
 @contextmanager
 def publish(spark: SparkSession, folder: str, suffix: str = "") -> Iterator[str]:
-    """Give the path of the folder's next version, which becomes visible if the block succeeds."""
+    """Give the path of the folder's next version, which becomes visible if the block succeeds.
+
+    If the block fails, this attempt's own new subfolder is removed again.
+    """
     attempts = files.matching(spark, f"{folder}/{_ANY_VERSION}")
     last_number = int(posixpath.basename(attempts[-1])[1 : _DIGITS + 1]) if attempts else 0
     path = f"{folder}/v{last_number + 1:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}{suffix}"
-    yield path
+    try:
+        yield path
+    except Exception:
+        file_system, attempt = files.locate(spark, path)
+        file_system.delete(attempt, True)
+        raise
     files.create_marker(spark, f"{path}/{_MARKER}")
 
 

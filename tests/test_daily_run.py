@@ -8,6 +8,7 @@ import pytest
 
 from repairlens import cli, run_daily
 from repairlens.plans.daily import ledger_of
+from repairlens.plans.run_folder import RunFolder
 from tests.support import tuples, values
 from tests.worked_example import write_exports
 
@@ -38,6 +39,9 @@ def test_each_run_publishes_what_the_one_before_did_not_have(spark, tmp_path):
         run_daily(spark, changed, output, FRIDAY, progress=kill_between_ledgers)
     known = ledger_of(spark, output).load().steps
     assert tuples(known.where("step_id = 6").select("datetime_checkout")) == [(None,)]
+    assert list(Path(output, "ledgers", "20230825").glob("v*/steps/*.csv"))
+    with pytest.raises(FileNotFoundError):
+        RunFolder(spark, output, FRIDAY).new_cases()
 
     for _ in ("restarted", "repeated"):
         second = run_daily(spark, changed, output, FRIDAY)

@@ -27,9 +27,9 @@ def test_an_unfinished_version_is_never_read(spark, tmp_path):
     assert versions.current(spark, folder) is None
     with versions.publish(spark, folder) as first:
         pass
-    with pytest.raises(RuntimeError), versions.publish(spark, folder) as second:
+    with pytest.raises(SystemExit), versions.publish(spark, folder) as second:
         Path(second).mkdir()
-        raise RuntimeError
+        raise SystemExit
     assert versions.current(spark, folder).endswith(first)
     with versions.publish(spark, folder) as third:
         pass
@@ -37,6 +37,15 @@ def test_an_unfinished_version_is_never_read(spark, tmp_path):
     assert versions.current(spark, folder).endswith(third)
 
 
+def test_a_failed_attempt_removes_its_own_files_and_no_others(spark, tmp_path):
+    with versions.publish(spark, str(tmp_path)) as first:
+        pass
+    with pytest.raises(RuntimeError), versions.publish(spark, str(tmp_path)) as second:
+        Path(second).mkdir()
+        raise RuntimeError
+    assert list(tmp_path.iterdir()) == [Path(first)]
+
+
 def test_a_batch_that_is_written_again_counts_once(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path), spark.range(0).schema)
     for batch_id in (0, 1, 1):
