@@ -1,5 +1,6 @@
 """Reading a table as a stream, and running a job either continuously or until it has caught up."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so jobs take turns at changing them.
+_STARTING = threading.Lock()
 
 
 def read_stream(
@@ -47,9 +50,10 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        chosen = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        with overriding(self.spark, chosen):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        with _STARTING:
+            chosen = {key: self.spark.conf.get(key, ours) for key, ours in _STATE_SETTINGS.items()}
+            with overriding(self.spark, chosen):
+                return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""

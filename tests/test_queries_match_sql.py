@@ -1,5 +1,8 @@
 """Every query with an exact result returns what its SQL statement gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from repairlens.audits import sql as audits
@@ -11,7 +14,7 @@ from repairlens.plans import sql as plans
 from repairlens.probes import sql as probes
 from repairlens.sources import sql as sources
 from repairlens.streaming import sql as streaming
-from tests.support import assert_matches_sql, every_key_hot
+from tests.support import assert_matches_sql, assert_same_rows, every_key_hot
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -151,22 +154,40 @@ WITH_SALTED_JOINS = (
 )
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), STATEMENTS[name], small_dir)
+def compare(spark, name, data_dir):
+    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, made side by side because each leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_statement
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, folder): pool.submit(compare, spark, name, request.getfixturevalue(folder))
+            for name, folder in selected
+        }
 
 
-@pytest.mark.parametrize("name", ON_EMPTY_TABLES)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [*product(STATEMENTS, ["small_dir", "awkward_dir"]), *product(ON_EMPTY_TABLES, ["empty_dir"])],
+)
+def test_query_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", WITH_SALTED_JOINS)
 def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, name):
     every_key_hot(monkeypatch)
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+    compare(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("other", [[(None, 1.0)], [("", 1.0)] * 2, [(None, 1.000001)] * 2])
+def test_the_comparison_notices_a_lost_copy_a_changed_null_and_a_changed_float(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([(None, 1.0)] * 2, other)
