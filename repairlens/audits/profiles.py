@@ -10,7 +10,7 @@ from repairlens.functions.parsing import parse_decimal, parse_duration_seconds
 from repairlens.functions.predicates import is_digits
 from repairlens.functions.times import SECONDS_PER_DAY, month_start
 from repairlens.operators.frames import computed_once, constant_table, record, rows_of, stack
-from repairlens.operators.joins import matched, with_match
+from repairlens.operators.joins import with_summary
 from repairlens.operators.quantiles import exact_quantiles
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import materialize
@@ -162,7 +162,7 @@ def suspect_values(
         F.col("numbers") * numeric_share.denominator >= F.col("rows") * numeric_share.numerator
     )
     quartiles = exact_quantiles(
-        with_match(counts.where(number.isNotNull()), numeric, name),
+        with_summary(counts.where(number.isNotNull()), numeric, name),
         name,
         value="number",
         weight="count",
@@ -173,7 +173,7 @@ def suspect_values(
     problem = F.when(number.isNull(), "not_a_number").when(
         ~number.between(q1 - reach, q3 + reach), "outlier"
     )
-    judged = matched(parsed, quartiles, name).select(
+    judged = with_summary(parsed, quartiles, name).select(
         *filled.columns, q1.cast("double"), q3.cast("double"), problem.alias("problem")
     )
     return judged.where(F.isnotnull("problem"))

@@ -18,7 +18,8 @@ from repairlens.cases.findings import GRAINS, Findings
 from repairlens.functions.keys import clean_serial
 from repairlens.functions.predicates import differs
 from repairlens.operators.frames import conform, empty
-from repairlens.schemas import DATED_CASE
+from repairlens.operators.skew import hot_keys
+from repairlens.schemas import DATED_CASE, STEP_FINDING
 from repairlens.sources.csv_files import read_csv, write_csv
 from repairlens.storage import versions
 from repairlens.storage.scratch import materialize
@@ -107,7 +108,10 @@ class DatedLedger:
         Cases already added under this date count as held, so repeating a call adds nothing.
         """
         batch = conform(stamped(findings, run_date), DATED_CASE, "The batch")
-        unknown = materialize(new_cases(batch, self.load(), ignore=["file_date"]))
+        known = self.load()
+        # A much repeated case stays that way from run to run, and the ledger is cheaper to sample.
+        hot = hot_keys(known, STEP_FINDING.names)
+        unknown = materialize(new_cases(batch, known, ignore=["file_date"], hot=hot))
         if unknown.isEmpty():
             log.info("No new cases on %s", run_date)
             return False

@@ -5,7 +5,7 @@ partition is left to adaptive execution, which can split the left side of all th
 right side only of an inner one. So a right side is either reduced to few rows per key beforehand or
 joined as an inner join.
 
-No join is hinted: Spark broadcasts a side only if it is below the session's size threshold.
+A side is broadcast only if it was measured here or is below the session's size threshold.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repairlens.functions.keys import row_text
 from repairlens.operators.frames import stack
 from repairlens.operators.skew import SALT, hot_keys, salted
+from repairlens.storage.scratch import materialize
+
+MAX_SUMMARY_BYTES = 4 * 2**20
 
 Keys = Sequence[str]
 Hot = Sequence[int]
@@ -59,3 +63,16 @@ def with_repeated_key(rows: DataFrame, keys: Keys, count_column: str) -> DataFra
     """The rows whose key occurs more than once, with the number of rows that have it."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias(count_column))
     return matched(rows, counts.where(F.col(count_column) > 1), keys, hot_keys(rows, keys))
+
+
+def with_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """Join rows to a summary of themselves that probably has few keys, each with many rows.
+
+    Spark would shuffle all the rows before it learns that the summary is small. So the summary is
+    computed and measured first, and is broadcast if it is small enough and salted if it is not.
+    """
+    summary = materialize(summary)
+    size = summary.agg(F.zeroifnull(F.sum(F.octet_length(row_text(summary.columns))))).first()[0]
+    if size <= MAX_SUMMARY_BYTES:
+        return _join(rows, F.broadcast(summary), keys, (), how)
+    return _join(rows, summary, keys, hot_keys(rows, keys), how)

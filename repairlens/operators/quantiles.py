@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repairlens.operators.joins import lookup
+from repairlens.operators.joins import with_summary
 from repairlens.operators.ordered import OrderedRows, sum_of
 
 
@@ -24,7 +24,7 @@ def exact_quantiles(
     """
     ordered = OrderedRows.of(counts.select(*keys, value, weight), keys, [value])
     sizes = ordered.rows().groupBy(*keys).agg(F.sum(weight).alias("_size"))
-    ranked = lookup(ordered.with_preceding(_below=sum_of(F.col(weight))).rows(), sizes, keys)
+    ranked = with_summary(ordered.with_preceding(_below=sum_of(F.col(weight))).rows(), sizes, keys)
     reached = F.col("_below") + F.col(weight)
     return ranked.groupBy(*keys).agg(
         *[

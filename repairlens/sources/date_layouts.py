@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from repairlens.operators.frames import record, rows_of
-from repairlens.operators.joins import lookup
+from repairlens.operators.joins import with_summary
 from repairlens.schemas import DELIVERED_FEEDS, EXTRACTS
 from repairlens.storage.scratch import materialize
 
@@ -86,7 +86,7 @@ def parse_with_inferred_layout(values: DataFrame, source: str) -> DataFrame:
         .when(by_layout.isNotNull(), "file_layout")
         .otherwise("other_layout")
     )
-    return lookup(readings, _choose_layouts(readings, source), [source]).select(
+    return with_summary(readings, _choose_layouts(readings, source), [source], "left").select(
         *values.columns,
         "date_layout",
         F.when(~is_ambiguous, F.coalesce(by_layout, *FIELD_ORDERS)).alias("parsed_at"),

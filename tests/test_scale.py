@@ -72,6 +72,16 @@ def test_ranks_are_limited_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_summary_is_broadcast_only_if_it_measures_small(spark, monkeypatch, is_small):
+    monkeypatch.setattr(joins, "MAX_SUMMARY_BYTES", 1_000 if is_small else 10)
+    rows = spark.range(100).withColumn("k", F.col("id") % 4)
+    with overriding(spark, NO_BROADCASTS):
+        joined = joins.with_summary(rows, rows.groupBy("k").count(), ["k"])
+        assert ("Broadcast" in plan_of(joined)) == is_small
+        assert sorted(tuples(joined)) == [(n, n % 4, 25) for n in range(100)]
+
+
 def test_a_salted_join_spreads_a_hot_key_evenly(spark, skewed):
     hot = hot_keys(skewed, ["k"])
     assert len(hot) == 1
