@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, TimestampNTZType
 
-from repairlens.functions.csv_records import split_record
+from repairlens.functions.csv_records import raw_fields, split_record, unquote
 from repairlens.functions.parsing import missing_to_null, parse_as
 from repairlens.functions.predicates import holds
 from repairlens.operators.frames import computed_once, record, rows_of
@@ -65,12 +65,18 @@ def audit_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
+def _with_fields(records: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Split records that carry their header: ``is_whole``, and ``texts`` in the table's order."""
-    split = records.select("*", computed_once(fields=split_record(F.col("line_text"))))
-    texts = F.transform("positions", lambda at: missing_to_null(F.get("fields", at - 1)))
+    # Spelling out the columns keeps this in generated code, at twice the speed of ``transform``.
+    columns = range(max(len(EXTRACTS[feed]) for feed in feeds))
+    picked = F.array(*[unquote(F.get("fields", F.get("positions", at) - 1)) for at in columns])
+    texts = F.array(*[missing_to_null(F.get("picked", at)) for at in columns])
     is_whole = holds(F.array_size("fields") == F.array_size("names"))
-    return split.select("*", computed_once(texts=texts, is_whole=is_whole))
+    return (
+        records.select("*", computed_once(fields=raw_fields(F.col("line_text"))))
+        .select("*", computed_once(picked=picked))
+        .select("*", computed_once(texts=texts, is_whole=is_whole))
+    )
 
 
 def field_texts(files: DataFrame, lines: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -81,13 +87,13 @@ def field_texts(files: DataFrame, lines: DataFrame, columns: Collection[str]) ->
         for index, name in enumerate(EXTRACTS[feed].names)
         if name in columns
     ]
-    headers = read_headers(files, sorted({feed for feed, _, _ in places}))
-    records = _with_fields(matched(lines, headers, ["file_id"])).where("is_whole")
+    feeds = sorted({feed for feed, _, _ in places})
+    records = _with_fields(matched(lines, read_headers(files, feeds), ["file_id"]), feeds)
     fields = rows_of(
         record(column_name=name, raw_text=F.when(F.col("feed") == feed, F.get("texts", index)))
         for feed, index, name in places
     )
-    return records.select("line_id", "file_id", fields).where(F.isnotnull("raw_text"))
+    return records.where("is_whole").select("line_id", "file_id", fields).dropna()
 
 
 def _typed_row(feed: str) -> Column:
@@ -114,7 +120,7 @@ def _first_unreadable(feed: str, data_type: DataType) -> Column:
 
 def _judge(records: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Add a typed struct named after the feed, and the ``reason`` for refusing the record."""
-    typed = _with_fields(records)
+    typed = _with_fields(records, feeds)
     for feed in feeds:
         typed = typed.select("*", computed_once(**{feed: _by_feed([feed], _typed_row)}))
     bad_integer = _by_feed(feeds, lambda feed: _first_unreadable(feed, LongType()))
