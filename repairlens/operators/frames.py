@@ -30,7 +30,10 @@ def conform(rows: DataFrame, schema: StructType, what: str = "The table") -> Dat
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a frame, which Spark knows without running a job."""
+    """The size of the files behind a frame, which Spark knows without running a job.
+
+    For a source other than files it is Spark's estimate, which is huge if it has none.
+    """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.functions.keys import row_text
-from repairlens.operators.frames import stack
+from repairlens.operators.frames import input_bytes, stack
 from repairlens.operators.skew import SALT, hot_keys, salted
 from repairlens.storage.scratch import materialize
 
-MAX_SUMMARY_BYTES = 4 * 2**20
+MAX_BROADCAST_BYTES = 4 * 2**20
 
 Keys = Sequence[str]
 Hot = Sequence[int]
@@ -65,14 +65,23 @@ def with_repeated_key(rows: DataFrame, keys: Keys, count_column: str) -> DataFra
     return matched(rows, counts.where(F.col(count_column) > 1), keys, hot_keys(rows, keys))
 
 
+def _join_few_keys(rows: DataFrame, table: DataFrame, size: int, keys: Keys, how: str) -> DataFrame:
+    """Broadcast a table of at most the allowed ``size``; shuffle with salts beyond it."""
+    if size <= MAX_BROADCAST_BYTES:
+        return _join(rows, F.broadcast(table), keys, (), how)
+    return _join(rows, table, keys, hot_keys(rows, keys), how)
+
+
+def with_dimension(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """Join rows to a stored table that is expected to be small, going by the size of its files."""
+    return _join_few_keys(rows, table, input_bytes(table), keys, how)
+
+
 def with_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Join rows to a summary of themselves that probably has few keys, each with many rows.
+    """Join rows to a summary of themselves that is expected to be small, measuring it first.
 
-    Spark would shuffle all the rows before it learns that the summary is small. So the summary is
-    computed and measured first, and is broadcast if it is small enough and salted if it is not.
+    Left alone, Spark would shuffle all the rows before it learns how small the summary is.
     """
     summary = materialize(summary)
     size = summary.agg(F.zeroifnull(F.sum(F.octet_length(row_text(summary.columns))))).first()[0]
-    if size <= MAX_SUMMARY_BYTES:
-        return _join(rows, F.broadcast(summary), keys, (), how)
-    return _join(rows, summary, keys, hot_keys(rows, keys), how)
+    return _join_few_keys(rows, summary, size, keys, how)

@@ -142,6 +142,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], column: str) -> Dat
     in_order = _in_ranges(rows, order).sortWithinPartitions(*order)
     pinned = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
     sizes = pinned.groupBy(_RANGE).agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
+    # This window has one row per range.
     rows_before = F.zeroifnull(F.sum("size").over(_before([], [_RANGE])))
     shifts = sizes.select(_RANGE, (rows_before + 1 - F.col("first_id")).alias("_shift"))
     return pinned.join(F.broadcast(shifts), _RANGE).select(

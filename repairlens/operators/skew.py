@@ -13,7 +13,8 @@ from repairlens.operators.frames import input_bytes
 
 SALT = "_salt"
 SALTS = 8_192
-HOT_ROWS = 100_000
+# A key is hot from this many rows, which is more than the copies that salting makes of a partner.
+HOT_ROWS = 25_000
 MAX_HOT_KEYS = 64
 SAMPLE_SHARE = 0.01
 # Files smaller than this in total are not worth sampling.

@@ -19,7 +19,7 @@ from repairlens.rules import Rules
 from repairlens.schemas import EXTRACTS, LABEL
 from repairlens.session import concurrently
 from repairlens.sources.csv_files import CsvOptions
-from repairlens.sources.extracts import STEP_TABLES
+from repairlens.sources.extracts import STEP_TABLES, is_parquet
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import stage, temporary_folder
 
@@ -43,12 +43,14 @@ def ledger_of(spark: SparkSession, output_dir: str) -> SnapshotLedger:
     return SnapshotLedger(spark, f"{output_dir}/ledgers")
 
 
-def _load(spark: SparkSession, feeds: Feeds, scratch: str) -> Feeds:
+def _load(spark: SparkSession, feeds: Feeds, input_dir: str, scratch: str) -> Feeds:
     """Open all extracts, so that a missing file or column stops the run before any check."""
 
     def load(name: str) -> DataFrame:
         rows = feeds.extracts[name]
-        return stage(rows, f"{scratch}/{name}") if name in _SCANNED_REPEATEDLY else rows
+        if name in _SCANNED_REPEATEDLY and not is_parquet(spark, input_dir, name):
+            return stage(rows, f"{scratch}/{name}")
+        return rows
 
     tables = concurrently(spark, [partial(load, name) for name in EXTRACTS])
     return feeds.replacing(**dict(zip(EXTRACTS, tables)))
@@ -88,7 +90,7 @@ def run_daily(
         progress(f"Wrote the ledger of {grain}")
 
     with temporary_folder(spark, "daily-run") as scratch:
-        feeds = _load(spark, Feeds.read(spark, input_dir, rules, csv), scratch)
+        feeds = _load(spark, Feeds.read(spark, input_dir, rules, csv), input_dir, scratch)
         steps, rmas, critical_error, known = concurrently(
             spark,
             [

@@ -55,6 +55,11 @@ def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructTy
     return spark.read.parquet(path).schema
 
 
+def is_parquet(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the table as Parquet."""
+    return files.exists(spark, f"{folder}/{name}.parquet")
+
+
 def read_table(
     spark: SparkSession, folder: str, name: str, csv: CsvOptions | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repairlens.functions.keys import clean_serial, rma_number_of
 from repairlens.functions.predicates import differs
-from repairlens.operators.joins import lookup, lookup_all
+from repairlens.operators.joins import lookup, lookup_all, with_dimension
 from repairlens.rules import Rules
 from repairlens.schemas import STEP, UNIT
 from repairlens.settings import configured
@@ -136,4 +136,5 @@ class Feeds:
         return lookup(records, self._serials.distinct(), ["serial_detail_id"]).select(*UNIT.names)
 
     def _named(self, steps: DataFrame) -> DataFrame:
-        return lookup(steps, self.extracts["operations_mapping"], ["operation"]).select(*STEP.names)
+        mapping = self.extracts["operations_mapping"]
+        return with_dimension(steps, mapping, ["operation"], "left").select(*STEP.names)

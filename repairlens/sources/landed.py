@@ -17,7 +17,7 @@ from repairlens.functions.csv_records import raw_fields, split_record, unquote
 from repairlens.functions.parsing import missing_to_null, parse_as
 from repairlens.functions.predicates import holds
 from repairlens.operators.frames import computed_once, record, rows_of
-from repairlens.operators.joins import lookup, matched
+from repairlens.operators.joins import lookup, with_dimension
 from repairlens.schemas import DELIVERED_FEEDS, EXTRACTS, REFUSAL
 from repairlens.sources.extracts import read_table
 from repairlens.storage.scratch import materialize
@@ -88,7 +88,7 @@ def field_texts(files: DataFrame, lines: DataFrame, columns: Collection[str]) ->
         if name in columns
     ]
     feeds = sorted({feed for feed, _, _ in places})
-    records = _with_fields(matched(lines, read_headers(files, feeds), ["file_id"]), feeds)
+    records = _with_fields(with_dimension(lines, read_headers(files, feeds), ["file_id"]), feeds)
     fields = rows_of(
         record(column_name=name, raw_text=F.when(F.col("feed") == feed, F.get("texts", index)))
         for feed, index, name in places
@@ -118,7 +118,7 @@ def _first_unreadable(feed: str, data_type: DataType) -> Column:
     return F.coalesce(*faults, F.lit(None).cast("string"))
 
 
-def _judge(records: DataFrame, feeds: Sequence[str]) -> DataFrame:
+def _vet(records: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Add a typed struct named after the feed, and the ``reason`` for refusing the record."""
     typed = _with_fields(records, feeds)
     for feed in feeds:
@@ -136,8 +136,8 @@ def _judge(records: DataFrame, feeds: Sequence[str]) -> DataFrame:
     return typed.select("*", computed_once(reason=reason, column_name=column))
 
 
-def _refusals(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull("reason")).select(*REFUSAL.names)
+def _refusals(vetted: DataFrame) -> DataFrame:
+    return vetted.where(F.isnotnull("reason")).select(*REFUSAL.names)
 
 
 @dataclass(frozen=True)
@@ -164,13 +164,14 @@ class Delivery:
 
 def parse_feed(files: DataFrame, lines: DataFrame, feed: str) -> Delivery:
     """Parse the records of one feed's files, binding each file's columns by its own header."""
-    judged = _judge(matched(lines, read_headers(files, [feed]), ["file_id"]), [feed])
+    vetted = _vet(with_dimension(lines, read_headers(files, [feed]), ["file_id"]), [feed])
     refused_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
     return Delivery(
-        feed, judged.select(*ARRIVAL_ORDER, f"{feed}.*", "reason", "column_name", refused_text)
+        feed, vetted.select(*ARRIVAL_ORDER, f"{feed}.*", "reason", "column_name", refused_text)
     )
 
 
 def refused_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The records of all feeds that cannot be loaded, each with the first reason that applies."""
-    return _refusals(_judge(lookup(lines, read_headers(files), ["file_id"]), DELIVERED_FEEDS))
+    records = with_dimension(lines, read_headers(files), ["file_id"], "left")
+    return _refusals(_vet(records, DELIVERED_FEEDS))

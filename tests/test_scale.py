@@ -44,12 +44,19 @@ def scanned_columns(rows):
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
-def test_no_plan_needs_python_all_pairs_or_a_broadcast(spark, small_dir, name):
+def test_no_plan_needs_python_all_pairs_or_a_broadcast(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     with overriding(spark, NO_BROADCASTS):
         plan = plan_of(all_queries()[name](spark, small_dir))
     assert not re.search("EvalPython|ExistingRDD|CartesianProduct|NestedLoop|Broadcast", plan)
 
 
+def test_the_checks_insist_on_broadcasting_only_the_operation_names(spark, feeds):
+    with overriding(spark, NO_BROADCASTS):
+        plan = plan_of(Suite().findings(feeds).combined())
+    assert set(re.findall(r"BroadcastHashJoin \[coalesce\((\w+)#", plan)) == {"operation"}
+
+
 def test_seven_checks_scan_the_steps_twice_and_three_columns_of_the_entries_once(feeds):
     scans = scanned_columns(Suite().step_findings(feeds))
     assert scans.count("serial_no,trans_seq,datetime_script") == 1
@@ -74,7 +81,7 @@ def test_ranks_are_limited_before_the_shuffle(spark, small_dir):
 
 @pytest.mark.parametrize("is_small", [True, False])
 def test_a_summary_is_broadcast_only_if_it_measures_small(spark, monkeypatch, is_small):
-    monkeypatch.setattr(joins, "MAX_SUMMARY_BYTES", 1_000 if is_small else 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000 if is_small else 10)
     rows = spark.range(100).withColumn("k", F.col("id") % 4)
     with overriding(spark, NO_BROADCASTS):
         joined = joins.with_summary(rows, rows.groupBy("k").count(), ["k"])
