@@ -14,6 +14,7 @@ from repairlens.functions.times import month_start
 from repairlens.operators.frames import constant_table, record, rows_of, stack
 from repairlens.operators.joins import lookup
 from repairlens.operators.ordered import OrderedRows, max_of
+from repairlens.operators.skew import hot_keys
 from repairlens.schemas import LABEL, STEP_KEY
 from repairlens.sources.feeds import Feeds
 
@@ -62,7 +63,8 @@ def sequence_faults(steps: DataFrame) -> DataFrame:
         .groupBy(*STEP_KEY)
         .agg(F.min("datetime_checkin").alias("began"), F.max("datetime_checkout").alias("ended"))
     )
-    ordered = OrderedRows.of(extents, ["serial_number"], ["trans_seq"])
+    serial = ["serial_number"]
+    ordered = OrderedRows.of(extents, serial, ["trans_seq"], hot_keys(steps, serial))
     followed = ordered.with_preceding(previous=max_of(F.struct("trans_seq", "ended"))).rows()
     previous_seq = F.col("previous.trans_seq")
     compared = followed.select(

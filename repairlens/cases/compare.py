@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.operators.frames import constant_table, record, rows_of, stack
-from repairlens.operators.joins import Hot, without_match
+from repairlens.operators.joins import without_match
+from repairlens.operators.skew import Hot
 from repairlens.schemas import LABEL
 
 log = logging.getLogger(__name__)

@@ -89,10 +89,21 @@ def build_evidence(feeds: Feeds, checks: Iterable[Check]) -> dict[Evidence, Data
 def _with_evidence(
     rows: DataFrame, checks: Iterable[Check], tables: Mapping[Evidence, DataFrame]
 ) -> DataFrame:
-    informed = rows
-    for item in _needed_by(checks):
-        informed = lookup(informed, tables[item], item.keys, hot_keys(rows, item.keys))
-    return informed
+    needed = _needed_by(checks)
+    hot = hot_keys(rows, *dict.fromkeys(item.keys for item in needed))
+    for item in needed:
+        rows = lookup(rows, tables[item], item.keys, hot)
+    return rows
+
+
+def _failing(rows: DataFrame, checks: Sequence[Check], rules: Rules) -> DataFrame:
+    """Each row once for every check that it fails, with that check's label."""
+    if len(checks) == 1:
+        # As a plain filter, the condition can be pushed below the joins.
+        return rows.where(checks[0].fails(rules)).withColumn(LABEL, F.lit(checks[0].label))
+    labels = F.array(*[F.when(each.fails(rules), each.label) for each in checks])
+    judged = rows.withColumn(LABEL, labels).withColumn(LABEL, F.explode(LABEL))
+    return judged.where(F.isnotnull(LABEL))
 
 
 def run_checks(
@@ -112,10 +123,8 @@ def run_checks(
 
     results = []
     for together in passes.values():
-        labels = F.array(*[F.when(each.fails(feeds.rules), each.label) for each in together])
         informed = _with_evidence(together[0].rows(feeds), together, tables)
-        judged = informed.withColumn(LABEL, labels).withColumn(LABEL, F.explode(LABEL))
-        results.append(judged.where(F.isnotnull(LABEL)))
+        results.append(_failing(informed, together, feeds.rules))
     return gather(results, schema)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from repairlens.functions.keys import as_whole_number, clean_serial
-from repairlens.operators.joins import Hot, lookup, lookup_all, matched
+from repairlens.operators.joins import lookup, lookup_all, matched
 from repairlens.operators.latest import latest_per_key
-from repairlens.operators.skew import hot_keys
+from repairlens.operators.skew import Hot, hot_keys
 from repairlens.schemas import RECORD_KEY, UNIT_KEY
 
 EVENT_ORDER = ("status_at", "id")

@@ -51,7 +51,8 @@ def status_spans(history: DataFrame) -> DataFrame:
     event = [F.when(~is_end, F.col(name)).alias(name) for name in ("status_at", "id", "status")]
     events = marked.select(*RECORD_KEY, "is_end", *event).distinct()
 
-    ordered = OrderedRows.of(events, RECORD_KEY, ["is_end", *EVENT_ORDER, "status"])
+    hot = hot_keys(history, RECORD_KEY)
+    ordered = OrderedRows.of(events, RECORD_KEY, ["is_end", *EVENT_ORDER, "status"], hot)
     followed = ordered.with_preceding(
         position=sum_of(F.lit(1)), previous=max_of(F.struct(*EVENT_ORDER, "status"))
     )
@@ -78,7 +79,8 @@ def status_spans(history: DataFrame) -> DataFrame:
 def status_moves(history: DataFrame) -> DataFrame:
     """How often each ``status`` was entered from each ``previous_status``, which may be null."""
     events = history.where(F.isnotnull("status_at")).select(*RECORD_KEY, *EVENT_ORDER, "status")
-    ordered = OrderedRows.of(events, RECORD_KEY, [*EVENT_ORDER, "status"])
+    hot = hot_keys(history, RECORD_KEY)
+    ordered = OrderedRows.of(events, RECORD_KEY, [*EVENT_ORDER, "status"], hot)
     followed = ordered.with_preceding(previous=max_of(F.struct(*EVENT_ORDER, "status"))).rows()
     previous_status = F.col("previous.status")
     changes = followed.where(F.isnotnull("status") & differs(F.col("status"), previous_status))

@@ -54,7 +54,7 @@ def _entered_attributes(feeds: Feeds) -> DataFrame:
     steps = feeds.steps.select("step_id", *STEP_KEY).distinct()
     token = F.concat(F.lit("attribute="), "attribute")
     return (
-        matched(steps, entered, STEP_KEY)
+        matched(steps, entered, STEP_KEY, hot_keys(feeds.steps, STEP_KEY))
         .groupBy("step_id")
         .agg(F.sort_array(F.collect_set(token)).alias("attributes"))
     )

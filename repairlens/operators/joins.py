@@ -1,5 +1,8 @@
 """Equi-joins in which a null key matches a null key, and in which a hot key is split over tasks.
 
+Rows are shuffled and sorted by one 64-bit hash of their key, which is much cheaper than by serials
+that share long prefixes. The keys themselves are compared too, so a collision changes no result.
+
 Keys passed as ``hot``, which ``hot_keys`` finds on the left side, are salted. Any other oversized
 partition is left to adaptive execution, which can split the left side of all these joins but the
 right side only of an inner one. So a right side is either reduced to few rows per key beforehand or
@@ -8,29 +11,32 @@ joined as an inner join.
 A side is broadcast only if it was measured here or is below the session's size threshold.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.functions.keys import row_text
 from repairlens.operators.frames import input_bytes, stack
-from repairlens.operators.skew import SALT, hot_keys, salted
+from repairlens.operators.skew import SLOT, Hot, Keys, hot_keys, with_every_slot, with_slot
 from repairlens.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 4 * 2**20
 
-Keys = Sequence[str]
-Hot = Sequence[int]
+
+def _right_names(keys: Keys) -> dict[str, str]:
+    return {key: f"_right_{key}" for key in keys}
+
+
+def _same(keys: Keys) -> list[Column]:
+    return [F.col(key).eqNullSafe(F.col(name)) for key, name in _right_names(keys).items()]
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Keys, hot: Hot, how: str) -> DataFrame:
-    if hot:
-        return _join(*salted(left, right, keys, hot), [*keys, SALT], (), how).drop(SALT)
-    right_names = {key: f"_right_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(name)) for key, name in right_names.items()]
-    joined = left.join(right.withColumnsRenamed(right_names), same_keys, how)
-    return joined.drop(*right_names.values())
+    ours, theirs, names = dict(left.dtypes), dict(right.dtypes), _right_names([SLOT, *keys])
+    typed_alike = [k if ours[k] == theirs[k] else F.col(k).try_cast(ours[k]) for k in keys]
+    partners = with_every_slot(right, typed_alike, hot).withColumnsRenamed(names)
+    # Inside ``least`` the keys stay a plain condition, so that Spark sorts by the slot alone.
+    condition = (F.col(SLOT) == F.col(names[SLOT])) & F.least(F.lit(True), *_same(keys))
+    return with_slot(left, keys, hot).join(partners, condition, how).drop(SLOT, *names.values())
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
@@ -55,8 +61,10 @@ def without_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ())
 
 def lookup_all(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
     """The result of :func:`lookup`, for a table in which one key may have very many rows."""
-    found = matched(table, rows, keys, hot_keys(table, keys))
-    return stack([without_match(rows, table, keys), found])
+    hot = hot_keys(table, keys)
+    if not hot:
+        return lookup(rows, table, keys)
+    return stack([without_match(rows, table, keys), matched(table, rows, keys, hot)])
 
 
 def with_repeated_key(rows: DataFrame, keys: Keys, count_column: str) -> DataFrame:
@@ -68,7 +76,9 @@ def with_repeated_key(rows: DataFrame, keys: Keys, count_column: str) -> DataFra
 def _join_few_keys(rows: DataFrame, table: DataFrame, size: int, keys: Keys, how: str) -> DataFrame:
     """Broadcast a table of at most the allowed ``size``; shuffle with salts beyond it."""
     if size <= MAX_BROADCAST_BYTES:
-        return _join(rows, F.broadcast(table), keys, (), how)
+        names = _right_names(keys)
+        partners = F.broadcast(table.withColumnsRenamed(names))
+        return rows.join(partners, _same(keys), how).drop(*names.values())
     return _join(rows, table, keys, hot_keys(rows, keys), how)
 
 

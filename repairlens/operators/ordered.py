@@ -1,9 +1,9 @@
 """Running totals, as-of joins and row numbers over sequences too long for one task.
 
-A window puts all rows of a key into one task. Here the rows are instead cut into even ranges of
-(key, order). Each range is scanned on its own, and a key that crosses a boundary is handed what the
-earlier ranges added up to. That hand-over has at most two rows per range, so it is safe to
-broadcast whatever the data's size or skew.
+A window puts all rows of a key into one task. Here the rows of hot keys are instead cut into even
+ranges of (key, order). Each range is scanned on its own, and a key that crosses a boundary is
+handed what the earlier ranges added up to. That hand-over has at most two rows per range, so it is
+safe to broadcast whatever the data's size or skew. All other keys go through an ordinary window.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.window import WindowSpec
 
 from repairlens.operators.frames import stack
 from repairlens.operators.joins import lookup
+from repairlens.operators.skew import Hot, Keys, is_hot, names_all
 from repairlens.storage.scratch import materialize
 
 _RANGE = "_range"
@@ -48,26 +49,38 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return spread.drop(_SOURCE).withColumn(_RANGE, F.spark_partition_id())
 
 
-def _before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+def _before(keys: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in order within each key, cut into ranges of about equal size."""
+    """Rows in order within each key. A key that is left whole has a null range."""
 
     ranged: DataFrame
-    keys: Sequence[str]
+    keys: Keys
     order: Sequence[Column | str]
+    is_cut: bool = True
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:
-        """Cut the rows. Range boundaries come from a sample, so a checkpoint pins them."""
-        return cls(materialize(_in_ranges(rows, [*keys, *order])), keys, order)
+    def of(
+        cls, rows: DataFrame, keys: Keys, order: Sequence[Column | str], hot: Hot | None = None
+    ) -> OrderedRows:
+        """Cut the rows of the ``hot`` keys into ranges, or all rows if those keys are not known.
+
+        Range boundaries come from a sample, so a checkpoint pins them.
+        """
+        if not names_all(hot):
+            return cls(materialize(_in_ranges(rows, [*keys, *order])), keys, order)
+        whole = rows.withColumn(_RANGE, F.lit(None).cast("int"))
+        if not hot:
+            return cls(whole, keys, order, is_cut=False)
+        cut = cls.of(rows.where(is_hot(keys, hot)), keys, order)
+        return cls(stack([whole.where(~is_hot(keys, hot)), cut.ranged]), keys, order)
 
     @classmethod
     def in_blocks(
-        cls, rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[Column | str]
+        cls, rows: DataFrame, keys: Keys, block: str, order: Sequence[Column | str]
     ) -> OrderedRows:
         """Take rows that come cut already: each key's rows lie in small, rising ``block``s."""
         return cls(materialize(rows.withColumn(_RANGE, F.struct(*keys, block))), keys, order)
@@ -82,11 +95,15 @@ class OrderedRows:
 
     def with_preceding(self, **totals: Total) -> OrderedRows:
         """Add each total, taken over the earlier rows of the row's key."""
-        in_range = _before([_RANGE, *self.keys], self.order)
+        # Led by a hash, the window's sort seldom has to look at the keys themselves.
+        in_range = _before([F.xxhash64(_RANGE, *self.keys), _RANGE, *self.keys], self.order)
         local = self.ranged.withColumns(
             {name: total.aggregate(total.value).over(in_range) for name, total in totals.items()}
         )
-        joined = lookup(local, F.broadcast(self._handed_over(totals)), [_RANGE, *self.keys])
+        if self.is_cut:
+            joined = lookup(local, F.broadcast(self._handed_over(totals)), [_RANGE, *self.keys])
+        else:
+            joined = local.withColumns({f"_earlier_{name}": F.lit(None) for name in totals})
         combined = joined.withColumns(
             {
                 name: total.combine(F.col(f"_earlier_{name}"), F.col(name))
@@ -97,7 +114,8 @@ class OrderedRows:
 
     def _handed_over(self, totals: dict[str, Total]) -> DataFrame:
         """Totals over the earlier ranges, for the first and the last key of each range."""
-        per_key = self.ranged.groupBy(_RANGE, *self.keys).agg(
+        cut = self.ranged.where(F.isnotnull(_RANGE))
+        per_key = cut.groupBy(_RANGE, *self.keys).agg(
             *[total.aggregate(total.value).alias(name) for name, total in totals.items()]
         )
         entry = F.struct(*self.keys, *totals)
@@ -114,7 +132,7 @@ class OrderedRows:
 
 
 def as_of_join(
-    rows: DataFrame, time: Column, events: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, time: Column, events: DataFrame, keys: Keys, order: Sequence[str]
 ) -> DataFrame:
     """Add to each row, as the struct ``event``, its key's last event at or before its ``time``.
 

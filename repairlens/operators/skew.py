@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repairlens.operators.frames import input_bytes
 
-SALT = "_salt"
+SLOT = "_slot"
 SALTS = 8_192
 # A key is hot from this many rows, which is more than the copies that salting makes of a partner.
 HOT_ROWS = 25_000
@@ -20,32 +20,51 @@ SAMPLE_SHARE = 0.01
 # Files smaller than this in total are not worth sampling.
 MIN_INPUT_BYTES = 4 * 2**20
 
+Keys = Sequence[str]
+Hot = Sequence[int]
 
-def _digest(keys: Sequence[str]) -> Column:
-    # As text, equal keys hash alike even where the two sides hold them in different types.
-    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
+def hot_keys(rows: DataFrame, *keys: Keys) -> list[int]:
+    """Hashes of the hottest values of one or more keys.
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Digests of the hottest keys. They are sampled now, so the rows should be cheap to read."""
-    if input_bytes(rows) < MIN_INPUT_BYTES:
+    They are sampled now, in one scan, so the rows should be cheap to read.
+    """
+    if not keys or input_bytes(rows) < MIN_INPUT_BYTES:
         return []
-    counts = rows.sample(SAMPLE_SHARE, seed=0).groupBy(_digest(keys).alias("digest")).count()
+    digests = F.explode(F.array(*[F.xxhash64(*key) for key in keys])).alias("digest")
+    counts = rows.sample(SAMPLE_SHARE, seed=0).select(digests).groupBy("digest").count()
     hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
     return [row.digest for row in hot.take(MAX_HOT_KEYS)]
 
 
-def salted(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: Sequence[int]
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a salt column: a hot row gets one salt, and its partners get every one.
+def names_all(hot: Hot | None) -> bool:
+    """Whether every key that is not among these is known to be small."""
+    return hot is not None and len(hot) < MAX_HOT_KEYS
+
+
+def is_hot(keys: Sequence[Column | str], hot: Hot) -> Column:
+    """True for the rows of the hot keys."""
+    return F.xxhash64(*keys).isin(*hot)
+
+
+def with_slot(rows: DataFrame, keys: Keys, hot: Hot) -> DataFrame:
+    """Give each row the slot in which it meets its partners: its key's hash, salted if it is hot.
 
     A row's salt comes from its first other column, usually an id, and from its partition, which
     spreads even exact copies. Nothing is random, so a retried task sends each row the same way.
     """
-    salts = F.when(_digest(keys).isin(*hot), SALTS).otherwise(1)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.drop(*keys).columns[:1]), salts)
-    return (
-        rows.withColumn(SALT, salt),
-        other.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    slot = F.xxhash64(*keys)
+    if hot:
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.drop(*keys).columns[:1]), F.lit(SALTS))
+        slot = slot.bitwiseXOR(F.when(is_hot(keys, hot), salt).otherwise(0))
+    return rows.withColumn(SLOT, slot)
+
+
+def with_every_slot(partners: DataFrame, keys: Sequence[Column | str], hot: Hot) -> DataFrame:
+    """Each row once for every slot that :func:`with_slot` can give its key."""
+    slot = F.xxhash64(*keys)
+    if not hot:
+        return partners.withColumn(SLOT, slot)
+    salts = F.sequence(F.lit(0), F.when(is_hot(keys, hot), SALTS - 1).otherwise(0))
+    copies = partners.withColumn("_salt", F.explode(salts))
+    return copies.withColumn(SLOT, slot.bitwiseXOR(F.col("_salt"))).drop("_salt")

@@ -48,7 +48,8 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, into a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without fresh columns, Spark can confuse the checkpoint with its source in a later union.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def stage(rows: DataFrame, path: str) -> DataFrame:

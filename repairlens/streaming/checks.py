@@ -14,8 +14,7 @@ from repairlens.checks.evidence import step_entries
 from repairlens.checks.framework import Check, build_evidence, run_checks
 from repairlens.checks.suite import Suite
 from repairlens.operators.frames import stack
-from repairlens.operators.joins import matched
-from repairlens.operators.skew import hot_keys
+from repairlens.operators.inequality import pairs_in_order
 from repairlens.rules import Rules
 from repairlens.schemas import STEP_FINDING, STEP_KEY
 from repairlens.session import concurrently
@@ -78,8 +77,7 @@ def case_ledger(
 def _late_pairs(steps: DataFrame, entries: DataFrame) -> DataFrame:
     steps = steps.select(*STEP_KEY, "step_id", "datetime_checkout").dropna()
     entries = entries.select(*STEP_KEY, "parameter_id", "datetime_script").dropna()
-    pairs = matched(entries, steps, STEP_KEY, hot_keys(entries, STEP_KEY))
-    return pairs.where(F.col("datetime_script") > F.col("datetime_checkout"))
+    return pairs_in_order(steps, "datetime_checkout", entries, "datetime_script", STEP_KEY)
 
 
 def late_entries(
@@ -100,9 +98,12 @@ def late_entries(
     late = BatchTable(spark, f"{folder}/table", arrivals.schema)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch.distinct(), batch_id)
+        seen.append(batch, batch_id)
         new, old = seen.read([batch_id]), seen.read(range(batch_id))
-        pairs = stack([_late_pairs(stack([old, new]), new), _late_pairs(new, old)])
-        late.append(new_cases(pairs.distinct(), late.read(range(batch_id))), batch_id)
+        pairs = _late_pairs(stack([old, new]), new)
+        if batch_id > 0:
+            both_ways = stack([pairs, _late_pairs(new, old)]).distinct()
+            pairs = new_cases(both_ways, late.read(range(batch_id)))
+        late.append(pairs, batch_id)
 
     return StreamJob(spark, folder, arrivals.writeStream.foreachBatch(match), late.read)

@@ -10,7 +10,7 @@ from repairlens import Feeds
 from repairlens.history import outlook, queries, sql
 from repairlens.history.lookups import by_unit_key, with_current_status, with_milestone_date
 from repairlens.settings import overriding
-from tests.support import MANY_PARTITIONS, assert_matches_sql, frame, tuples, values
+from tests.support import MANY_PARTITIONS, assert_matches_sql, every_key_hot, frame, tuples, values
 from tests.worked_example import write_exports
 
 
@@ -77,7 +77,8 @@ def test_the_exported_history_is_in_order_across_its_files(spark, small_dir, tmp
     assert_matches_sql(rows, sql.SORTED_HISTORY_SQL, small_dir)
 
 
-def test_spans_are_whole_when_a_record_crosses_ranges(spark, awkward_dir):
+def test_spans_are_whole_when_a_record_crosses_ranges(spark, awkward_dir, monkeypatch):
+    every_key_hot(monkeypatch)
     with overriding(spark, MANY_PARTITIONS):
         spans = queries.repair_status_spans(spark, awkward_dir)
         assert_matches_sql(spans, sql.STATUS_SPANS_SQL, awkward_dir)

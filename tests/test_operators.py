@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from repairlens.operators import joins, similar
+from repairlens.operators import inequality, joins, similar, skew
 from repairlens.operators.components import connected_components
 from repairlens.operators.latest import latest_per_key
 from repairlens.operators.ordered import OrderedRows, as_of_join, max_of, numbered, sum_of
@@ -59,9 +59,15 @@ def test_latest_prefers_null_times_then_higher_ids(spark):
     assert bag(latest_per_key(table, ["k"], ["at", "id"])) == Counter([rows[1], rows[3], rows[4]])
 
 
-def test_totals_carry_over_between_ranges(spark, rng):
+@pytest.mark.parametrize("cut", ["all keys", "hot keys", "more hot keys than are listed"])
+def test_totals_carry_over_between_ranges(spark, rng, monkeypatch, cut):
+    every_key_hot(monkeypatch)
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3 if cut == "hot keys" else 1)
     rows = [(skewed_key(rng), n, rng.choice([None] * 30 + [n % 97])) for n in range(600)]
-    ordered = OrderedRows.of(frame(spark, rows, "k int, n int, v int"), ["k"], ["n"])
+    table = frame(spark, rows, "k int, n int, v int")
+    hot = None if cut == "all keys" else skew.hot_keys(table, ["k"])
+    ordered = OrderedRows.of(table, ["k"], ["n"], hot)
     totals = ordered.with_preceding(total=sum_of(F.col("v")), top=max_of(F.col("v")))
 
     def expected(key, n, value):
@@ -70,6 +76,36 @@ def test_totals_carry_over_between_ranges(spark, rng):
 
     assert bag(totals.rows()) == Counter(expected(*row) for row in rows)
     assert ordered.ranged.where("k = 5").select("_range").distinct().count() > 3
+    left_whole = {key for (key,) in tuples(ordered.ranged.where("_range IS NULL").select("k"))}
+    assert left_whole == (set(range(12)) - {5} if cut == "hot keys" else set())
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_an_inequality_join_finds_each_pair_once(spark, rng, monkeypatch, salted):
+    if salted:
+        every_key_hot(monkeypatch)
+    monkeypatch.setattr(inequality, "RANKS_PER_BLOCK", 4)
+
+    def side():
+        times = [None, *range(15)]
+        return [(skewed_key(rng), rng.choice(times), rng.choice([None, 1, 2])) for _ in range(120)]
+
+    earlier, later = side(), side()
+    pairs = inequality.pairs_in_order(
+        frame(spark, earlier, "k int, since int, a int"),
+        "since",
+        frame(spark, later, "k int, until int, b int"),
+        "until",
+        ["k"],
+    )
+    assert bag(pairs.select("k", "since", "a", "until", "b")) == Counter(
+        {
+            (key, since, a, until, b)
+            for key, since, a in earlier
+            for other_key, until, b in later
+            if key == other_key and None not in (since, until) and until > since
+        }
+    )
 
 
 def test_as_of_join_takes_the_last_event_at_or_before(spark, rng):

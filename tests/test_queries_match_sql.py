@@ -147,6 +147,8 @@ WITH_SALTED_JOINS = (
     "status_date",
     "status_by_unit_key",
     "status_at_checkin",
+    "step_sequence_audit",
+    "repair_close_outlook",
     "merge_landed_steps",
     "stream_late_parameters",
     "serial_match_suggestions",

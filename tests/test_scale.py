@@ -9,9 +9,10 @@ from repairlens import Feeds, Suite
 from repairlens.catalog import all_queries
 from repairlens.checks import standard
 from repairlens.operators import joins
+from repairlens.operators.inequality import pairs_in_order
 from repairlens.operators.skew import hot_keys
 from repairlens.settings import overriding
-from tests.support import MANY_PARTITIONS, NO_BROADCASTS, plan_of, tuples
+from tests.support import MANY_PARTITIONS, NO_BROADCASTS, frame, plan_of, tuples
 
 LAZY_QUERIES = (
     "findings_as_of",
@@ -113,3 +114,20 @@ def test_adaptive_execution_can_split_an_unsalted_join_with_an_aggregate(spark,
         joined = join(rows, rows.groupBy("k").count(), ["k"])
         joined.toArrow()
         assert "skew=true" in plan_of(joined)
+
+
+def test_a_join_sorts_by_one_number_and_still_tells_colliding_keys_apart(spark):
+    left = frame(spark, [(None, "x"), ("x", None)], "a string, b string")
+    assert left.select(F.xxhash64("a", "b")).distinct().count() == 1
+    with overriding(spark, NO_BROADCASTS):
+        joined = joins.with_match(left, left.where("a IS NULL"), ["a", "b"])
+        assert re.search(r"SortMergeJoin \[_slot#\d+L\], ", plan_of(joined))
+        assert tuples(joined) == [(None, "x")]
+
+
+def test_an_inequality_join_does_not_try_the_ten_billion_pairs_of_one_key(spark):
+    size, number = 100_000, F.col("id")
+    rows = spark.range(size).withColumn("k", F.lit(1))
+    earlier = rows.select("k", F.when(number == 0, -1).otherwise(number + size).alias("since"))
+    later = rows.select("k", F.when(number == 0, 2 * size).otherwise(number).alias("until"))
+    assert pairs_in_order(earlier, "since", later, "until", ["k"]).count() == 2 * size - 1
