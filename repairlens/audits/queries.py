@@ -1,8 +1,11 @@
 """Queries that profile the extracts and explain the findings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from repairlens.audits import estimates, profiles, steps, units
+from repairlens import period
+from repairlens.audits import estimates, profiles, rates, routines, steps, units
 from repairlens.operators.frames import stack
 from repairlens.schemas import EXTRACTS
 from repairlens.sources.extracts import Extracts, read_table
@@ -93,7 +96,36 @@ def diagnosis_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of steps that fail a check, by month and operation, with subtotals."""
-    return steps.failure_rates(Feeds.read(spark, data_dir))
+    return rates.failure_rates(Feeds.read(spark, data_dir))
+
+
+def failure_hotspots(
+    spark: SparkSession, data_dir: str, *, min_lift: float = 1.5, min_score: float = 4.0
+) -> DataFrame:
+    """The operations, kinds of unit and times in which a check's failures are concentrated."""
+    return rates.failure_hotspots(Feeds.read(spark, data_dir), min_lift, min_score)
+
+
+def omitted_parameters(spark: SparkSession, data_dir: str, *, min_share: float = 0.8) -> DataFrame:
+    """The usual parameters of its operation that a partly filled step lacks."""
+    return routines.omitted_parameters(Feeds.read(spark, data_dir), min_share)
+
+
+def unusual_routes(spark: SparkSession, data_dir: str, *, max_share: float = 0.01) -> DataFrame:
+    """The steps that seldom follow the one before, which points to a lost step or a wrong code."""
+    return routines.unusual_moves(Feeds.read(spark, data_dir).steps, max_share)
+
+
+def parameter_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = period.PREVIOUS_RUN_TIME,
+    false_alarm_rate: float = 0.001,
+) -> DataFrame:
+    """Whether each parameter's numbers have shifted of late, as after a change of gauge or unit."""
+    entries = read_table(spark, data_dir, "parameter_entries")
+    return routines.value_drift(entries, since, false_alarm_rate)
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the audits return, stated independently in DuckDB SQL over the raw tables."""
 
 from repairlens.checks.sql import (
+    CHECK_LIST_SQL,
     NOT_IN_PORTAL_SQL,
     STEP_COLUMNS,
     STEP_FINDINGS_SQL,
@@ -232,3 +233,74 @@ SELECT ['month_operation', 'month', 'operation', 'total'][grouping(month_start,
     count(flagged_id) / nullif(count(*), 0) AS flagged_share
 FROM judged GROUP BY CUBE (month_start, operation)
 """
+
+FAILURE_HOTSPOTS_SQL = f"""
+WITH counted AS (
+    SELECT s.*, dh_failure, 1 AS judged, 0 AS flagged
+    FROM ({NAMED_STEPS_SQL}) s JOIN ({CHECK_LIST_SQL})
+        ON operation IN ('RMA08', 'RMA09') OR check_name NOT LIKE '%parameters'
+    UNION ALL SELECT *, 0, 1 FROM ({STEP_FINDINGS_SQL})),
+traits AS (
+    SELECT *, unnest(['operation', 'unit_kind', 'month', 'weekday', 'hour']) AS trait,
+        unnest([operation, sn_attr_code::VARCHAR, strftime(datetime_checkin, '%Y-%m-01'),
+            strftime(datetime_checkin, '%a'), hour(datetime_checkin)::VARCHAR]) AS trait_value
+    FROM counted WHERE dh_failure <> 'Repair Close status incorrect'),
+slices AS (
+    SELECT dh_failure, trait, trait_value, sum(judged)::BIGINT AS step_rows,
+        sum(flagged)::BIGINT AS flagged_rows, sum(step_rows) OVER whole AS all_rows,
+        sum(flagged_rows) OVER whole / all_rows AS rate
+    FROM traits GROUP BY dh_failure, trait, trait_value
+    WINDOW whole AS (PARTITION BY dh_failure, trait))
+SELECT * EXCLUDE (all_rows, rate), flagged_rows / nullif(step_rows * rate, 0) AS lift,
+    (flagged_rows - step_rows * rate)
+        / nullif(sqrt(step_rows * rate * (1 - rate) * (1 - step_rows / all_rows)), 0) AS score
+FROM slices WHERE lift >= 1.5 AND score >= 4
+"""
+
+OMITTED_PARAMETERS_SQL = f"""
+WITH filled AS (
+    SELECT serial_number, trans_seq, operation, list(DISTINCT attribute_code) AS codes,
+        count(*) OVER (PARTITION BY operation) AS steps
+    FROM ({STEPS_SQL}) JOIN ({ENTRIES_SQL}) USING (serial_number, trans_seq)
+    WHERE datetime_checkout IS NOT NULL GROUP BY serial_number, trans_seq, operation),
+usual AS (
+    SELECT operation, attribute_code, count(*) / max(steps) AS usual_share
+    FROM (SELECT *, unnest(codes) AS attribute_code FROM filled) GROUP BY ALL)
+SELECT serial_number, trans_seq, operation, attribute_code, usual_share
+FROM filled JOIN usual USING (operation)
+WHERE usual_share >= 0.8 AND NOT list_contains(codes, attribute_code)
+"""
+
+UNUSUAL_MOVES_SQL = f"""
+WITH visits AS (
+    SELECT serial_number, rma_number, trans_seq, min(operation) AS operation FROM ({STEPS_SQL})
+    WHERE serial_number IS NOT NULL AND operation IS NOT NULL GROUP BY ALL),
+moves AS (
+    SELECT *, lag(trans_seq) OVER unit AS previous_seq,
+        lag(operation) OVER unit AS previous_operation
+    FROM visits WINDOW unit AS (PARTITION BY serial_number, rma_number ORDER BY trans_seq))
+SELECT *, count(*) OVER (PARTITION BY previous_operation, operation)
+    / count(*) OVER (PARTITION BY previous_operation) AS usual_share
+FROM moves WHERE previous_seq IS NOT NULL QUALIFY usual_share < 0.01
+"""
+
+VALUE_DRIFT_SQL = r"""
+WITH numbers AS (
+    SELECT parameter_name, try_cast(parameter_value AS DECIMAL(18, 6)) AS number,
+        datetime_script >= TIMESTAMP '2023-08-17 15:17:00' AS is_recent
+    FROM parameter_entries
+    WHERE parameter_name IS NOT NULL
+        AND regexp_full_match(parameter_value, '-?[0-9]{1,12}(\.[0-9]{1,6})?')),
+cumulative AS (
+    SELECT parameter_name, count(*) FILTER (NOT is_recent) OVER whole AS earlier_values,
+        count(*) FILTER (is_recent) OVER whole AS recent_values,
+        count(*) FILTER (NOT is_recent) OVER so_far / earlier_values
+            - count(*) FILTER (is_recent) OVER so_far / recent_values AS gap
+    FROM numbers
+    WINDOW whole AS (PARTITION BY parameter_name),
+        so_far AS (PARTITION BY parameter_name ORDER BY number))
+SELECT parameter_name, earlier_values, recent_values, max(abs(gap)) AS distance,
+    2 * exp(-2 * distance ** 2 / (1 / earlier_values + 1 / recent_values)) < 0.001 AS has_drifted
+FROM cumulative WHERE earlier_values > 0 AND recent_values > 0
+GROUP BY parameter_name, earlier_values, recent_values
+"""

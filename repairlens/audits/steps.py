@@ -1,4 +1,4 @@
-"""A closer look at steps: unnamed operations, sequence faults, diagnoses and failure rates."""
+"""A closer look at steps: unnamed operations, sequence faults and diagnoses."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -7,11 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.checks import standard
-from repairlens.checks.framework import with_verdict
-from repairlens.checks.suite import Suite
 from repairlens.functions.predicates import holds
-from repairlens.functions.times import month_start
-from repairlens.operators.frames import constant_table, record, rows_of, stack
+from repairlens.operators.frames import stack
 from repairlens.operators.joins import lookup
 from repairlens.operators.ordered import OrderedRows, max_of
 from repairlens.operators.skew import hot_keys
@@ -56,15 +53,19 @@ def steps_after_shipment(feeds: Feeds) -> DataFrame:
     return check.run(feeds).where(F.isnotnull("problem")).drop(LABEL)
 
 
-def sequence_faults(steps: DataFrame) -> DataFrame:
-    """The steps that follow a hole in their serial's numbering or overlap the step before."""
-    extents = (
+def step_extents(steps: DataFrame) -> DataFrame:
+    """When each step with a serial ``began`` and ``ended``, over all the rows that record it."""
+    return (
         steps.where(F.isnotnull("serial_number"))
         .groupBy(*STEP_KEY)
         .agg(F.min("datetime_checkin").alias("began"), F.max("datetime_checkout").alias("ended"))
     )
+
+
+def sequence_faults(steps: DataFrame) -> DataFrame:
+    """The steps that follow a hole in their serial's numbering or overlap the step before."""
     serial = ["serial_number"]
-    ordered = OrderedRows.of(extents, serial, ["trans_seq"], hot_keys(steps, serial))
+    ordered = OrderedRows.of(step_extents(steps), serial, ["trans_seq"], hot_keys(steps, serial))
     followed = ordered.with_preceding(previous=max_of(F.struct("trans_seq", "ended"))).rows()
     previous_seq = F.col("previous.trans_seq")
     compared = followed.select(
@@ -98,30 +99,3 @@ def diagnosis_sheet(feeds: Feeds, parameters: Sequence[str] = DIAGNOSIS_PARAMETE
         )
     )
     return sheet.where(F.col("step_rows") > 0).drop("step_rows")
-
-
-def failure_rates(feeds: Feeds, suite: Suite = Suite()) -> DataFrame:
-    """The share of the step history that fails a check, by month and operation, with subtotals."""
-    judged = with_verdict(feeds, standard.STEPS, suite.step_checks, "is_flagged")
-    cells = judged.groupBy(month_start(F.col("datetime_checkin")).alias("month"), "operation").agg(
-        F.count("*").alias("rows"), F.count_if("is_flagged").alias("flagged")
-    )
-    month, operation = F.col("month"), F.col("operation")
-    grains = rows_of(
-        [
-            record(grain="month_operation", month_start=month, operation=operation),
-            record(grain="month", month_start=month, operation=None),
-            record(grain="operation", month_start=None, operation=operation),
-            record(grain="total", month_start=None, operation=None),
-        ]
-    )
-    always_a_total = constant_table(cells.sparkSession, [{"grain": "total"}])
-    return (
-        stack([cells.select(grains, "rows", "flagged"), always_a_total])
-        .groupBy("grain", "month_start", "operation")
-        .agg(
-            F.zeroifnull(F.sum("rows")).alias("step_rows"),
-            F.zeroifnull(F.sum("flagged")).alias("flagged_rows"),
-            F.try_divide(F.sum("flagged"), F.sum("rows")).alias("flagged_share"),
-        )
-    )

@@ -115,6 +115,26 @@ def case_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _turnover(cases: DataFrame, expected: DataFrame) -> DataFrame:
+    """Sum up cases with their rows ``before`` and ``after``; every expected group gets a row."""
+    before, after = F.col("before"), F.col("after")
+    return (
+        stack([cases, expected])
+        .groupBy(*expected.columns)
+        .agg(
+            F.zeroifnull(F.sum(after)).alias("found_rows"),
+            F.zeroifnull(F.sum(F.when(before == 0, after))).alias("new_rows"),
+            F.zeroifnull(F.sum(F.when(after == 0, before))).alias("cleared_rows"),
+        )
+    )
+
+
+def change_impact(before: DataFrame, after: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Per label, the rows found after a change to the data, and those that it added or cleared."""
+    expected = constant_table(after.sparkSession, [{LABEL: label} for label in labels])
+    return _turnover(_count_sides(before, after, after.columns), expected)
+
+
 def case_turnover(runs: Mapping[date, DataFrame], labels: Sequence[str]) -> DataFrame:
     """Per run and label, the rows found, and those new or cleared since the run before.
 
@@ -135,16 +155,7 @@ def case_turnover(runs: Mapping[date, DataFrame], labels: Sequence[str]) -> Data
     grid = constant_table(first_run.sparkSession, [{"run_date": day} for day in dates]).withColumn(
         LABEL, F.explode(F.lit(list(labels)))
     )
-    before, after = F.col("before"), F.col("after")
-    return (
-        stack([cases, grid])
-        .groupBy("run_date", LABEL)
-        .agg(
-            F.zeroifnull(F.sum(after)).alias("found_rows"),
-            F.zeroifnull(F.sum(F.when(before == 0, after))).alias("new_rows"),
-            F.zeroifnull(F.sum(F.when(after == 0, before))).alias("cleared_rows"),
-        )
-    )
+    return _turnover(cases, grid)
 
 
 def case_aging(ledger: DataFrame, findings: DataFrame, today: date) -> DataFrame:

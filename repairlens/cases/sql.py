@@ -73,3 +73,18 @@ FROM ({_per_step_and_label(EARLIER_STEP_FINDINGS_SQL)}) a
 FULL JOIN ({_per_step_and_label(STEP_FINDINGS_SQL)}) b USING (step_id, dh_failure)
 WHERE a.cases IS DISTINCT FROM b.cases
 """
+
+
+def impact_of(findings_sql: str) -> str:
+    """Per label, how a statement's findings differ from those of the tables as they are."""
+    return f"""
+WITH was AS MATERIALIZED ({ALL_FINDINGS_SQL}), now AS MATERIALIZED ({findings_sql}),
+events AS (
+    SELECT dh_failure, 'found' AS event FROM now
+    UNION ALL SELECT dh_failure, 'new' FROM now ANTI JOIN was ON now IS NOT DISTINCT FROM was
+    UNION ALL SELECT dh_failure, 'cleared' FROM was ANTI JOIN now ON was IS NOT DISTINCT FROM now)
+SELECT dh_failure, count(*) FILTER (event = 'found') AS found_rows,
+    count(*) FILTER (event = 'new') AS new_rows, count(*) FILTER (event = 'cleared') AS cleared_rows
+FROM ({CHECK_LIST_SQL}) LEFT JOIN events USING (dh_failure)
+GROUP BY ALL
+"""

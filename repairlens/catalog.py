@@ -14,6 +14,7 @@ PACKAGES = (
     "cases",
     "history",
     "audits",
+    "corrections",
     "probes",
     "plans",
     "streaming",

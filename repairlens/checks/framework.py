@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repairlens.cases.findings import gather
-from repairlens.functions.predicates import any_of
+from repairlens.functions.predicates import holds
 from repairlens.operators.joins import lookup
 from repairlens.operators.skew import hot_keys
 from repairlens.rules import Rules
@@ -50,9 +50,10 @@ class Check:
     scope: Condition | None = None
     shows: Callable[[], Sequence[Column | str]] = tuple
 
-    def condition(self, rules: Rules) -> Column:
-        """True for the rows that are in scope and fail."""
-        return self.scope(rules) & self.fails(rules) if self.scope else self.fails(rules)
+    def verdict(self, rules: Rules) -> Column:
+        """True for the rows that fail, false for those that pass, and null outside the scope."""
+        fails = holds(self.fails(rules))
+        return F.when(self.scope(rules), fails) if self.scope else fails
 
     def rows(self, feeds: Feeds) -> DataFrame:
         """The rows that the check looks at."""
@@ -128,10 +129,9 @@ def run_checks(
     return gather(results, schema)
 
 
-def with_verdict(feeds: Feeds, feed: View, checks: Sequence[Check], column: str) -> DataFrame:
-    """Every row of a feed, with a column that says whether it fails any of its checks."""
-    own = [each for each in checks if each.feed == feed]
-    rows = feed(feeds)
-    fails_any = any_of(each.condition(feeds.rules) for each in own)
-    judged = _with_evidence(rows, own, build_evidence(feeds, own))
-    return judged.select(*rows.columns, fails_any.alias(column))
+def with_verdicts(feeds: Feeds, checks: Sequence[Check]) -> DataFrame:
+    """Every row of the feed that the checks share, with each one's verdict under its name."""
+    rows = checks[0].feed(feeds)
+    verdicts = [each.verdict(feeds.rules).alias(each.name) for each in checks]
+    informed = _with_evidence(rows, checks, build_evidence(feeds, checks))
+    return informed.select(*rows.columns, *verdicts)

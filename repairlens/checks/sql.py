@@ -139,6 +139,13 @@ SELECT * FROM ({sql})
 """
 
 
+def replacing(sql: str, **tables: str) -> str:
+    """A statement's result with some input tables exchanged for the results of others."""
+    results = ", ".join(f"new_{name} AS MATERIALIZED ({rows})" for name, rows in tables.items())
+    names = ", ".join(f"{name} AS (FROM new_{name})" for name in tables)
+    return f"WITH {results} SELECT * FROM (WITH {names} SELECT * FROM ({sql}))"
+
+
 EARLIER_FINDINGS_SQL = as_of("2023-08-17", ALL_FINDINGS_SQL)
 EARLIER_STEP_FINDINGS_SQL = as_of("2023-08-17", STEP_FINDINGS_SQL)
 EARLIER_RMA_FINDINGS_SQL = as_of("2023-08-17", RMA_FINDINGS_SQL)

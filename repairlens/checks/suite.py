@@ -40,6 +40,11 @@ class Suite:
         """All checks."""
         return self.step_checks + self.rma_checks
 
+    @property
+    def history_checks(self) -> tuple[Check, ...]:
+        """The checks on the step history, as opposed to the current steps or the portal units."""
+        return tuple(each for each in self.step_checks if each.feed == standard.STEPS)
+
     @property
     def labels(self) -> list[str]:
         """The labels of all checks."""

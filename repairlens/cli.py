@@ -53,7 +53,12 @@ def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.received_by:
         suite = suite.replacing(open_rma_received_by(arguments.received_by))
     result = run_daily(
-        spark, arguments.input_dir, arguments.output_dir, arguments.run_date, suite=suite
+        spark,
+        arguments.input_dir,
+        arguments.output_dir,
+        arguments.run_date,
+        suite=suite,
+        merged_dir=arguments.merged_dir,
     )
     print(json.dumps({"critical_error": result.critical_error, "findings": result.finding_counts}))
 
@@ -74,6 +79,11 @@ def _describe_daily(command: argparse.ArgumentParser) -> None:
     command.add_argument("input_dir", help="folder with the eight extracts")
     command.add_argument("output_dir", help="folder for reports, new cases and ledgers")
     command.add_argument("run_date", type=date.fromisoformat, help="YYYY-MM-DD")
+    command.add_argument(
+        "--merged-dir",
+        metavar="FOLDER",
+        help="merge the delivered files into copies of the extracts kept here, and check those",
+    )
     command.add_argument(
         "--received-by",
         type=datetime.fromisoformat,

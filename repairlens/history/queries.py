@@ -85,6 +85,11 @@ def unit_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.unit_milestones(Feeds.read(spark, data_dir))
 
 
+def returning_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that came back, how soon, and those received again without having been shipped."""
+    return timelines.returning_units(Feeds.read(spark, data_dir))
+
+
 def repair_status_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repair history as periods, in which a record's status can be looked up for any time."""
     return timelines.status_spans(Feeds.read(spark, data_dir).repairs)

@@ -76,6 +76,16 @@ FROM (
     GROUP BY ALL)
 """
 
+RETURNING_UNITS_SQL = f"""
+SELECT rma_dim_id, serial_number, rma_number, received_at,
+    lag(rma_dim_id) OVER stays AS previous_rma_dim_id,
+    date_diff('microsecond', lag(shipped_at) OVER stays, received_at) / 86400e6 AS days_away,
+    coalesce(days_away < 0, true) AS never_left
+FROM ({UNIT_MILESTONES_SQL}) WHERE serial_number <> '' AND received_at IS NOT NULL
+WINDOW stays AS (PARTITION BY serial_number ORDER BY received_at, rma_dim_id)
+QUALIFY previous_rma_dim_id IS NOT NULL
+"""
+
 STATUS_SPANS_SQL = f"""
 WITH events AS (SELECT DISTINCT * FROM ({REPAIRS_SQL}) WHERE status_at IS NOT NULL),
 starts AS (

@@ -13,7 +13,7 @@ from repairlens.operators.joins import lookup
 from repairlens.operators.latest import latest_per_key
 from repairlens.operators.ordered import OrderedRows, as_of_join, max_of, numbered, sum_of
 from repairlens.operators.skew import hot_keys
-from repairlens.schemas import RECORD_KEY, UNIT_KEY
+from repairlens.schemas import RECORD_KEY, UNIT, UNIT_KEY
 from repairlens.sources.feeds import Feeds
 
 
@@ -38,6 +38,31 @@ def unit_milestones(feeds: Feeds) -> DataFrame:
     )
 
 
+def returning_units(feeds: Feeds) -> DataFrame:
+    """Each receipt of a serial after its first, beside the stay that came before it.
+
+    ``days_away`` counts from that stay's shipment. If it has none, or only a later one, the portal
+    has the unit at the plant twice.
+    """
+    stays = unit_milestones(feeds).dropna(subset="received_at").where(F.col("serial_number") != "")
+    order = ["received_at", *RECORD_KEY]
+    followed = OrderedRows.of(stays, ["serial_number"], order).with_preceding(
+        previous=max_of(F.struct(*order, "shipped_at"))
+    )
+    away = seconds_between(F.col("previous.shipped_at"), F.col("received_at")) / SECONDS_PER_DAY
+    return (
+        followed.rows()
+        .where(F.isnotnull("previous"))
+        .select(
+            *UNIT.names,
+            "received_at",
+            F.col("previous.rma_dim_id").alias("previous_rma_dim_id"),
+            away.alias("days_away"),
+            (~holds(away >= 0)).alias("never_left"),
+        )
+    )
+
+
 def status_spans(history: DataFrame) -> DataFrame:
     """Fold each record's dated events into periods of one status, without gaps or overlaps.
 

@@ -1,7 +1,7 @@
 """The daily run: check the extracts, report the findings and publish the cases that are new."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -14,9 +14,10 @@ from repairlens.cases.ledgers import SnapshotLedger, write_findings
 from repairlens.checks.integrity import has_critical_error
 from repairlens.checks.suite import Suite
 from repairlens.operators.skew import hot_keys
+from repairlens.plans.merge import with_deliveries
 from repairlens.plans.run_folder import RunFolder, write_reports
 from repairlens.rules import Rules
-from repairlens.schemas import EXTRACTS, LABEL
+from repairlens.schemas import DELIVERED_FEEDS, EXTRACTS, LABEL
 from repairlens.session import concurrently
 from repairlens.sources.csv_files import CsvOptions
 from repairlens.sources.extracts import STEP_TABLES, is_parquet
@@ -25,7 +26,6 @@ from repairlens.storage.scratch import stage, temporary_folder
 
 log = logging.getLogger(__name__)
 
-# The checks scan these extracts several times, so their CSV is parsed once into Parquet.
 _SCANNED_REPEATEDLY = (*STEP_TABLES, "rma_dim", "serialship", "repair_status")
 
 
@@ -43,12 +43,17 @@ def ledger_of(spark: SparkSession, output_dir: str) -> SnapshotLedger:
     return SnapshotLedger(spark, f"{output_dir}/ledgers")
 
 
-def _load(spark: SparkSession, feeds: Feeds, input_dir: str, scratch: str) -> Feeds:
-    """Open all extracts, so that a missing file or column stops the run before any check."""
+def ready_for_checks(
+    spark: SparkSession, feeds: Feeds, costly: Collection[str], scratch: str
+) -> Feeds:
+    """Open all extracts, so that a missing file or column stops a run before any check.
+
+    A table that is ``costly`` to read and that the checks scan several times is copied to Parquet.
+    """
 
     def load(name: str) -> DataFrame:
         rows = feeds.extracts[name]
-        if name in _SCANNED_REPEATEDLY and not is_parquet(spark, input_dir, name):
+        if name in _SCANNED_REPEATEDLY and name in costly:
             return stage(rows, f"{scratch}/{name}")
         return rows
 
@@ -74,6 +79,7 @@ def run_daily(
     rules: Rules | None = None,
     suite: Suite = Suite(),
     csv: CsvOptions | None = None,
+    merged_dir: str | None = None,
     progress: Callable[[str], None] = log.info,
 ) -> RunResult:
     """Run all checks on a folder of extracts and publish the reports and the new cases.
@@ -82,6 +88,9 @@ def run_daily(
     before everything is written, and the ledgers are published last. So a run that is stopped at
     any point, or repeated, can simply be started again and gives the same cases. Steps that share
     a key raise the critical-error flag, but the run carries on.
+
+    With a ``merged_dir``, the input folder's delivered files are first merged into the copies of
+    the extracts that are kept there, and the checks run on those.
     """
     output = RunFolder(spark, output_dir, run_date)
     ledger = ledger_of(spark, output_dir)
@@ -90,7 +99,11 @@ def run_daily(
         progress(f"Wrote the ledger of {grain}")
 
     with temporary_folder(spark, "daily-run") as scratch:
-        feeds = _load(spark, Feeds.read(spark, input_dir, rules, csv), input_dir, scratch)
+        feeds = Feeds.read(spark, input_dir, rules, csv)
+        costly = [name for name in EXTRACTS if not is_parquet(spark, input_dir, name)]
+        if merged_dir:
+            feeds, costly = with_deliveries(feeds, merged_dir), [*costly, *DELIVERED_FEEDS]
+        feeds = ready_for_checks(spark, feeds, costly, scratch)
         steps, rmas, critical_error, known = concurrently(
             spark,
             [

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from repairlens.operators.frames import stack
+from repairlens.operators.frames import conform, stack
 from repairlens.operators.joins import lookup
 from repairlens.operators.latest import latest_per_key
 from repairlens.schemas import EXTRACTS, STEP_ROW_KEY
 from repairlens.session import concurrently
 from repairlens.sources.extracts import Extracts
-from repairlens.sources.feeds import with_clean_serial
+from repairlens.sources.feeds import Feeds, with_clean_serial
 from repairlens.sources.landed import ARRIVAL_ORDER, parse_feed
 from repairlens.storage.tables import KeyedTable
 
@@ -54,6 +54,21 @@ def merge_deliveries(extracts: Extracts, feed: str, folder: str) -> KeyedTable:
     return table
 
 
+def with_deliveries(feeds: Feeds, folder: str) -> Feeds:
+    """Merge all delivered files into the stored copies in a folder, and read those as the feeds.
+
+    The copies start as the extracts of the first call, so begin a new folder with each full export.
+    """
+
+    def merged(feed: str) -> DataFrame:
+        rows = merge_deliveries(feeds.extracts, feed, f"{folder}/{feed}").read()
+        return conform(rows.withColumnRenamed("serial_number", "serial_no"), EXTRACTS[feed])
+
+    spark = feeds.extracts["landed_files"].sparkSession
+    tables = concurrently(spark, [partial(merged, feed) for feed in MERGE_KEYS])
+    return feeds.replacing(**dict(zip(MERGE_KEYS, tables)))
+
+
 def _fates(files: DataFrame, lines: DataFrame, feed: str) -> DataFrame:
     """The file of each of a feed's records, and once more of each record that wins its key."""
     delivery = parse_feed(files, lines, feed).materialized()

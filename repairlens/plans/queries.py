@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repairlens import period
-from repairlens.cases.compare import case_aging
+from repairlens.cases.compare import case_aging, change_impact
 from repairlens.cases.findings import count_by_label
 from repairlens.cases.ledgers import DatedLedger
 from repairlens.checks.suite import Suite
 from repairlens.operators.frames import constant_table, empty, stack
 from repairlens.plans.backfill import backfill
-from repairlens.plans.daily import ledger_of
-from repairlens.plans.merge import merge_deliveries, summarize_deliveries, with_outcome
+from repairlens.plans.daily import ledger_of, ready_for_checks
+from repairlens.plans.merge import (
+    merge_deliveries,
+    summarize_deliveries,
+    with_deliveries,
+    with_outcome,
+)
 from repairlens.plans.run_folder import RunFolder, write_reports
-from repairlens.schemas import LABEL, STEP_FINDING
+from repairlens.schemas import DELIVERED_FEEDS, LABEL, STEP_FINDING
 from repairlens.sources.extracts import Extracts
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import new_folder
@@ -140,3 +145,18 @@ def merge_landed_rmas(
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the merges that stores nothing: what each delivered file would contribute."""
     return summarize_deliveries(Extracts.read(spark, data_dir))
+
+
+def findings_after_delivery(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the delivered steps, entries and portal records, and run all checks on the result."""
+    feeds = with_deliveries(Feeds.read(spark, data_dir), output_dir or new_folder(spark, "merged"))
+    feeds = ready_for_checks(spark, feeds, DELIVERED_FEEDS, new_folder(spark, "extracts"))
+    return Suite().findings(feeds).combined()
+
+
+def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per check, the cases that the delivered files would open and clear, tried on a copy."""
+    before = Suite().findings(Feeds.read(spark, data_dir)).combined()
+    return change_impact(before, findings_after_delivery(spark, data_dir), Suite().labels)

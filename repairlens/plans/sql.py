@@ -1,7 +1,13 @@
 """What the storing jobs return, stated independently in DuckDB SQL over the raw tables."""
 
-from repairlens.cases.sql import FINDING_COUNTS_SQL
-from repairlens.checks.sql import ALL_FINDINGS_SQL, CHECK_LIST_SQL, STEP_FINDINGS_SQL, as_of
+from repairlens.cases.sql import FINDING_COUNTS_SQL, impact_of
+from repairlens.checks.sql import (
+    ALL_FINDINGS_SQL,
+    CHECK_LIST_SQL,
+    STEP_FINDINGS_SQL,
+    as_of,
+    replacing,
+)
 from repairlens.sources.sql import (
     DELIVERED_ENTRIES_SQL,
     DELIVERED_RMAS_SQL,
@@ -67,6 +73,20 @@ UNION ALL
 SELECT *, 'unchanged' FROM rma_dim ANTI JOIN winners USING (id)
 """
 
+_MERGED_ENTRIES = f"""
+FROM (FROM ({DELIVERED_ENTRIES_SQL}) UNION ALL BY NAME FROM parameter_entries)
+QUALIFY rank() OVER (PARTITION BY parameter_id {NEWEST_FIRST}) = 1
+"""
+
+MERGED_FINDINGS_SQL = replacing(
+    ALL_FINDINGS_SQL,
+    process_steps=f"SELECT * RENAME (serial_number AS serial_no) FROM ({MERGED_STEPS_SQL})",
+    parameter_entries=_MERGED_ENTRIES,
+    rma_dim=MERGED_RMAS_SQL,
+)
+
+DELIVERY_IMPACT_SQL = impact_of(MERGED_FINDINGS_SQL)
+
 _RANKED_RECORDS = " UNION ALL ".join(
     f"SELECT line_id, row_number() OVER (PARTITION BY {key} {NEWEST_FIRST}) AS age FROM ({records})"
     for records, key in (

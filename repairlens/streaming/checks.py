@@ -25,7 +25,7 @@ from repairlens.streaming.runner import StreamJob
 
 # The daily checks on the step history, and those of them that need no parameter entries and so can
 # be answered the moment a step arrives.
-STEP_HISTORY_CHECKS = tuple(each for each in Suite().step_checks if each.feed == standard.STEPS)
+STEP_HISTORY_CHECKS = Suite().history_checks
 ARRIVAL_CHECKS = tuple(each for each in STEP_HISTORY_CHECKS if step_entries not in each.needs)
 
 

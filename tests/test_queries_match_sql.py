@@ -9,6 +9,7 @@ from repairlens.audits import sql as audits
 from repairlens.cases import sql as cases
 from repairlens.catalog import all_queries
 from repairlens.checks import sql as checks
+from repairlens.corrections import sql as corrections
 from repairlens.history import sql as history
 from repairlens.plans import sql as plans
 from repairlens.probes import sql as probes
@@ -114,6 +115,16 @@ STATEMENTS = {
     "merge_landed_steps": plans.MERGED_STEPS_SQL,
     "merge_landed_rmas": plans.MERGED_RMAS_SQL,
     "delivery_summary": plans.DELIVERY_SUMMARY_SQL,
+    "findings_after_delivery": plans.MERGED_FINDINGS_SQL,
+    "delivery_impact": plans.DELIVERY_IMPACT_SQL,
+    "workorder_corrections": corrections.PROPOSED_WORKORDERS_SQL,
+    "stray_entry_corrections": corrections.PROPOSED_STEPS_SQL,
+    "correction_impact": corrections.CORRECTION_IMPACT_SQL,
+    "failure_hotspots": audits.FAILURE_HOTSPOTS_SQL,
+    "omitted_parameters": audits.OMITTED_PARAMETERS_SQL,
+    "unusual_routes": audits.UNUSUAL_MOVES_SQL,
+    "parameter_drift": audits.VALUE_DRIFT_SQL,
+    "returning_units": history.RETURNING_UNITS_SQL,
     "stream_landed_parameters": streaming.NEWEST_DELIVERED_ENTRIES_SQL,
     "stream_step_checks": streaming.ARRIVAL_FINDINGS_SQL,
     "stream_case_ledger": streaming.STEP_HISTORY_CASES_SQL,
