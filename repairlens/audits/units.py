@@ -35,9 +35,10 @@ def mismatch_reasons(feeds: Feeds) -> DataFrame:
     per_unit = feeds.named_steps.groupBy(*UNIT_KEY).agg(F.count("*").alias("finding_count"))
     flagged = without_match(per_unit, feeds.distinct_units, UNIT_KEY)
     clues = {"has_pair": UNIT_KEY, "has_serial": ["serial_number"], "has_rma": ["rma_number"]}
+    hot = hot_keys(feeds.steps, *clues.values())
     for flag, keys in clues.items():
         known = feeds.all_units.select(*keys).distinct().withColumn(flag, F.lit(True))
-        flagged = lookup(flagged, known, keys)
+        flagged = lookup(flagged, known, keys, hot)
     reason = (
         F.when(F.col("has_pair"), "out_of_scope")
         .when(F.isnull("serial_number"), "no_serial")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from repairlens.operators.frames import constant_table, record, rows_of, stack
 from repairlens.operators.joins import without_match
-from repairlens.operators.skew import Hot
+from repairlens.operators.skew import Hot, hot_keys
 from repairlens.schemas import LABEL
 
 log = logging.getLogger(__name__)
@@ -38,10 +38,14 @@ class GuardedCases(NamedTuple):
 
 
 def new_cases(
-    findings: DataFrame, known: DataFrame, ignore: Sequence[str] = (), hot: Hot = ()
+    findings: DataFrame, known: DataFrame, ignore: Sequence[str] = (), hot: Hot | None = None
 ) -> DataFrame:
-    """All copies of the findings that equal no known case, leaving the ``ignore`` columns aside."""
-    return without_match(findings, known, findings.drop(*ignore).columns, hot)
+    """All copies of the findings that equal no known case, leaving the ``ignore`` columns aside.
+
+    Unless the ``hot`` cases are given, the findings are sampled for them, so pass stored rows.
+    """
+    case = findings.drop(*ignore).columns
+    return without_match(findings, known, case, hot_keys(findings, case) if hot is None else hot)
 
 
 def _count_sides(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from repairlens.cases.findings import GRAINS, Findings
 from repairlens.functions.keys import clean_serial
 from repairlens.functions.predicates import differs
 from repairlens.operators.frames import conform, empty
+from repairlens.operators.joins import narrowed_to
 from repairlens.operators.skew import hot_keys
 from repairlens.schemas import DATED_CASE, STEP_FINDING
 from repairlens.sources.csv_files import read_csv, write_csv
@@ -102,15 +103,18 @@ class DatedLedger:
         additions = versions.complete(self.spark, f"{self.folder}/*")
         return read_parquet(self.spark, additions, DATED_CASE)
 
-    def append(self, findings: DataFrame, run_date: date) -> bool:
+    def append(self, findings: DataFrame, run_date: date, steps: DataFrame | None = None) -> bool:
         """Add the findings that the ledger does not hold, and say whether there were any.
 
-        Cases already added under this date count as held, so repeating a call adds nothing.
+        Cases already added under this date count as held, so repeating a call adds nothing. If the
+        findings come from a few ``steps``, pass those, and only their cases are compared.
         """
         batch = conform(stamped(findings, run_date), DATED_CASE, "The batch")
         known = self.load()
         # A much repeated case stays that way from run to run, and the ledger is cheaper to sample.
         hot = hot_keys(known, STEP_FINDING.names)
+        if steps is not None:
+            known = narrowed_to(known, steps.select(F.col("step_id").cast("long")), ["step_id"])
         unknown = materialize(new_cases(batch, known, ignore=["file_date"], hot=hot))
         if unknown.isEmpty():
             log.info("No new cases on %s", run_date)

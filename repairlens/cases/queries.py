@@ -13,6 +13,7 @@ from repairlens.checks.suite import Suite
 from repairlens.operators.preview import first_rows, sample_rows
 from repairlens.schemas import LABEL, STEP_FINDING, UNIT_KEY
 from repairlens.sources.feeds import Feeds
+from repairlens.storage.scratch import materialize
 
 
 def _all_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def new_step_cases(
 ) -> DataFrame:
     """The step cases that a run at a past moment would not have had; needs no stored ledger."""
     feeds, suite = Feeds.read(spark, data_dir), Suite()
-    return compare.new_cases(suite.step_findings(feeds), suite.step_findings(feeds.as_of(since)))
+    today = materialize(suite.step_findings(feeds))
+    return compare.new_cases(today, suite.step_findings(feeds.as_of(since)))
 
 
 def new_rma_cases(
@@ -90,4 +92,5 @@ def new_rma_cases(
 ) -> DataFrame:
     """The RMA cases that a run at a past moment would not have had; needs no stored ledger."""
     feeds, suite = Feeds.read(spark, data_dir), Suite()
-    return compare.new_cases(suite.rma_findings(feeds), suite.rma_findings(feeds.as_of(since)))
+    today = materialize(suite.rma_findings(feeds))
+    return compare.new_cases(today, suite.rma_findings(feeds.as_of(since)))

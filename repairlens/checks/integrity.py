@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repairlens.functions.keys import clean_serial
 from repairlens.operators.frames import stack
 from repairlens.operators.joins import with_repeated_key, without_match
+from repairlens.operators.skew import hot_keys
 from repairlens.schemas import STEP_ROW_KEY, UNIT_KEY
 from repairlens.sources.extracts import STEP_TABLES, TIMED_TABLES, Extracts, row_time
 from repairlens.sources.feeds import Feeds
@@ -29,7 +30,8 @@ def has_critical_error(feeds: Feeds) -> bool:
 
 def units_without_current_step(feeds: Feeds) -> DataFrame:
     """The portal units that the current-step feed does not list."""
-    return without_match(feeds.units, feeds.current_steps, UNIT_KEY)
+    hot = hot_keys(feeds.units, UNIT_KEY)
+    return without_match(feeds.units, feeds.current_steps, UNIT_KEY, hot)
 
 
 def _activity(extracts: Extracts, table: str) -> DataFrame:

@@ -99,7 +99,8 @@ def with_milestone_date(
             f"whose statuses include {[row.status for row in present]}"
         )
     dates = _with_clean_key(events, key).select(*key, F.col("status_at").alias(column))
-    return lookup_all(_with_clean_key(base, key), dates, key)
+    base = _with_clean_key(base, key)
+    return lookup_all(base, dates, key, hot_keys(base, key))
 
 
 def first_milestones(history: DataFrame, milestones: Mapping[str, str]) -> DataFrame:

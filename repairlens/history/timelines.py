@@ -150,7 +150,8 @@ def daily_open_backlog(feeds: Feeds, first_day: date, last_day: date) -> DataFra
     arrivals = feeds.steps.groupBy(*UNIT_KEY).agg(
         F.min("datetime_checkin").cast("date").alias("arrival")
     )
-    periods = open_periods.join(lookup(feeds.distinct_units, arrivals, UNIT_KEY), "rma_dim_id")
+    hot = hot_keys(feeds.distinct_units, UNIT_KEY)
+    periods = open_periods.join(lookup(feeds.distinct_units, arrivals, UNIT_KEY, hot), "rma_dim_id")
     changes = periods.select(
         "status",
         rows_of(

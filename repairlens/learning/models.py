@@ -4,9 +4,8 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +51,14 @@ def fit(weighted: DataFrame, *estimators: Estimator) -> PipelineModel | None:
 
 def with_probability(rows: DataFrame, examples: DataFrame, label: str, column: str) -> DataFrame:
     """Add the chance that ``label`` holds, by logistic regression; one half without examples."""
-    weighted = examples.groupBy("tokens", F.col(label).cast("double").alias("label")).agg(
-        F.count("*").alias("weight")
+    weighted = examples.groupBy("tokens").agg(
+        F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("weight")
     )
-    regression = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=1e-3, standardization=False, tol=1e-4
+    # With so few features, Newton steps need a tenth of the passes that gradient steps do.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", predictionCol=column, regParam=1e-3, tol=1e-4
     )
     model = fit(weighted, regression)
     if model is None:
         return rows.withColumn(column, F.lit(0.5))
-    chance = F.get(vector_to_array(F.col("probability")), 1)
-    return model.transform(rows).select(*rows.columns, chance.alias(column))
+    return model.transform(rows).select(*rows.columns, column)

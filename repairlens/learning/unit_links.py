@@ -21,6 +21,7 @@ from repairlens.operators.joins import lookup, matched
 from repairlens.operators.latest import latest_per_key
 from repairlens.operators.ordered import as_of_join
 from repairlens.operators.similar import within_one_slip
+from repairlens.operators.skew import hot_keys
 from repairlens.schemas import RECORD_KEY, UNIT_KEY
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import materialize
@@ -109,7 +110,7 @@ def _candidates(searches: DataFrame, records: DataFrame) -> DataFrame:
     can only mean the stay during which its work began, or the one that carries its RMA number.
     """
     similar = within_one_slip(searches, "spelling", records, "portal_spelling")
-    leads = materialize(matched(searches, similar, ["spelling"]))
+    leads = materialize(matched(searches, similar, ["spelling"], hot_keys(searches, ["spelling"])))
     stay = ["arrived_at", *RECORD_KEY]
     begun = plus_seconds(F.col("first_step"), F.lit(_PORTAL_LAG_SECONDS))
     by_time = as_of_join(leads, begun, records, ["portal_spelling"], stay)

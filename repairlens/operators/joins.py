@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from repairlens.functions.keys import row_text
 from repairlens.operators.frames import input_bytes, stack
-from repairlens.operators.skew import SLOT, Hot, Keys, hot_keys, with_every_slot, with_slot
+from repairlens.operators.skew import SLOT, Hot, Keys, hot_keys, is_hot, with_every_slot, with_slot
 from repairlens.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 4 * 2**20
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def _right_names(keys: Keys) -> dict[str, str]:
@@ -59,12 +60,22 @@ def without_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ())
     return _join(rows, other.select(*keys).distinct(), keys, hot, "left_anti")
 
 
-def lookup_all(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
-    """The result of :func:`lookup`, for a table in which one key may have very many rows."""
-    hot = hot_keys(table, keys)
-    if not hot:
-        return lookup(rows, table, keys)
-    return stack([without_match(rows, table, keys), matched(table, rows, keys, hot)])
+def lookup_all(rows: DataFrame, table: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
+    """The result of :func:`lookup`, for a table in which one key may have very many rows.
+
+    For such a key it is the table's rows that are spread, and the other side's that are copied.
+    """
+    crowded = hot_keys(table, keys)
+    if not crowded:
+        return lookup(rows, table, keys, hot)
+    is_crowded = is_hot(keys, crowded)
+    return stack(
+        [
+            without_match(rows, table, keys, hot),
+            matched(rows, table.where(~is_crowded), keys, hot),
+            matched(table.where(is_crowded), rows, keys, crowded),
+        ]
+    )
 
 
 def with_repeated_key(rows: DataFrame, keys: Keys, count_column: str) -> DataFrame:
@@ -95,3 +106,17 @@ def with_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "in
     summary = materialize(summary)
     size = summary.agg(F.zeroifnull(F.sum(F.octet_length(row_text(summary.columns))))).first()[0]
     return _join_few_keys(rows, summary, size, keys, how)
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """A large stored table without the rows that a small batch cannot match, ahead of their join.
+
+    The table is then scanned but not shuffled. If the batch has too many keys for their hashes to
+    be broadcast, the table stays whole. Both must hold the keys in the same types.
+    """
+    if input_bytes(table) <= MAX_BROADCAST_BYTES:
+        return table
+    slots = materialize(batch.select(F.xxhash64(*keys).alias(SLOT)).distinct())
+    if slots.count() > MAX_BROADCAST_HASHES:
+        return table
+    return table.join(F.broadcast(slots), F.xxhash64(*keys) == F.col(SLOT), "left_semi")

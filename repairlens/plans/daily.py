@@ -13,7 +13,6 @@ from repairlens.cases.findings import Findings
 from repairlens.cases.ledgers import SnapshotLedger, write_findings
 from repairlens.checks.integrity import has_critical_error
 from repairlens.checks.suite import Suite
-from repairlens.operators.skew import hot_keys
 from repairlens.plans.merge import with_deliveries
 from repairlens.plans.run_folder import RunFolder, write_reports
 from repairlens.rules import Rules
@@ -61,10 +60,6 @@ def ready_for_checks(
     return feeds.replacing(**dict(zip(EXTRACTS, tables)))
 
 
-def _unknown(findings: DataFrame, known: DataFrame) -> DataFrame:
-    return new_cases(findings, known, hot=hot_keys(findings, findings.columns))
-
-
 def _count(findings: Findings, suite: Suite) -> dict[str, int]:
     found = dict(findings.combined().groupBy(LABEL).count().collect())
     return {check.name: found.get(check.label, 0) for check in suite.checks}
@@ -118,7 +113,7 @@ def run_daily(
         progress("Ran the checks")
 
         findings = Findings(steps, rmas)
-        unknown = Findings(*map(_unknown, findings, known))
+        unknown = Findings(*map(new_cases, findings, known))
         with (
             ledger.next_snapshot(run_date) as ledger_path,
             output.next_new_cases() as cases_path,

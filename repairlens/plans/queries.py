@@ -14,7 +14,7 @@ from repairlens.cases.compare import case_aging, change_impact
 from repairlens.cases.findings import count_by_label
 from repairlens.cases.ledgers import DatedLedger
 from repairlens.checks.suite import Suite
-from repairlens.operators.frames import constant_table, empty, stack
+from repairlens.operators.frames import constant_table
 from repairlens.plans.backfill import backfill
 from repairlens.plans.daily import ledger_of, ready_for_checks
 from repairlens.plans.merge import (
@@ -24,7 +24,7 @@ from repairlens.plans.merge import (
     with_outcome,
 )
 from repairlens.plans.run_folder import RunFolder, write_reports
-from repairlens.schemas import DELIVERED_FEEDS, LABEL, STEP_FINDING
+from repairlens.schemas import DELIVERED_FEEDS, LABEL
 from repairlens.sources.extracts import Extracts
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import new_folder
@@ -32,12 +32,12 @@ from repairlens.storage.scratch import new_folder
 
 def _publish_reports(
     spark: SparkSession, data_dir: str, run_date: date, output_dir: str | None
-) -> dict[str, DataFrame]:
+) -> RunFolder:
     output = RunFolder(spark, output_dir or new_folder(spark, "reports"), run_date)
     suite = Suite()
     with output.next_reports() as path:
         write_reports(suite.findings(Feeds.read(spark, data_dir)), suite, path)
-    return output.reports()
+    return output
 
 
 def report_rows(
@@ -48,11 +48,8 @@ def report_rows(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish one CSV report per check, and return all their rows with the report's name."""
-    reports = _publish_reports(spark, data_dir, run_date, output_dir)
-    named = [rows.withColumn("report", F.lit(name)) for name, rows in reports.items()]
-    return stack([empty(spark, STEP_FINDING), *named]).select(
-        "report", *STEP_FINDING.names, "rma_dim_id"
-    )
+    output = _publish_reports(spark, data_dir, run_date, output_dir)
+    return output.report_rows().withColumnRenamed("check_name", "report")
 
 
 def check_reports(
@@ -63,12 +60,13 @@ def check_reports(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish one CSV report per check in the run's dated folder, and count what they hold."""
-    suite, reports = Suite(), _publish_reports(spark, data_dir, run_date, output_dir)
+    suite, output = Suite(), _publish_reports(spark, data_dir, run_date, output_dir)
+    reports = output.report_paths()
     listing = [
         {"check_name": check.name, LABEL: check.label, "written": check.name in reports}
         for check in suite.checks
     ]
-    counts = count_by_label(stack(reports.values()), suite.labels)
+    counts = count_by_label(output.report_rows(), suite.labels)
     return counts.join(constant_table(spark, listing), LABEL).select(
         "check_name", LABEL, "written", F.col("finding_count").alias("row_count"), "unit_count"
     )

@@ -7,14 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from repairlens.cases.findings import GRAINS, Findings
 from repairlens.cases.ledgers import day_folder, read_cases, read_findings
 from repairlens.checks.suite import Suite
-from repairlens.operators.frames import conform
+from repairlens.operators.frames import conform, empty, stack
 from repairlens.schemas import LABEL, RMA_FINDING, STEP_FINDING
 from repairlens.session import concurrently
-from repairlens.sources.csv_files import write_csv
+from repairlens.sources.csv_files import read_csv, write_csv
 from repairlens.storage import files, versions
 
 
@@ -48,16 +49,31 @@ class RunFolder:
         """A path to write new cases to; they replace the published ones when the block ends."""
         return versions.publish(self.spark, self._folder("new_cases"))
 
+    def report_paths(self, grain: str = "*") -> dict[str, str]:
+        """The folders of the published reports by check name, of one grain or of both."""
+        paths = files.matching(self.spark, f"{self._current('reports')}/{grain}/check_name=*")
+        return {path.rpartition("=")[2]: path for path in paths}
+
     def reports(self) -> dict[str, DataFrame]:
         """The published reports by check name."""
-        version = self._current("reports")
         readers = {
-            path.rpartition("=")[2]: partial(read_cases, self.spark, path, grain)
+            name: partial(read_cases, self.spark, path, grain)
             for grain in GRAINS
-            for path in files.matching(self.spark, f"{version}/{grain}/check_name=*")
+            for name, path in self.report_paths(grain).items()
         }
         return dict(zip(readers, concurrently(self.spark, readers.values())))
 
+    def report_rows(self) -> DataFrame:
+        """The rows of all published reports in one table, each after its ``check_name``."""
+
+        def of_grain(grain: str) -> DataFrame:
+            schema = StructType([StructField("check_name", StringType()), *GRAINS[grain]])
+            if not self.report_paths(grain):
+                return empty(self.spark, schema)
+            return read_csv(self.spark, f"{self._current('reports')}/{grain}", schema)
+
+        return stack(map(of_grain, GRAINS))
+
     def new_cases(self) -> Findings:
         """The published new cases."""
         return read_findings(self.spark, self._current("new_cases"))

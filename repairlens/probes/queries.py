@@ -119,7 +119,8 @@ def latest_repair_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def portal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portal record of any site or origin, with its serial as the portal spells it."""
     serials = read_table(spark, data_dir, "serialship").withColumnRenamed("id", "serial_detail_id")
-    return lookup_all(read_table(spark, data_dir, "rma_dim"), serials, ["serial_detail_id"])
+    records, key = read_table(spark, data_dir, "rma_dim"), ["serial_detail_id"]
+    return lookup_all(records, serials, key, hot_keys(records, key))
 
 
 def steps_of_closed_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

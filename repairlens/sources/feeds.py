@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from repairlens.functions.keys import clean_serial, rma_number_of
 from repairlens.functions.predicates import differs
 from repairlens.operators.joins import lookup, lookup_all, with_dimension
+from repairlens.operators.skew import Hot, hot_keys
 from repairlens.rules import Rules
 from repairlens.schemas import STEP, UNIT
 from repairlens.settings import configured
 from repairlens.sources.csv_files import CsvOptions
 from repairlens.sources.extracts import Extracts, row_time
 
+_SERIAL_KEY = ("serial_detail_id",)
+
 
 def with_clean_serial(rows: DataFrame) -> DataFrame:
     """Turn the raw ``serial_no`` into ``serial_number``, in place."""
@@ -90,7 +93,7 @@ class Feeds:
     @cached_property
     def units(self) -> DataFrame:
         """The portal units in scope; a repeated serial row repeats its unit."""
-        joined = lookup_all(self._records_in_scope, self._serials, ["serial_detail_id"])
+        joined = lookup_all(self._records_in_scope, self._serials, _SERIAL_KEY, self._hot_serials)
         return joined.select(*UNIT.names)
 
     @cached_property
@@ -132,8 +135,13 @@ class Feeds:
             clean_serial(F.col("serial_number")).alias("serial_number"),
         )
 
+    @cached_property
+    def _hot_serials(self) -> Hot:
+        return hot_keys(self._records, _SERIAL_KEY)
+
     def _with_one_serial(self, records: DataFrame) -> DataFrame:
-        return lookup(records, self._serials.distinct(), ["serial_detail_id"]).select(*UNIT.names)
+        joined = lookup(records, self._serials.distinct(), _SERIAL_KEY, self._hot_serials)
+        return joined.select(*UNIT.names)
 
     def _named(self, steps: DataFrame) -> DataFrame:
         mapping = self.extracts["operations_mapping"]

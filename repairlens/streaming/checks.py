@@ -7,19 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repairlens.cases.compare import new_cases
 from repairlens.cases.ledgers import DatedLedger
 from repairlens.checks import standard
 from repairlens.checks.evidence import step_entries
 from repairlens.checks.framework import Check, build_evidence, run_checks
 from repairlens.checks.suite import Suite
-from repairlens.operators.frames import stack
+from repairlens.operators.frames import conform, stack
 from repairlens.operators.inequality import pairs_in_order
+from repairlens.operators.joins import narrowed_to, without_match
 from repairlens.rules import Rules
-from repairlens.schemas import STEP_FINDING, STEP_KEY
+from repairlens.schemas import EXTRACTS, STEP_FINDING, STEP_KEY
 from repairlens.session import concurrently
 from repairlens.sources.feeds import Feeds, with_clean_serial
-from repairlens.storage.scratch import materialize
+from repairlens.storage.scratch import new_folder, stage
 from repairlens.storage.tables import BatchTable
 from repairlens.streaming.runner import StreamJob
 
@@ -34,11 +34,15 @@ def _batch_checker(
 ) -> Callable[[DataFrame], DataFrame]:
     """A function from raw steps to findings. The static tables are summed up once, here."""
     evidence = build_evidence(static, checks)
-    stored = concurrently(spark, [partial(materialize, table) for table in evidence.values()])
-    tables = dict(zip(evidence, stored))
-    return lambda steps: run_checks(
-        static.replacing(process_steps=steps), checks, STEP_FINDING, tables
-    )
+    writes = [partial(stage, table, new_folder(spark, "evidence")) for table in evidence.values()]
+    stored = dict(zip(evidence, concurrently(spark, writes)))
+
+    def findings_of(raw_steps: DataFrame) -> DataFrame:
+        feeds = static.replacing(process_steps=conform(raw_steps, EXTRACTS["process_steps"]))
+        tables = {item: narrowed_to(rows, feeds.steps, item.keys) for item, rows in stored.items()}
+        return run_checks(feeds, checks, STEP_FINDING, tables)
+
+    return findings_of
 
 
 def step_findings(
@@ -69,7 +73,7 @@ def case_ledger(
     spark = raw_steps.sparkSession
     findings_of = _batch_checker(spark, static, checks)
     writer = raw_steps.writeStream.foreachBatch(
-        lambda steps, _: ledger.append(findings_of(steps).distinct(), today())
+        lambda steps, _: ledger.append(findings_of(steps).distinct(), today(), steps)
     )
     return StreamJob(spark, folder, writer, ledger.load)
 
@@ -99,11 +103,13 @@ def late_entries(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         seen.append(batch, batch_id)
-        new, old = seen.read([batch_id]), seen.read(range(batch_id))
+        new, earlier = seen.read([batch_id]), range(batch_id)
+        old = narrowed_to(seen.read(earlier), new, STEP_KEY)
         pairs = _late_pairs(stack([old, new]), new)
-        if batch_id > 0:
+        if earlier:
             both_ways = stack([pairs, _late_pairs(new, old)]).distinct()
-            pairs = new_cases(both_ways, late.read(range(batch_id)))
+            known = narrowed_to(late.read(earlier), new, STEP_KEY)
+            pairs = without_match(both_ways, known, arrivals.columns)
         late.append(pairs, batch_id)
 
     return StreamJob(spark, folder, arrivals.writeStream.foreachBatch(match), late.read)

@@ -16,6 +16,7 @@ from repairlens.history.lookups import EVENT_ORDER, latest_events
 from repairlens.operators.frames import empty, stack
 from repairlens.operators.joins import matched
 from repairlens.operators.latest import latest
+from repairlens.operators.skew import hot_keys
 from repairlens.schemas import LABEL, RECORD_KEY, STEP_ROW_KEY, UNIT, UNIT_KEY
 from repairlens.sources.feeds import Feeds, with_clean_serial, with_status_time, with_unit_key
 from repairlens.storage.scratch import materialize
@@ -78,6 +79,7 @@ def open_rma_cases(
     can be reopened but a step cannot be taken back, so a step's withdrawal outranks every status.
     """
     spark, units = raw_steps.sparkSession, materialize(static.distinct_units)
+    hot = hot_keys(units, UNIT_KEY)
     states = (
         stack([with_status_time(raw_history), with_unit_key(raw_steps).select(*UNIT_KEY)])
         .groupBy(*UNIT.names)
@@ -88,7 +90,9 @@ def open_rma_cases(
         is_step = F.isnull("rma_dim_id")
         statuses = changed.where(~is_step).drop(*UNIT_KEY)
         sightings = changed.where(is_step).select(*UNIT_KEY, F.lit(True).alias("on_floor"))
-        touched = stack([matched(units, statuses, RECORD_KEY), matched(units, sightings, UNIT_KEY)])
+        touched = stack(
+            [matched(units, statuses, RECORD_KEY), matched(units, sightings, UNIT_KEY, hot)]
+        )
         verdict = {
             LABEL: F.lit(check_open_rma_present.label),
             "is_withdrawn": ~holds(check_open_rma_present.fails(static.rules)),

@@ -9,7 +9,8 @@ import pytest
 from repairlens import cli, run_daily
 from repairlens.plans.daily import ledger_of
 from repairlens.plans.run_folder import RunFolder
-from tests.support import tuples, values
+from repairlens.plans.sql import MERGED_FINDINGS_SQL
+from tests.support import assert_matches_sql, tuples, values
 from tests.worked_example import write_exports
 
 THURSDAY, FRIDAY, SATURDAY = (date(2023, 8, day) for day in (24, 25, 26))
@@ -85,6 +86,15 @@ def test_the_daily_command_applies_its_options(spark, tmp_path, capsys):
     assert list(Path(tmp_path, "out", "20230824", "new_cases").glob("v*/steps/*.csv"))
 
 
+def test_a_run_can_check_the_extracts_with_the_deliveries_merged_in(spark, awkward_dir, tmp_path):
+    output, merged = str(tmp_path / "out"), str(tmp_path / "merged")
+    for day in (THURSDAY, FRIDAY):
+        cli.main(["daily", awkward_dir, output, str(day), "--merged-dir", merged], spark)
+    first, second = (RunFolder(spark, output, day).new_cases() for day in (THURSDAY, FRIDAY))
+    assert_matches_sql(first.combined(), MERGED_FINDINGS_SQL, awkward_dir)
+    assert second.combined().isEmpty()
+
+
 def test_a_query_command_takes_typed_options_and_writes_its_rows(spark, small_dir, tmp_path):
     period = ["--first-day", "2023-08-01", "--last-day", "2023-08-02"]
     cli.main(["check_freshness", small_dir, *period, "--to-parquet", str(tmp_path / "out")], spark)

@@ -48,7 +48,7 @@ def test_joins_match_null_keys_and_keep_repeats(spark, rng, monkeypatch, salted)
     padded = pairs + Counter((*row, None) for row in alone)
     assert bag(joins.matched(rows, other, ["k"], hot)) == pairs
     assert bag(joins.lookup(rows, other, ["k"], hot)) == padded
-    assert bag(joins.lookup_all(rows, other, ["k"])) == padded
+    assert bag(joins.lookup_all(rows, other, ["k"], hot)) == padded
     assert bag(joins.without_match(rows, other, ["k"], hot)) == Counter(alone)
     assert bag(joins.with_match(rows, other, ["k"], hot)) == Counter(left) - Counter(alone)
 

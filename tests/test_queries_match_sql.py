@@ -143,6 +143,8 @@ ON_EMPTY_TABLES = (
     "key_audit",
     "value_domain",
     "failure_rates",
+    "failure_hotspots",
+    "correction_impact",
     "check_reports",
     "report_rows",
     "sort_history",
@@ -164,6 +166,11 @@ WITH_SALTED_JOINS = (
     "stream_late_parameters",
     "serial_match_suggestions",
     "mixed_up_serial_groups",
+    "portal_mismatch_reasons",
+    "daily_open_backlog",
+    "stray_entry_corrections",
+    "unusual_routes",
+    "stream_open_rma_present",
 )
 
 

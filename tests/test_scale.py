@@ -131,3 +131,13 @@ def test_an_inequality_join_does_not_try_the_ten_billion_pairs_of_one_key(spark)
     earlier = rows.select("k", F.when(number == 0, -1).otherwise(number + size).alias("since"))
     later = rows.select("k", F.when(number == 0, 2 * size).otherwise(number).alias("until"))
     assert pairs_in_order(earlier, "since", later, "until", ["k"]).count() == 2 * size - 1
+
+
+@pytest.mark.parametrize(("most_keys", "kept_rows"), [(2, 500_020), (1, 1_500_000)])
+def test_a_table_is_narrowed_without_a_shuffle_if_the_batch_has_few_keys(
+    spark, skewed, monkeypatch, most_keys, kept_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", most_keys)
+    narrowed = joins.narrowed_to(skewed, frame(spark, [(None,), (7,), (7,)], "k bigint"), ["k"])
+    assert narrowed.count() == kept_rows
+    assert "hashpartitioning" not in plan_of(narrowed)

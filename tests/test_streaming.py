@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from repairlens.history.sql import LATEST_REPAIR_EVENTS_SQL
+from repairlens.operators import joins
 from repairlens.schemas import TABLES
 from repairlens.sources.sql import REFUSED_RECORDS_SQL
 from repairlens.storage import versions
@@ -71,7 +72,9 @@ def crash_after_first_write():
 
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_a_resumed_stream_loses_and_doubles_nothing(spark, inbox, tmp_path, query):
+def test_a_resumed_stream_loses_and_doubles_nothing(spark, inbox, tmp_path, monkeypatch, query):
+    # Every stored table counts as large, so each batch has to narrow it to its own keys.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     streamed, statement = JOBS[query]
     data_dir, output_dir = str(inbox.folder), str(tmp_path / "out")
     tables = awkward_tables(seed=2)
