@@ -73,6 +73,10 @@ class SnapshotLedger:
         with self.next_snapshot(run_date) as path:
             write_findings(findings, path)
 
+    def run_dates(self) -> list[date]:
+        """The dates that have a complete snapshot, oldest first."""
+        return sorted(map(date.fromisoformat, versions.current_by_name(self.spark, self.folder)))
+
     def load(self, up_to: date | None = None) -> Findings:
         """The snapshot of the last run date, or of the last one up to a day; empty if none is."""
         snapshots = versions.current_by_name(self.spark, self.folder)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from repairlens.operators.joins import lookup
 from repairlens.operators.skew import hot_keys
 from repairlens.rules import Rules
 from repairlens.schemas import LABEL
+from repairlens.session import concurrently
 from repairlens.sources.feeds import Feeds
 
 Condition = Callable[[Rules], Column]
@@ -117,16 +119,20 @@ def run_checks(
 
     Pass ``tables`` to reuse evidence from :func:`build_evidence`.
     """
+    if not checks:
+        raise ValueError("Name at least one check")
     tables = build_evidence(feeds, checks) if tables is None else tables
     passes: dict[tuple[View, Condition | None], list[Check]] = {}
     for each in checks:
         passes.setdefault((each.feed, each.scope), []).append(each)
 
-    results = []
-    for together in passes.values():
-        informed = _with_evidence(together[0].rows(feeds), together, tables)
-        results.append(_failing(informed, together, feeds.rules))
-    return gather(results, schema)
+    def judge(rows: DataFrame, together: Sequence[Check]) -> DataFrame:
+        return _failing(_with_evidence(rows, together, tables), together, feeds.rules)
+
+    # Each pass samples its rows for hot keys, and those scans can run side by side.
+    scans = [together[0].rows(feeds) for together in passes.values()]
+    plans = [partial(judge, *each) for each in zip(scans, passes.values())]
+    return gather(concurrently(scans[0].sparkSession, plans), schema)
 
 
 def with_verdicts(feeds: Feeds, checks: Sequence[Check]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line: the daily run, and one command for every query."""
+"""The command line: the daily run, views of its output, and one command for every query."""
 
 import argparse
 import inspect
@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 from repairlens.catalog import Query, all_queries
 from repairlens.checks.standard import open_rma_received_by, repair_close_except
 from repairlens.checks.suite import Suite
-from repairlens.plans.daily import run_daily
+from repairlens.plans.daily import run_daily, run_history, superseded_output
 from repairlens.rules import Rules
+from repairlens.schemas import LABEL
 from repairlens.session import build_session
 from repairlens.settings import PREFIX, overriding
 from repairlens.sources.csv_files import CsvOptions, write_csv
@@ -60,7 +61,24 @@ def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
         suite=suite,
         merged_dir=arguments.merged_dir,
     )
-    print(json.dumps({"critical_error": result.critical_error, "findings": result.finding_counts}))
+    summary = {
+        "critical_error": result.critical_error,
+        "findings": result.finding_counts,
+        "reports": result.output.report_paths(),
+        "new_cases": result.output.new_cases_path(),
+    }
+    print(json.dumps(summary))
+
+
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    # There is one row per run and check.
+    for row in run_history(spark, arguments.output_dir).orderBy("run_date", LABEL).collect():
+        print(json.dumps(row.asDict(), default=str))
+
+
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for path in superseded_output(spark, arguments.output_dir):
+        print(path)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -153,6 +171,10 @@ def build_parser() -> argparse.ArgumentParser:
         return commands.add_parser(name, parents=[shared], help=summary, description=text)
 
     _describe_daily(add_command("daily", run_daily))
+    for function, action in ((run_history, _history), (superseded_output, _superseded)):
+        command = add_command(function.__name__, function)
+        command.set_defaults(action=action)
+        command.add_argument("output_dir", help="the output folder of the daily runs")
     for name, query in all_queries().items():
         _describe_query(add_command(name, query), query)
     return parser

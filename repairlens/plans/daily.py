@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repairlens.cases.compare import new_cases
+from repairlens.cases.compare import case_turnover, new_cases
 from repairlens.cases.findings import Findings
 from repairlens.cases.ledgers import SnapshotLedger, write_findings
 from repairlens.checks.integrity import has_critical_error
@@ -21,6 +21,7 @@ from repairlens.session import concurrently
 from repairlens.sources.csv_files import CsvOptions
 from repairlens.sources.extracts import STEP_TABLES, is_parquet
 from repairlens.sources.feeds import Feeds
+from repairlens.storage import versions
 from repairlens.storage.scratch import stage, temporary_folder
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,22 @@ def ledger_of(spark: SparkSession, output_dir: str) -> SnapshotLedger:
     return SnapshotLedger(spark, f"{output_dir}/ledgers")
 
 
+def run_history(spark: SparkSession, output_dir: str, suite: Suite = Suite()) -> DataFrame:
+    """Per finished run in an output folder and check, the cases found, new and cleared."""
+    ledger = ledger_of(spark, output_dir)
+    dates = ledger.run_dates()
+    if not dates:
+        raise FileNotFoundError(f"No run has finished in {output_dir}")
+    snapshots = concurrently(spark, [partial(ledger.load, day) for day in dates])
+    return case_turnover(dict(zip(dates, map(Findings.combined, snapshots))), suite.labels)
+
+
+def superseded_output(spark: SparkSession, output_dir: str) -> list[str]:
+    """The folders of stopped or repeated runs that nothing reads any more, and that may go."""
+    places = (f"{output_dir}/*/{{reports,new_cases}}", f"{ledger_of(spark, output_dir).folder}/*")
+    return [path for place in places for path in versions.superseded(spark, place)]
+
+
 def ready_for_checks(
     spark: SparkSession, feeds: Feeds, costly: Collection[str], scratch: str
 ) -> Feeds:

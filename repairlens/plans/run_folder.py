@@ -74,9 +74,13 @@ class RunFolder:
 
         return stack(map(of_grain, GRAINS))
 
+    def new_cases_path(self) -> str:
+        """The folder that holds the published new cases of both grains."""
+        return self._current("new_cases")
+
     def new_cases(self) -> Findings:
         """The published new cases."""
-        return read_findings(self.spark, self._current("new_cases"))
+        return read_findings(self.spark, self.new_cases_path())
 
     def _folder(self, part: str) -> str:
         return f"{self.output_dir}/{day_folder(self.run_date)}/{part}"

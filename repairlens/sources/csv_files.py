@@ -44,11 +44,13 @@ def _has_file_above(spark: SparkSession, path: str, limit: int) -> bool:
     return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
 
 
+def _reader_options(options: CsvOptions) -> dict[str, object]:
+    return dict(_DIALECT, multiLine=options.line_breaks, nullValue=_NULL_TOKEN, mode="FAILFAST")
+
+
 def _texts(spark: SparkSession, path: str, options: CsvOptions) -> DataFrame:
     """All columns as text, under their header names."""
-    reader = spark.read.options(
-        **_DIALECT, multiLine=options.line_breaks, nullValue=_NULL_TOKEN, mode="FAILFAST"
-    )
+    reader = spark.read.options(**_reader_options(options))
     texts, limit = reader.csv(path), options.max_task_bytes
     if options.line_breaks and input_bytes(texts) > limit and _has_file_above(spark, path, limit):
         return read_in_blocks(spark, path, texts.columns)
@@ -74,6 +76,17 @@ def _typed(field: StructField, path: str, options: CsvOptions) -> Column:
     return F.coalesce(value, F.when(needs_value, F.raise_error(complaint)))
 
 
+def _bound(
+    texts: DataFrame, path: str, schema: StructType, options: CsvOptions, aliases: Mapping[str, str]
+) -> DataFrame:
+    if renames := {old: new for old, new in aliases.items() if new not in texts.columns}:
+        texts = texts.withColumnsRenamed(renames)
+    require_columns(texts, schema.names, path)
+    return texts.select(
+        computed_once(**{field.name: _typed(field, path, options) for field in schema})
+    )
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -87,13 +100,22 @@ def read_csv(
     ignored. A missing column raises a ValueError at once. A malformed record or an unreadable value
     fails the first action, even one that does not use that column.
     """
-    texts = _texts(spark, path, options)
-    if renames := {old: new for old, new in (aliases or {}).items() if new not in texts.columns}:
-        texts = texts.withColumnsRenamed(renames)
-    require_columns(texts, schema.names, path)
-    return texts.select(
-        computed_once(**{field.name: _typed(field, path, options) for field in schema})
-    )
+    return _bound(_texts(spark, path, options), path, schema, options, aliases or {})
+
+
+def stream_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    options: CsvOptions = CsvOptions(),
+    aliases: Mapping[str, str] | None = None,
+    **source_options: object,
+) -> DataFrame:
+    """:func:`read_csv` as a stream. Files added later must have the header of those there now."""
+    header = spark.read.options(**_reader_options(options)).csv(path).schema
+    reader = spark.readStream.options(**_reader_options(options), **source_options)
+    texts = reader.csv(path, schema=header, enforceSchema=False)
+    return _bound(texts, path, schema, options, aliases or {})
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

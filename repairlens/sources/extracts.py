@@ -60,6 +60,14 @@ def is_parquet(spark: SparkSession, folder: str, name: str) -> bool:
     return files.exists(spark, f"{folder}/{name}.parquet")
 
 
+def csv_name(spark: SparkSession, folder: str, name: str) -> str:
+    """The name of the table's CSV in a folder: its own, or that of the source system's export."""
+    for file_name in filter(None, (f"{name}.csv", EXPORT_FILES.get(name))):
+        if files.exists(spark, f"{folder}/{file_name}"):
+            return file_name
+    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+
+
 def read_table(
     spark: SparkSession, folder: str, name: str, csv: CsvOptions | None = None
 ) -> DataFrame:
@@ -68,12 +76,9 @@ def read_table(
     if (modified_at := files.modified_at(spark, parquet_path)) is not None:
         reader = spark.read.schema(_stored_schema(spark, parquet_path, modified_at))
         return conform(reader.parquet(parquet_path), TABLES[name], parquet_path)
-    for file_name in filter(None, (f"{name}.csv", EXPORT_FILES.get(name))):
-        path = f"{folder}/{file_name}"
-        if files.exists(spark, path):
-            options = csv or configured(spark, CsvOptions)
-            return read_csv(spark, path, TABLES[name], options, EXPORT_HEADERS.get(name))
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+    path = f"{folder}/{csv_name(spark, folder, name)}"
+    options = csv or configured(spark, CsvOptions)
+    return read_csv(spark, path, TABLES[name], options, EXPORT_HEADERS.get(name))
 
 
 class Extracts:

@@ -55,3 +55,13 @@ def current_by_name(spark: SparkSession, parent: str) -> dict[str, str]:
         posixpath.basename(posixpath.dirname(version)): version
         for version in complete(spark, f"{parent}/*")
     }
+
+
+def superseded(spark: SparkSession, folder: str) -> list[str]:
+    """The versions, finished or not, that are older than their folder's current one.
+
+    ``folder`` may be a glob pattern. A newer unfinished one is not listed, as it may be under way.
+    """
+    newest = {posixpath.dirname(version): version for version in complete(spark, folder)}
+    attempts = files.matching(spark, f"{folder}/{_ANY_VERSION}")
+    return [path for path in attempts if path < newest.get(posixpath.dirname(path), "")]

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from repairlens.schemas import TABLES
-from repairlens.settings import overriding
+from repairlens.settings import configured, overriding
+from repairlens.sources.csv_files import CsvOptions, stream_csv
+from repairlens.sources.extracts import EXPORT_HEADERS, csv_name, is_parquet
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -28,10 +30,14 @@ _STARTING = threading.Lock()
 def read_stream(
     spark: SparkSession, folder: str, name: str, max_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """The rows of ``<name>.parquet``, and of every file that is later added to it."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_bytes)
+    """The rows of a folder's Parquet or CSV table, and of every file that is later added to it."""
     # Files are never skipped for their age, and as a glob the path may be a single file too.
-    return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}.parquet}}")
+    limits = {"maxBytesPerTrigger": max_bytes, "maxFileAge": "36500d"}
+    if is_parquet(spark, folder, name):
+        reader = spark.readStream.schema(TABLES[name]).options(**limits)
+        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    path, options = f"{folder}/{{{csv_name(spark, folder, name)}}}", configured(spark, CsvOptions)
+    return stream_csv(spark, path, TABLES[name], options, EXPORT_HEADERS.get(name), **limits)
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ class Killed(BaseException):
     """Ends a run without giving it the chance to handle an error."""
 
 
-def test_each_run_publishes_what_the_one_before_did_not_have(spark, tmp_path):
+def test_each_run_publishes_what_the_one_before_did_not_have(spark, tmp_path, capsys):
     output = str(tmp_path / "out")
     first = run_daily(spark, write_exports(tmp_path / "a"), output, THURSDAY)
     assert first.critical_error
@@ -50,6 +50,19 @@ def test_each_run_publishes_what_the_one_before_did_not_have(spark, tmp_path):
     assert ledger_of(spark, output).load().combined().count() == 18
     assert run_daily(spark, changed, output, SATURDAY).output.new_cases().combined().isEmpty()
 
+    cli.main(["run_history", output], spark)
+    history = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [
+        (row["run_date"], row["found_rows"], row["new_rows"], row["cleared_rows"])
+        for row in history
+        if row["dh_failure"] == "Incorrect workorder format"
+    ] == [("2023-08-24", 5, 5, 0), ("2023-08-25", 5, 1, 1), ("2023-08-26", 5, 0, 0)]
+
+    cli.main(["superseded_output", output], spark)
+    unused = capsys.readouterr().out.splitlines()
+    assert all("/20230825/" in path for path in unused)
+    assert sorted(Path(path).name[:9] for path in unused) == ["v00000001"] * 3 + ["v00000002"] * 3
+
 
 def test_a_rerun_drops_a_step_report_that_became_empty_but_never_the_rma_report(spark, tmp_path):
     output = str(tmp_path / "out")
@@ -79,7 +92,9 @@ def test_the_daily_command_applies_its_options(spark, tmp_path, capsys):
     arguments = ["daily", write_exports(tmp_path / "in"), str(tmp_path / "out"), "2023-08-24"]
     leniency = ["--received-by", "2023-08-21", "--allowed", "RMA20:SCRAPPED"]
     cli.main([*arguments, *leniency, "--diagnosis-operations", "RMA09,RMA77"], spark)
-    counts = json.loads(capsys.readouterr().out)["findings"]
+    summary = json.loads(capsys.readouterr().out)
+    counts = summary["findings"]
+    assert set(summary["reports"]) == {name for name, count in counts.items() if count}
     assert counts["check_missing_parameters"] == 0
     assert counts["check_open_rma_present"] == 1
     assert counts["check_repair_close_status"] == 1

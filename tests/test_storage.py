@@ -31,10 +31,12 @@ def test_an_unfinished_version_is_never_read(spark, tmp_path):
         Path(second).mkdir()
         raise SystemExit
     assert versions.current(spark, folder).endswith(first)
+    assert versions.superseded(spark, folder) == []
     with versions.publish(spark, folder) as third:
         pass
     assert first < second < third
     assert versions.current(spark, folder).endswith(third)
+    assert versions.superseded(spark, folder) == [f"file:{first}", f"file:{second}"]
 
 
 def test_a_failed_attempt_removes_its_own_files_and_no_others(spark, tmp_path):

@@ -17,7 +17,8 @@ from repairlens.streaming import monitors, queries, sql
 from repairlens.streaming.ingest import quarantine_of
 from repairlens.streaming.runner import read_stream
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, tuples
+from tests.support import arrow_table, assert_matches_sql, tuples, values
+from tests.worked_example import write_exports
 
 JOBS = {
     queries.stream_landed_parameters: (["landed_lines"], sql.NEWEST_DELIVERED_ENTRIES_SQL),
@@ -135,3 +136,25 @@ def test_a_running_job_takes_files_as_they_come(spark, inbox, tmp_path):
         running.stop()
     assert counts == [[], [(2, 2)], [(3, 3)]]
     assert dict(spark.conf.getAll) == before
+
+
+def test_a_stream_reads_the_source_systems_exports(spark, tmp_path):
+    late = queries.stream_late_parameters(spark, write_exports(tmp_path / "in"))
+    assert tuples(late.select("step_id", "parameter_id")) == [(3, 4)]
+
+
+def test_a_csv_stream_takes_new_parts_but_refuses_one_with_another_header(spark, tmp_path):
+    parts = tmp_path / "repair_status.csv"
+    parts.mkdir()
+    header = "id,status,date,time,RMA_dim_id\n"
+    (parts / "1.csv").write_text(header + "1,Debug,2023-08-20,,7\n")
+    history = read_stream(spark, str(tmp_path), "repair_status")
+    job = monitors.current_repair_status(history, str(tmp_path / "out"))
+    assert values(job.catch_up(), "status") == ["Debug"]
+
+    (parts / "2.csv").write_text(header + '2,"On hold,\nno parts",2023-08-20,08:00:00,7\n')
+    assert values(job.catch_up(), "status") == ["On hold,\nno parts"]
+
+    (parts / "3.csv").write_text("RMA_dim_id,status,date,time,id\n7,Debug,2023-08-21,,3\n")
+    with pytest.raises(StreamingQueryException, match="3.csv"):
+        job.catch_up()
