@@ -115,10 +115,12 @@ class DatedLedger:
         """
         batch = conform(stamped(findings, run_date), DATED_CASE, "The batch")
         known = self.load()
-        # A much repeated case stays that way from run to run, and the ledger is cheaper to sample.
-        hot = hot_keys(known, STEP_FINDING.names)
-        if steps is not None:
-            known = narrowed_to(known, steps.select(F.col("step_id").cast("long")), ["step_id"])
+        if steps is None:
+            # A much repeated case stays so from run to run, and the ledger is cheaper to sample.
+            hot = hot_keys(known, STEP_FINDING.names)
+        else:
+            step_ids = steps.select(F.col("step_id").cast("long"))
+            known, hot = narrowed_to(known, step_ids, ["step_id"]), ()
         unknown = materialize(new_cases(batch, known, ignore=["file_date"], hot=hot))
         if unknown.isEmpty():
             log.info("No new cases on %s", run_date)

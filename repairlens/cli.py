@@ -20,7 +20,7 @@ from repairlens.rules import Rules
 from repairlens.schemas import LABEL
 from repairlens.session import build_session
 from repairlens.settings import PREFIX, overriding
-from repairlens.sources.csv_files import CsvOptions, write_csv
+from repairlens.sources.csv_files import CsvOptions, CsvOutput, write_csv
 
 SHOWN_ROWS = 20
 
@@ -138,7 +138,7 @@ def _describe_query(command: argparse.ArgumentParser, query: Query) -> None:
 def _shared_flags() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     group = parser.add_argument_group("settings that every command takes")
-    for field in (*fields(Rules), *fields(CsvOptions)):
+    for field in (*fields(Rules), *fields(CsvOptions), *fields(CsvOutput)):
         default = ",".join(field.default) if isinstance(field.default, tuple) else field.default
         group.add_argument(
             _flag(field.name),

@@ -4,25 +4,26 @@ Both sides are expanded into signatures such that two close texts always share o
 are then measured on their whole texts, so the result is exact. Which signatures a target text gets
 depends on where it is:
 
-- In a block with only a few targets, the block itself is the signature.
+- In a bucket with only a few targets, the bucket itself is the signature.
 - A short text gives every variant with up to ``distance`` characters deleted (Bocek et al., "Fast
   Similarity Search in Large Dictionaries", 2007). These stay selective among serials that count up
   within a lot.
 - A long text would have too many variants. It is cut into ``distance + 1`` segments, one of which
-  must survive the edits (Li et al., "Pass-Join", 2011).
+  must survive the edits (Li et al., "Pass-Join", 2011). The texts that share a segment form a
+  bucket, and the search starts over within it on what is left of them, so a prefix that all texts
+  have in common does not bring back all pairs.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.operators.frames import stack
 from repairlens.operators.joins import matched
-from repairlens.operators.skew import hot_keys
+from repairlens.operators.skew import Keys, hot_keys
 from repairlens.storage.scratch import materialize
 
-# Up to this many targets, measuring each one costs less than expanding a text into its variants.
+# Up to this many targets, measuring each one costs less than expanding a short text into its
+# variants. For a long text the number grows with the square of its length.
 SMALL_BLOCK = 64
 SHORT_TEXT = 32
 
@@ -39,73 +40,102 @@ def _deletion_variants(text: Column, distance: int) -> Column:
     return F.transform(variants, lambda variant: F.xxhash64(variant))
 
 
-def _segments(text: Column, distance: int, slack: int) -> Column:
-    """Hashes of the segments of any text up to ``slack`` longer, shorter or shifted."""
-    parts = distance + 1
+def _cuts(text: Column, distance: int, slack: int) -> Column:
+    """The bucket and rest for each segment of any text up to ``slack`` longer, shorter or moved."""
     offsets = F.sequence(F.lit(-slack), F.lit(slack))
-
-    def cut(length: Column, shift: Column) -> Column:
-        width = F.floor(length / parts).cast("int")
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(distance)),
-            lambda part: F.xxhash64(length, part, text.substr(part * width + shift + 1, width)),
+    parts = F.sequence(F.lit(0), F.lit(distance))
+
+    def cut(length: Column, shift: Column, part: Column) -> Column:
+        width = F.floor(length / (distance + 1)).cast("int")
+        start = F.greatest(part * width + shift + 1, F.lit(1))
+        return F.struct(
+            F.xxhash64("_bucket", length, part, text.substr(start, width)).alias("_bucket"),
+            F.overlay(text, F.lit(""), start, width).alias("_rest"),
         )
 
-    def shifted(change: Column) -> Column:
-        return F.flatten(F.transform(offsets, lambda shift: cut(F.length(text) + change, shift)))
+    def of_length(length: Column) -> Column:
+        by_shift = F.transform(offsets, lambda by: F.transform(parts, lambda n: cut(length, by, n)))
+        return F.flatten(by_shift)
+
+    return F.flatten(F.transform(offsets, lambda change: of_length(F.length(text) + change)))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    # Spark sizes the rows before their expansion, and so would give them too few partitions.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, "_rest")
 
-    return F.array_distinct(F.flatten(F.transform(offsets, shifted)))
 
+def _signed(rows: DataFrame, distance: int, slack: int) -> DataFrame:
+    """One row per signature of the texts that are short or in a small bucket."""
+    rest, is_small = F.col("_rest"), F.col("_is_small")
+    signatures = F.when(is_small, F.array("_bucket")).otherwise(_deletion_variants(rest, distance))
+    ready = _spread(rows.where(is_small | (F.length(rest) - slack <= SHORT_TEXT)))
+    # The hint keeps Spark from broadcasting a side that is many times its estimate.
+    return ready.withColumn("_signature", F.explode(signatures)).drop(rest, is_small).hint("merge")
 
-def _signed(rows: DataFrame, text: str, distance: int, slack: int, is_small: Column) -> DataFrame:
-    """One row per text and signature. A probe near the length limit gets both kinds."""
-    value, none = F.col(text), F.array().cast("array<bigint>")
-    short = F.when(F.length(value) - slack <= SHORT_TEXT, _deletion_variants(value, distance))
-    long = F.when(F.length(value) + slack > SHORT_TEXT, _segments(value, distance, slack))
-    signatures = F.when(is_small, F.array(F.lit(0).cast("long"))).otherwise(
-        F.concat(short.otherwise(none), long.otherwise(none))
+
+def _cut(rows: DataFrame, distance: int, slack: int) -> DataFrame:
+    """The long texts of large buckets, once per segment. Near the limit a probe is short too."""
+    rest, is_small = F.col("_rest"), F.col("_is_small")
+    long = _spread(rows.where(~is_small & (F.length(rest) + slack > SHORT_TEXT)))
+    kept = rows.drop("_bucket", rest, is_small).columns
+    return long.select(*kept, F.inline(F.array_distinct(_cuts(rest, distance, slack))))
+
+
+def _sized(probes: DataFrame, targets: DataFrame, bucket: Keys) -> list[DataFrame]:
+    """Both sides in the buckets that they share, with whether the bucket ``_is_small``."""
+    probes, targets = materialize(probes), materialize(targets)
+    length = F.col("target_length")
+    few = SMALL_BLOCK * F.greatest(F.min(length) / SHORT_TEXT, F.lit(1)) ** 2
+    sizes = (
+        stack([probes, targets.withColumn("target_length", F.length("_rest"))])
+        .groupBy(*bucket)
+        .agg(
+            F.count(length).between(1, F.count("*") - 1).alias("has_both_sides"),
+            (F.count(length) <= few).alias("_is_small"),
+        )
+        .where("has_both_sides")
+        .drop("has_both_sides")
     )
-    # Spark sizes the rows before their expansion. Left alone, it would give them too few partitions
-    # and might broadcast a side that is many times its limit.
-    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), text)
-    return spread.withColumn("_signature", F.explode(signatures)).drop("_is_small").hint("merge")
+    return [matched(side, sizes, bucket, hot_keys(side, bucket)) for side in (probes, targets)]
+
+
+def _candidates(probes: DataFrame, targets: DataFrame, bucket: Keys, distance: int) -> DataFrame:
+    """The pairs that share a signature. Every level shortens the texts by a constant factor."""
+    sides = _signed(probes, distance, distance), _signed(targets, distance, 0)
+    pairs = matched(*sides, [*bucket, "_signature"])
+    probes, targets = _cut(probes, distance, distance), _cut(targets, distance, 0)
+    if targets.isEmpty():
+        return pairs
+    finer = _sized(probes.distinct(), targets, bucket)
+    return stack([pairs, _candidates(*finer, bucket, distance)])
+
+
+def _texts(rows: DataFrame, text: str, block: Keys = ()) -> DataFrame:
+    """The distinct texts, whole and in one bucket per block."""
+    distinct = rows.select(*block, text).dropna(subset=text).distinct()
+    return distinct.withColumns({"_bucket": F.lit(0).cast("long"), "_rest": F.col(text)})
 
 
 def _measured(pairs: DataFrame, probe: str, target: str, distance: int) -> DataFrame:
     # With a threshold the work is linear in the texts' length, and a greater distance gives -1.
     measured = pairs.withColumn("distance", F.levenshtein(probe, target, distance))
-    return measured.where(F.col("distance") >= 0).drop("_signature").distinct()
+    return measured.where(F.col("distance") >= 0).drop("_bucket", "_signature").distinct()
 
 
 def within_edit_distance(
-    probes: DataFrame,
-    probe: str,
-    targets: DataFrame,
-    target: str,
-    block: Sequence[str],
-    distance: int,
+    probes: DataFrame, probe: str, targets: DataFrame, target: str, block: Keys, distance: int
 ) -> DataFrame:
     """Every distinct probe and target text of one block within a Levenshtein ``distance``.
 
     Returns the block's columns, both texts and their ``distance``. Null texts match nothing.
     """
-    probes = materialize(probes.select(*block, probe).dropna(subset=[probe]).distinct())
-    targets = materialize(targets.select(*block, target).dropna(subset=[target]).distinct())
-    blocks = (
-        stack([probes, targets])
-        .groupBy(*block)
-        .agg(F.count(probe).alias("probes"), F.count(target).alias("targets"))
-        .where(F.least("probes", "targets") > 0)
-        .select(*block, (F.col("targets") <= SMALL_BLOCK).alias("_is_small"))
-    )
-
-    def signed(rows: DataFrame, text: str, slack: int) -> DataFrame:
-        sized = matched(rows, blocks, block, hot_keys(rows, block))
-        return _signed(sized, text, distance, slack, F.col("_is_small"))
-
-    keys = [*block, "_signature"]
-    pairs = matched(signed(probes, probe, distance), signed(targets, target, 0), keys)
-    return _measured(pairs, probe, target, distance)
+    if not 0 <= distance < SHORT_TEXT:
+        raise ValueError(f"The distance must be at least 0 and below {SHORT_TEXT}")
+    bucket = [*block, "_bucket"]
+    sides = _sized(_texts(probes, probe, block), _texts(targets, target, block), bucket)
+    return _measured(_candidates(*sides, bucket, distance), probe, target, distance)
 
 
 def within_one_slip(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
@@ -114,9 +144,6 @@ def within_one_slip(probes: DataFrame, probe: str, targets: DataFrame, target: s
     That is every pair at ``distance`` 0 or 1, and at distance 2 those short texts in which a
     character has moved, as when two neighbours are swapped.
     """
-    pairs = matched(
-        _signed(probes.select(probe).dropna().distinct(), probe, 1, 1, F.lit(False)),
-        _signed(targets.select(target).dropna().distinct(), target, 1, 0, F.lit(False)),
-        ["_signature"],
-    )
-    return _measured(pairs, probe, target, 2)
+    texts = _texts(probes, probe), _texts(targets, target)
+    sides = [side.withColumn("_is_small", F.lit(False)) for side in texts]
+    return _measured(_candidates(*sides, ["_bucket"], 1), probe, target, 2)

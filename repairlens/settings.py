@@ -1,7 +1,7 @@
 """Options that travel with the Spark session, so that every query of a deployment follows them.
 
-Each field of ``Rules`` and ``CsvOptions`` can be set as ``spark.repairlens.<field>``, for example
-``spark.repairlens.sites=FBN,FPT`` in ``spark-defaults.conf``.
+Each field of ``Rules``, ``CsvOptions`` and ``CsvOutput`` can be set as
+``spark.repairlens.<field>``, for example ``spark.repairlens.sites=FBN,FPT``.
 """
 
 from collections.abc import Iterator, Mapping

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from repairlens.functions.parsing import missing_to_null, parse_as, parse_timestamp_with
 from repairlens.operators.frames import computed_once, input_bytes, require_columns
+from repairlens.settings import configured
 from repairlens.sources.large_csv import read_in_blocks
 from repairlens.storage import files, versions
 
@@ -40,6 +41,17 @@ class CsvOptions:
     timestamp_format: str = ""
 
 
+@dataclass(frozen=True)
+class CsvOutput:
+    """How a session writes its reports, cases and ledgers.
+
+    ``compression``: a codec such as ``gzip``. Readers go by a file's extension, so it can be
+    changed between runs.
+    """
+
+    compression: str = "none"
+
+
 def _has_file_above(spark: SparkSession, path: str, limit: int) -> bool:
     return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
 
@@ -122,6 +134,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     """Write a new folder of CSV parts from which :func:`read_csv` gets back every value."""
     rows.write.partitionBy(*partition_by).options(
         **_DIALECT,
+        compression=configured(rows.sparkSession, CsvOutput).compression,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

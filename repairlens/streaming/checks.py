@@ -5,7 +5,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repairlens.cases.ledgers import DatedLedger
 from repairlens.checks import standard

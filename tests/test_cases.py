@@ -11,6 +11,7 @@ from repairlens.cases.compare import Guard, case_aging, compare_labels, guarded_
 from repairlens.cases.findings import Findings, fold_labels
 from repairlens.cases.ledgers import DatedLedger, SnapshotLedger, read_cases
 from repairlens.schemas import RMA_FINDING, STEP_FINDING
+from repairlens.settings import overriding
 from tests.support import bag, frame, tuples, values
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2023, 8, day) for day in (21, 22, 23))
@@ -77,6 +78,14 @@ def test_a_snapshot_replaces_the_last_and_comes_back_unchanged(spark, cases, tmp
     assert bag(ledger.load(up_to=MONDAY).combined()) == bag(monday.combined())
 
 
+def test_a_compressed_snapshot_is_read_without_being_told(spark, cases, tmp_path):
+    ledger = SnapshotLedger(spark, str(tmp_path))
+    with overriding(spark, {"spark.repairlens.compression": "gzip"}):
+        ledger.save(Findings(cases(step_case(1)), frame(spark, [], RMA_FINDING)), MONDAY)
+    assert {part.suffix for part in tmp_path.rglob("part-*")} == {".gz"}
+    assert [tuples(rows) for rows in ledger.load()] == [[step_case(1)], []]
+
+
 def test_a_damaged_snapshot_fails_instead_of_counting_as_empty(spark, tmp_path):
     version = tmp_path / "20230821" / "v00000001-0"
     version.mkdir(parents=True)

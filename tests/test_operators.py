@@ -209,6 +209,18 @@ def test_edit_distance_join_finds_every_close_pair(spark, near_texts):
     assert bag(found) == Counter(pair for pair in pairs if pair[-1] <= 2)
 
 
+def test_long_texts_that_share_most_segments_are_cut_again_without_losing_a_pair(
+    spark, rng, monkeypatch
+):
+    monkeypatch.setattr(similar, "SMALL_BLOCK", 3)
+    stem = "".join(rng.choices("01é", k=2 * similar.SHORT_TEXT))
+    probes, targets = ({mutated(rng, stem) for _ in range(count)} for count in (25, 60))
+    left, right = frame(spark, zip(probes), "p string"), frame(spark, zip(targets), "t string")
+    found = similar.within_edit_distance(left, "p", right, "t", [], 2)
+    pairs = [(p, t, edit_distance(p, t)) for p in probes for t in targets]
+    assert bag(found) == Counter(pair for pair in pairs if pair[-1] <= 2)
+
+
 def test_one_slip_covers_single_edits_and_swapped_neighbours(spark, near_texts):
     probes, targets = ({text for _, text in side} for side in near_texts)
     found = similar.within_one_slip(

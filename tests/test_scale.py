@@ -10,6 +10,7 @@ from repairlens.catalog import all_queries
 from repairlens.checks import standard
 from repairlens.operators import joins
 from repairlens.operators.inequality import pairs_in_order
+from repairlens.operators.similar import within_edit_distance
 from repairlens.operators.skew import hot_keys
 from repairlens.settings import overriding
 from tests.support import MANY_PARTITIONS, NO_BROADCASTS, frame, plan_of, tuples
@@ -141,3 +142,10 @@ def test_a_table_is_narrowed_without_a_shuffle_if_the_batch_has_few_keys(
     narrowed = joins.narrowed_to(skewed, frame(spark, [(None,), (7,), (7,)], "k bigint"), ["k"])
     assert narrowed.count() == kept_rows
     assert "hashpartitioning" not in plan_of(narrowed)
+
+
+def test_a_shared_prefix_does_not_make_all_pairs_of_long_serials_meet(spark):
+    size = 50_000
+    serial = F.concat(F.lit("LOT-2023-08-24-PLANT-7-"), F.hex(F.xxhash64("id")))
+    probes, targets = (spark.range(size).select(serial.alias(name)) for name in "pt")
+    assert within_edit_distance(probes, "p", targets, "t", [], 1).count() == size
