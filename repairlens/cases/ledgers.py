@@ -119,8 +119,7 @@ class DatedLedger:
             # A much repeated case stays so from run to run, and the ledger is cheaper to sample.
             hot = hot_keys(known, STEP_FINDING.names)
         else:
-            step_ids = steps.select(F.col("step_id").cast("long"))
-            known, hot = narrowed_to(known, step_ids, ["step_id"]), ()
+            known, hot = narrowed_to(known, steps, ["step_id"]), ()
         unknown = materialize(new_cases(batch, known, ignore=["file_date"], hot=hot))
         if unknown.isEmpty():
             log.info("No new cases on %s", run_date)

@@ -27,7 +27,7 @@ def rma_number_of(workorder: Column) -> Column:
 
     Null unless that text is ASCII digits within 64 bits.
     """
-    return F.nullif(F.regexp_extract(workorder, _RMA_NUMBER, 1), F.lit("")).try_cast("long")
+    return F.get(F.regexp_extract_all(workorder, F.lit(_RMA_NUMBER), 1), 0).try_cast("long")
 
 
 def workorder_suffix(workorder: Column) -> Column:

@@ -54,7 +54,7 @@ def with_probability(rows: DataFrame, examples: DataFrame, label: str, column: s
     weighted = examples.groupBy("tokens").agg(
         F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("weight")
     )
-    # With so few features, Newton steps need a tenth of the passes that gradient steps do.
+    # With so few features, Newton steps need far fewer passes than gradient steps.
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", predictionCol=column, regParam=1e-3, tol=1e-4
     )

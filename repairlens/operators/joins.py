@@ -1,6 +1,6 @@
 """Equi-joins in which a null key matches a null key, and in which a hot key is split over tasks.
 
-Rows are shuffled and sorted by one 64-bit hash of their key, which is much cheaper than by serials
+Rows are shuffled and sorted by one 64-bit hash of their key, which is cheaper than by serials
 that share long prefixes. The keys themselves are compared too, so a collision changes no result.
 
 Keys passed as ``hot``, which ``hot_keys`` finds on the left side, are salted. Any other oversized
@@ -21,6 +21,8 @@ from repairlens.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 4 * 2**20
 MAX_BROADCAST_HASHES = 2_000_000
+# Narrowing a table to a batch pays off once the table is this many times as large.
+MIN_NARROWING_RATIO = 4
 
 
 def _right_names(keys: Keys) -> dict[str, str]:
@@ -31,10 +33,15 @@ def _same(keys: Keys) -> list[Column]:
     return [F.col(key).eqNullSafe(F.col(name)) for key, name in _right_names(keys).items()]
 
 
+def _typed_like(model: DataFrame, rows: DataFrame, keys: Keys) -> list[Column | str]:
+    """The keys of the rows in the model's types, since a hash depends on the type."""
+    wanted, held = dict(model.dtypes), dict(rows.dtypes)
+    return [key if held[key] == wanted[key] else F.col(key).try_cast(wanted[key]) for key in keys]
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Keys, hot: Hot, how: str) -> DataFrame:
-    ours, theirs, names = dict(left.dtypes), dict(right.dtypes), _right_names([SLOT, *keys])
-    typed_alike = [k if ours[k] == theirs[k] else F.col(k).try_cast(ours[k]) for k in keys]
-    partners = with_every_slot(right, typed_alike, hot).withColumnsRenamed(names)
+    names = _right_names([SLOT, *keys])
+    partners = with_every_slot(right, _typed_like(left, right, keys), hot).withColumnsRenamed(names)
     # Inside ``least`` the keys stay a plain condition, so that Spark sorts by the slot alone.
     condition = (F.col(SLOT) == F.col(names[SLOT])) & F.least(F.lit(True), *_same(keys))
     return with_slot(left, keys, hot).join(partners, condition, how).drop(SLOT, *names.values())
@@ -112,11 +119,12 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """A large stored table without the rows that a small batch cannot match, ahead of their join.
 
     The table is then scanned but not shuffled. If the batch has too many keys for their hashes to
-    be broadcast, the table stays whole. Both must hold the keys in the same types.
+    be broadcast, the table stays whole.
     """
-    if input_bytes(table) <= MAX_BROADCAST_BYTES:
+    if input_bytes(table) <= max(MAX_BROADCAST_BYTES, MIN_NARROWING_RATIO * input_bytes(batch)):
         return table
-    slots = materialize(batch.select(F.xxhash64(*keys).alias(SLOT)).distinct())
+    slot = F.xxhash64(*_typed_like(table, batch, keys)).alias(SLOT)
+    slots = materialize(batch.select(slot).distinct())
     if slots.count() > MAX_BROADCAST_HASHES:
         return table
     return table.join(F.broadcast(slots), F.xxhash64(*keys) == F.col(SLOT), "left_semi")

@@ -11,11 +11,11 @@ from repairlens.checks import standard
 from repairlens.checks.evidence import step_entries
 from repairlens.checks.framework import Check, build_evidence, run_checks
 from repairlens.checks.suite import Suite
-from repairlens.operators.frames import conform, stack
+from repairlens.operators.frames import stack
 from repairlens.operators.inequality import pairs_in_order
 from repairlens.operators.joins import narrowed_to, without_match
 from repairlens.rules import Rules
-from repairlens.schemas import EXTRACTS, STEP_FINDING, STEP_KEY
+from repairlens.schemas import STEP_FINDING, STEP_KEY
 from repairlens.session import concurrently
 from repairlens.sources.feeds import Feeds, with_clean_serial
 from repairlens.storage.scratch import new_folder, stage
@@ -37,7 +37,7 @@ def _batch_checker(
     stored = dict(zip(evidence, concurrently(spark, writes)))
 
     def findings_of(raw_steps: DataFrame) -> DataFrame:
-        feeds = static.replacing(process_steps=conform(raw_steps, EXTRACTS["process_steps"]))
+        feeds = static.replacing(process_steps=raw_steps)
         tables = {item: narrowed_to(rows, feeds.steps, item.keys) for item, rows in stored.items()}
         return run_checks(feeds, checks, STEP_FINDING, tables)
 

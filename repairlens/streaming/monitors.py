@@ -14,12 +14,12 @@ from repairlens.functions.predicates import holds
 from repairlens.functions.times import hour_start
 from repairlens.history.lookups import EVENT_ORDER, latest_events
 from repairlens.operators.frames import empty, stack
-from repairlens.operators.joins import matched
+from repairlens.operators.joins import matched, narrowed_to
 from repairlens.operators.latest import latest
 from repairlens.operators.skew import hot_keys
 from repairlens.schemas import LABEL, RECORD_KEY, STEP_ROW_KEY, UNIT, UNIT_KEY
 from repairlens.sources.feeds import Feeds, with_clean_serial, with_status_time, with_unit_key
-from repairlens.storage.scratch import materialize
+from repairlens.storage.scratch import materialize, new_folder, stage
 from repairlens.storage.tables import KeyedTable
 from repairlens.streaming.runner import StreamJob
 
@@ -78,7 +78,8 @@ def open_rma_cases(
     One aggregate follows both streams: events by portal id, and steps by unit key. A closed repair
     can be reopened but a step cannot be taken back, so a step's withdrawal outranks every status.
     """
-    spark, units = raw_steps.sparkSession, materialize(static.distinct_units)
+    spark = raw_steps.sparkSession
+    units = stage(static.distinct_units, new_folder(spark, "units"))
     hot = hot_keys(units, UNIT_KEY)
     states = (
         stack([with_status_time(raw_history), with_unit_key(raw_steps).select(*UNIT_KEY)])
@@ -91,7 +92,8 @@ def open_rma_cases(
         statuses = changed.where(~is_step).drop(*UNIT_KEY)
         sightings = changed.where(is_step).select(*UNIT_KEY, F.lit(True).alias("on_floor"))
         touched = stack(
-            [matched(units, statuses, RECORD_KEY), matched(units, sightings, UNIT_KEY, hot)]
+            matched(narrowed_to(units, news, key), news, key, hot)
+            for news, key in ((statuses, RECORD_KEY), (sightings, UNIT_KEY))
         )
         verdict = {
             LABEL: F.lit(check_open_rma_present.label),

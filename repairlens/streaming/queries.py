@@ -1,4 +1,4 @@
-"""Streaming jobs that catch up with a folder of Parquet tables and return their stored result.
+"""Streaming jobs that catch up with a folder of tables and return their stored result.
 
 Run one again with the same ``output_dir`` and it takes only the files that have arrived since.
 Without an ``output_dir`` it starts afresh in a new shared folder.

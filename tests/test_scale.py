@@ -139,7 +139,7 @@ def test_a_table_is_narrowed_without_a_shuffle_if_the_batch_has_few_keys(
     spark, skewed, monkeypatch, most_keys, kept_rows
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", most_keys)
-    narrowed = joins.narrowed_to(skewed, frame(spark, [(None,), (7,), (7,)], "k bigint"), ["k"])
+    narrowed = joins.narrowed_to(skewed, frame(spark, [(None,), (7,), (7,)], "k int"), ["k"])
     assert narrowed.count() == kept_rows
     assert "hashpartitioning" not in plan_of(narrowed)
 

@@ -76,6 +76,7 @@ def crash_after_first_write():
 def test_a_resumed_stream_loses_and_doubles_nothing(spark, inbox, tmp_path, monkeypatch, query):
     # Every stored table counts as large, so each batch has to narrow it to its own keys.
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_NARROWING_RATIO", 0)
     streamed, statement = JOBS[query]
     data_dir, output_dir = str(inbox.folder), str(tmp_path / "out")
     tables = awkward_tables(seed=2)
