@@ -3,11 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repairlens.llm.decontamination import find_leaks
+from repairlens.llm.language import LanguageModel
+from repairlens.llm.main_text import extract_main_text
 from repairlens.llm.near_duplicates import near_duplicate_groups
+from repairlens.llm.packing import pack_documents
 from repairlens.llm.quality import score_quality
 from repairlens.llm.repeated_bytes import remove_repeated_bytes
 from repairlens.llm.repeated_words import remove_repeated_words
 from repairlens.llm.sketches import Similarity
+from repairlens.llm.token_files import read_token_files, write_token_files
+from repairlens.llm.tokens import Vocabulary
+from repairlens.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
+from repairlens.storage.scratch import new_folder
+
+# The sites and sections that the corpus takes or leaves, whatever the patterns say.
+SITE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+# One in this many documents is held out from learning languages.
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,11 +35,50 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", *measures, "base_failed", "kept", "quality_probability")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark, from how many items and how many passages."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs.select("doc_id", "text"), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size(F.array_distinct("leaks.item_id")).alias("n_items"),
+        F.size("leaks").alias("n_passages"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 token ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), Vocabulary.load())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as compressed token ids, and list what reading the files gives back."""
+    path = output_dir or new_folder(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), path, Vocabulary.load())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier documents."""
     cut = remove_repeated_words(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extract_main_text(pages).select("page_id", "url", "text", n_chars, "n_template_lines")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which site rule or pattern."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, SITE_RULES)).drop("url")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +97,12 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out fifth or null ids."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    held_out = F.coalesce(fold == 0, F.lit(True)).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text", "lang")
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
