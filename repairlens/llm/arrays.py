@@ -159,13 +159,13 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        """Find the words; a null text has none."""
+    def of(cls, texts: pa.Array, cuts: np.ndarray | slice = slice(0)) -> Words:
+        """Find the words; a null text has none. Words also end before the bytes at ``cuts``."""
         data, offsets = flat_bytes(texts)
         inside = _in_word(data)
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[offsets] = False
+        joined[offsets] = joined[cuts] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
         ends = np.flatnonzero(inside & ~joined[1:]) + 1
         return cls(data, starts, ends, np.searchsorted(starts, offsets))

@@ -1,14 +1,21 @@
-"""Turning whole texts into token ids with a ready-made vocabulary."""
+"""Turning whole texts into token ids with a ready-made vocabulary.
+
+Most of a corpus is a few words over and over. So where a tokenizer treats each word on its own, which
+a probe text decides, a worker remembers the ids of the words that it has seen.
+"""
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from repairlens.llm import arrays
@@ -19,10 +26,15 @@ ID_TYPE = np.dtype("<u4")
 # Large chunks repeat their words often, and each different word is looked up once per chunk.
 CHUNK_LIMITS = {"max_bytes": 2**22, "max_rows": 2**16}
 
-_CACHE_BYTES = 96 * 2**20
+_CACHE_BYTES = 192 * 2**20
 _CACHE_ENTRY_BYTES = 128
-_WORDS_PER_CALL = 4_096
-_SPACING_PROBE = " Two  words,\nthen\tmore. \r\n1 2 "
+_WORDS_PER_CALL = 1_024
+
+# The letters of Latin-1, and the marks that never join the letter before them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_PROBE = f" Two  words,\nthen\tit's {_LETTERS} Éé. \r\n12 " + " ".join(f"é{m}a{m}{m}" for m in _MARKS)
 
 
 @dataclass(frozen=True)
@@ -48,7 +60,7 @@ class Vocabulary:
     @property
     def compact_type(self) -> np.dtype:
         """The narrowest type that holds every id, in which they are stored between stages."""
-        return np.dtype("<u2") if self.size <= 2**16 else ID_TYPE
+        return np.dtype(np.uint16 if self.size <= 2**16 else np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the texts, each followed by the end id. A null text is empty."""
@@ -56,8 +68,15 @@ class Vocabulary:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    marks = np.flatnonzero(np.isin(np.arange(256), list(_MARKS.encode())).take(data[2:])) + 2
+    last, lead = data[marks - 1], data[marks - 2]
+    before = np.where(lead == 0xC3, last | 0xC0, np.where(last < 0x80, last, 0))
+    return marks[np.isin(before, list(_LETTERS.encode("latin-1")))]
+
+
 class _Encoder:
-    """A tokenizer that remembers words, if it drops white space and so never looks across it."""
+    """A tokenizer, and the words that it has seen."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         # Spark has given this task one core.
@@ -66,39 +85,66 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._type = vocabulary.compact_type
+        self._spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
-        probe = _SPACING_PROBE.encode()
-        self._by_words = self._tokenize([probe]) == [b"".join(self._tokenize(probe.split()))]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._by_words:
-            words = Words.of(texts)
-            numbered, bounds = words.encoded(), words.offsets
-            parts = self._recall(numbered.dictionary).take(numbered.indices)
-        else:
-            whole = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-            parts, bounds = pa.array(self._tokenize(whole), pa.large_binary()), slice(None)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([_PROBE, *added])])
+        is_by_words = np.array_equal(self._by_words(probe)[0], self._by_texts(probe)[0])
+        self.encode = self._by_words if is_by_words else self._by_texts
+
+    def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        whole = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        parts = self._tokenize([text.decode(errors="replace") for text in whole])
+        return self._flat_ids(pa.array(parts, pa.large_binary()))
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts, _marks_after_letters(arrays.flat_bytes(texts)[0]))
+        numbered = words.encoded()
+        ids, offsets = self._flat_ids(self._recall(numbered.dictionary).take(numbered.indices))
+        return ids, offsets[words.offsets]
+
+    def _flat_ids(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = arrays.flat_bytes(parts)
-        return data.view(self._type), offsets[bounds] // self._type.itemsize
+        return data.view(self._type), offsets // self._type.itemsize
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
         words = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        missing = np.flatnonzero(np.equal(found, None))
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, word, ids in zip(places, words[places], self._tokenize(words[places])):
-                found[place] = self._known[word] = ids
-                self._known_bytes += _CACHE_ENTRY_BYTES + len(word) + len(ids)
-        return pa.array(found, pa.large_binary())
-
-    def _tokenize(self, texts: list[bytes] | np.ndarray) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
+        found = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        is_new = found.is_null()
+        new, learnt = words[is_new.to_numpy(zero_copy_only=False)], []
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            learnt += self._tokenize_words(new[start : start + _WORDS_PER_CALL])
+        self._known.update(zip(new, learnt))
+        self._known_bytes += _CACHE_ENTRY_BYTES * len(new) + sum(map(len, [*new, *learnt]))
+        return pc.replace_with_mask(found, is_new, pa.array(learnt, pa.large_binary()))
+
+    def _tokenize_words(self, words: np.ndarray) -> list[bytes]:
+        """A word of plain letters goes straight to the model, at a quarter of the cost."""
+        strings = [word.decode(errors="replace") for word in words]
+        plain = list(map(_PLAIN_WORD.fullmatch, strings))
+        others = iter(self._tokenize([word for word, match in zip(strings, plain) if not match]))
+        model, spelling, code = self._tokenizer.model, self._spelling, self._type.char
+        return [
+            array(code, [token.id for token in model.tokenize(word.translate(spelling))]).tobytes()
+            if match
+            else next(others)
+            for word, match in zip(strings, plain)
+        ]
+
+    def _tokenize(self, strings: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(encoding.ids, self._type).tobytes() for encoding in encodings]
+        return [array(self._type.char, encoding.ids).tobytes() for encoding in encodings]
+
+    def _spelled(self, letter: str) -> str:
+        """A letter as it reaches the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer is not None else letter
+        if splitter is None:
+            return letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter))
 
 
 @lru_cache(maxsize=1)
