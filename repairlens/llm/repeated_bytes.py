@@ -4,7 +4,7 @@ One index of the whole corpus would fit no machine. Equal windows have equal anc
 ``anchors``), so the corpus is cut into pieces by anchor, and Spark deals the pieces to shards that
 are indexed and searched on their own (see ``run_index``). No match is lost between shards.
 
-Shards stay small whatever the skew. A piece is indexed at most twice however many copies it has,
+Shards stay small whatever the skew. Copies of a piece are counted before they are shuffled,
 and an anchor with too many different pieces, such as a stock passage in ever new surroundings, is
 split by longer anchors until its groups fit.
 """
@@ -34,7 +34,7 @@ from repairlens.llm.tasks import chunks, computed, map_batches, map_chunks
 from repairlens.operators.frames import stack
 
 # The most bytes of different pieces under one anchor. A shard is one chunk and one such group.
-GROUP_BYTES = 2**19
+GROUP_BYTES = 2**18
 MAX_WINDOW = 2**16
 
 _ANCHOR_SHARE = 0.25
@@ -111,13 +111,14 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
 def _long_matches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """For each different piece, the spans that matches of at least ``window`` bytes cover."""
     for pieces, _, copies, digests, salts in _shards(batches):
-        entries = np.minimum(copies.to_numpy(), 2)
-        data, offsets = arrays.flat_bytes(pieces.take(arrays.owners_of(entries)))
-        index, strings = RunIndex.of(data, offsets), arrays.offsets_of(entries)[:-1]
-        steps = index.matching_statistics(strings, np.diff(offsets)[strings])
-        marks = [np.stack(step)[:, step[2] >= window] for step in steps]
-        owners, starts, lengths = np.concatenate(marks, axis=1)
-        owners, starts, ends = arrays.merge_spans_by_owner(owners, starts, starts + lengths)
+        data, offsets = arrays.flat_bytes(pieces)
+        lengths = RunIndex.of(data, offsets, np.minimum(copies.to_numpy(), 2)).matching_statistics()
+        long = np.flatnonzero(lengths >= window)
+        # A match that ends where the one before it does is only that one's tail.
+        long = long[arrays.run_starts(long + lengths[long])]
+        owners = np.searchsorted(offsets, long, "right") - 1
+        starts = long - offsets[owners]
+        owners, starts, ends = arrays.merge_spans_by_owner(owners, starts, starts + lengths[long])
         yield [digests.take(owners), salts.take(owners), starts, ends]
 
 

@@ -8,7 +8,6 @@ nothing to it. Matching statistics are streamed from right to left, as in Bouche
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,22 +20,30 @@ MAX_SYMBOLS = 2**_BITS - 256
 
 
 def _suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort the suffixes by prefix doubling."""
-    positions, ranks, depth = np.arange(len(text)), text.astype(np.int64), 1
-    while True:
-        keys = ranks << _BITS
-        keys[:-depth] |= ranks[depth:]
+    """Sort the suffixes by prefix doubling; those that have found their row drop out."""
+    symbol_bits = int(text.max()).bit_length() or 1
+    depth, keys = 2 * _BITS // symbol_bits, np.zeros(len(text), np.int64)
+    for ahead in range(depth):
+        keys <<= symbol_bits
+        keys[: len(text[ahead:])] |= text[ahead:]
+    rows = positions = np.arange(len(text))
+    ranks = np.zeros(len(text), np.int32)
+    while len(rows):
         keys <<= _BITS
         keys |= positions
-        keys.sort()
-        order = keys & (2**_BITS - 1)
-        keys >>= _BITS
-        differs = keys[1:] != keys[:-1]
-        if differs.all():
-            return order
-        ranks[order[0]] = 0
-        ranks[order[1:]] = np.cumsum(differs)
+        # Past the first rounds only small groups are left, which a merging sort handles best.
+        keys.sort(kind="stable" if depth > 16 else "quicksort")
+        positions = keys & (2**_BITS - 1)
+        starts = run_starts(keys >> _BITS)
+        sizes = np.diff(starts, append=len(keys))
+        ranks[positions] = groups = np.repeat(rows[starts], sizes)
+        tied = np.flatnonzero(np.repeat(sizes > 1, sizes))
+        rows, positions = rows[tied], positions[tied]
+        keys = groups[tied] << _BITS | ranks[positions + depth]
         depth *= 2
+    order = np.empty(len(text), np.int64)
+    order[ranks] = np.arange(len(text))
+    return order
 
 
 def _common_prefixes(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -52,53 +59,71 @@ def _common_prefixes(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
 
 @dataclass(frozen=True)
 class RunIndex:
-    """Per run: its first row, the row that this maps to, and the matches across its two ends.
+    """The runs of the transform, whose rows are the sorted suffixes of all copies of all strings.
 
-    Rows are the sorted suffixes. Each string ends in a terminator of its own, which sorts before
-    all bytes, so no match crosses strings and row i is the end of string i.
+    Each string ends in a terminator of its own, so no match crosses strings. ``boundaries`` has a
+    bit for each row that begins a run, and ``runs_before`` counts them up to each 64-bit word.
+    ``runs`` holds, per run, how far its rows move with a step back in the text, and the length of
+    the match across its upper and its lower end. ``end_rows`` are the rows of the terminators.
     """
 
-    starts: np.ndarray
-    targets: np.ndarray
-    match_above: np.ndarray
-    match_below: np.ndarray
+    boundaries: np.ndarray
+    runs_before: np.ndarray
+    runs: np.ndarray
+    end_rows: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
-    def of(cls, data: np.ndarray, offsets: np.ndarray) -> RunIndex:
-        """Index one or more strings of bytes."""
-        count = len(offsets) - 1
+    def of(cls, data: np.ndarray, offsets: np.ndarray, copies: np.ndarray) -> RunIndex:
+        """Index one or more strings of bytes. A string's further copies only lengthen its runs."""
+        count = len(copies)
         if len(data) + count > MAX_SYMBOLS:
             raise ValueError(f"A shard holds at most {MAX_SYMBOLS} bytes and terminators")
-        text = np.insert(data.astype(np.int32) + count, offsets[1:], np.arange(count))
-        preceding = (_suffix_array(text) - 1) % len(text)
-        starts = np.append(run_starts(text[preceding]), len(text))
-        first_samples, last_samples = preceding[starts[:-1]], preceding[starts[1:] - 1]
+        symbols = data.astype(np.min_scalar_type(count + 255)) + count
+        text = np.insert(symbols, offsets[1:], np.arange(count))
+        suffixes = _suffix_array(text)
+        rows = offsets_of(np.repeat(copies, np.diff(offsets) + 1)[suffixes])
+
+        # Each string is a cycle: what precedes its first byte is its own terminator.
+        steps_back = np.arange(-1, len(text) - 1)
+        steps_back[offsets[:-1] + np.arange(count)] = offsets[1:] + np.arange(count)
+        preceding = steps_back[suffixes]
+        bounds = np.append(run_starts(text[preceding]), len(text))
+        first_samples, last_samples = preceding[bounds[:-1]], preceding[bounds[1:] - 1]
+        starts = rows[bounds]
 
         # Stepping back in the text lays the runs side by side, sorted by their symbol.
         order = np.argsort(text[first_samples], kind="stable")
-        targets, above, below = np.zeros((3, len(order)), np.int64)
-        targets[order] = offsets_of(np.diff(starts)[order])[:-1]
         across = _common_prefixes(text, last_samples[order[:-1]], first_samples[order[1:]])
-        below[order[:-1]] = above[order[1:]] = across
-        return cls(starts, targets, above, below)
+        runs = np.zeros((len(order), 3), np.int32)
+        runs[order, 0] = offsets_of(np.diff(starts)[order])[:-1] - starts[order]
+        runs[order[1:], 1] = runs[order[:-1], 2] = across
 
-    def matching_statistics(
-        self, strings: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Stream some of the indexed strings, all in step, from their last byte to their first.
+        bits = np.zeros((rows[-1] // 64 + 1) * 64, bool)
+        bits[starts] = True
+        boundaries = np.packbits(bits).view(">u8").astype(np.uint64)
+        return cls(boundaries, offsets_of(np.bitwise_count(boundaries)), runs, rows[:count], offsets)
 
-        Each step yields indexes into ``strings``, a position in each, and the length of the longest
-        match that starts there and at any other place in the shard.
+    def matching_statistics(self) -> np.ndarray:
+        """For each byte of the strings, the length of the longest match there and anywhere else.
+
+        All strings are streamed through the index in step, from their last byte to their first.
         """
-        lanes, rows, positions = np.arange(len(strings)), strings, lengths
-        above = below = np.zeros(len(strings), np.int64)
-        for _ in range(lengths.max(initial=0)):
-            going = np.flatnonzero(positions)
-            lanes, rows, positions = lanes[going], rows[going], positions[going] - 1
-            runs = np.searchsorted(self.starts, rows, "right") - 1
-            depths = rows - self.starts[runs]
-            is_last = rows + 1 == self.starts[runs + 1]
-            above = np.where(depths == 0, self.match_above[runs], above[going] + 1)
-            below = np.where(is_last, self.match_below[runs], below[going] + 1)
-            rows = self.targets[runs] + depths
-            yield lanes, positions, np.maximum(above, below)
+        longest_first = np.argsort(-np.diff(self.offsets))
+        rows, positions = self.end_rows[longest_first], self.offsets[1:][longest_first]
+        above = below = np.zeros(len(rows), np.int32)
+        statistics = np.zeros(self.offsets[-1], np.int32)
+        for going in len(rows) - np.cumsum(np.bincount(np.diff(self.offsets)))[:-1]:
+            rows, positions = rows[:going], positions[:going] - 1
+            so_far = self._bits_up_to(rows)
+            run = self.runs_before[rows >> 6] + np.bitwise_count(so_far) - 1
+            move, match_above, match_below = self.runs.take(run, axis=0).T
+            above = np.where(so_far & 1, match_above, above[:going] + 1)
+            below = np.where(self._bits_up_to(rows + 1) & 1, match_below, below[:going] + 1)
+            statistics[positions] = np.maximum(above, below)
+            rows = rows + move
+        return statistics
+
+    def _bits_up_to(self, rows: np.ndarray) -> np.ndarray:
+        """The boundary bits of each row's word, with the row's own as the lowest."""
+        return self.boundaries[rows >> 6] >> (~rows & 63).view(np.uint64)
