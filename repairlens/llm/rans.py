@@ -89,10 +89,11 @@ class Coder:
             words = np.frombuffer(frame, "<u4", offset=_HEADER.size + checkpoints.nbytes)
             sections = []
             for number in range(start // span, -(-end // span)):
-                first_word, checksum, states = checkpoints[number]
-                ids = self._pop(min(span, count - number * span), states.copy(), words[first_word:])
-                if zlib.crc32(ids) != checksum:
-                    raise ValueError("its ids do not match their checksum")
+                first_word, checksum, states = checkpoints[number].copy()
+                ids = self._pop(min(span, count - number * span), states, words[first_word:])
+                arrival = checkpoints["states"][number + 1] if number + 1 < entries else _LOWEST_STATE
+                if zlib.crc32(ids) != checksum or (states != arrival).any():
+                    raise ValueError("it does not match its checkpoints")
                 sections.append(ids)
         except (ValueError, ArithmeticError, struct.error) as problem:
             raise CorruptBlock(f"A block of token ids cannot be read: {problem}") from problem
