@@ -8,7 +8,7 @@ from repairlens.operators.components import connected_components
 from repairlens.operators.frames import computed_once, stack
 from repairlens.operators.joins import lookup, matched, without_match
 from repairlens.operators.similar import within_edit_distance
-from repairlens.operators.skew import hot_keys
+from repairlens.operators.skew import hot_keys, hot_keys_of_each
 from repairlens.schemas import UNIT_KEY
 from repairlens.sources.feeds import Feeds
 
@@ -34,11 +34,11 @@ def mismatch_reasons(feeds: Feeds) -> DataFrame:
     """For each shop-floor unit that the portal match flags, the most specific explanation."""
     per_unit = feeds.named_steps.groupBy(*UNIT_KEY).agg(F.count("*").alias("finding_count"))
     flagged = without_match(per_unit, feeds.distinct_units, UNIT_KEY)
-    clues = {"has_pair": UNIT_KEY, "has_serial": ["serial_number"], "has_rma": ["rma_number"]}
-    hot = hot_keys(feeds.steps, *clues.values())
+    clues = {"has_pair": UNIT_KEY, "has_serial": ("serial_number",), "has_rma": ("rma_number",)}
+    hot = hot_keys_of_each(feeds.steps, list(clues.values()))
     for flag, keys in clues.items():
         known = feeds.all_units.select(*keys).distinct().withColumn(flag, F.lit(True))
-        flagged = lookup(flagged, known, keys, hot)
+        flagged = lookup(flagged, known, keys, hot[keys])
     reason = (
         F.when(F.col("has_pair"), "out_of_scope")
         .when(F.isnull("serial_number"), "no_serial")

@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 from repairlens.checks.framework import evidence
 from repairlens.history.lookups import first_milestones, latest_events
+from repairlens.operators.joins import totals_by_key
 from repairlens.schemas import RECORD_KEY, STEP_KEY, UNIT_KEY
 from repairlens.sources.feeds import Feeds
 
 
 def _flagged_units(rows: DataFrame, flag: str) -> DataFrame:
-    return rows.select(*UNIT_KEY).distinct().withColumn(flag, F.lit(True))
+    return totals_by_key(rows, UNIT_KEY, F.lit(True).alias(flag))
 
 
 @evidence(UNIT_KEY)
 def portal_units(feeds: Feeds) -> DataFrame:
     """``in_portal`` for every unit in scope, and ``shipped_at`` if it has a dated shipment."""
     shipments = first_milestones(feeds.logistics, {"shipped_at": feeds.rules.shipped})
-    units = feeds.distinct_units.join(shipments, "rma_dim_id", "left").groupBy(*UNIT_KEY)
-    return units.agg(F.min("shipped_at").alias("shipped_at"), F.lit(True).alias("in_portal"))
+    units = feeds.distinct_units.join(shipments, "rma_dim_id", "left")
+    shipped_at = F.min("shipped_at").alias("shipped_at")
+    return totals_by_key(units, UNIT_KEY, shipped_at, F.lit(True).alias("in_portal"))
 
 
 @evidence(UNIT_KEY)
@@ -51,7 +53,9 @@ def receipts(feeds: Feeds) -> DataFrame:
 @evidence(STEP_KEY)
 def step_entries(feeds: Feeds) -> DataFrame:
     """``has_entries`` for every step with parameters, and when the last one was entered."""
-    return feeds.entries.groupBy(*STEP_KEY).agg(
+    return totals_by_key(
+        feeds.entries,
+        STEP_KEY,
         F.max("datetime_script").alias("max_parameter_entry_datetime"),
         F.lit(True).alias("has_entries"),
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +16,9 @@ from pyspark.sql.types import StructType
 
 from repairlens.cases.findings import gather
 from repairlens.functions.predicates import holds
-from repairlens.operators.joins import lookup
-from repairlens.operators.skew import hot_keys
+from repairlens.operators.joins import TOTALS_KEY, lookup_totals
 from repairlens.rules import Rules
 from repairlens.schemas import LABEL
-from repairlens.session import concurrently
 from repairlens.sources.feeds import Feeds
 
 Condition = Callable[[Rules], Column]
@@ -33,7 +30,11 @@ class Evidence:
     """A table with one row per key, whose other columns a check may refer to."""
 
     keys: tuple[str, ...]
-    build: View
+    summarize: View
+
+    def build(self, feeds: Feeds) -> DataFrame:
+        """The table as it is stored or shown, without the columns that only serve a join."""
+        return self.summarize(feeds).drop(*TOTALS_KEY)
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class Check:
     def run(self, feeds: Feeds) -> DataFrame:
         """The failing rows, with the explaining columns and the label."""
         rows = self.rows(feeds)
-        informed = _with_evidence(rows, [self], build_evidence(feeds, [self]))
+        informed = _with_evidence(feeds, rows, [self], _summaries(feeds, [self]))
         return informed.where(self.fails(feeds.rules)).select(
             *rows.columns, *self.shows(), F.lit(self.label).alias(LABEL)
         )
@@ -72,7 +73,7 @@ class Check:
 
 def evidence(keys: tuple[str, ...]) -> Callable[[View], Evidence]:
     """Declare a function of the feeds as evidence with one row per key."""
-    return lambda build: Evidence(keys, build)
+    return lambda summarize: Evidence(keys, summarize)
 
 
 def check(label: str, feed: View, **options) -> Callable[[Condition], Check]:
@@ -80,22 +81,22 @@ def check(label: str, feed: View, **options) -> Callable[[Condition], Check]:
     return lambda fails: Check(fails.__name__, label, feed, fails, **options)
 
 
-def _needed_by(checks: Iterable[Check]) -> list[Evidence]:
+def needed_by(checks: Iterable[Check]) -> list[Evidence]:
+    """The evidence that the checks need, each item once."""
     return list(dict.fromkeys(item for each in checks for item in each.needs))
 
 
-def build_evidence(feeds: Feeds, checks: Iterable[Check]) -> dict[Evidence, DataFrame]:
-    """The tables that the checks need, each once."""
-    return {item: item.build(feeds) for item in _needed_by(checks)}
+def _summaries(feeds: Feeds, checks: Iterable[Check]) -> dict[Evidence, DataFrame]:
+    return {item: item.summarize(feeds) for item in needed_by(checks)}
 
 
 def _with_evidence(
-    rows: DataFrame, checks: Iterable[Check], tables: Mapping[Evidence, DataFrame]
+    feeds: Feeds, rows: DataFrame, checks: Sequence[Check], tables: Mapping[Evidence, DataFrame]
 ) -> DataFrame:
-    needed = _needed_by(checks)
-    hot = hot_keys(rows, *dict.fromkeys(item.keys for item in needed))
-    for item in needed:
-        rows = lookup(rows, tables[item], item.keys, hot)
+    """Join what the checks need to some or all rows of the feed that they share."""
+    for item in needed_by(checks):
+        hot = feeds.hot(checks[0].feed(feeds), item.keys)
+        rows = lookup_totals(rows, tables[item], item.keys, hot)
     return rows
 
 
@@ -117,27 +118,25 @@ def run_checks(
 ) -> DataFrame:
     """One finding per row and failed check, with one scan for the checks of each feed and scope.
 
-    Pass ``tables`` to reuse evidence from :func:`build_evidence`.
+    Pass ``tables`` to reuse evidence that has been built and stored.
     """
     if not checks:
         raise ValueError("Name at least one check")
-    tables = build_evidence(feeds, checks) if tables is None else tables
+    tables = _summaries(feeds, checks) if tables is None else tables
     passes: dict[tuple[View, Condition | None], list[Check]] = {}
     for each in checks:
         passes.setdefault((each.feed, each.scope), []).append(each)
 
-    def judge(rows: DataFrame, together: Sequence[Check]) -> DataFrame:
-        return _failing(_with_evidence(rows, together, tables), together, feeds.rules)
+    def judge(together: Sequence[Check]) -> DataFrame:
+        informed = _with_evidence(feeds, together[0].rows(feeds), together, tables)
+        return _failing(informed, together, feeds.rules)
 
-    # Each pass samples its rows for hot keys, and those scans can run side by side.
-    scans = [together[0].rows(feeds) for together in passes.values()]
-    plans = [partial(judge, *each) for each in zip(scans, passes.values())]
-    return gather(concurrently(scans[0].sparkSession, plans), schema)
+    return gather(map(judge, passes.values()), schema)
 
 
 def with_verdicts(feeds: Feeds, checks: Sequence[Check]) -> DataFrame:
     """Every row of the feed that the checks share, with each one's verdict under its name."""
     rows = checks[0].feed(feeds)
     verdicts = [each.verdict(feeds.rules).alias(each.name) for each in checks]
-    informed = _with_evidence(rows, checks, build_evidence(feeds, checks))
+    informed = _with_evidence(feeds, rows, checks, _summaries(feeds, checks))
     return informed.select(*rows.columns, *verdicts)

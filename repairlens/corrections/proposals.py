@@ -1,5 +1,6 @@
 """Proposing the work order and the step number that were meant. No input is ever changed."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ from repairlens.session import concurrently
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import materialize
 
+# The grounds on which a proposed work order is accepted unless the caller names others.
+SAFE_BASES = ("own_number", "latest_return")
+
 _SERIAL = ("serial_number",)
 # What a proposal applies to.
 _WORKORDER_KEY = ("serial_number", "workorder")
@@ -32,7 +36,7 @@ def _faulty_workorders(feeds: Feeds) -> DataFrame:
     )
     known = feeds.all_units.select(*UNIT_KEY, F.lit(True).alias("is_known")).dropna().distinct()
     is_faulty = check_workorder_format.fails(feeds.rules) | F.isnull("is_known")
-    return lookup(used, known, UNIT_KEY).where(is_faulty)
+    return lookup(used, known, UNIT_KEY, feeds.hot(feeds.steps, UNIT_KEY)).where(is_faulty)
 
 
 def proposed_workorders(feeds: Feeds) -> DataFrame:
@@ -40,13 +44,22 @@ def proposed_workorders(feeds: Feeds) -> DataFrame:
 
     Its ``basis`` is ``own_number`` if the portal confirms the RMA number that can be read from it.
     Otherwise it is ``latest_return``: the last return opened for the serial before the work began.
+    If that one had been shipped by then, the basis is ``shipped_return``, which is only a hint.
     """
-    opened = feeds.logistics.groupBy(*RECORD_KEY).agg(F.min("status_at").alias("opened_at"))
-    returns = feeds.distinct_units.join(opened, "rma_dim_id").dropna()
-    order = ["opened_at", *RECORD_KEY]
-    placed = as_of_join(_faulty_workorders(feeds), F.col("first_checkin"), returns, _SERIAL, order)
+    shipment = F.when(F.col("status") == feeds.rules.shipped, F.col("status_at"))
+    opened = feeds.logistics.groupBy(*RECORD_KEY).agg(
+        F.min("status_at").alias("opened_at"), F.min(shipment).alias("shipped_at")
+    )
+    returns = feeds.distinct_units.join(opened, "rma_dim_id").dropna(subset=[*UNIT_KEY, "opened_at"])
+    hot = [*feeds.hot(feeds.steps, _SERIAL), *feeds.hot(feeds.distinct_units, _SERIAL)]
+    began, order = F.col("first_checkin"), ["opened_at", *RECORD_KEY]
+    placed = as_of_join(_faulty_workorders(feeds), began, returns, _SERIAL, order, hot)
     number = F.when(F.col("is_known"), F.col("rma_number")).otherwise(F.col("event.rma_number"))
-    basis = F.when(F.col("is_known"), "own_number").when(number.isNotNull(), "latest_return")
+    basis = (
+        F.when(F.col("is_known"), "own_number")
+        .when(F.col("event.shipped_at") < began, "shipped_return")
+        .when(number.isNotNull(), "latest_return")
+    )
     proposal = F.concat(F.lit("RMA"), number, F.lit("-"), "serial_number")
     return placed.select(
         *_WORKORDER_KEY, "step_rows", proposal.alias("proposed_workorder"), basis.alias("basis")
@@ -54,14 +67,25 @@ def proposed_workorders(feeds: Feeds) -> DataFrame:
 
 
 def proposed_steps(feeds: Feeds) -> DataFrame:
-    """For each dated entry whose serial has no such step, the step under way then, or null."""
-    entries = feeds.entries.select(*_ENTRY_KEY).dropna()
+    """For each entry whose serial has no such step, the step under way then, or null.
+
+    That is the step begun last, or if that one was over, the one that went on longest. An entry
+    without a serial or a time gets null.
+    """
+    entries = feeds.entries.select(*_ENTRY_KEY)
     stray = without_match(entries, feeds.steps, STEP_KEY, hot_keys(entries, STEP_KEY))
-    stray = materialize(stray.distinct())
-    steps = step_extents(with_match(feeds.steps, stray, _SERIAL, hot_keys(feeds.steps, _SERIAL)))
-    time = F.col("datetime_script")
-    placed = as_of_join(stray, time, steps.dropna(subset="began"), _SERIAL, ["began", "trans_seq"])
-    proposal = F.when(~holds(time > F.col("event.ended")), F.col("event.trans_seq"))
+    stray, hot = materialize(stray.distinct()), feeds.hot(feeds.steps, _SERIAL)
+    steps = step_extents(with_match(feeds.steps, stray, _SERIAL, hot))
+    steps = steps.dropna(subset=[*_SERIAL, "began"]).withColumn("is_open", F.isnull("ended"))
+    time, hot = F.col("datetime_script"), [*hot, *hot_keys(stray, _SERIAL)]
+    by_end = ["is_open", "ended", "trans_seq"]
+    placed = as_of_join(stray, time, steps, _SERIAL, ["began", "trans_seq"], hot, longest=by_end)
+    proposal = F.coalesce(
+        *[
+            F.when(~holds(time > step["ended"]), step["trans_seq"])
+            for step in (F.col("event"), F.col("longest"))
+        ]
+    )
     return placed.select(*_ENTRY_KEY, proposal.alias("proposed_trans_seq"))
 
 
@@ -73,12 +97,11 @@ def _accepting(raw: DataFrame, proposals: DataFrame, keys: Keys, column: str) ->
     return informed.withColumn(column, F.coalesce(proposed, column)).select(*raw.columns)
 
 
-def corrected_tables(feeds: Feeds) -> dict[str, DataFrame]:
-    """The shop floor's raw tables, by name, as they would be with every proposal accepted."""
-    raw = feeds.extracts
+def corrected_tables(feeds: Feeds, bases: Sequence[str] = SAFE_BASES) -> dict[str, DataFrame]:
+    """The shop floor's raw tables with the proposed steps, and the work orders with these bases."""
+    raw, accepted = feeds.extracts, proposed_workorders(feeds).where(F.col("basis").isin(*bases))
     workorders, steps = concurrently(
-        feeds.steps.sparkSession,
-        [lambda: materialize(proposed_workorders(feeds)), partial(proposed_steps, feeds)],
+        feeds.steps.sparkSession, [partial(materialize, accepted), partial(proposed_steps, feeds)]
     )
     corrections = {
         "process_steps": (workorders, _WORKORDER_KEY, "workorder"),

@@ -1,5 +1,7 @@
 """Queries that propose corrections and try them out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from repairlens.cases.compare import change_impact
@@ -20,10 +22,12 @@ def stray_entry_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposals.proposed_steps(Feeds.read(spark, data_dir))
 
 
-def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per check, the cases that accepting all proposed corrections would clear and uncover."""
+def correction_impact(
+    spark: SparkSession, data_dir: str, *, bases: Sequence[str] = proposals.SAFE_BASES
+) -> DataFrame:
+    """Per check, the cases that accepting the proposed corrections would clear and uncover."""
     feeds, suite = Feeds.read(spark, data_dir), Suite()
-    tables, scratch = proposals.corrected_tables(feeds), new_folder(spark, "corrected")
+    tables, scratch = proposals.corrected_tables(feeds, bases), new_folder(spark, "corrected")
     corrected = ready_for_checks(spark, feeds.replacing(**tables), tables, scratch)
     before, after = (suite.findings(each).combined() for each in (feeds, corrected))
     return change_impact(before, after, suite.labels)

@@ -10,19 +10,22 @@ WITH used AS (
         min(datetime_checkin) AS first_checkin
     FROM ({STEPS_SQL}) WHERE serial_number <> '' GROUP BY ALL),
 opened AS (
-    SELECT u.*, min(event_date) AS opened_at
+    SELECT u.*, min(event_date) AS opened_at,
+        min(event_date) FILTER (process_status = 'Shipped') AS shipped_at
     FROM ({UNITS_SQL}) u JOIN rma_operations USING (rma_dim_id)
     WHERE rma_number IS NOT NULL GROUP BY ALL),
 clues AS (
     SELECT *,
         (SELECT max(p.rma_number) FROM ({ALL_UNITS_SQL}) p
             WHERE p.serial_number = w.serial_number AND p.rma_number = w.rma_number) AS own_number,
-        (SELECT last(o.rma_number ORDER BY opened_at, rma_dim_id) FROM opened o
+        (SELECT last(o ORDER BY opened_at, rma_dim_id) FROM opened o
             WHERE o.serial_number = w.serial_number AND opened_at <= first_checkin) AS latest_return
     FROM used w)
 SELECT serial_number, workorder, step_rows,
-    'RMA' || coalesce(own_number, latest_return) || '-' || serial_number AS proposed_workorder,
+    'RMA' || coalesce(own_number, latest_return.rma_number) || '-' || serial_number
+        AS proposed_workorder,
     CASE WHEN own_number IS NOT NULL THEN 'own_number'
+        WHEN latest_return.shipped_at < first_checkin THEN 'shipped_return'
         WHEN latest_return IS NOT NULL THEN 'latest_return' END AS basis
 FROM clues c
 WHERE own_number IS NULL OR EXISTS (
@@ -36,11 +39,16 @@ WITH steps AS (
     FROM ({STEPS_SQL}) GROUP BY ALL),
 stray AS (
     SELECT DISTINCT parameter_id, serial_number, trans_seq, datetime_script
-    FROM ({ENTRIES_SQL}) ANTI JOIN steps USING (serial_number, trans_seq)
-    WHERE serial_number IS NOT NULL AND datetime_script IS NOT NULL)
-SELECT e.*, if(ended IS NULL OR datetime_script <= ended, s.trans_seq, NULL) AS proposed_trans_seq
-FROM stray e LEFT JOIN steps s ON s.serial_number = e.serial_number AND began <= datetime_script
-QUALIFY row_number() OVER (PARTITION BY e ORDER BY began DESC, s.trans_seq DESC) = 1
+    FROM ({ENTRIES_SQL}) e ANTI JOIN steps s
+        ON s.serial_number IS NOT DISTINCT FROM e.serial_number AND s.trans_seq = e.trans_seq),
+begun AS (
+    SELECT e, s.*, if((datetime_script > ended) IS TRUE, NULL, s.trans_seq) AS under_way
+    FROM stray e LEFT JOIN steps s ON s.serial_number = e.serial_number AND began <= datetime_script)
+SELECT e.*, proposed_trans_seq FROM (
+    SELECT e, coalesce(
+        last(under_way ORDER BY began, trans_seq),
+        last(under_way ORDER BY ended NULLS LAST, trans_seq)) AS proposed_trans_seq
+    FROM begun GROUP BY e)
 """
 
 
@@ -49,6 +57,7 @@ def _with_proposed_workorders(table: str) -> str:
 SELECT s.* REPLACE (coalesce(proposed_workorder, s.workorder) AS workorder)
 FROM {table} s LEFT JOIN ({PROPOSED_WORKORDERS_SQL}) p
     ON serial_number = {SERIAL} AND p.workorder IS NOT DISTINCT FROM s.workorder
+    AND basis <> 'shipped_return'
 """
 
 

@@ -18,7 +18,6 @@ from repairlens.operators.skew import Hot, hot_keys
 from repairlens.schemas import RECORD_KEY, UNIT_KEY
 
 EVENT_ORDER = ("status_at", "id")
-_STATUSES_IN_MESSAGE = 100
 
 
 def shared_key(base: DataFrame, history: DataFrame) -> tuple[str, ...]:
@@ -93,10 +92,10 @@ def with_milestone_date(
     key = shared_key(base, history)
     events = history.where(F.col("status") == milestone)
     if events.isEmpty():
-        present = history.select("status").distinct().orderBy("status").take(_STATUSES_IN_MESSAGE)
+        present = history.select("status").distinct().orderBy("status").collect()
         raise ValueError(
             f"{milestone!r} does not occur in the history, "
-            f"whose statuses include {[row.status for row in present]}"
+            f"whose statuses are {[row.status for row in present]}"
         )
     dates = _with_clean_key(events, key).select(*key, F.col("status_at").alias(column))
     base = _with_clean_key(base, key)

@@ -1,16 +1,13 @@
 """How soon repairs close, treating the statuses as a Markov chain that stops at the closing one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.history.timelines import status_moves
 from repairlens.operators.frames import record, rows_of, stack
-from repairlens.operators.joins import lookup
+from repairlens.operators.joins import with_dimension
 from repairlens.storage.scratch import materialize, stage, temporary_folder
 
-# A chain with at most this many links is iterated within one row, without a shuffle per change.
-MAX_LINKS_IN_ONE_ROW = 1_000
-
 
 def _links(moves: DataFrame) -> DataFrame:
     """Moves from ``status`` to ``target``, plus a weightless loop so that every status occurs."""
@@ -24,58 +21,21 @@ def _links(moves: DataFrame) -> DataFrame:
     return moves.select(both).where(F.isnotnull("status")).distinct()
 
 
-def _chance(status: Column, goal: str, weighted_sum: Column, moves: Column) -> Column:
-    onward = F.coalesce(F.try_divide(weighted_sum, moves), F.lit(0.0))
-    return F.when(status == goal, 1.0).otherwise(onward)
-
-
-def _iterate_in_one_row(links: DataFrame, goal: str, max_changes: int) -> DataFrame:
-    states = links.groupBy("status").agg(
-        F.sum("moves").alias("moves"), F.collect_list(F.struct("target", "moves")).alias("links")
-    )
-    state = F.struct("status", F.struct("moves", F.array_sort("links").alias("links")))
-    chain = states.agg(F.map_from_entries(F.collect_list(state)).alias("chain"))
-
-    def one_more_change(so_far: Column, _: Column) -> Column:
-        chances = F.element_at(so_far, -1)
-
-        def updated(status: Column, onward: Column) -> Column:
-            weighted_sum = F.aggregate(
-                onward["links"],
-                F.lit(0.0),
-                lambda total, link: total + link["moves"] * chances[link["target"]],
-            )
-            return _chance(status, goal, weighted_sum, onward["moves"])
-
-        return F.concat(so_far, F.array(F.transform_values("chain", updated)))
-
-    start = F.transform_values("chain", lambda status, _: (status == goal).cast("double"))
-    steps = F.aggregate(F.array_repeat(F.lit(0), max_changes), F.array(start), one_more_change)
-    by_changes = chain.select(F.posexplode(steps).alias("max_changes", "chances"))
-    return by_changes.where(F.col("max_changes") > 0).select(
-        F.explode("chances").alias("status", "close_probability"), "max_changes"
-    )
-
-
-def _iterate_with_joins(links: DataFrame, goal: str, max_changes: int) -> DataFrame:
-    informed = links.withColumn("close_probability", (F.col("target") == goal).cast("double"))
-    weighted_sum = F.sum(F.col("moves") * F.col("close_probability"))
-    chance = _chance(F.col("status"), goal, weighted_sum, F.sum("moves"))
+def close_outlook(history: DataFrame, closed_status: str, max_changes: int) -> DataFrame:
+    """Per status and k from 1 to ``max_changes``, the chance of closing within k changes."""
+    if max_changes < 1:
+        raise ValueError("max_changes must be at least 1")
+    onward = F.try_divide(F.sum(F.col("moves") * F.col("close_probability")), F.sum("moves"))
+    chance = F.when(F.col("status") == closed_status, 1.0).otherwise(F.zeroifnull(onward))
     results = []
-    with temporary_folder(links.sparkSession, "outlook") as folder:
+    with temporary_folder(history.sparkSession, "outlook") as folder:
+        links = stage(_links(status_moves(history)), f"{folder}/links")
+        is_closed = (F.col("target") == closed_status).cast("double")
+        informed = links.withColumn("close_probability", is_closed)
         for changes in range(1, max_changes + 1):
             chances = informed.groupBy("status").agg(chance.alias("close_probability"))
             chances = stage(chances, f"{folder}/{changes}")
             results.append(chances.withColumn("max_changes", F.lit(changes)))
-            informed = lookup(links, chances.withColumnRenamed("status", "target"), ["target"])
-        return materialize(stack(results))
-
-
-def close_outlook(history: DataFrame, closed_status: str, max_changes: int) -> DataFrame:
-    """Per status and k from 1 to ``max_changes``, the chance of closing within k changes."""
-    if max_changes < 1:
-        raise ValueError("max_changes must be at least 1")
-    links = materialize(_links(status_moves(history)))
-    iterate = _iterate_in_one_row if links.count() <= MAX_LINKS_IN_ONE_ROW else _iterate_with_joins
-    outlook = iterate(links, closed_status, max_changes)
-    return outlook.select("status", "max_changes", "close_probability")
+            by_target = chances.withColumnRenamed("status", "target")
+            informed = with_dimension(links, by_target, ["target"], "left")
+        return materialize(stack(results).select("status", "max_changes", "close_probability"))

@@ -81,7 +81,12 @@ SELECT rma_dim_id, serial_number, rma_number, received_at,
     lag(rma_dim_id) OVER stays AS previous_rma_dim_id,
     date_diff('microsecond', lag(shipped_at) OVER stays, received_at) / 86400e6 AS days_away,
     coalesce(days_away < 0, true) AS never_left
-FROM ({UNIT_MILESTONES_SQL}) WHERE serial_number <> '' AND received_at IS NOT NULL
+FROM (
+    SELECT min(rma_dim_id) AS rma_dim_id, serial_number, rma_number,
+        min(received_at) AS received_at, max(shipped_at) AS shipped_at
+    FROM ({UNIT_MILESTONES_SQL}) m WHERE serial_number <> ''
+    GROUP BY serial_number, rma_number, if(rma_number IS NULL, m.rma_dim_id, NULL))
+WHERE received_at IS NOT NULL
 WINDOW stays AS (PARTITION BY serial_number ORDER BY received_at, rma_dim_id)
 QUALIFY previous_rma_dim_id IS NOT NULL
 """

@@ -1,6 +1,7 @@
 """The histories laid out in time: milestones, status periods and the status at a past moment."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,12 +42,20 @@ def unit_milestones(feeds: Feeds) -> DataFrame:
 def returning_units(feeds: Feeds) -> DataFrame:
     """Each receipt of a serial after its first, beside the stay that came before it.
 
-    ``days_away`` counts from that stay's shipment. If it has none, or only a later one, the portal
-    has the unit at the plant twice.
+    The records of one serial on one RMA are a single stay, from their first receipt to their last
+    shipment, under the smallest id. ``days_away`` counts from the previous stay's shipment. If it
+    has none, or only a later one, the portal has the unit at the plant twice.
     """
-    stays = unit_milestones(feeds).dropna(subset="received_at").where(F.col("serial_number") != "")
-    order = ["received_at", *RECORD_KEY]
-    followed = OrderedRows.of(stays, ["serial_number"], order).with_preceding(
+    records = unit_milestones(feeds).where(F.col("serial_number") != "")
+    # Nothing says that two records without a number belong together.
+    unnumbered = F.when(F.isnull("rma_number"), F.col("rma_dim_id")).alias("unnumbered")
+    stays = records.groupBy(*UNIT_KEY, unnumbered).agg(
+        *[F.min(name).alias(name) for name in ("rma_dim_id", "received_at")],
+        F.max("shipped_at").alias("shipped_at"),
+    )
+    serial, order = ["serial_number"], ["received_at", *RECORD_KEY]
+    received, hot = stays.dropna(subset="received_at"), feeds.hot(feeds.distinct_units, serial)
+    followed = OrderedRows.of(received, serial, order, hot).with_preceding(
         previous=max_of(F.struct(*order, "shipped_at"))
     )
     away = seconds_between(F.col("previous.shipped_at"), F.col("received_at")) / SECONDS_PER_DAY
@@ -117,9 +126,11 @@ def status_moves(history: DataFrame) -> DataFrame:
 def status_at_checkin(feeds: Feeds) -> DataFrame:
     """Each step with the repair status that the portal showed when the step began."""
     dated = feeds.repairs.where(F.isnotnull("status_at"))
-    events = by_unit_key(dated, feeds.distinct_units, hot_keys(feeds.repairs, RECORD_KEY))
+    pooled = partial(by_unit_key, units=feeds.distinct_units, hot=hot_keys(dated, RECORD_KEY))
     steps = feeds.steps.select("step_id", *UNIT_KEY, "datetime_checkin")
-    return as_of_join(steps, F.col("datetime_checkin"), events, UNIT_KEY, EVENT_ORDER).select(
+    hot = [*hot_keys(steps, UNIT_KEY), *hot_keys(dated, UNIT_KEY, through=pooled)]
+    checkin = F.col("datetime_checkin")
+    return as_of_join(steps, checkin, pooled(dated), UNIT_KEY, EVENT_ORDER, hot).select(
         *steps.columns,
         F.col("event.status").alias("portal_status"),
         "event.status_at",

@@ -11,6 +11,9 @@ joined as an inner join.
 A side is broadcast only if it was measured here or is below the session's size threshold.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,10 @@ MAX_BROADCAST_BYTES = 4 * 2**20
 MAX_BROADCAST_HASHES = 2_000_000
 # Narrowing a table to a batch pays off once the table is this many times as large.
 MIN_NARROWING_RATIO = 4
+# A batch's keys are covered by this many ranges, by which a scan skips files and pages.
+NARROWING_RANGES = 32
+# The columns by which ``totals_by_key`` is partitioned.
+TOTALS_KEY = ("_hash", "_key")
 
 
 def _right_names(keys: Keys) -> dict[str, str]:
@@ -52,6 +59,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, hot: Hot = ()) -> Data
     return _join(rows, table, keys, hot, "left")
 
 
+def _totals_key(keys: Keys) -> list[Column]:
+    return [F.xxhash64(*keys).alias(TOTALS_KEY[0]), F.struct(*keys).alias(TOTALS_KEY[1])]
+
+
+def totals_by_key(rows: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
+    """The aggregates per key, with the ``TOTALS_KEY`` columns that :func:`lookup_totals` joins on."""
+    totals = rows.groupBy(*_totals_key(keys)).agg(*aggregates)
+    return totals.select(f"{TOTALS_KEY[1]}.*", "*")
+
+
+def lookup_totals(rows: DataFrame, totals: DataFrame, keys: Keys, hot: Hot) -> DataFrame:
+    """:func:`lookup` for rows that have been sampled for ``hot`` keys.
+
+    If there are none, a result of :func:`totals_by_key` is joined where its aggregation left it.
+    """
+    same_types = rows.select(*keys).dtypes == totals.select(*keys).dtypes
+    if hot or not same_types or not set(TOTALS_KEY) <= set(totals.columns):
+        return lookup(rows, totals.drop(*TOTALS_KEY), keys, hot)
+    keyed = rows.select("*", *_totals_key(keys))
+    return keyed.join(totals.drop(*keys), list(TOTALS_KEY), "left").drop(*TOTALS_KEY)
+
+
 def matched(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
     """One row for each row and partner in ``other``, with the columns of both."""
     return _join(rows, other, keys, hot, "inner")
@@ -115,16 +144,29 @@ def with_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "in
     return _join_few_keys(rows, summary, size, keys, how)
 
 
+def _near(batch: DataFrame, key: str) -> Column:
+    """A condition that all of the batch's values meet, in a form that a scan can skip data by."""
+    cut = batch.select(key).repartitionByRange(NARROWING_RANGES, key)
+    parts = cut.withColumn("_range", F.spark_partition_id()).groupBy("_range", F.isnull(key))
+    conditions = (
+        F.isnull(key) if is_null else F.col(key).between(low, high)
+        for _, is_null, low, high in parts.agg(F.min(key), F.max(key)).collect()
+    )
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """A large stored table without the rows that a small batch cannot match, ahead of their join.
 
-    The table is then scanned but not shuffled. If the batch has too many keys for their hashes to
-    be broadcast, the table stays whole.
+    The table is then not shuffled, and if it is stored in order of the first key, only its parts
+    near the batch are read. A batch with too many keys to broadcast leaves the table whole.
     """
     if input_bytes(table) <= max(MAX_BROADCAST_BYTES, MIN_NARROWING_RATIO * input_bytes(batch)):
         return table
-    slot = F.xxhash64(*_typed_like(table, batch, keys)).alias(SLOT)
-    slots = materialize(batch.select(slot).distinct())
-    if slots.count() > MAX_BROADCAST_HASHES:
+    wanted = materialize(batch.select(*_typed_like(table, batch, keys)).distinct())
+    if wanted.count() > MAX_BROADCAST_HASHES:
         return table
-    return table.join(F.broadcast(slots), F.xxhash64(*keys) == F.col(SLOT), "left_semi")
+    slots = F.broadcast(wanted.select(F.xxhash64(*keys).alias(SLOT)))
+    return table.where(_near(wanted, keys[0])).join(
+        slots, F.xxhash64(*keys) == F.col(SLOT), "left_semi"
+    )

@@ -78,13 +78,6 @@ class OrderedRows:
         cut = cls.of(rows.where(is_hot(keys, hot)), keys, order)
         return cls(stack([whole.where(~is_hot(keys, hot)), cut.ranged]), keys, order)
 
-    @classmethod
-    def in_blocks(
-        cls, rows: DataFrame, keys: Keys, block: str, order: Sequence[Column | str]
-    ) -> OrderedRows:
-        """Take rows that come cut already: each key's rows lie in small, rising ``block``s."""
-        return cls(materialize(rows.withColumn(_RANGE, F.struct(*keys, block))), keys, order)
-
     def rows(self) -> DataFrame:
         """The rows as an ordinary frame."""
         return self.ranged.drop(_RANGE)
@@ -132,12 +125,21 @@ class OrderedRows:
 
 
 def as_of_join(
-    rows: DataFrame, time: Column, events: DataFrame, keys: Keys, order: Sequence[str]
+    rows: DataFrame,
+    time: Column,
+    events: DataFrame,
+    keys: Keys,
+    order: Sequence[str],
+    hot: Hot | None = None,
+    **greatest: Sequence[str],
 ) -> DataFrame:
     """Add to each row, as the struct ``event``, its key's last event at or before its ``time``.
 
     Events follow ``order``, whose first column is their time; a null time comes before all others.
     Rows and events are merged into one timeline, so no row is paired with all of its key's events.
+    Given the ``hot`` keys of both sides, only those are cut into ranges.
+
+    Each entry of ``greatest`` adds a struct of the named columns: the greatest among those events.
     """
     details = [name for name in events.columns if name not in (*keys, *order)]
     marks = events.select(
@@ -147,9 +149,13 @@ def as_of_join(
         F.struct(*order, *details).alias("_event"),
     )
     timeline = stack([rows.withColumns({"_time": time, "_is_row": F.lit(True)}), marks])
-    ordered = OrderedRows.of(timeline, keys, ["_time", "_is_row"])
-    informed = ordered.with_preceding(event=max_of(F.col("_event"))).rows()
-    return informed.where("_is_row").select(*rows.columns, "event")
+    event = F.col("_event")
+    totals = {"event": max_of(event)} | {
+        name: max_of(F.when(event.isNotNull(), F.struct(*[event[c].alias(c) for c in columns])))
+        for name, columns in greatest.items()
+    }
+    ordered = OrderedRows.of(timeline, keys, ["_time", "_is_row"], hot)
+    return ordered.with_preceding(**totals).rows().where("_is_row").select(*rows.columns, *totals)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], column: str) -> DataFrame:

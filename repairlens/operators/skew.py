@@ -4,9 +4,9 @@ Only the hot keys are salted, so all other keys join at no extra cost. Which key
 changes a result, only how the work is spread.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repairlens.operators.frames import input_bytes
@@ -24,17 +24,35 @@ Keys = Sequence[str]
 Hot = Sequence[int]
 
 
-def hot_keys(rows: DataFrame, *keys: Keys) -> list[int]:
-    """Hashes of the hottest values of one or more keys.
+def _frequent(sample: DataFrame, *groups: str) -> DataFrame:
+    return sample.groupBy(*groups).count().where(F.col("count") >= HOT_ROWS * SAMPLE_SHARE)
 
-    They are sampled now, in one scan, so the rows should be cheap to read.
+
+def hot_keys(
+    rows: DataFrame, keys: Keys, through: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> list[int]:
+    """Hashes of the hottest values of a key.
+
+    They are sampled now, so the rows should be cheap to read. If the key comes from a join, pass
+    that as ``through``, and only the sample is joined.
     """
-    if not keys or input_bytes(rows) < MIN_INPUT_BYTES:
+    if input_bytes(rows) < MIN_INPUT_BYTES:
         return []
-    digests = F.explode(F.array(*[F.xxhash64(*key) for key in keys])).alias("digest")
-    counts = rows.sample(SAMPLE_SHARE, seed=0).select(digests).groupBy("digest").count()
-    hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
-    return [row.digest for row in hot.take(MAX_HOT_KEYS)]
+    sample = through(rows.sample(SAMPLE_SHARE, seed=0)).select(F.xxhash64(*keys).alias("digest"))
+    hottest_first = _frequent(sample, "digest").orderBy(F.desc("count"))
+    return [row.digest for row in hottest_first.take(MAX_HOT_KEYS)]
+
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[Keys, list[int]]:
+    """:func:`hot_keys` for several keys, from one scan."""
+    found = {key: [] for key in keys}
+    if input_bytes(rows) >= MIN_INPUT_BYTES:
+        digests = F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("key", "digest")
+        frequent = _frequent(rows.sample(SAMPLE_SHARE, seed=0).select(digests), "key", "digest")
+        place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count")))
+        for row in frequent.withColumn("place", place).where(f"place <= {MAX_HOT_KEYS}").collect():
+            found[keys[row.key]].append(row.digest)
+    return found
 
 
 def names_all(hot: Hot | None) -> bool:

@@ -42,7 +42,8 @@ def workorder_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_numeric_workorders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work orders that fail the format check whichever unit they are used for."""
-    return workorder_parts(spark, data_dir).where(~is_digits(F.col("wo_rma_number")))
+    fits_no_unit = ~is_digits(F.col("wo_rma_number")) | F.isnull("wo_serial_number")
+    return workorder_parts(spark, data_dir).where(fits_no_unit)
 
 
 def repair_event_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ FROM (SELECT workorder, string_split({SUFFIX}, '-') AS items FROM process_steps)
 """
 
 NON_NUMERIC_WORKORDERS_SQL = f"""
-SELECT * FROM ({WORKORDER_PARTS_SQL}) WHERE regexp_full_match(wo_rma_number, '[0-9]+') IS NOT TRUE
+SELECT * FROM ({WORKORDER_PARTS_SQL})
+WHERE regexp_full_match(wo_rma_number, '[0-9]+') IS NOT TRUE OR wo_serial_number IS NULL
 """
 
 REPAIR_EVENT_TIMES_SQL = f"""

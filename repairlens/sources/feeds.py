@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from repairlens.functions.keys import clean_serial, rma_number_of
 from repairlens.functions.predicates import differs
 from repairlens.operators.joins import lookup, lookup_all, with_dimension
-from repairlens.operators.skew import Hot, hot_keys
+from repairlens.operators.skew import Hot, Keys, hot_keys, hot_keys_of_each
 from repairlens.rules import Rules
-from repairlens.schemas import STEP, UNIT
+from repairlens.schemas import RECORD_KEY, STEP, STEP_KEY, UNIT, UNIT_KEY
 from repairlens.settings import configured
 from repairlens.sources.csv_files import CsvOptions
 from repairlens.sources.extracts import Extracts, row_time
 
 _SERIAL_KEY = ("serial_detail_id",)
+# The keys that the feeds are joined on.
+_JOIN_KEYS = (UNIT_KEY, STEP_KEY, RECORD_KEY, ("serial_number",))
 
 
 def with_clean_serial(rows: DataFrame) -> DataFrame:
@@ -45,6 +47,9 @@ class Feeds:
 
     extracts: Extracts
     rules: Rules = Rules()
+    _samples: dict[DataFrame, dict[Keys, Hot]] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     @classmethod
     def read(
@@ -65,6 +70,15 @@ class Feeds:
         """The feeds with some raw tables exchanged."""
         return replace(self, extracts=self.extracts.replacing(**tables))
 
+    def hot(self, view: DataFrame, keys: Keys) -> Hot:
+        """The hot values of a key in one of these views. One scan serves all its join keys."""
+        keys, known = tuple(keys), self._samples.setdefault(view, {})
+        if keys not in known:
+            wanted = dict.fromkeys([keys, *_JOIN_KEYS])
+            present = [key for key in wanted if key not in known and set(key) <= set(view.columns)]
+            known.update(hot_keys_of_each(view, present))
+        return known[keys]
+
     @cached_property
     def steps(self) -> DataFrame:
         """The step history with its unit key, one row per raw row."""

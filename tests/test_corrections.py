@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from repairlens.corrections import queries
-from tests.support import tuples, write_tables
+from repairlens.probes.queries import non_numeric_workorders
+from tests.support import tuples, values, write_tables
 
 
 def at(month, day, hour=0):
@@ -68,3 +69,44 @@ def test_accepting_the_proposals_leaves_only_the_step_that_has_none(spark, data_
         ("Incorrect workorder format", 1, 0, 2),
         ("trans_seq not found in Parameter", 0, 0, 1),
     }
+
+
+def test_overlapping_steps_and_entries_without_a_time_or_serial(spark, tmp_path):
+    def timed(seq, begins, ends):
+        return *step(seq, None, 8)[:-2], at(8, 1, begins), at(8, 1, ends)
+
+    tables = {
+        "process_steps": [timed(1, 8, 16), timed(2, 9, 10)],
+        "parameter_entries": [
+            entry(1, 0, at(8, 1, 12)),
+            entry(2, 0, at(8, 1, 9)),
+            entry(3, 0, at(8, 1, 17)),
+            entry(4, 0, None),
+            (5, None, *entry(5, 0, at(8, 1, 12))[2:]),
+        ],
+    }
+    proposals = queries.stray_entry_corrections(spark, write_tables(tmp_path, tables))
+    steps = dict(tuples(proposals.select("parameter_id", "proposed_trans_seq")))
+    assert steps == {1: 1, 2: 2, 3: None, 4: None, 5: None}
+
+
+def test_a_return_that_had_been_shipped_is_proposed_but_not_accepted(spark, tmp_path):
+    tables = {
+        "serialship": [(1, "1001")],
+        "rma_dim": [(1, 70, "FBN", 1, "RMA")],
+        "rma_operations": [(1, "Created", at(3, 1), 1), (2, "Shipped", at(3, 9), 1)],
+        "process_steps": [step(1, "RMA71-1001", month=4)],
+    }
+    folder = write_tables(tmp_path, tables)
+    proposals = queries.workorder_corrections(spark, folder).select("proposed_workorder", "basis")
+    assert tuples(proposals) == [("RMA70-1001", "shipped_return")]
+    assert queries.correction_impact(spark, folder).where("cleared_rows > 0").isEmpty()
+    on_request = queries.correction_impact(spark, folder, bases=["shipped_return"])
+    assert not on_request.where("cleared_rows > 0").isEmpty()
+
+
+def test_a_work_order_without_a_serial_fails_for_every_unit(spark, tmp_path):
+    workorders = ["RMA7", "RMA7-1001", "RMA7-1002", "RMAX-1001"]
+    tables = {"process_steps": [step(1, workorder, month=4) for workorder in workorders]}
+    found = non_numeric_workorders(spark, write_tables(tmp_path, tables))
+    assert values(found, "workorder") == ["RMA7", "RMAX-1001"]

@@ -7,10 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from repairlens import Feeds
-from repairlens.history import outlook, queries, sql
+from repairlens.history import queries, sql
 from repairlens.history.lookups import by_unit_key, with_current_status, with_milestone_date
 from repairlens.settings import overriding
-from tests.support import MANY_PARTITIONS, assert_matches_sql, every_key_hot, frame, tuples, values
+from tests.support import (
+    MANY_PARTITIONS,
+    assert_matches_sql,
+    every_key_hot,
+    frame,
+    tuples,
+    values,
+    write_tables,
+)
 from tests.worked_example import write_exports
 
 
@@ -84,7 +92,32 @@ def test_spans_are_whole_when_a_record_crosses_ranges(spark, awkward_dir, monkey
         assert_matches_sql(spans, sql.STATUS_SPANS_SQL, awkward_dir)
 
 
-def test_a_chain_too_large_for_one_row_gives_the_same_outlook(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(outlook, "MAX_LINKS_IN_ONE_ROW", 0)
+def test_a_shorter_outlook_is_the_start_of_the_longer_one(spark, awkward_dir):
     rows = queries.repair_close_outlook(spark, awkward_dir, max_changes=4)
     assert_matches_sql(rows, f"FROM ({sql.CLOSE_OUTLOOK_SQL}) WHERE max_changes <= 4", awkward_dir)
+
+
+def test_a_refused_milestone_lists_every_status(spark, feeds):
+    statuses = [f"Status {number:03}" for number in range(150)]
+    history = frame(spark, [(1, status, None, 1) for status in statuses], feeds.logistics.schema)
+    with pytest.raises(ValueError) as refusal:
+        with_milestone_date(feeds.units, history, "Shipped", "left")
+    assert str(statuses) in str(refusal.value)
+
+
+def test_a_unit_entered_twice_on_one_return_has_not_come_back(spark, tmp_path):
+    def event(record, status, day):
+        return day, status, datetime(2023, 8, day), record
+
+    tables = {
+        "serialship": [(1, "1001")],
+        "rma_dim": [(record, rma, "FBN", 1, "RMA") for record, rma in ((1, 70), (2, 70), (3, 80))],
+        "rma_operations": [
+            event(1, "Receipt", 1),
+            event(2, "Receipt", 2),
+            event(2, "Shipped", 5),
+            event(3, "Receipt", 9),
+        ],
+    }
+    returns = queries.returning_units(spark, write_tables(tmp_path, tables))
+    assert tuples(returns) == [(3, "1001", 80, datetime(2023, 8, 9), 1, 4.0, False)]

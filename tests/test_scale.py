@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from repairlens import Feeds, Suite
 from repairlens.catalog import all_queries
 from repairlens.checks import standard
-from repairlens.operators import joins
+from repairlens.history.timelines import status_at_checkin
+from repairlens.operators import joins, ordered, skew
 from repairlens.operators.inequality import pairs_in_order
 from repairlens.operators.similar import within_edit_distance
 from repairlens.operators.skew import hot_keys
@@ -72,6 +73,43 @@ def test_a_check_reads_only_the_evidence_that_it_uses(feeds):
     assert not any("process_status" in columns for columns in scans)
 
 
+def test_without_hot_keys_a_check_shuffles_each_side_once(spark, feeds):
+    with overriding(spark, NO_BROADCASTS):
+        plan = plan_of(standard.check_late_parameters.run(feeds))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_all_checks_sample_each_table_once(spark, small_dir, monkeypatch):
+    sampled, kind = [], type(spark.range(0))
+
+    def sample(rows, *arguments, draw=kind.sample, **options):
+        sampled.append(rows)
+        return draw(rows, *arguments, **options)
+
+    monkeypatch.setattr(skew, "MIN_INPUT_BYTES", 0)
+    monkeypatch.setattr(kind, "sample", sample)
+    feeds = Feeds.read(spark, small_dir)
+    for _ in range(2):
+        Suite().step_findings(feeds)
+    assert len(sampled) == len(set(sampled)) == 3
+
+
+def test_only_a_hot_units_timeline_is_cut_into_ranges(spark, feeds, monkeypatch):
+    cut, in_ranges = set(), ordered._in_ranges
+
+    def watched(rows, order):
+        cut.update(tuples(rows.select("serial_number")))
+        return in_ranges(rows, order)
+
+    monkeypatch.setattr(ordered, "_in_ranges", watched)
+    status_at_checkin(feeds)
+    assert not cut
+    for name, value in {"MIN_INPUT_BYTES": 0, "SAMPLE_SHARE": 1.0, "HOT_ROWS": 40}.items():
+        monkeypatch.setattr(skew, name, value)
+    status_at_checkin(feeds)
+    assert cut == set(tuples(feeds.steps.agg(F.mode("serial_number"))))
+
+
 def test_the_diagnosis_filter_reaches_the_scan(feeds):
     assert "In(operation, [RMA08,RMA09])" in plan_of(standard.check_missing_parameters.run(feeds))
 
@@ -144,6 +182,17 @@ def test_a_table_is_narrowed_without_a_shuffle_if_the_batch_has_few_keys(
     assert "hashpartitioning" not in plan_of(narrowed)
 
 
+def test_a_small_batch_reads_a_small_share_of_a_sorted_table(spark, tmp_path):
+    spark.range(0, 2_000_000, 1, 2).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    wanted = [(5,), (700_000,), (1_999_999,)]
+    narrowed = joins.narrowed_to(table, frame(spark, wanted, "id bigint"), ["id"])
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert sorted(narrowed.collect()) == wanted
+        scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_a_shared_prefix_does_not_make_all_pairs_of_long_serials_meet(spark):
     size = 50_000
     serial = F.concat(F.lit("LOT-2023-08-24-PLANT-7-"), F.hex(F.xxhash64("id")))
