@@ -4,15 +4,18 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repairlens.operators.joins import lookup, with_summary
+from repairlens.operators.skew import hot_keys
 from repairlens.storage.scratch import materialize
 
-# Bounds a model's size whatever the data holds, and keeps least squares within one pass.
-MAX_FEATURES = 2_048
+# Spark's encoder drops rare tokens unless it is given a size that no vocabulary reaches.
+_EVERY_TOKEN = 2**31 - 1
 
 
 class Learned(NamedTuple):
@@ -44,21 +47,90 @@ def fit(weighted: DataFrame, *estimators: Estimator) -> PipelineModel | None:
     if examples.isEmpty():
         return None
     encoder = CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, vocabSize=MAX_FEATURES
+        inputCol="tokens", outputCol="features", binary=True, vocabSize=_EVERY_TOKEN
     )
     return Pipeline(stages=[encoder, *estimators]).fit(examples)
 
 
 def with_probability(rows: DataFrame, examples: DataFrame, label: str, column: str) -> DataFrame:
     """Add the chance that ``label`` holds, by logistic regression; one half without examples."""
-    weighted = examples.groupBy("tokens").agg(
-        F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("weight")
-    )
-    # With so few features, Newton steps need far fewer passes than gradient steps.
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", predictionCol=column, regParam=1e-3, tol=1e-4
+    outcome = F.col(label).cast("double").alias("label")
+    weighted = examples.groupBy("tokens", outcome).agg(F.count("*").alias("weight"))
+    regression = LogisticRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, standardization=False, tol=1e-4
     )
     model = fit(weighted, regression)
     if model is None:
         return rows.withColumn(column, F.lit(0.5))
-    return model.transform(rows).select(*rows.columns, column)
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(rows).select(*rows.columns, chance.alias(column))
+
+
+def _naive_bayes_terms(examples: DataFrame, label: str, smoothing: float) -> DataFrame:
+    """Per ``label`` and ``token`` that occur together, what the token adds to the label's score.
+
+    The null token, which every row has, carries the label's score if all tokens are absent, and in
+    ``unseen`` what any known token adds if it never came with the label.
+    """
+    every_token = F.explode(F.array_append(F.array_distinct("tokens"), None)).alias("token")
+    counts = materialize(
+        examples.select(F.col(label).alias("label"), every_token).groupBy("label", "token").count()
+    )
+    vocabulary = counts.agg(F.count_distinct("token")).first()[0]
+    sizes = counts.where(F.isnull("token")).select("label", F.col("count").alias("size"))
+    count, size = F.col("count"), F.col("size")
+
+    def absent(times: Column | int) -> Column:
+        return F.log((size - times + smoothing) / (size + 2 * smoothing))
+
+    def log_odds(times: Column | int) -> Column:
+        return F.log((times + smoothing) / (size - times + smoothing))
+
+    sized, is_token = with_summary(counts, sizes, ["label"]), F.isnotnull("token")
+    correction = F.sum(F.when(is_token, absent(count) - absent(0)).otherwise(0))
+    bases = sized.groupBy("label", "size").agg(
+        (F.log(size) + vocabulary * absent(0) + correction).alias("term"),
+        log_odds(0).alias("unseen"),
+    )
+    gains = sized.where(is_token).withColumn("term", log_odds(count) - log_odds(0))
+    return gains.unionByName(bases, allowMissingColumns=True).drop("count", "size")
+
+
+def with_likeliest_label(
+    rows: DataFrame, examples: DataFrame, label: str, smoothing: float = 0.1
+) -> DataFrame:
+    """Add each row's ``predicted`` label and its ``confidence``, by Bernoulli naive Bayes.
+
+    The model is a table of counts and is applied by a join, so it takes any number of tokens and
+    labels. Without examples the label is null and the confidence 0. The first of tied labels wins.
+    """
+    descriptions = rows.select("tokens").distinct()
+    present = descriptions.withColumn(
+        "token", F.explode(F.array_append(F.array_distinct("tokens"), None))
+    )
+    terms = materialize(_naive_bayes_terms(examples, label, smoothing))
+    known = terms.select("token").dropna().distinct().withColumn("is_known", F.lit(True))
+    facts = terms.unionByName(known, allowMissingColumns=True)
+    sums = with_summary(present, facts, ["token"]).groupBy("tokens", "label")
+    standing = F.struct("label", F.sum("term").alias("term"), F.max("unseen").alias("unseen"))
+    gathered = (
+        sums.agg(standing.alias("standing"), F.count("is_known").alias("known"))
+        .groupBy("tokens")
+        .agg(
+            F.collect_list(F.when(F.isnotnull("label"), F.col("standing"))).alias("standings"),
+            F.sum("known").alias("known"),
+        )
+    )
+
+    def loss(each: Column) -> Column:
+        score = F.round(each["term"] + F.col("known") * each["unseen"], 9)
+        return F.struct((-score).alias("loss"), each["label"].alias("label"))
+
+    ranked = gathered.withColumn("losses", F.transform("standings", loss))
+    ranked = ranked.withColumn("best", F.array_min("losses"))
+    odds = F.aggregate(
+        "losses", F.lit(0.0), lambda total, each: total + F.exp(F.col("best.loss") - each["loss"])
+    )
+    verdicts = ranked.select("tokens", F.col("best.label").alias("predicted"), odds.alias("odds"))
+    judged = lookup(rows, verdicts, ["tokens"], hot_keys(rows, ["tokens"]))
+    return judged.withColumn("confidence", F.zeroifnull(1 / F.col("odds"))).drop("odds")

@@ -5,10 +5,7 @@ Each is trained on the steps before a moment and predicts, and is scored on, all
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +15,11 @@ from repairlens.checks.standard import check_late_parameters, check_unknown_oper
 from repairlens.functions.predicates import holds
 from repairlens.functions.times import moment, seconds_between
 from repairlens.learning.models import (
-    MAX_FEATURES,
     Learned,
     fit,
     magnitude,
     tokens,
+    with_likeliest_label,
     with_probability,
 )
 from repairlens.operators.joins import lookup, matched
@@ -48,11 +45,10 @@ def _per_step(rows: DataFrame, *extras: Column) -> DataFrame:
 
 
 def _entered_attributes(feeds: Feeds) -> DataFrame:
-    """Per step id, tokens for the attributes entered. Folding the codes bounds their number."""
-    attribute = F.pmod("attribute_code", F.lit(MAX_FEATURES // 2)).alias("attribute")
-    entered = feeds.entries.select(*STEP_KEY, attribute).dropna().distinct()
+    """Per step id, a token for each attribute entered."""
+    entered = feeds.entries.select(*STEP_KEY, "attribute_code").dropna().distinct()
     steps = feeds.steps.select("step_id", *STEP_KEY).distinct()
-    token = F.concat(F.lit("attribute="), "attribute")
+    token = F.concat(F.lit("attribute="), "attribute_code")
     return (
         matched(steps, entered, STEP_KEY, hot_keys(feeds.steps, STEP_KEY))
         .groupBy("step_id")
@@ -73,21 +69,11 @@ def operation_names(feeds: Feeds, training_end: datetime) -> Learned:
             "step_id", "known_name", description.alias("tokens"), is_training.alias("is_training")
         )
     )
-    examples = described.where("is_training").groupBy("tokens", "known_name")
-    model = fit(
-        examples.agg(F.count("*").alias("weight")),
-        StringIndexer(inputCol="known_name", outputCol="label", stringOrderType="alphabetAsc"),
-        NaiveBayes(modelType="bernoulli", smoothing=0.1, weightCol="weight"),
-    )
-    others = described.where(~F.col("is_training"))
-    if model is None:
-        name, confidence = F.lit(None).cast("string"), F.lit(0.0)
-    else:
-        others = model.transform(others)
-        name = F.get(F.lit(model.stages[1].labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    predictions = others.select(
-        "step_id", "known_name", name.alias("predicted_name"), confidence.alias("confidence")
+    others, examples = described.where("NOT is_training"), described.where("is_training")
+    predictions = materialize(
+        with_likeliest_label(others, examples, "known_name").select(
+            "step_id", "known_name", F.col("predicted").alias("predicted_name"), "confidence"
+        )
     )
     is_right = holds(F.col("known_name") == F.col("predicted_name"))
     scores = predictions.where(F.isnotnull("known_name")).agg(
@@ -161,7 +147,7 @@ def step_duration(feeds: Feeds, training_end: datetime) -> Learned:
     examples = described.where(F.col("is_past") & (F.col("seconds") > 0)).groupBy("tokens")
     model = fit(
         examples.agg(F.avg(F.log("seconds")).alias("label"), F.count("*").alias("weight")),
-        LinearRegression(solver="normal", regParam=0.01, weightCol="weight"),
+        LinearRegression(solver="l-bfgs", regParam=0.01, weightCol="weight", tol=1e-4),
     )
     others = described.where(~F.col("is_past"))
     if model is None:

@@ -1,9 +1,9 @@
 """Linking shop-floor units with damaged keys to the portal records that they belong to.
 
-Nobody has labelled such links, so the model teaches itself on the units that do match: it mistypes
-their keys the way operators do, searches for them again, and learns how much agreement in serial,
-RMA number and timing marks the true record. For some of them the true record is withheld, so that
-it also learns to link nothing.
+The model needs no labelled links, since it teaches itself on the units that do match: it mistypes
+or leaves out their keys the way operators do, searches for them again, and learns how much agreement
+in serial, RMA number and timing marks the true record. For some of them the true record is withheld,
+so that it also learns to link nothing.
 """
 
 from datetime import datetime
@@ -20,7 +20,7 @@ from repairlens.operators.frames import stack
 from repairlens.operators.joins import lookup, matched
 from repairlens.operators.latest import latest_per_key
 from repairlens.operators.ordered import as_of_join
-from repairlens.operators.similar import within_one_slip
+from repairlens.operators.similar import within_edit_distance, within_one_slip
 from repairlens.operators.skew import hot_keys
 from repairlens.schemas import RECORD_KEY, UNIT_KEY
 from repairlens.sources.feeds import Feeds
@@ -31,6 +31,8 @@ LINK_THRESHOLD = 0.5
 _PORTAL_LAG_SECONDS = 3 * SECONDS_PER_DAY
 # Gaps of a few minutes or less all mean "at the same time".
 _SAME_TIME_SECONDS = 300
+# Under its own RMA number, a serial is searched for with up to this many errors.
+_ERRORS_WITHIN_RMA = 2
 
 
 def _spelling(serial: Column) -> Column:
@@ -38,14 +40,17 @@ def _spelling(serial: Column) -> Column:
     return F.nullif(F.ltrim(F.upper(F.trim(serial)), F.lit("0")), F.lit(""))
 
 
-def _portal_records(feeds: Feeds) -> DataFrame:
+def _portal_records(feeds: Feeds, units: DataFrame) -> DataFrame:
+    """Each record's keys and time span, and whether a shop-floor unit ``is_seen`` under them."""
     repairs = feeds.repairs.groupBy(*RECORD_KEY).agg(
         F.min("status_at").alias("first_status"), F.max("status_at").alias("last_status")
     )
     receipts = first_milestones(feeds.logistics, {"received_at": feeds.rules.received})
     timed = feeds.all_units.join(repairs, "rma_dim_id", "left").join(receipts, "rma_dim_id", "left")
-    return timed.select(
+    seen = units.select(*UNIT_KEY, F.lit(True).alias("is_seen"))
+    return lookup(timed, seen, UNIT_KEY, feeds.hot(feeds.all_units, UNIT_KEY)).select(
         *RECORD_KEY,
+        holds(F.col("is_seen")).alias("is_seen"),
         F.col("serial_number").alias("portal_serial"),
         F.col("rma_number").alias("portal_rma"),
         _spelling(F.col("serial_number")).alias("portal_spelling"),
@@ -74,7 +79,7 @@ def _draw(purpose: str, choices: Column | int) -> Column:
 
 def _mistyped(text: Column, purpose: str) -> Column:
     """The text with a character replaced, dropped, added or swapped with its neighbour."""
-    at = _draw(f"{purpose} position", F.length(text)) + 1
+    at = _draw(f"{purpose} position", F.greatest(F.length(text), F.lit(1))) + 1
     digit = _draw(f"{purpose} digit", 10).cast("string")
     slips = F.array(
         F.overlay(text, digit, at, 1),
@@ -91,36 +96,80 @@ def _searches(units: DataFrame, records: DataFrame) -> DataFrame:
     marked = lookup(units, pairs.withColumn("is_exercise", F.lit(True)), UNIT_KEY)
     is_exercise = holds(F.col("is_exercise"))
     spelling, rma_text = F.col("spelling"), F.col("rma_number").cast("string")
-    serials = F.array(spelling, _mistyped(spelling, "serial"))
+    once = _mistyped(spelling, "serial")
+    serials = F.array(*[spelling, once] * 3, _mistyped(once, "serial again"), F.lit(None))
     rmas = F.array(rma_text, rma_text, _mistyped(rma_text, "rma"), F.reverse(rma_text), F.lit(None))
+    serial_damage = F.when(is_exercise, _draw("serial", 8)).otherwise(0)
+    # The two worst kinds of damage leave the RMA number whole, or nothing would identify the unit.
+    rma_damage = F.when(is_exercise & (serial_damage < 6), _draw("rma", 5)).otherwise(0)
+    # A key is mistyped either at intake, which leaves its record without steps, or in one step.
+    is_one_step = is_exercise & (serial_damage < 6) & (_draw("one step", 4) == 0)
     return marked.withColumns(
         {
+            "is_one_step": is_one_step,
+            "last_step": F.when(is_one_step, F.col("first_step")).otherwise(F.col("last_step")),
             "is_exercise": is_exercise,
             "is_withheld": is_exercise & (_draw("withhold", 5) == 0),
-            "spelling": F.get(serials, F.when(is_exercise, _draw("serial", 2)).otherwise(0)),
-            "rma_text": F.get(rmas, F.when(is_exercise, _draw("rma", 5)).otherwise(0)),
+            "spelling": F.get(serials, serial_damage),
+            "rma_text": F.get(rmas, rma_damage),
         }
     )
 
 
-def _candidates(searches: DataFrame, records: DataFrame) -> DataFrame:
-    """Each search with the records it could mean.
+def _by_serial(searches: DataFrame, records: DataFrame) -> DataFrame:
+    """The records with a similar serial: within one slip, or a little further on the same RMA.
 
     The records of one serial are its successive stays at the plant. Of each similar serial, a unit
     can only mean the stay during which its work began, or the one that carries its RMA number.
     """
-    similar = within_one_slip(searches, "spelling", records, "portal_spelling")
+    stay, serial = ["arrived_at", *RECORD_KEY], ["portal_spelling"]
+    similar = within_one_slip(searches, "spelling", records, "portal_spelling").drop("distance")
     leads = materialize(matched(searches, similar, ["spelling"], hot_keys(searches, ["spelling"])))
-    stay = ["arrived_at", *RECORD_KEY]
     begun = plus_seconds(F.col("first_step"), F.lit(_PORTAL_LAG_SECONDS))
-    by_time = as_of_join(leads, begun, records, ["portal_spelling"], stay)
-    serial_and_rma = ["portal_spelling", "portal_rma"]
+    hot = [*hot_keys(leads, serial), *hot_keys(records, serial)]
+    by_time = as_of_join(leads, begun, records, serial, stay, hot)
+
+    numbered, typed = _under_own_rma(searches), ["portal_rma", "spelling"]
+    close = within_edit_distance(
+        numbered, "spelling", records, "portal_spelling", ["portal_rma"], _ERRORS_WITHIN_RMA
+    )
+    further = matched(numbered, close.drop("distance"), typed, hot_keys(numbered, typed))
+    serial_and_rma = [*serial, "portal_rma"]
     by_number = matched(
-        leads.withColumn("portal_rma", F.col("rma_text").try_cast("long")),
+        stack([_under_own_rma(leads), further]),
         latest_per_key(records.dropna(subset=serial_and_rma), serial_and_rma, stay),
         serial_and_rma,
     )
-    found = stack([by_time.select(*leads.columns, "event.*"), by_number])
+    return stack([by_time.select(*leads.columns, "event.*"), by_number])
+
+
+def _under_own_rma(searches: DataFrame) -> DataFrame:
+    number = F.col("rma_text").try_cast("long")
+    return searches.withColumn("portal_rma", number).where(number.isNotNull())
+
+
+def _by_timing(searches: DataFrame, records: DataFrame) -> DataFrame:
+    """Whatever their serial, the records of a unit's RMA that began or ended nearest to its work.
+
+    Each of the four directions is a timeline of its own, so even a standing RMA gives no more.
+    """
+
+    def on_timelines(rows: DataFrame, *times: Column) -> DataFrame:
+        seconds = [seconds_between(moment(datetime.min), time) for time in times]
+        ticks = F.array(*[sign * each for each in seconds for sign in (1, -1)])
+        return rows.select("*", F.posexplode(ticks).alias("timeline", "tick"))
+
+    asked = on_timelines(_under_own_rma(searches), F.col("first_step"), F.col("last_step"))
+    offered = on_timelines(records, F.coalesce("first_status", "arrived_at"), F.col("last_status"))
+    keys = ["portal_rma", "timeline"]
+    hot = [*hot_keys(asked, keys), *hot_keys(offered, keys)]
+    nearest = as_of_join(asked, F.col("tick"), offered, keys, ["tick", *RECORD_KEY], hot)
+    return nearest.select(*searches.columns, "portal_rma", "event.*").drop("tick")
+
+
+def _candidates(searches: DataFrame, records: DataFrame) -> DataFrame:
+    """Each search with the records it could mean."""
+    found = stack([_by_serial(searches, records), _by_timing(searches, records)])
     return found.where(F.isnotnull("rma_dim_id")).distinct()
 
 
@@ -131,21 +180,30 @@ def _compared(candidates: DataFrame) -> DataFrame:
         seconds = seconds_between(portal_time, F.col(step_time))
         return magnitude((seconds / _SAME_TIME_SECONDS).cast("long"))
 
-    # A unit has at most two candidates for each serial within one slip of its own.
+    def distance(typed: str, known: Column) -> Column:
+        edits = F.levenshtein(typed, known, 2)
+        return F.when(edits < 0, 3).otherwise(edits)
+
+    # A unit has at most two candidates for each serial close to its own, and four by their timing.
     rivals = Window.partitionBy(*UNIT_KEY)
-    rma_edits = F.levenshtein("rma_text", F.col("portal_rma").cast("string"))
-    rma_distance = F.when(rma_edits.isNotNull(), F.least(rma_edits, F.lit(3)))
+    serial_distance = distance("spelling", F.col("portal_spelling"))
+    rma_distance = distance("rma_text", F.col("portal_rma").cast("string"))
+    end_gap = gap("last_step", F.col("last_status"))
     start_gap = gap("first_step", F.coalesce("first_status", "arrived_at"))
+    is_true = F.struct(*UNIT_KEY).eqNullSafe(F.struct("portal_serial", "portal_rma"))
+    has_own_steps = F.col("is_seen") & ~(is_true & ~F.col("is_one_step"))
     agreement = tokens(
-        serial_distance=F.col("distance"),
+        steps=F.struct(has_own_steps, F.col("first_step") == F.col("last_step")),
+        serial_distance=serial_distance,
         rma_distance=rma_distance,
         start_gap=start_gap,
-        end_gap=gap("last_step", F.col("last_status")),
+        end_gap=end_gap,
+        both_keys=F.struct(serial_distance, rma_distance),
         rivals=magnitude(F.count("*").over(rivals)),
-        nearest_serial=F.col("distance") == F.min("distance").over(rivals),
+        nearest_serial=serial_distance == F.min(serial_distance).over(rivals),
         nearest_start=F.abs(start_gap) == F.min(F.abs(start_gap)).over(rivals),
+        nearest_end=F.abs(end_gap) == F.min(F.abs(end_gap)).over(rivals),
     )
-    is_true = F.struct(*UNIT_KEY).eqNullSafe(F.struct("portal_serial", "portal_rma"))
     offered = candidates.where(~(is_true & F.col("is_withheld")))
     return offered.withColumns({"tokens": agreement, "is_true": is_true})
 
@@ -155,8 +213,9 @@ def unit_links(feeds: Feeds, training_end: datetime) -> Learned:
 
     The exercises that began before ``training_end`` train the model, and the others score it.
     """
-    records = materialize(_portal_records(feeds))
-    searches = materialize(_searches(_floor_units(feeds), records))
+    units = materialize(_floor_units(feeds))
+    records = materialize(_portal_records(feeds, units))
+    searches = materialize(_searches(units, records))
     pairs = materialize(_compared(_candidates(searches, records)))
     is_early = holds(F.col("first_step") < moment(training_end))
     scored = with_probability(

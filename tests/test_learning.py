@@ -3,7 +3,7 @@
 import math
 import random
 import statistics
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from repairlens import Feeds
 from repairlens.checks.sql import LATE_PARAMETERS_SQL
 from repairlens.learning import queries, steps
+from repairlens.learning.models import with_likeliest_label
 from repairlens.learning.unit_links import unit_links
 from repairlens.period import TRAINING_END
 from repairlens.schemas import EXTRACTS
@@ -152,3 +153,79 @@ def test_every_unmatched_unit_is_answered_once(spark, request, folder):
     unmatched = f"""SELECT serial_number, rma_number FROM ({STEPS_SQL})
         EXCEPT SELECT serial_number, rma_number FROM ({ALL_UNITS_SQL})"""
     assert_matches_sql(units, unmatched, data_dir)
+
+
+def made_up_step(step_id, operation, month, kind=1, seconds=60):
+    began = datetime(2023, month, 1)
+    ended = began + timedelta(seconds=seconds)
+    return step_id, str(step_id), None, 1, kind, operation, "PASS", began, ended
+
+
+def test_attribute_codes_of_any_size_stay_apart(spark, tmp_path):
+    codes = {"A": 5, "B": 1_029}
+    rows = [made_up_step(n, "AB"[n % 2], month=5 if n < 40 else 8) for n in range(60)]
+    tables = {
+        "process_steps": rows,
+        "operations_mapping": [(code, f"Name {code}") for code in codes],
+        "parameter_entries": [(*row[:2], 1, 1, codes[row[5]], None, None, None) for row in rows],
+    }
+    feeds = Feeds.read(spark, write_tables(tmp_path, tables))
+    assert steps.operation_names(feeds, TRAINING_END).scores["accuracy"] == 1
+
+
+def test_naive_bayes_by_joins_equals_the_formula(spark):
+    rng = random.Random(3)
+    examples = [(rng.sample("abcdefg", 3), rng.choice("XYZ")) for _ in range(12)]
+    asked = [(rng.sample("abcdefgh", size), None) for size in (0, 1, 2, 3, 5)]
+    tables = [frame(spark, rows, "tokens array<string>, name string") for rows in (asked, examples)]
+    vocabulary = {token for tokens, _ in examples for token in tokens}
+    for tokens, _, predicted, confidence in tuples(with_likeliest_label(*tables, "name")):
+        chances = {}
+        for name in "XYZ":
+            own = [example for example, label in examples if label == name]
+            shares = {t: (sum(t in e for e in own) + 0.1) / (len(own) + 0.2) for t in vocabulary}
+            factors = [share if token in tokens else 1 - share for token, share in shares.items()]
+            chances[name] = len(own) * math.prod(factors)
+        assert predicted == max(chances, key=chances.get)
+        assert confidence == pytest.approx(chances[predicted] / sum(chances.values()))
+
+
+def test_thousands_of_unit_kinds_crowd_out_no_operation(spark, tmp_path):
+    lengths = {"SHORT": 10, "LONG": 36_000}
+    plan = [("USUAL", kind, 600, month) for kind in range(5_000) for month in (2, 3, 4)]
+    plan += [(name, 0, seconds, 5) for name, seconds in lengths.items() for _ in range(5_000)]
+    plan += [(name, 0, seconds, 8) for name, seconds in lengths.items()]
+    rows = [
+        made_up_step(step_id, operation, month, kind, seconds)
+        for step_id, (operation, kind, seconds, month) in enumerate(plan)
+    ]
+    folder = write_tables(tmp_path, {"process_steps": rows})
+    estimates = tuples(queries.learn_step_duration(spark, folder).drop("step_id"))
+    assert dict(estimates) == pytest.approx({10: 10, 36_000: 36_000}, rel=0.2)
+
+
+def test_rma_number_and_timing_find_a_record_despite_two_errors_or_no_serial(
+    spark, feeds, medium_dir
+):
+    _, known = run_sql(
+        f"""SELECT min(serial_number), rma_number FROM ({STEPS_SQL}) NATURAL JOIN ({ALL_UNITS_SQL})
+        GROUP BY ALL ORDER BY ALL""",
+        medium_dir,
+    )
+    # The damage is made up for this test.
+    typos = {
+        (serial, rma): f"Y{serial[1:-3]}Z{serial[-2:]}" if number % 2 else None
+        for number, (serial, rma) in enumerate(random.Random(2).sample(known, 60))
+    }
+    damaged = []
+    for *step, serial, rma in run_sql(STEPS_SQL, medium_dir)[1]:
+        if (serial, rma) in typos:
+            step[1:3] = typos[serial, rma], f"RMA{rma}"
+        damaged.append(step)
+    table = frame(spark, damaged, EXTRACTS["process_steps"])
+
+    links, _ = unit_links(feeds.replacing(process_steps=table), TRAINING_END)
+    offered = {row[:2]: row[3:5] for row in tuples(links.dropna(subset="rma_dim_id"))}
+    answers = {truth: offered.get((typo, truth[1])) for truth, typo in typos.items()}
+    assert None not in answers.values()
+    assert sum(truth == answer for truth, answer in answers.items()) >= 50
