@@ -1,5 +1,8 @@
 """Strict parsers for text fields. Unreadable text gives null, whatever the session's ANSI mode."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, TimestampNTZType
@@ -15,6 +18,11 @@ _ISO_TIMESTAMP = (
 )
 _US_TIMESTAMP = r"\A([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
 
+ISO = "ISO"
+# The numeric fields of a Spark datetime pattern, each with what precedes it in ISO text.
+_LAYOUT_FIELDS = {"y": "", "M": "-", "d": "-", "H": " ", "m": ":", "s": ":", "S": "."}
+_LAYOUT_PART = re.compile(r"([a-zA-Z])\1*|'([^']*)'|.")
+
 
 def missing_to_null(text: Column) -> Column:
     """Null for the missing-value markers; any other text unchanged."""
@@ -39,13 +47,38 @@ def parse_timestamp(text: Column) -> Column:
     return iso_text.try_cast("timestamp_ntz")
 
 
-def parse_timestamp_with(text: Column, pattern: str) -> Column:
-    """A wall-clock time from ISO text, or else by a Spark datetime pattern.
-
-    Unlike the other parsers, this one may fail the job on unreadable text.
+def _layout_part(part: re.Match) -> str:
+    """The regular expression for one field, literal or bracket of a datetime pattern."""
+    text, letter, quoted = part.group(0, 1, 2)
+    if not letter:
+        return {"[": "(?:", "]": ")?"}.get(text) or rf"\Q{quoted or text}\E"
+    if letter == "S":
+        return f"(?<S>[0-9]{{1,{len(text)}}})"
+    if text == "yyyy":
+        return "(?<y>(?!0000)[0-9]{4})"
+    if letter in "MdHms" and len(text) <= 2:
+        return f"(?<{letter}>[0-9]{{{len(text)},2}})"
+    return r"\w+"
+
+
+def _parse_layout(text: Column, layout: str) -> Column:
+    if layout == ISO:
+        return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    shape = rf"\A{_LAYOUT_PART.sub(_layout_part, layout)}\z"
+    if r"\w+" in shape:
+        return F.when(text.rlike(shape), F.to_timestamp_ntz(text, F.lit(layout)))
+    fields = [f"{lead}${{{name}}}" for name, lead in _LAYOUT_FIELDS.items() if f"<{name}>" in shape]
+    iso_text = F.rtrim(F.regexp_replace(text, shape, "".join(fields)), F.lit(" :."))
+    return F.when(text.rlike(shape), iso_text.try_cast("timestamp_ntz"))
+
+
+def parse_timestamp_with(text: Column, layouts: Sequence[str]) -> Column:
+    """A wall-clock time by the first layout that fits: ``ISO`` or a Spark datetime pattern.
+
+    A pattern with month names, AM and PM or a two-digit year is left to Spark's parser, which may
+    fail the job on text that has the pattern's shape but names no time.
     """
-    by_pattern = F.to_timestamp_ntz(missing_to_null(text), F.lit(pattern))
-    return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp_ntz")).otherwise(by_pattern)
+    return F.coalesce(*[_parse_layout(text, layout) for layout in layouts])
 
 
 def parse_duration_seconds(text: Column) -> Column:

@@ -1,17 +1,19 @@
 """CSV files with a header: a typed reader that binds columns by name, and a lossless writer."""
 
+from __future__ import annotations
+
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
-from repairlens.functions.parsing import missing_to_null, parse_as, parse_timestamp_with
-from repairlens.operators.frames import computed_once, input_bytes, require_columns
+from repairlens.functions.parsing import ISO, missing_to_null, parse_as, parse_timestamp_with
+from repairlens.operators.frames import computed_once, require_columns
 from repairlens.settings import configured
-from repairlens.sources.large_csv import read_in_blocks
+from repairlens.sources.large_csv import data_records
 from repairlens.storage import files, versions
 
 # Quotes are doubled, as in RFC 4180, and no other character is special.
@@ -27,18 +29,25 @@ class CsvOptions:
 
     ``line_breaks``: quoted fields may hold line breaks. Turn it off where they never do, since that
     is the cheapest way to read a large file with many tasks.
-    ``max_task_bytes``: with line breaks, the largest file that one task reads whole. Larger ones
-    are read in blocks, which costs a shuffle and demands strict RFC 4180 quoting.
+    ``split_files``: read a table that is a single file with many tasks despite its line breaks.
+    That takes a second pass over the file, and accepts the same records.
     ``text_markers``: ``NA``, ``null`` and the like mean null in text columns too, as they always do
     in integer and timestamp columns.
-    ``timestamp_format``: a Spark datetime pattern for the times that are not ISO, in place of
-    ``MM/dd/yyyy HH:mm``.
+    ``timestamp_layouts``: ``ISO`` or Spark datetime patterns, tried in order. An entry such as
+    ``repair_status=d/M/yyyy`` is for that table, which then follows its own entries only.
     """
 
     line_breaks: bool = True
-    max_task_bytes: int = 8 * 2**30
+    split_files: bool = False
     text_markers: bool = False
-    timestamp_format: str = ""
+    timestamp_layouts: tuple[str, ...] = (ISO, "yyyy-MM-dd HH:mm", "M/d/yyyy[ H:mm[:ss]]")
+
+    def for_table(self, name: str) -> CsvOptions:
+        """These options with just the layouts that hold for one table."""
+        entries = [entry.rpartition("=")[::2] for entry in self.timestamp_layouts]
+        owner = name if name in dict(entries) else ""
+        layouts = tuple(layout for table, layout in entries if table == owner)
+        return replace(self, timestamp_layouts=layouts or CsvOptions.timestamp_layouts)
 
 
 @dataclass(frozen=True)
@@ -52,22 +61,26 @@ class CsvOutput:
     compression: str = "none"
 
 
-def _has_file_above(spark: SparkSession, path: str, limit: int) -> bool:
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
-
-
 def _reader_options(options: CsvOptions) -> dict[str, object]:
     return dict(_DIALECT, multiLine=options.line_breaks, nullValue=_NULL_TOKEN, mode="FAILFAST")
 
 
+def _parsed(records: DataFrame, names: Sequence[str], options: CsvOptions) -> DataFrame:
+    """Split records with Spark's own parser. A field in front keeps it from seeing a file's start."""
+    settings = {name: str(value) for name, value in _reader_options(options).items()}
+    ddl = ", ".join(f"field_{number} string" for number in range(len(names) + 1))
+    fields = F.from_csv(F.concat(F.lit(","), "record"), ddl, settings)
+    return records.select(F.inline(F.array(fields))).drop("field_0").toDF(*names)
+
+
 def _texts(spark: SparkSession, path: str, options: CsvOptions) -> DataFrame:
     """All columns as text, under their header names."""
     reader = spark.read.options(**_reader_options(options))
-    texts, limit = reader.csv(path), options.max_task_bytes
-    if options.line_breaks and input_bytes(texts) > limit and _has_file_above(spark, path, limit):
-        return read_in_blocks(spark, path, texts.columns)
+    texts = reader.csv(path)
     if files.is_file(spark, path):
-        return texts
+        if not (options.line_breaks and options.split_files and texts.columns):
+            return texts
+        return _parsed(data_records(spark, path), texts.columns, options)
     # Spark takes the names from one part; this makes it check them against every other.
     return reader.csv(path, schema=texts.schema, enforceSchema=False)
 
@@ -76,8 +89,8 @@ def _typed(field: StructField, path: str, options: CsvOptions) -> Column:
     text = F.col(field.name)
     if field.dataType == StringType():
         return missing_to_null(text) if options.text_markers else text
-    if field.dataType == TimestampNTZType() and options.timestamp_format:
-        value = parse_timestamp_with(text, options.timestamp_format)
+    if field.dataType in (TimestampNTZType(), DateType()):
+        value = parse_timestamp_with(text, options.timestamp_layouts).cast(field.dataType)
     else:
         value = parse_as(text, field.dataType)
     complaint = F.concat(

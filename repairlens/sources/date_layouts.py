@@ -1,8 +1,9 @@
 """Working out each delivered file's date layout from its own values.
 
 ``03/04/2023`` cannot be read alone, but a file that also holds ``03/28/2023`` puts the month first.
-So every value votes for each order of year, month and day under which it is a real date, and the
-order with the most votes in a file settles that file's ambiguous values.
+So every value votes for each order of year, month and day under which it is a real date. The order
+with the most votes is the file's layout. Day against month is settled between those two orders alone,
+since a value that begins with its year says nothing about it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -53,18 +54,13 @@ def _choose_layouts(readings: DataFrame, source: str) -> DataFrame:
         ),
     )
     votes = ballots.where("is_date").groupBy(source, "rank", "layout").count()
-    # A source has at most one entry per field order and separator.
-    standings = votes.groupBy(source).agg(
-        F.array_sort(
-            F.collect_list(F.struct((-F.col("count")).alias("deficit"), "rank", "layout"))
-        ).alias("standings")
+    lead = sum(
+        sign * F.sum(F.when(F.col("rank") == FIELD_ORDERS.index(order), F.col("count")).otherwise(0))
+        for order, sign in (("mdy", 1), ("dmy", -1))
     )
-    winner, runner_up = F.get("standings", 0), F.get("standings", 1)
-    return standings.select(
-        source,
-        winner["rank"].alias("rank"),
-        winner["layout"].alias("date_layout"),
-        winner["deficit"].eqNullSafe(runner_up["deficit"]).alias("is_tied"),
+    winner = F.min(F.struct(-F.col("count"), "rank", "layout"))
+    return votes.groupBy(source).agg(
+        winner["rank"].alias("rank"), winner["layout"].alias("date_layout"), lead.alias("month_lead")
     )
 
 
@@ -72,23 +68,25 @@ def parse_with_inferred_layout(values: DataFrame, source: str) -> DataFrame:
     """Parse each ``raw_text`` with the date layout that most values of its ``source`` fit.
 
     Adds ``date_layout``, ``parsed_at`` and an ``outcome``: ``file_layout``; ``other_layout`` for a
-    stray value that has just one possible reading; ``ambiguous`` if neither the value nor its
-    source tells day from month, in which case nothing is guessed; or ``unreadable``.
+    value in any other; ``ambiguous`` if neither the value nor its source tells day from month, in
+    which case nothing is guessed; or ``unreadable``.
     """
     read_all = {order: _read_as(F.col("raw_text"), order) for order in FIELD_ORDERS}
     readings = materialize(values.withColumns(read_all))
     by_layout = F.get(F.array(*FIELD_ORDERS), "rank")
     meanings = F.array_size(F.array_distinct(F.array_compact(F.array(*FIELD_ORDERS))))
-    is_ambiguous = (meanings > 1) & (by_layout.isNull() | F.col("is_tied"))
+    lead = F.col("month_lead")
+    by_vote = F.when(lead > 0, F.col("mdy")).when(lead < 0, F.col("dmy"))
+    parsed = F.when(meanings > 1, by_vote).otherwise(F.coalesce(*FIELD_ORDERS))
     outcome = (
         F.when(meanings == 0, "unreadable")
-        .when(is_ambiguous, "ambiguous")
-        .when(by_layout.isNotNull(), "file_layout")
+        .when(parsed.isNull(), "ambiguous")
+        .when(by_layout == parsed, "file_layout")
         .otherwise("other_layout")
     )
     return with_summary(readings, _choose_layouts(readings, source), [source], "left").select(
         *values.columns,
         "date_layout",
-        F.when(~is_ambiguous, F.coalesce(by_layout, *FIELD_ORDERS)).alias("parsed_at"),
+        parsed.alias("parsed_at"),
         outcome.alias("outcome"),
     )

@@ -77,7 +77,7 @@ def read_table(
         reader = spark.read.schema(_stored_schema(spark, parquet_path, modified_at))
         return conform(reader.parquet(parquet_path), TABLES[name], parquet_path)
     path = f"{folder}/{csv_name(spark, folder, name)}"
-    options = csv or configured(spark, CsvOptions)
+    options = (csv or configured(spark, CsvOptions)).for_table(name)
     return read_csv(spark, path, TABLES[name], options, EXPORT_HEADERS.get(name))
 
 

@@ -1,57 +1,136 @@
-"""Reading a CSV file with many tasks although its quoted fields may hold line breaks.
+"""Finding the records of one CSV file with many tasks, although quoted fields may hold line breaks.
 
 Spark's reader gives such a file to one task, because a task that starts in the middle cannot tell
-whether it is inside quotes. In RFC 4180 that follows from counting: a record that spans lines
-begins at a line with an odd number of quotes and ends at the next such line. So the file is read as
-plain lines, and a running count of the odd ones says which lines belong together.
+whether it is inside quotes. Here a first pass works out how each block of the file would end for
+either start, which settles all starts from the top. A second pass joins each block's lines into
+records where they lie. Only a record that crosses from one block into the next is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repairlens.functions.csv_records import raw_fields, unquote
-from repairlens.functions.predicates import holds
-from repairlens.operators.frames import computed_once, stack
-from repairlens.operators.ordered import OrderedRows, sum_of
+from repairlens.storage import files
+from repairlens.storage.code import ship_package
 
+# As in Spark's parser, a quote opens a field only as its first character.
+_REST_OF_QUOTED = r'(?:[^"]++|"")*+"[^,]*+'
+_FIELD = rf'(?:"{_REST_OF_QUOTED}|(?!")[^,]*+)'
+_MORE_FIELDS = rf"(?:,{_FIELD})*+\z"
+_HEAD_BYTES = 2**16
+_LEAST_BLOCKS = "spark.sql.files.minPartitionNum"
+_RECORDS = pa.schema({"origin": pa.int64(), "block": pa.int64(), "record": pa.string()})
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` without its line ending, and the number of its first ``line`` in its file."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file"),
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    head = files.head(spark, path, _HEAD_BYTES).split(b"\n")[0]
+    return "\n" if b"\r" not in head else "\r" if b"\r" in head[:-1] else "\r\n"
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its block, and whether it ends inside quotes if it begins outside or inside."""
+    ending, line = _line_ending(spark, path), F.col("value")
+    if ending == "\r\n":
+        line = F.regexp_replace(line, r"\r\z", "")
+    return spark.read.text(path, lineSep=ending[-1]).select(
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("record"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
-    )
-    counted = (
-        OrderedRows.in_blocks(lines, ["file"], "block", ["position"])
-        .with_preceding(line=sum_of(F.lit(1)), odd_before=sum_of(F.col("odd")))
-        .rows()
-    )
-    is_whole = (F.col("odd_before") % 2 == 0) & (F.col("odd") == 0)
-    pieces = F.array_sort(F.collect_list(F.struct("line", "record")))["record"]
-    joined = (
-        counted.where(~is_whole)
-        .groupBy("file", F.shiftright("odd_before", 1))
-        .agg(F.min("line").alias("line"), F.array_join(pieces, "\n").alias("record"))
+        line.alias("line"),
+        (line.contains('"') & ~line.rlike(rf"\A{_FIELD}{_MORE_FIELDS}")).alias("opens"),
+        (~line.contains('"') | ~line.rlike(rf"\A{_REST_OF_QUOTED}{_MORE_FIELDS}")).alias("stays"),
     )
-    records = stack(part.select("line", "record") for part in (counted.where(is_whole), joined))
-    return records.withColumn("record", F.rtrim("record", F.lit("\r"))).where("record <> ''")
 
 
-def read_in_blocks(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """The text columns of a file, or of parts with the same header line, whose ``names`` are known.
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for block in pc.unique(batch["block"]):
+            yield block.as_py(), batch.filter(pc.equal(batch["block"], block))
+
+
+def _inside_after(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
+    """Whether each line ends inside quotes. A line either settles that, flips it or leaves it."""
+    opens, stays = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays"))
+    last_settling = np.maximum.accumulate((opens == stays) * np.arange(1, len(lines) + 1))
+    flipped = np.logical_xor.accumulate(np.append(False, opens & ~stays))
+    return np.append(begins_inside, opens)[last_settling] ^ flipped[last_settling] ^ flipped[1:]
+
+
+def _block_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block and start: whether it ends inside quotes, and whether any record ends in it."""
+    endings = {}
+    for block, lines in _by_block(batches):
+        for start in (False, True):
+            is_inside, has_end = endings.get((block, start), (start, False))
+            inside = _inside_after(lines, is_inside)
+            endings[block, start] = bool(inside[-1]), has_end or not inside.all()
+    if rows := [(*case, *ending) for case, ending in endings.items()]:
+        yield pa.record_batch(list(map(list, zip(*rows))), ["block", "start", "inside", "has_end"])
+
 
-    An empty field is null unless it is quoted. Any record that breaks RFC 4180 fails the job.
+def _origins(lines: DataFrame) -> dict[int, int | None]:
+    """For each block, the block in which the record at its start began, if that is an earlier one.
+
+    This fetches two small rows per block, of which Spark itself keeps a list on the driver.
     """
-    header = spark.read.text(path).first().value
-    record, is_header = F.col("record"), F.col("line") == 0
-    split = _records(spark, path).select("*", computed_once(fields=raw_fields(record)))
-    is_sound = F.when(is_header, record == header).otherwise(F.array_size("fields") == len(names))
-    complaint = F.concat(F.lit(f"{path}: unexpected header or record at line "), F.col("line") + 1)
-    data = split.where(F.when(holds(is_sound), ~is_header).otherwise(F.raise_error(complaint)))
-    fields = {name: F.get("fields", index) for index, name in enumerate(names)}
-    return data.select(*[F.when(f != "", unquote(f)).alias(name) for name, f in fields.items()])
+    ddl = "block bigint, start boolean, inside boolean, has_end boolean"
+    endings = {row[:2]: row[2:] for row in lines.mapInArrow(_block_endings, ddl).collect()}
+    origins, origin = {}, None
+    for block in sorted({block for block, _ in endings}):
+        origins[block] = origin
+        inside, has_end = endings[block, origin is not None]
+        origin = None if not inside else block if has_end or origin is None else origin
+    return origins
+
+
+def _part(origin: int, block: int, lines: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([[origin], [block], ["\n".join(lines.to_pylist())]], schema=_RECORDS)
+
+
+def _assemble(
+    origins: dict[int, int | None], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Join lines into records. A part of a record that crosses blocks comes with its ``origin``."""
+    held, origins, is_header_next = {}, dict(origins), True
+    for block, lines in _by_block(batches):
+        before, origin = held.get(block, lines["line"][:0]), origins[block]
+        inside = _inside_after(lines, len(before) > 0 or origin is not None)
+        texts = pa.concat_arrays([before, lines["line"]])
+        bounds = np.append(0, np.flatnonzero(~inside) + 1 + len(before))
+        if len(bounds) > 1 and origin is not None:
+            yield _part(origin, block, texts[: bounds[1]])
+            bounds, origins[block] = bounds[1:], None
+        records = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), "\n")
+        records = records.filter(pc.not_equal(records, ""))
+        if block == 0 and is_header_next and len(records):
+            records, is_header_next = records[1:], False
+        nothing = pa.nulls(len(records), pa.int64())
+        yield pa.record_batch([nothing, nothing, records], schema=_RECORDS)
+        held[block] = texts[bounds[-1] :]
+    for block, rest in held.items():
+        if len(rest):
+            yield _part(block if origins[block] is None else origins[block], block, rest)
+
+
+def data_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``record`` of a file but its header and blank lines, without its line ending."""
+    ship_package(spark)
+    # Both passes must see the same blocks, whose size would follow the number of executors.
+    tasks = spark.conf.get(_LEAST_BLOCKS, None) or str(spark.sparkContext.defaultParallelism)
+    spark.conf.set(_LEAST_BLOCKS, tasks)
+    lines = _lines(spark, path)
+    origins = _origins(lines)
+
+    def records_of(rows: DataFrame) -> DataFrame:
+        ddl = "origin bigint, block bigint, record string"
+        return rows.mapInArrow(partial(_assemble, origins), ddl)
+
+    crossed = {block for link in origins.items() if link[1] is not None for block in link}
+    at_crossings = lines.where(F.col("block").isin(max(origins, default=0), *crossed))
+    parts = F.array_sort(F.collect_list(F.struct("block", "record")))["record"]
+    crossing = records_of(at_crossings).where(F.isnotnull("origin")).groupBy("origin")
+    whole = records_of(lines).where(F.isnull("origin")).select("record")
+    return whole.union(crossing.agg(F.array_join(parts, "\n")).drop("origin"))

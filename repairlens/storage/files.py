@@ -41,3 +41,30 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if the path is taken."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def write(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file these contents."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def head(spark: SparkSession, path: str, size: int) -> bytes:
+    """Up to so many bytes from the start of a file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a new path on the same file system."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")

@@ -36,7 +36,8 @@ def read_stream(
     if is_parquet(spark, folder, name):
         reader = spark.readStream.schema(TABLES[name]).options(**limits)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
-    path, options = f"{folder}/{{{csv_name(spark, folder, name)}}}", configured(spark, CsvOptions)
+    path = f"{folder}/{{{csv_name(spark, folder, name)}}}"
+    options = configured(spark, CsvOptions).for_table(name)
     return stream_csv(spark, path, TABLES[name], options, EXPORT_HEADERS.get(name), **limits)
 
 

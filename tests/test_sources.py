@@ -12,11 +12,12 @@ from repairlens import CsvOptions
 from repairlens.schemas import EXTRACTS
 from repairlens.settings import overriding
 from repairlens.sources import queries
-from repairlens.sources.csv_files import read_csv, write_csv
+from repairlens.sources.csv_files import read_csv, stream_csv, write_csv
 from repairlens.sources.date_layouts import parse_with_inferred_layout
 from repairlens.sources.extracts import read_table
 from repairlens.sources.sql import TYPED_STEP_RECORDS_SQL
-from tests.support import arrow_table, bag, frame, run_sql, tuples, values
+from repairlens.streaming.runner import StreamJob
+from tests.support import arrow_table, bag, frame, plan_of, run_sql, tuples, values
 from tests.worked_example import write_exports
 
 SERIALS = EXTRACTS["serialship"]
@@ -28,13 +29,13 @@ def read_text(spark, tmp_path, text, schema=SERIALS, **options):
     return read_csv(spark, str(path), schema, CsvOptions(**options))
 
 
-@pytest.fixture(params=[CsvOptions.max_task_bytes, 0], ids=["whole files", "in blocks"])
-def task_bytes(request, spark):
+@pytest.fixture(params=[False, True], ids=["whole files", "in blocks"])
+def split(request, spark):
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "9001"}):
         yield request.param
 
 
-def test_any_text_and_every_microsecond_come_back(spark, tmp_path, task_bytes):
+def test_any_text_and_every_microsecond_come_back(spark, tmp_path, split):
     rng = random.Random(5)
     marks = ["a", " ", '"', ",", "\n", "\r", "\\", "\0", "\t", "#", "\ufeff", "😀", "NA", "null"]
 
@@ -44,14 +45,67 @@ def test_any_text_and_every_microsecond_come_back(spark, tmp_path, task_bytes):
     rows = [(text(), n, datetime(2023, 3, 12, 2, 30, 0, n), text()) for n in range(5_000)]
     rows += [(None, None, None, None), ("x" * 100_000, -1, datetime(1, 1, 1), "log\n" * 20_000)]
     table = frame(spark, rows, "first string, n bigint, at timestamp_ntz, last string")
-    write_csv(table, str(tmp_path / "out"))
-    options = CsvOptions(max_task_bytes=task_bytes)
-    assert bag(read_csv(spark, str(tmp_path / "out"), table.schema, options)) == Counter(rows)
+    write_csv(table.coalesce(1) if split else table, str(tmp_path / "out"))
+    path = next((tmp_path / "out").glob("*.csv")) if split else tmp_path / "out"
+    options = CsvOptions(split_files=split)
+    assert bag(read_csv(spark, str(path), table.schema, options)) == Counter(rows)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_every_way_of_reading_accepts_the_same_records(spark, tmp_path, ending):
+    fields = {
+        '3.5" disk': '3.5" disk',
+        '"two\nlines"': "two\nlines",
+        '"a ""b"",\n\n"",c"': 'a "b",\n\n",c',
+        '5" or 6"': '5" or 6"',
+        '"\n"': "\n",
+        '""': "",
+        "": None,
+    }
+    rows = list(enumerate([*fields] * 30))
+    text = "id,serial_number\n\n" + "".join(f"{number},{field}\n" for number, field in rows)
+    text, expected = text.replace("\n", ending), Counter((n, fields[field]) for n, field in rows)
+    assert bag(read_text(spark, tmp_path, text)) == expected
+    small_parts = {
+        "spark.sql.files.maxPartitionBytes": "301",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+    }
+    with overriding(spark, small_parts):
+        assert bag(read_text(spark, tmp_path, text, split_files=True)) == expected
+    streamed = Counter()
+    writer = stream_csv(spark, str(tmp_path / "*.csv"), SERIALS).writeStream
+    writer = writer.foreachBatch(lambda batch, _: streamed.update(bag(batch)))
+    StreamJob(spark, str(tmp_path / "stream"), writer, lambda: None).catch_up()
+    assert streamed == expected
+
+
+def test_splitting_a_file_shuffles_only_the_records_that_cross_blocks(spark, tmp_path):
+    plan = plan_of(read_text(spark, tmp_path, "id,serial_number\n1,a\n", split_files=True))
+    assert plan.count("Exchange") == 1
+    assert "Filter isnotnull(origin" in plan.split("Exchange")[1]
+
 
+def test_everyday_timestamps_load_and_each_table_can_have_its_own_layouts(spark, tmp_path):
+    texts = ["2023-08-01 07:05", "8/1/2023 7:05", "08/01/2023 07:05:00", "08/01/2023"]
+    lines = "".join(f"{number},,{text},1\n" for number, text in enumerate(texts))
+    (tmp_path / "rma_operations.csv").write_text("id,process_status,date,rma_dim_id\n" + lines)
 
-def test_columns_bind_by_name_and_others_are_ignored(spark, tmp_path, task_bytes):
+    def loaded(*layouts):
+        options = CsvOptions(timestamp_layouts=layouts)
+        return values(read_table(spark, str(tmp_path), "rma_operations", options), "event_date")
+
+    august = [datetime(2023, 8, 1), *[datetime(2023, 8, 1, 7, 5)] * 3]
+    assert loaded() == loaded("repair_status=d/M/yyyy") == august
+    day_first = "rma_operations=d/M/yyyy[ H:mm[:ss]]"
+    january = [datetime(2023, 1, 8), *[datetime(2023, 1, 8, 7, 5)] * 2, august[-1]]
+    assert loaded("M/d/yyyy", day_first, "rma_operations=yyyy-MM-dd HH:mm") == january
+    with pytest.raises(Exception, match="not a valid timestamp_ntz: 2023-08-01 07:05"):
+        loaded(day_first)
+
+
+def test_columns_bind_by_name_and_others_are_ignored(spark, tmp_path, split):
     text = '\ufeffserial_number,,note,"id"\r\n007,0,x,12.0\r\n'
-    assert tuples(read_text(spark, tmp_path, text, max_task_bytes=task_bytes)) == [(12, "007")]
+    assert tuples(read_text(spark, tmp_path, text, split_files=split)) == [(12, "007")]
 
 
 def test_markers_in_text_columns_are_null_only_on_request(spark, tmp_path):
@@ -65,7 +119,7 @@ def test_queries_follow_the_sessions_rules_and_csv_options(spark, tmp_path):
     settings = {
         "spark.repairlens.sites": "OTH,FPT",
         "spark.repairlens.text_markers": "true",
-        "spark.repairlens.timestamp_format": "dd/MM/yyyy HH:mm",
+        "spark.repairlens.timestamp_layouts": "ISO,dd/MM/yyyy HH:mm",
     }
     with overriding(spark, settings):
         units = queries.load_rma_data(spark, folder)
@@ -103,11 +157,16 @@ def test_an_impossible_date_fails(spark, tmp_path):
 
 
 @pytest.mark.parametrize("part", ["serial_number,id\n3,4\n", "id,serial_number\n3,4,5\n"])
-def test_another_header_or_field_count_fails_the_read(spark, tmp_path, task_bytes, part):
+def test_another_header_or_field_count_fails_the_read(spark, tmp_path, split, part):
     (tmp_path / "a.csv").write_text("id,serial_number\n1,2\n")
     (tmp_path / "b.csv").write_text(part)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|unexpected header or record at line"):
-        read_csv(spark, str(tmp_path), SERIALS, CsvOptions(max_task_bytes=task_bytes)).collect()
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), SERIALS, CsvOptions(split_files=split)).collect()
+
+
+def test_a_record_with_too_many_fields_fails_a_single_file(spark, tmp_path, split):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        read_text(spark, tmp_path, "id,serial_number\n3,4,5\n", split_files=split).collect()
 
 
 def test_a_parquet_table_is_checked_again_after_it_changes(spark, tmp_path):
@@ -155,6 +214,9 @@ def test_a_files_other_values_settle_day_and_month(spark):
         (3, "04/04/2023", "MM/dd/yyyy", datetime(2023, 4, 4), "file_layout"),
         (4, "2023-03-04T00:00:00.5", "yyyy-MM-dd", march + timedelta(seconds=0.5), "file_layout"),
         (5, "########", None, None, "unreadable"),
+        *[(6, "2023-04-03", "yyyy-MM-dd", april, "file_layout")] * 3,
+        (6, "03/28/2023", "yyyy-MM-dd", datetime(2023, 3, 28), "other_layout"),
+        (6, "03/04/2023", "yyyy-MM-dd", march, "other_layout"),
     ]
     texts = frame(spark, [row[:2] for row in expected], "file_id bigint, raw_text string")
     assert bag(parse_with_inferred_layout(texts, "file_id")) == Counter(expected)
