@@ -98,6 +98,15 @@ def guarded_new_cases(
     return decision
 
 
+def guarded_dated_cases(batch: DataFrame, ledger: DataFrame) -> GuardedCases:
+    """:func:`guarded_new_cases` against a dated ledger, whatever a case's ``file_date``.
+
+    The batch is cut to the ledger's columns first, so it may carry a check's evidence.
+    """
+    columns = [name for name in ledger.columns if name in batch.columns]
+    return guarded_new_cases(batch.select(*columns), ledger, ignore=["file_date"])
+
+
 def case_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per step and label, whether the case was ``opened``, ``cleared`` or only ``changed``."""
     per_step = (

@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from repairlens.cases.compare import new_cases
 from repairlens.cases.findings import GRAINS, Findings
@@ -19,17 +20,18 @@ from repairlens.functions.keys import clean_serial
 from repairlens.functions.predicates import differs
 from repairlens.operators.frames import conform, empty
 from repairlens.operators.joins import narrowed_to
-from repairlens.operators.skew import hot_keys
-from repairlens.schemas import DATED_CASE, STEP_FINDING
+from repairlens.schemas import DATED_CASE
 from repairlens.sources.csv_files import read_csv, write_csv
-from repairlens.storage import versions
-from repairlens.storage.scratch import materialize
-from repairlens.storage.tables import read_parquet
+from repairlens.storage import files, versions
+from repairlens.storage.scratch import stage, temporary_folder
+from repairlens.storage.tables import BatchTable, read_parquet
 
 log = logging.getLogger(__name__)
 
 # Header names of case files kept by hand, which follow the source systems' exports.
 _HEADER_ALIASES = {"OPN_Map": "opn_map", "RMA_dim_id": "rma_dim_id"}
+# Where a snapshot keeps its rows a second time, as Parquet. Readers of the CSV files skip the name.
+_TYPED_COPY = "_parquet"
 
 
 def day_folder(day: date) -> str:
@@ -37,12 +39,23 @@ def day_folder(day: date) -> str:
     return f"{day:%Y%m%d}"
 
 
-def read_cases(spark: SparkSession, path: str, grain: str) -> DataFrame:
-    """Read a CSV of ``steps`` or ``rmas`` cases, cleaning serials that a spreadsheet has spoilt."""
-    cases = read_csv(spark, path, GRAINS[grain], aliases=_HEADER_ALIASES)
+def read_case_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV of cases with these columns, cleaning serials that a spreadsheet has spoilt."""
+    cases = read_csv(spark, path, schema, aliases=_HEADER_ALIASES)
     return cases.withColumn("serial_number", clean_serial(F.col("serial_number")))
 
 
+def read_cases(spark: SparkSession, path: str, grain: str) -> DataFrame:
+    """Read a CSV of ``steps`` or ``rmas`` cases."""
+    return read_case_file(spark, path, GRAINS[grain])
+
+
+def write_typed_copy(findings: Findings, path: str) -> None:
+    """Add a copy to a snapshot that spares the next run parsing its CSV."""
+    for grain, rows in zip(GRAINS, findings):
+        conform(rows, GRAINS[grain]).write.parquet(f"{path}/{_TYPED_COPY}/{grain}")
+
+
 def write_findings(
     findings: Findings, path: str, on_written: Callable[[str], None] = lambda grain: None
 ) -> None:
@@ -66,7 +79,8 @@ class SnapshotLedger:
 
     def next_snapshot(self, run_date: date) -> AbstractContextManager[str]:
         """A path to write findings to; they become the known cases when the block ends."""
-        return versions.publish(self.spark, f"{self.folder}/{day_folder(run_date)}")
+        staging = f"{self.folder}/{versions.STAGING}"
+        return versions.publish_from(self.spark, staging, f"{self.folder}/{day_folder(run_date)}")
 
     def save(self, findings: Findings, run_date: date) -> None:
         """Make these findings the known cases, even if there are none."""
@@ -77,12 +91,18 @@ class SnapshotLedger:
         """The dates that have a complete snapshot, oldest first."""
         return sorted(map(date.fromisoformat, versions.current_by_name(self.spark, self.folder)))
 
-    def load(self, up_to: date | None = None) -> Findings:
-        """The snapshot of the last run date, or of the last one up to a day; empty if none is."""
+    def load(self, up_to: date | None = None, prefer_typed: bool = False) -> Findings:
+        """The snapshot of the last run date, or of the last one up to a day; empty if none is.
+
+        With ``prefer_typed`` it is read from its Parquet copy, if it has one.
+        """
         snapshots = versions.current_by_name(self.spark, self.folder)
         days = [day for day in snapshots if up_to is None or day <= day_folder(up_to)]
         if not days:
             return Findings(*(empty(self.spark, schema) for schema in GRAINS.values()))
+        copy = f"{snapshots[max(days)]}/{_TYPED_COPY}"
+        if prefer_typed and files.exists(self.spark, copy):
+            return Findings(*(read_parquet(self.spark, [f"{copy}/{g}"], GRAINS[g]) for g in GRAINS))
         return read_findings(self.spark, snapshots[max(days)])
 
 
@@ -104,8 +124,7 @@ class DatedLedger:
 
     def load(self) -> DataFrame:
         """All cases with their ``file_date``; empty if nothing has been recorded."""
-        additions = versions.complete(self.spark, f"{self.folder}/*")
-        return read_parquet(self.spark, additions, DATED_CASE)
+        return self._additions().read()
 
     def append(self, findings: DataFrame, run_date: date, steps: DataFrame | None = None) -> bool:
         """Add the findings that the ledger does not hold, and say whether there were any.
@@ -113,17 +132,25 @@ class DatedLedger:
         Cases already added under this date count as held, so repeating a call adds nothing. If the
         findings come from a few ``steps``, pass those, and only their cases are compared.
         """
-        batch = conform(stamped(findings, run_date), DATED_CASE, "The batch")
-        known = self.load()
-        if steps is None:
-            # A much repeated case stays so from run to run, and the ledger is cheaper to sample.
-            hot = hot_keys(known, STEP_FINDING.names)
-        else:
-            known, hot = narrowed_to(known, steps, ["step_id"]), ()
-        unknown = materialize(new_cases(batch, known, ignore=["file_date"], hot=hot))
-        if unknown.isEmpty():
+        batch, known = conform(stamped(findings, run_date), DATED_CASE, "The batch"), self.load()
+        if steps is not None:
+            known = narrowed_to(known, steps, ["step_id"])
+        if not (any_added := self._add_unknown(batch, known, ignore=["file_date"])):
             log.info("No new cases on %s", run_date)
-            return False
-        with versions.publish(self.spark, f"{self.folder}/{day_folder(run_date)}") as path:
-            unknown.write.parquet(path)
-        return True
+        return any_added
+
+    def take_over(self, cases: DataFrame) -> bool:
+        """Add another ledger's cases under their own dates, unless they are held under those."""
+        return self._add_unknown(conform(cases, DATED_CASE, "The ledger"), self.load(), ignore=[])
+
+    def _additions(self) -> BatchTable:
+        return BatchTable(self.spark, self.folder, DATED_CASE, ["step_id"])
+
+    def _add_unknown(self, batch: DataFrame, known: DataFrame, ignore: list[str]) -> bool:
+        with temporary_folder(self.spark, "ledger-batch") as scratch:
+            # Once stored, the batch is cheap to sample for much repeated cases.
+            batch = stage(batch, f"{scratch}/batch")
+            unknown = stage(new_cases(batch, known, ignore), f"{scratch}/unknown")
+            if any_added := not unknown.isEmpty():
+                self._additions().append(unknown, self._additions().next_id())
+        return any_added

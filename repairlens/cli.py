@@ -16,6 +16,7 @@ from repairlens.catalog import Query, all_queries
 from repairlens.checks.standard import open_rma_received_by, repair_close_except
 from repairlens.checks.suite import Suite
 from repairlens.plans.daily import run_daily, run_history, superseded_output
+from repairlens.plans.takeover import import_ledgers
 from repairlens.rules import Rules
 from repairlens.schemas import LABEL
 from repairlens.session import build_session
@@ -60,6 +61,7 @@ def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.run_date,
         suite=suite,
         merged_dir=arguments.merged_dir,
+        growing_ledger=arguments.growing_ledger,
     )
     summary = {
         "critical_error": result.critical_error,
@@ -70,6 +72,11 @@ def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps(summary))
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    ledgers, labels = (arguments.steps_csv, arguments.rmas_csv), dict(arguments.labels)
+    import_ledgers(spark, arguments.output_dir, *ledgers, arguments.last_run, labels)
+
+
 def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
     # There is one row per run and check.
     for row in run_history(spark, arguments.output_dir).orderBy("run_date", LABEL).collect():
@@ -102,6 +109,11 @@ def _describe_daily(command: argparse.ArgumentParser) -> None:
         metavar="FOLDER",
         help="merge the delivered files into copies of the extracts kept here, and check those",
     )
+    command.add_argument(
+        "--growing-ledger",
+        action="store_true",
+        help="never raise a step case twice, even if it cleared in between",
+    )
     command.add_argument(
         "--received-by",
         type=datetime.fromisoformat,
@@ -117,6 +129,17 @@ def _describe_daily(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _describe_import(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(action=_import)
+    command.add_argument("output_dir", help="the output folder of the daily runs")
+    command.add_argument("steps_csv", help="the old step cases, with a file_date column")
+    command.add_argument("rmas_csv", help="the old RMA cases")
+    command.add_argument("last_run", type=date.fromisoformat, help="when they were last written")
+    command.add_argument(
+        "--labels", type=_pair, nargs="+", default=(), metavar="OLD:NEW", help="labels to rename"
+    )
+
+
 def _describe_query(command: argparse.ArgumentParser, query: Query) -> None:
     command.set_defaults(action=_query, query=query)
     command.add_argument("data_dir", help="folder with the input tables")
@@ -171,6 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
         return commands.add_parser(name, parents=[shared], help=summary, description=text)
 
     _describe_daily(add_command("daily", run_daily))
+    _describe_import(add_command("import_ledgers", import_ledgers))
     for function, action in ((run_history, _history), (superseded_output, _superseded)):
         command = add_command(function.__name__, function)
         command.set_defaults(action=action)

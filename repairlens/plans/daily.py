@@ -7,12 +7,14 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repairlens.cases.compare import case_turnover, new_cases
 from repairlens.cases.findings import Findings
-from repairlens.cases.ledgers import SnapshotLedger, write_findings
+from repairlens.cases.ledgers import DatedLedger, SnapshotLedger, write_findings, write_typed_copy
 from repairlens.checks.integrity import has_critical_error
 from repairlens.checks.suite import Suite
+from repairlens.functions.predicates import holds
 from repairlens.plans.merge import with_deliveries
 from repairlens.plans.run_folder import RunFolder, write_reports
 from repairlens.rules import Rules
@@ -43,6 +45,11 @@ def ledger_of(spark: SparkSession, output_dir: str) -> SnapshotLedger:
     return SnapshotLedger(spark, f"{output_dir}/ledgers")
 
 
+def dated_ledger_of(spark: SparkSession, output_dir: str) -> DatedLedger:
+    """The growing ledger of step cases in an output folder."""
+    return DatedLedger(spark, f"{output_dir}/step_ledger")
+
+
 def run_history(spark: SparkSession, output_dir: str, suite: Suite = Suite()) -> DataFrame:
     """Per finished run in an output folder and check, the cases found, new and cleared."""
     ledger = ledger_of(spark, output_dir)
@@ -82,6 +89,17 @@ def _count(findings: Findings, suite: Suite) -> dict[str, int]:
     return {check.name: found.get(check.label, 0) for check in suite.checks}
 
 
+def _known_before(
+    spark: SparkSession, output_dir: str, run_date: date, growing_ledger: bool
+) -> Findings:
+    known = ledger_of(spark, output_dir).load(run_date - timedelta(days=1), prefer_typed=True)
+    if not growing_ledger:
+        return known
+    is_earlier = ~holds(F.col("file_date") >= F.lit(run_date))
+    steps = dated_ledger_of(spark, output_dir).load().where(is_earlier).drop("file_date")
+    return Findings(steps, known.rmas)
+
+
 def run_daily(
     spark: SparkSession,
     input_dir: str,
@@ -92,6 +110,7 @@ def run_daily(
     suite: Suite = Suite(),
     csv: CsvOptions | None = None,
     merged_dir: str | None = None,
+    growing_ledger: bool = False,
     progress: Callable[[str], None] = log.info,
 ) -> RunResult:
     """Run all checks on a folder of extracts and publish the reports and the new cases.
@@ -103,6 +122,9 @@ def run_daily(
 
     With a ``merged_dir``, the input folder's delivered files are first merged into the copies of
     the extracts that are kept there, and the checks run on those.
+
+    With ``growing_ledger``, a step case is known if any earlier run found it, even if it cleared in
+    between, and new ones are added to a ledger under the run date.
     """
     output = RunFolder(spark, output_dir, run_date)
     ledger = ledger_of(spark, output_dir)
@@ -114,7 +136,8 @@ def run_daily(
         feeds = Feeds.read(spark, input_dir, rules, csv)
         costly = [name for name in EXTRACTS if not is_parquet(spark, input_dir, name)]
         if merged_dir:
-            feeds, costly = with_deliveries(feeds, merged_dir), [*costly, *DELIVERED_FEEDS]
+            feeds = with_deliveries(feeds, merged_dir, f"{scratch}/merged")
+            costly = [name for name in costly if name not in DELIVERED_FEEDS]
         feeds = ready_for_checks(spark, feeds, costly, scratch)
         steps, rmas, critical_error, known = concurrently(
             spark,
@@ -122,7 +145,7 @@ def run_daily(
                 lambda: stage(suite.step_findings(feeds), f"{scratch}/step_findings"),
                 lambda: stage(suite.rma_findings(feeds), f"{scratch}/rma_findings"),
                 lambda: has_critical_error(feeds),
-                lambda: ledger.load(up_to=run_date - timedelta(days=1)),
+                lambda: _known_before(spark, output_dir, run_date, growing_ledger),
             ],
         )
         if critical_error:
@@ -143,7 +166,10 @@ def run_daily(
                     lambda: write_reports(findings, suite, reports_path),
                     lambda: write_findings(unknown, cases_path),
                     lambda: write_findings(findings, ledger_path, ledger_written),
+                    lambda: write_typed_copy(findings, ledger_path),
                 ],
             )
+        if growing_ledger:
+            dated_ledger_of(spark, output_dir).append(output.new_cases().steps, run_date)
     progress("Published the reports, the new cases and the ledgers")
     return RunResult(output, critical_error, finding_counts)

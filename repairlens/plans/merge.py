@@ -1,20 +1,25 @@
 """Keeping stored copies of the extracts current from delivered files, without full reloads."""
 
+import hashlib
+import posixpath
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from repairlens.operators.frames import conform, stack
-from repairlens.operators.joins import lookup
+from repairlens.functions.keys import row_text
+from repairlens.operators.frames import conform, input_bytes, stack
+from repairlens.operators.joins import lookup, with_summary, without_match
 from repairlens.operators.latest import latest_per_key
 from repairlens.schemas import EXTRACTS, STEP_ROW_KEY
 from repairlens.session import concurrently
 from repairlens.sources.extracts import Extracts
 from repairlens.sources.feeds import Feeds, with_clean_serial
 from repairlens.sources.landed import ARRIVAL_ORDER, parse_feed
-from repairlens.storage.tables import KeyedTable
+from repairlens.storage.files import create_marker, matching, modified_at
+from repairlens.storage.scratch import materialize, stage
+from repairlens.storage.tables import BatchTable, KeyedTable
 
 # What identifies a row of each feed when a newer version of it is delivered.
 MERGE_KEYS = {
@@ -28,6 +33,8 @@ _ARRIVAL_FIELDS = [
     StructField("file_id", LongType()),
     StructField("line_id", LongType()),
 ]
+# What tells whether a file's records have been merged: their number and a hash of their ids.
+_RECEIPT = StructType([StructField(name, LongType()) for name in ("file_id", "records", "digest")])
 
 
 def stored_feed(spark: SparkSession, folder: str, feed: str) -> KeyedTable:
@@ -44,25 +51,65 @@ def stored_feed(spark: SparkSession, folder: str, feed: str) -> KeyedTable:
     return KeyedTable(spark, folder, schema, MERGE_KEYS[feed], ARRIVAL_ORDER)
 
 
+def _folder_of_export(extract: DataFrame, folder: str) -> str:
+    """The subfolder for this very extract, named after a checksum of its rows.
+
+    The checksum costs a scan, so it is noted beside the state of the files that gave it.
+    """
+    spark, paths = extract.sparkSession, sorted(extract.inputFiles())
+    state = extract.semanticHash(), input_bytes(extract), paths
+    times = [modified_at(spark, path) for path in paths]
+    note = "_read-from-" + hashlib.sha256(repr((state, times)).encode()).hexdigest()
+    if paths and (noted := matching(spark, f"{folder}/export-*/{note}")):
+        return posixpath.dirname(noted[0])
+    hashes = F.xxhash64(row_text(extract.columns)).cast("decimal(20, 0)")
+    checksum = int(extract.agg(F.zeroifnull(F.sum(hashes))).first()[0]) % 2**64
+    if paths:
+        create_marker(spark, f"{folder}/export-{checksum:016x}/{note}")
+    return f"{folder}/export-{checksum:016x}"
+
+
 def merge_deliveries(extracts: Extracts, feed: str, folder: str) -> KeyedTable:
-    """Upsert a feed's sound delivered records into its stored copy, which starts as the extract."""
-    delivery = parse_feed(extracts["landed_files"], extracts["landed_lines"], feed)
-    table = stored_feed(delivery.records.sparkSession, folder, feed)
+    """Upsert a feed's sound delivered records into its stored copy, which starts as the extract.
+
+    Only files that have not been merged yet are parsed, and of those only each key's newest record
+    is stored. If the extract has changed since the last call, a new copy is started from it.
+    """
+    files, lines = extracts["landed_files"], extracts["landed_lines"]
+    spark, folder = lines.sparkSession, _folder_of_export(extracts[feed], folder)
+    table = stored_feed(spark, folder, feed)
     if not table.is_loaded():
         table.load(with_clean_serial(extracts[feed]))
-    table.merge(with_clean_serial(delivery.accepted()))
+
+    merged = BatchTable(spark, f"{folder}/receipts", _RECEIPT)
+    receipts = lines.groupBy("file_id").agg(
+        F.count("*").alias("records"), F.bit_xor(F.xxhash64("line_id")).alias("digest")
+    )
+    of_feed = receipts.join(files.where(F.col("feed") == feed), "file_id", "left_semi")
+    new = materialize(without_match(of_feed, merged.read(), _RECEIPT.names))
+    first, last = new.agg(F.min("file_id"), F.max("file_id")).first()
+    if first is not None:
+        nearby = lines.where(F.col("file_id").between(first, last))
+        new_lines = with_summary(nearby, new.select("file_id"), ["file_id"], "left_semi")
+        accepted = with_clean_serial(parse_feed(files, new_lines, feed).accepted())
+        table.merge(latest_per_key(accepted, table.keys, ARRIVAL_ORDER))
+        # A stop between the two writes only makes the next call merge these files again.
+        merged.append(new, merged.next_id())
     return table
 
 
-def with_deliveries(feeds: Feeds, folder: str) -> Feeds:
-    """Merge all delivered files into the stored copies in a folder, and read those as the feeds.
+def with_deliveries(feeds: Feeds, folder: str, scratch: str) -> Feeds:
+    """Merge the delivered files into the stored copies in a folder, and read those as the feeds.
 
-    The copies start as the extracts of the first call, so begin a new folder with each full export.
+    A copy is written out to ``scratch`` only if several scans of it would each need a shuffle.
     """
 
     def merged(feed: str) -> DataFrame:
-        rows = merge_deliveries(feeds.extracts, feed, f"{folder}/{feed}").read()
-        return conform(rows.withColumnRenamed("serial_number", "serial_no"), EXTRACTS[feed])
+        table = merge_deliveries(feeds.extracts, feed, f"{folder}/{feed}")
+        rows = conform(table.read().withColumnRenamed("serial_number", "serial_no"), EXTRACTS[feed])
+        if feed == "parameter_entries" or table.is_cheap_to_read():
+            return rows
+        return stage(rows, f"{scratch}/{feed}")
 
     spark = feeds.extracts["landed_files"].sparkSession
     tables = concurrently(spark, [partial(merged, feed) for feed in MERGE_KEYS])

@@ -3,6 +3,7 @@
 Without an ``output_dir`` each works in a new shared folder.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date, time
 
@@ -14,9 +15,10 @@ from repairlens.cases.compare import case_aging, change_impact
 from repairlens.cases.findings import count_by_label
 from repairlens.cases.ledgers import DatedLedger
 from repairlens.checks.suite import Suite
-from repairlens.operators.frames import constant_table
+from repairlens.operators.frames import constant_table, stack
 from repairlens.plans.backfill import backfill
-from repairlens.plans.daily import ledger_of, ready_for_checks
+from repairlens.plans.daily import ledger_of
+from repairlens.plans.gate import DESTINATIONS, publish_gated_steps, read_gated_steps
 from repairlens.plans.merge import (
     merge_deliveries,
     summarize_deliveries,
@@ -24,11 +26,13 @@ from repairlens.plans.merge import (
     with_outcome,
 )
 from repairlens.plans.run_folder import RunFolder, write_reports
-from repairlens.schemas import DELIVERED_FEEDS, LABEL
+from repairlens.schemas import LABEL
 from repairlens.sources.extracts import Extracts
 from repairlens.sources.feeds import Feeds
 from repairlens.storage.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def _publish_reports(
     spark: SparkSession, data_dir: str, run_date: date, output_dir: str | None
@@ -149,8 +153,8 @@ def findings_after_delivery(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the delivered steps, entries and portal records, and run all checks on the result."""
-    feeds = with_deliveries(Feeds.read(spark, data_dir), output_dir or new_folder(spark, "merged"))
-    feeds = ready_for_checks(spark, feeds, DELIVERED_FEEDS, new_folder(spark, "extracts"))
+    folder = output_dir or new_folder(spark, "merged")
+    feeds = with_deliveries(Feeds.read(spark, data_dir), folder, new_folder(spark, "extracts"))
     return Suite().findings(feeds).combined()
 
 
@@ -158,3 +162,13 @@ def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per check, the cases that the delivered files would open and clear, tried on a copy."""
     before = Suite().findings(Feeds.read(spark, data_dir)).combined()
     return change_impact(before, findings_after_delivery(spark, data_dir), Suite().labels)
+
+
+def publish_trusted_steps(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each step that passes the checks once; quarantine the others with their reasons."""
+    folder = output_dir or new_folder(spark, "gated-steps")
+    result = publish_gated_steps(Feeds.read(spark, data_dir), folder)
+    log.log(logging.WARNING if result.critical_error else logging.INFO, "Published: %s", result)
+    return stack(read_gated_steps(spark, folder, name) for name in DESTINATIONS)

@@ -43,11 +43,11 @@ class RunFolder:
 
     def next_reports(self) -> AbstractContextManager[str]:
         """A path to write reports to; they replace the published ones when the block ends."""
-        return versions.publish(self.spark, self._folder("reports"))
+        return self._next("reports")
 
     def next_new_cases(self) -> AbstractContextManager[str]:
         """A path to write new cases to; they replace the published ones when the block ends."""
-        return versions.publish(self.spark, self._folder("new_cases"))
+        return self._next("new_cases")
 
     def report_paths(self, grain: str = "*") -> dict[str, str]:
         """The folders of the published reports by check name, of one grain or of both."""
@@ -85,6 +85,10 @@ class RunFolder:
     def _folder(self, part: str) -> str:
         return f"{self.output_dir}/{day_folder(self.run_date)}/{part}"
 
+    def _next(self, part: str) -> AbstractContextManager[str]:
+        staging = f"{self.output_dir}/{versions.STAGING}"
+        return versions.publish_from(self.spark, staging, self._folder(part))
+
     def _current(self, part: str) -> str:
         version = versions.current(self.spark, self._folder(part))
         if version is None:

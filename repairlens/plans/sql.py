@@ -12,6 +12,7 @@ from repairlens.sources.sql import (
     DELIVERED_ENTRIES_SQL,
     DELIVERED_RMAS_SQL,
     DELIVERED_STEPS_SQL,
+    NAMED_STEPS_SQL,
     SERIAL,
     STEPS_SQL,
 )
@@ -104,3 +105,24 @@ LEFT JOIN ({_RANKED_RECORDS}) USING (line_id)
 WHERE feed IN ('process_steps', 'parameter_entries', 'rma_dim')
 GROUP BY ALL
 """
+
+_STEP_RECORD = """struct_pack(step_id, serial_number, rma_number, workorder, trans_seq,
+    sn_attr_code, operation, status, datetime_checkin, datetime_checkout) AS r"""
+
+GATED_STEPS_SQL = f"""
+WITH records AS (SELECT {_STEP_RECORD}, count(*) AS copies FROM ({STEPS_SQL}) GROUP BY ALL),
+names AS (SELECT {_STEP_RECORD}, min(opn_map) AS opn_map FROM ({NAMED_STEPS_SQL}) GROUP BY ALL),
+faults AS (
+    SELECT DISTINCT {_STEP_RECORD}, dh_failure, check_order
+    FROM ({STEP_FINDINGS_SQL}) JOIN ({CHECK_LIST_SQL}) USING (dh_failure)
+    WHERE dh_failure <> 'Repair Close status incorrect'
+    UNION ALL (
+        SELECT r, 'Conflicting key', 9 FROM records
+        QUALIFY count(*) OVER (PARTITION BY r.serial_number, r.trans_seq, r.sn_attr_code) > 1)),
+listed AS (
+    SELECT r, string_agg(dh_failure, ' | ' ORDER BY check_order) AS reasons FROM faults GROUP BY r)
+SELECT r.step_id, r.serial_number, r.rma_number, r.workorder, r.trans_seq, r.sn_attr_code,
+    r.operation, opn_map, r.status, r.datetime_checkin, r.datetime_checkout, copies,
+    if(reasons IS NULL, 'trusted', 'quarantine') AS destination, reasons
+FROM records JOIN names USING (r) LEFT JOIN listed USING (r)
+"""

@@ -1,14 +1,15 @@
 """Parquet tables that take changes batch by batch, at a cost that follows the batch's size."""
 
-from collections.abc import Container, Sequence
+import bisect
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from repairlens.operators.frames import conform, empty
-from repairlens.operators.joins import without_match
+from repairlens.operators.frames import conform, empty, input_bytes
+from repairlens.operators.joins import MAX_BROADCAST_BYTES, with_dimension, without_match
 from repairlens.operators.latest import latest_per_key
 from repairlens.operators.skew import hot_keys
 from repairlens.storage import versions
@@ -23,25 +24,71 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table in which a batch that is written twice still counts once."""
+    """An append-only table of batches numbered from 0, in which one written twice counts once.
+
+    Every ``fan_in`` batches are also merged into one folder, as many of those again into one, and
+    so on. Reading n batches therefore opens about log n folders, and a row is copied about log n
+    times. Merged rows are sorted by ``order``, so that a scan for a few keys skips most of them.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    order: Sequence[str] = ()
+    fan_in: int = 8
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, in place of any earlier attempt with the same id."""
-        with versions.publish(self.spark, f"{self.folder}/batch-{batch_id}") as path:
+        """Store a batch, in place of any earlier attempt. Those before it can no longer change."""
+        size = self.fan_in
+        while batch_id and batch_id % size == 0:
+            self._merge(batch_id - size, size)
+            size *= self.fan_in
+        with versions.publish(self.spark, self._place(batch_id, 1)) as path:
             conform(rows, self.schema).write.parquet(path)
 
-    def read(self, batch_ids: Container[int] | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those with the given ids."""
-        paths = [
-            path
-            for name, path in versions.current_by_name(self.spark, self.folder).items()
-            if batch_ids is None or int(name.removeprefix("batch-")) in batch_ids
-        ]
-        return read_parquet(self.spark, paths, self.schema)
+    def next_id(self) -> int:
+        """The number of batches, found by bisection and without listing them."""
+
+        def is_free(batch_id: int) -> bool:
+            return versions.current(self.spark, self._place(batch_id, 1)) is None
+
+        limit = 1
+        while not is_free(limit - 1):
+            limit *= 2
+        return bisect.bisect_left(range(limit), True, limit // 2, key=is_free)
+
+    def read(self, batch_ids: range | None = None) -> DataFrame:
+        """The rows of all complete batches, or of a range of them."""
+        batch_ids = range(self.next_id()) if batch_ids is None else batch_ids
+        return read_parquet(self.spark, list(self._paths(batch_ids)), self.schema)
+
+    def _place(self, first: int, size: int) -> str:
+        name = f"batch-{first}" if size == 1 else f"_merged/batches-{first}-{first + size - 1}"
+        return f"{self.folder}/{name}"
+
+    def _paths(self, batch_ids: range) -> Iterator[str]:
+        """The fewest folders that hold these batches."""
+        first = batch_ids.start
+        while first < batch_ids.stop:
+            sizes = [1]
+            while first % (size := sizes[0] * self.fan_in) == 0 and first + size <= batch_ids.stop:
+                sizes.insert(0, size)
+            for size in sizes:
+                if path := versions.current(self.spark, self._place(first, size)):
+                    yield path
+                    break
+            first += size
+
+    def _merge(self, first: int, size: int) -> None:
+        if versions.current(self.spark, self._place(first, size)) is None:
+            rows = self.read(range(first, first + size))
+            if self.order:
+                # The source partition spreads a key that has very many rows.
+                spread = rows.withColumn("_source", F.spark_partition_id())
+                spread = spread.repartitionByRange(*self.order, "_source").drop("_source")
+                rows = spread.sortWithinPartitions(*self.order)
+            with versions.publish(self.spark, self._place(first, size)) as path:
+                rows.write.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -92,8 +139,15 @@ class KeyedTable:
         initial = read_parquet(self.spark, newest, self.schema)
         if not newest:
             return initial
+        if self.is_cheap_to_read():
+            changed_keys = self._changes().select(*self.keys)
+            return with_dimension(initial, changed_keys, self.keys, "left_anti")
         return without_match(initial, self._changes(), self.keys, hot_keys(initial, self.keys))
 
+    def is_cheap_to_read(self) -> bool:
+        """Whether the changes are few enough to be applied without shuffling the initial rows."""
+        return input_bytes(self._changes()) <= MAX_BROADCAST_BYTES
+
     def read(self) -> DataFrame:
         """The table as it stands."""
         rows = self.changed().unionByName(self.untouched())

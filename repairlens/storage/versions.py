@@ -15,7 +15,11 @@ from pyspark.sql import SparkSession
 
 from repairlens.storage import files
 
+# Where an output folder keeps drafts. Readers of files skip names that begin with an underscore.
+STAGING = "_staging"
+
 _MARKER = "_COMPLETE"
+_POINTER = "_CURRENT"
 _DIGITS = 8
 _ANY_VERSION = "v" + "[0-9]" * _DIGITS + "-*"
 
@@ -38,6 +42,25 @@ def publish(spark: SparkSession, folder: str, suffix: str = "") -> Iterator[str]
     files.create_marker(spark, f"{path}/{_MARKER}")
 
 
+@contextmanager
+def publish_from(spark: SparkSession, staging: str, folder: str) -> Iterator[str]:
+    """:func:`publish` for a folder that others read without looking for the marker.
+
+    The version is written under ``staging``, on the same file system, and moved in when it is
+    whole. So not even a killed job leaves unfinished files in the folder. Its file ``_CURRENT``
+    names the newest version.
+    """
+    draft = f"{staging}/{uuid.uuid4().hex}"
+    try:
+        yield draft
+        with publish(spark, folder) as path:
+            files.move(spark, draft, path)
+        files.write(spark, f"{folder}/{_POINTER}", posixpath.basename(path).encode())
+    finally:
+        file_system, attempt = files.locate(spark, draft)
+        file_system.delete(attempt, True)
+
+
 def complete(spark: SparkSession, folder: str) -> list[str]:
     """All complete versions, oldest first. ``folder`` may be a glob pattern."""
     markers = files.matching(spark, f"{folder}/{_ANY_VERSION}/{_MARKER}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repairlens.cases.ledgers import DatedLedger
 from repairlens.checks import standard
 from repairlens.checks.evidence import step_entries
-from repairlens.checks.framework import Check, build_evidence, run_checks
+from repairlens.checks.framework import Check, needed_by, run_checks
 from repairlens.checks.suite import Suite
 from repairlens.operators.frames import stack
 from repairlens.operators.inequality import pairs_in_order
@@ -32,9 +32,9 @@ def _batch_checker(
     spark: SparkSession, static: Feeds, checks: Sequence[Check]
 ) -> Callable[[DataFrame], DataFrame]:
     """A function from raw steps to findings. The static tables are summed up once, here."""
-    evidence = build_evidence(static, checks)
-    writes = [partial(stage, table, new_folder(spark, "evidence")) for table in evidence.values()]
-    stored = dict(zip(evidence, concurrently(spark, writes)))
+    needed = needed_by(checks)
+    writes = [partial(stage, item.build(static), new_folder(spark, "evidence")) for item in needed]
+    stored = dict(zip(needed, concurrently(spark, writes)))
 
     def findings_of(raw_steps: DataFrame) -> DataFrame:
         feeds = static.replacing(process_steps=raw_steps)
@@ -90,19 +90,20 @@ def late_entries(
 
     Either side may be late by any amount, so both must be kept for good. A stream-stream join would
     keep them row by row in its state store, where a hot key cannot be split. Here they go into a
-    narrow Parquet table instead, which each batch is joined with.
+    narrow Parquet table instead, of which each batch reads the parts near its own serials.
     """
     spark = raw_steps.sparkSession
     steps = with_clean_serial(raw_steps.where(standard.is_diagnosis(rules)))
     arrivals = stack([steps, with_clean_serial(raw_entries)]).select(
         "step_id", "parameter_id", *STEP_KEY, "datetime_checkout", "datetime_script"
     )
-    seen = BatchTable(spark, f"{folder}/seen", arrivals.schema)
-    late = BatchTable(spark, f"{folder}/table", arrivals.schema)
+    order = [*STEP_KEY, "step_id", "parameter_id"]
+    seen = BatchTable(spark, f"{folder}/seen", arrivals.schema, order)
+    late = BatchTable(spark, f"{folder}/table", arrivals.schema, order)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         seen.append(batch, batch_id)
-        new, earlier = seen.read([batch_id]), range(batch_id)
+        new, earlier = seen.read(range(batch_id, batch_id + 1)), range(batch_id)
         old = narrowed_to(seen.read(earlier), new, STEP_KEY)
         pairs = _late_pairs(stack([old, new]), new)
         if earlier:

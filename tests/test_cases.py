@@ -7,7 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from repairlens.cases.compare import Guard, case_aging, compare_labels, guarded_new_cases
+from repairlens.cases.compare import (
+    Guard,
+    case_aging,
+    compare_labels,
+    guarded_dated_cases,
+    guarded_new_cases,
+)
 from repairlens.cases.findings import Findings, fold_labels
 from repairlens.cases.ledgers import DatedLedger, SnapshotLedger, read_cases
 from repairlens.schemas import RMA_FINDING, STEP_FINDING
@@ -60,6 +66,14 @@ def test_differing_columns_are_named_unless_they_are_ignored(cases):
     assert values(guarded_new_cases(batch, ledger, ignore=["file_date"]).rows, "step_id") == [2]
 
 
+def test_the_dated_filter_leaves_a_checks_evidence_aside(cases):
+    batch = cases(step_case(1), step_case(2)).withColumn("last_entry", F.lit("late"))
+    ledger = cases(step_case(1)).withColumn("file_date", F.lit(MONDAY))
+    assert tuples(guarded_dated_cases(batch, ledger).rows) == [step_case(2)]
+    with pytest.raises(ValueError, match=r"missing columns \['status'\]"):
+        guarded_dated_cases(batch.drop("status"), ledger)
+
+
 def test_folding_fails_rather_than_lose_an_unlisted_label(cases):
     with pytest.raises(Exception, match="Unlisted failure label: lost"):
         fold_labels(cases(step_case(1), step_case(1, "lost")), ["late"]).collect()

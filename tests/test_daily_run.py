@@ -1,16 +1,22 @@
 """The daily run from CSV exports to published cases, including reruns and stops."""
 
+import csv
 import json
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from repairlens import cli, run_daily
-from repairlens.plans.daily import ledger_of
+from repairlens import Feeds, Suite, cli, run_daily
+from repairlens.plans import gate
+from repairlens.plans.daily import dated_ledger_of, ledger_of
+from repairlens.plans.gate import publish_gated_steps, read_gated_steps
 from repairlens.plans.run_folder import RunFolder
 from repairlens.plans.sql import MERGED_FINDINGS_SQL
-from tests.support import assert_matches_sql, tuples, values
+from repairlens.plans.takeover import import_ledgers
+from repairlens.sources.csv_files import write_csv
+from tests.support import assert_matches_sql, bag, tuples, values
 from tests.worked_example import write_exports
 
 THURSDAY, FRIDAY, SATURDAY = (date(2023, 8, day) for day in (24, 25, 26))
@@ -22,6 +28,12 @@ class Killed(BaseException):
     """Ends a run without giving it the chance to handle an error."""
 
 
+def csv_rows_under(folder):
+    """What a reader that knows nothing of the library finds."""
+    texts = [part.read_text() for part in folder.rglob("*.csv")]
+    return sum(len(list(csv.DictReader(text.splitlines(keepends=True)))) for text in texts)
+
+
 def test_each_run_publishes_what_the_one_before_did_not_have(spark, tmp_path, capsys):
     output = str(tmp_path / "out")
     first = run_daily(spark, write_exports(tmp_path / "a"), output, THURSDAY)
@@ -40,13 +52,20 @@ def test_each_run_publishes_what_the_one_before_did_not_have(spark, tmp_path, ca
         run_daily(spark, changed, output, FRIDAY, progress=kill_between_ledgers)
     known = ledger_of(spark, output).load().steps
     assert tuples(known.where("step_id = 6").select("datetime_checkout")) == [(None,)]
-    assert list(Path(output, "ledgers", "20230825").glob("v*/steps/*.csv"))
+    assert not list(Path(output).rglob("20230825"))
     with pytest.raises(FileNotFoundError):
         RunFolder(spark, output, FRIDAY).new_cases()
 
-    for _ in ("restarted", "repeated"):
-        second = run_daily(spark, changed, output, FRIDAY)
-        assert values(second.output.new_cases().combined(), "step_id") == [6]
+    published = {"20230825/reports": 18, "20230825/new_cases": 1, "ledgers/20230825": 18}
+    run_daily(spark, changed, output, FRIDAY)
+    assert {part: csv_rows_under(Path(output, part)) for part in published} == published
+
+    repeated = run_daily(spark, changed, output, FRIDAY)
+    assert values(repeated.output.new_cases().combined(), "step_id") == [6]
+    for part, rows in published.items():
+        current = Path(output, part, "_CURRENT").read_text()
+        assert current.startswith("v00000002")
+        assert csv_rows_under(Path(output, part, current)) == rows
     assert ledger_of(spark, output).load().combined().count() == 18
     assert run_daily(spark, changed, output, SATURDAY).output.new_cases().combined().isEmpty()
 
@@ -61,7 +80,7 @@ def test_each_run_publishes_what_the_one_before_did_not_have(spark, tmp_path, ca
     cli.main(["superseded_output", output], spark)
     unused = capsys.readouterr().out.splitlines()
     assert all("/20230825/" in path for path in unused)
-    assert sorted(Path(path).name[:9] for path in unused) == ["v00000001"] * 3 + ["v00000002"] * 3
+    assert sorted(Path(path).name[:9] for path in unused) == ["v00000001"] * 3
 
 
 def test_a_rerun_drops_a_step_report_that_became_empty_but_never_the_rma_report(spark, tmp_path):
@@ -120,3 +139,56 @@ def test_list_and_pair_options_are_parsed():
     parse = cli.build_parser().parse_args
     assert parse(["backfill_runs", "in", "--run-dates", "2023-08-24"]).run_dates == [THURSDAY]
     assert parse(["check_repair_close_exempt", "in", "--allowed", "A:B"]).allowed == [("A", "B")]
+
+
+def test_imported_cases_stay_known_in_a_growing_ledger(spark, tmp_path):
+    exports, output = write_exports(tmp_path / "a"), str(tmp_path / "out")
+    steps, rmas = Suite().findings(Feeds.read(spark, exports))
+    first_seen = F.date_sub(F.lit(THURSDAY), F.col("step_id").cast("int"))
+    old_steps = steps.withColumn("file_date", first_seen)
+    files = [str(tmp_path / name) for name in ("steps.csv", "rmas.csv")]
+    write_csv(old_steps, files[0])
+    write_csv(rmas.withColumn("dh_failure", F.lit("Not here")), files[1])
+    labels = ["--labels", "Not here:Absent from shop floor"]
+
+    changed = write_exports(tmp_path / "b", CHECKOUT_FILLED_IN)
+    for _ in ("first", "repeated"):
+        cli.main(["import_ledgers", output, *files, str(THURSDAY), *labels], spark)
+        cli.main(["daily", changed, output, str(FRIDAY), "--growing-ledger"], spark)
+        new = RunFolder(spark, output, FRIDAY).new_cases()
+        assert values(new.combined(), "step_id") == [6]
+        added = bag(new.steps.withColumn("file_date", F.lit(FRIDAY)))
+        assert bag(dated_ledger_of(spark, output).load()) == bag(old_steps) + added
+
+    returned = run_daily(spark, exports, output, SATURDAY, growing_ledger=True)
+    assert returned.output.new_cases().combined().isEmpty()
+
+
+def test_missing_old_ledgers_are_empty(spark, tmp_path):
+    output, missing = str(tmp_path), str(tmp_path / "missing.csv")
+    import_ledgers(spark, output, missing, missing, THURSDAY)
+    assert ledger_of(spark, output).run_dates() == [THURSDAY]
+    assert dated_ledger_of(spark, output).load().isEmpty()
+
+
+def test_a_stopped_gate_leaves_the_previous_pair_of_tables(spark, tmp_path, monkeypatch):
+    feeds, folder = Feeds.read(spark, write_exports(tmp_path / "a")), str(tmp_path / "gate")
+
+    def stored():
+        return {name: read_gated_steps(spark, folder, name).count() for name in gate.DESTINATIONS}
+
+    first = publish_gated_steps(feeds, folder)
+    assert first.critical_error and first.row_counts == stored()
+
+    def stop_at_quarantine(rows, path, write=gate.stage):
+        if path.endswith(gate.QUARANTINE):
+            raise Killed
+        return write(rows, path)
+
+    no_steps = feeds.replacing(process_steps=feeds.extracts["process_steps"].limit(0))
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(gate, "stage", stop_at_quarantine)
+        publish_gated_steps(no_steps, folder)
+    assert stored() == first.row_counts
+    assert not publish_gated_steps(no_steps, folder).critical_error
+    assert set(stored().values()) == {0}

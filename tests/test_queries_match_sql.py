@@ -117,6 +117,7 @@ STATEMENTS = {
     "delivery_summary": plans.DELIVERY_SUMMARY_SQL,
     "findings_after_delivery": plans.MERGED_FINDINGS_SQL,
     "delivery_impact": plans.DELIVERY_IMPACT_SQL,
+    "publish_trusted_steps": plans.GATED_STEPS_SQL,
     "workorder_corrections": corrections.PROPOSED_WORKORDERS_SQL,
     "stray_entry_corrections": corrections.PROPOSED_STEPS_SQL,
     "correction_impact": corrections.CORRECTION_IMPACT_SQL,
@@ -152,6 +153,7 @@ ON_EMPTY_TABLES = (
     "repair_close_outlook",
     "merge_landed_steps",
     "stream_open_rma_present",
+    "publish_trusted_steps",
 )
 WITH_SALTED_JOINS = (
     "step_findings",
@@ -169,6 +171,8 @@ WITH_SALTED_JOINS = (
     "portal_mismatch_reasons",
     "daily_open_backlog",
     "stray_entry_corrections",
+    "workorder_corrections",
+    "returning_units",
     "unusual_routes",
     "stream_open_rma_present",
 )

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repairlens import Extracts
+from repairlens.plans import merge
 from repairlens.plans.merge import merge_deliveries
 from repairlens.plans.sql import MERGED_STEPS_SQL
+from repairlens.sources.landed import parse_feed
 from repairlens.storage import files, scratch, versions
 from repairlens.storage.tables import BatchTable, KeyedTable
-from tests.support import assert_matches_sql, bag, frame, values
+from tests.support import assert_matches_sql, bag, frame, tuples, values
 
 
 @pytest.fixture
@@ -56,6 +58,22 @@ def test_a_batch_that_is_written_again_counts_once(spark, tmp_path):
     assert values(batches.read(range(1)), "id") == [0]
 
 
+def test_a_long_history_of_batches_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    batches = BatchTable(spark, str(tmp_path), spark.range(0).schema, ["id"], fan_in=3)
+    for batch_id in range(32):
+        assert batches.next_id() == batch_id
+        batches.append(spark.range(batch_id, 320, 32, 1), batch_id)
+
+    listed, matching = [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *ask: listed.append(matching(*ask)) or listed[-1])
+    rows = batches.read()
+    folders = {Path(path).parent.parent.name for path in rows.inputFiles()}
+    assert folders == {"batches-0-26", "batches-27-29", "batch-30", "batch-31"}
+    assert sum(map(len, listed)) < 12
+    assert values(rows, "id") == list(range(320))
+    assert tuples(batches.read(range(27))) == sorted(tuples(batches.read(range(27))))
+
+
 def test_changes_win_by_precedence_before_and_after_folding(spark, table):
     initial = [(1, "old", False), (1, "old", False), (2, "old", False), (3, "kept", False)] * 2
     table.load(frame(spark, initial, "k int, v string, gone boolean"))
@@ -93,6 +111,34 @@ def test_files_may_be_merged_twice_and_in_any_order(spark, awkward_dir, tmp_path
     assert_matches_sql(stored.read().drop("landed_at", "line_id"), MERGED_STEPS_SQL, awkward_dir)
 
 
+def test_a_merge_parses_and_stores_only_what_is_new(spark, awkward_dir, tmp_path, monkeypatch):
+    extracts, parsed = Extracts.read(spark, awkward_dir), []
+    delivered = extracts["landed_files"].where("feed = 'process_steps'")
+    newest = max(values(extracts["landed_lines"].join(delivered, "file_id"), "file_id"))
+    earlier = extracts["landed_lines"].where(F.col("file_id") != newest)
+    merge_deliveries(extracts.replacing(landed_lines=earlier), "process_steps", str(tmp_path))
+
+    def watched(files, lines, feed):
+        parsed.extend(set(values(lines, "file_id")))
+        return parse_feed(files, lines, feed)
+
+    monkeypatch.setattr(merge, "parse_feed", watched)
+    merge_deliveries(extracts, "process_steps", str(tmp_path))
+    stored = set(tmp_path.rglob("*.parquet"))
+    table = merge_deliveries(Extracts.read(spark, awkward_dir), "process_steps", str(tmp_path))
+    assert parsed == [newest]
+    assert set(tmp_path.rglob("*.parquet")) == stored
+    assert_matches_sql(table.read().drop("landed_at", "line_id"), MERGED_STEPS_SQL, awkward_dir)
+
+
+def test_a_new_export_is_loaded_into_a_folder_begun_on_another(
+    spark, awkward_dir, small_dir, tmp_path
+):
+    for data_dir in (awkward_dir, small_dir):
+        table = merge_deliveries(Extracts.read(spark, data_dir), "process_steps", str(tmp_path))
+    assert_matches_sql(table.read().drop("landed_at", "line_id"), MERGED_STEPS_SQL, small_dir)
+
+
 def test_a_temporary_folder_goes_and_the_shared_folder_stays(spark):
     with scratch.temporary_folder(spark, "test") as folder:
         assert scratch.stage(spark.range(3), f"{folder}/rows").count() == 3
