@@ -15,7 +15,7 @@ method avoids that, and the tiles spread it evenly.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.llm.arrays import list_lengths
@@ -39,17 +39,18 @@ from repairlens.operators.joins import matched
 from repairlens.operators.skew import hot_keys
 
 # A block holds about this many texts, or fewer if they average more shingles than given here.
-BLOCK_TEXTS = 256
-BLOCK_TEXT_SHINGLES = 1_024
+BLOCK_TEXTS = 128
+BLOCK_TEXT_SHINGLES = 2_048
 # Comparing with central texts goes on while a pass labels this share of the texts that it tries.
 _MIN_PROGRESS = 0.25
 
 
 def _shared_buckets(originals: DataFrame, keep: Keep) -> DataFrame:
-    """One row per text and ``bucket`` in which it is not alone, with the bucket's ``size``."""
-    members = originals.select("doc", "n_shingles", "salt", F.explode("buckets").alias("bucket"))
-    sizes = summarize(members, ["bucket"], size=F.count("*")).where("size > 1")
-    return join_summary(members, keep(sizes), ["bucket"])
+    """The texts that are not alone in all their buckets, with the others and their sizes."""
+    places = originals.select("doc", "n_shingles", "salt", F.explode("buckets").alias("bucket"))
+    sizes = summarize(places, ["bucket"], size=F.count("*")).where("size > 1")
+    by_text = join_summary(places, keep(sizes), ["bucket"]).groupBy("doc", "n_shingles", "salt")
+    return by_text.agg(F.collect_list(F.struct("bucket", "size")).alias("shared"))
 
 
 def _central_labels(
@@ -59,18 +60,19 @@ def _central_labels(
 
     The closer a text is to what its group has in common, the larger are the buckets it falls in.
     """
-    centrality = F.sum("size").over(Window.partitionBy("doc"))
-    crowd = members.where(F.col("size") > BLOCK_TEXTS)
+    crowded = F.filter("shared", lambda place: place["size"] > BLOCK_TEXTS)
+    centrality = F.aggregate("shared.size", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    rank = F.struct(centrality.alias("centrality"), "doc").alias("rank")
+    crowd = members.select("doc", "salt", rank, crowded["bucket"].alias("buckets"))
+    crowd = crowd.where(F.size("buckets") > 0)
     labels = crowd.select("doc", F.col("doc").alias("label")).limit(0)
-    if crowd.isEmpty():
-        return labels
-    crowd = keep(crowd.withColumn("rank", F.struct(centrality.alias("centrality"), "doc")))
-    while True:
-        centres = summarize(crowd, ["bucket"], centre=F.max("rank"), waiting=F.count("*"))
+    while crowd.count() > BLOCK_TEXTS:
+        places = crowd.select("doc", "salt", "rank", F.explode("buckets").alias("bucket"))
+        centres = summarize(places, ["bucket"], centre=F.max("rank"), waiting=F.count("*"))
         centres = keep(centres.where(F.col("waiting") > BLOCK_TEXTS))
         if centres.isEmpty():
-            return labels
-        offers = join_summary(crowd, centres, ["bucket"]).groupBy("doc", "salt")
+            break
+        offers = join_summary(places, centres, ["bucket"]).groupBy("doc", "salt")
         chosen = keep(offers.agg(F.max("centre")["doc"].alias("label")))
         models = summarize(chosen, ["label"]).join(texts.toDF("label", "model"), "label")
         pairs = join_summary(chosen.join(texts, "doc"), models, ["label"])
@@ -78,8 +80,9 @@ def _central_labels(
         found = keep(pairs.select("doc", "label", verdict).where("linked").drop("linked"))
         labels = labels.unionByName(found)
         if found.count() < _MIN_PROGRESS * chosen.count():
-            return labels
+            break
         crowd = keep(crowd.join(found, "doc", "left_anti"))
+    return labels
 
 
 def _in_blocks(members: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
@@ -88,7 +91,9 @@ def _in_blocks(members: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
     A bucket's host is its most frequent label. Texts are blocked by the host of their largest
     bucket, its guests apart, so that a text meets all its partners in few tiles.
     """
-    labelled = members.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
+    labelled = members.join(labels, "doc", "left").select(
+        "doc", "n_shingles", "salt", F.coalesce("label", "doc").alias("label"), F.inline("shared")
+    )
     parties = summarize(labelled, ["bucket", "label"], texts=F.count("*")).groupBy("bucket")
     mixed = parties.agg(
         F.max(F.struct("texts", "label")).alias("host"),
@@ -164,7 +169,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         originals = keep(salted(copies, "doc"))
 
         members = keep(_shared_buckets(originals, keep))
-        wanted = all_texts.join(keep(members.select("doc").distinct()), "doc", "left_semi")
+        wanted = all_texts.join(members.hint("merge"), "doc", "left_semi")
         texts = keep(wanted.dropDuplicates(["doc"]).select("doc", "text"))
         labels = _central_labels(members, texts, similarity, keep)
         links = _tile_links(keep(_in_blocks(members, labels, keep)), texts, similarity)

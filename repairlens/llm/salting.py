@@ -26,10 +26,14 @@ def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> Dat
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", few: bool = False
 ) -> DataFrame:
-    """Join salted rows to what :func:`summarize` made of them."""
+    """Join salted rows to what :func:`summarize` made of them.
+
+    Spark sizes a summary before its copies are made, and may take it for many times smaller than it
+    is. So it is left free to broadcast one only if the caller expects ``few`` groups.
+    """
     every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
     present = F.filter(every_salt, lambda salt: F.bit_get("salts", salt) == 1)
     copies = summary.withColumn("salt", F.explode(present)).drop("salts")
-    return rows.join(copies, [*keys, "salt"], how)
+    return rows.join(copies if few else copies.hint("merge"), [*keys, "salt"], how)
