@@ -50,7 +50,7 @@ def proposed_workorders(feeds: Feeds) -> DataFrame:
     opened = feeds.logistics.groupBy(*RECORD_KEY).agg(
         F.min("status_at").alias("opened_at"), F.min(shipment).alias("shipped_at")
     )
-    returns = feeds.distinct_units.join(opened, "rma_dim_id").dropna(subset=[*UNIT_KEY, "opened_at"])
+    returns = feeds.distinct_units.dropna().join(opened.dropna(subset="opened_at"), "rma_dim_id")
     hot = [*feeds.hot(feeds.steps, _SERIAL), *feeds.hot(feeds.distinct_units, _SERIAL)]
     began, order = F.col("first_checkin"), ["opened_at", *RECORD_KEY]
     placed = as_of_join(_faulty_workorders(feeds), began, returns, _SERIAL, order, hot)

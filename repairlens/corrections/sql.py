@@ -43,7 +43,8 @@ stray AS (
         ON s.serial_number IS NOT DISTINCT FROM e.serial_number AND s.trans_seq = e.trans_seq),
 begun AS (
     SELECT e, s.*, if((datetime_script > ended) IS TRUE, NULL, s.trans_seq) AS under_way
-    FROM stray e LEFT JOIN steps s ON s.serial_number = e.serial_number AND began <= datetime_script)
+    FROM stray e LEFT JOIN steps s
+        ON s.serial_number = e.serial_number AND began <= datetime_script)
 SELECT e.*, proposed_trans_seq FROM (
     SELECT e, coalesce(
         last(under_way ORDER BY began, trans_seq),

@@ -1,9 +1,9 @@
 """Linking shop-floor units with damaged keys to the portal records that they belong to.
 
 The model needs no labelled links, since it teaches itself on the units that do match: it mistypes
-or leaves out their keys the way operators do, searches for them again, and learns how much agreement
-in serial, RMA number and timing marks the true record. For some of them the true record is withheld,
-so that it also learns to link nothing.
+or leaves out their keys the way operators do, searches for them again, and learns how much
+agreement in serial, RMA number and timing marks the true record. For some of them the true record
+is withheld, so that it also learns to link nothing.
 """
 
 from datetime import datetime

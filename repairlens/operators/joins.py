@@ -64,7 +64,7 @@ def _totals_key(keys: Keys) -> list[Column]:
 
 
 def totals_by_key(rows: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
-    """The aggregates per key, with the ``TOTALS_KEY`` columns that :func:`lookup_totals` joins on."""
+    """The aggregates per key, with the further columns that :func:`lookup_totals` joins on."""
     totals = rows.groupBy(*_totals_key(keys)).agg(*aggregates)
     return totals.select(f"{TOTALS_KEY[1]}.*", "*")
 

@@ -25,10 +25,10 @@ def import_ledgers(
 ) -> None:
     """Make the cases of two CSV ledgers known to the daily runs after ``last_run``.
 
-    The step ledger keeps each case's ``file_date`` and becomes the start of the growing ledger. Both
-    also become the snapshot of ``last_run``, so later runs may use either kind of ledger. ``labels``
-    maps old failure labels to today's; others stay. A missing file is an empty ledger, repeated rows
-    stay, and importing the same files again changes nothing.
+    The step ledger keeps each case's ``file_date`` and becomes the start of the growing ledger.
+    Both also become the snapshot of ``last_run``, so later runs may use either kind of ledger.
+    ``labels`` maps old failure labels to today's; others stay. A missing file is an empty ledger,
+    repeated rows stay, and importing the same files again changes nothing.
     """
 
     def read(path: str, schema: StructType) -> DataFrame:

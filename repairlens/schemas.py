@@ -104,7 +104,10 @@ DELIVERIES = {
     "landed_lines": StructType([_id("line_id"), _id("file_id"), _text("line_text")]),
 }
 
-TABLES = EXTRACTS | DELIVERIES
+# Past rows exported from the shop floor's stations, each in its computer's regional settings.
+STATION_EXPORTS = {name.replace("landed", "station"): schema for name, schema in DELIVERIES.items()}
+
+TABLES = EXTRACTS | DELIVERIES | STATION_EXPORTS
 
 REFUSAL = StructType(
     [_id("line_id"), _id("file_id"), _text("reason"), _text("column_name"), _text("line_text")]

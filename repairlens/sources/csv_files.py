@@ -66,7 +66,7 @@ def _reader_options(options: CsvOptions) -> dict[str, object]:
 
 
 def _parsed(records: DataFrame, names: Sequence[str], options: CsvOptions) -> DataFrame:
-    """Split records with Spark's own parser. A field in front keeps it from seeing a file's start."""
+    """Split records with Spark's parser. A field in front keeps it from dropping a leading BOM."""
     settings = {name: str(value) for name, value in _reader_options(options).items()}
     ddl = ", ".join(f"field_{number} string" for number in range(len(names) + 1))
     fields = F.from_csv(F.concat(F.lit(","), "record"), ddl, settings)

@@ -2,8 +2,8 @@
 
 ``03/04/2023`` cannot be read alone, but a file that also holds ``03/28/2023`` puts the month first.
 So every value votes for each order of year, month and day under which it is a real date. The order
-with the most votes is the file's layout. Day against month is settled between those two orders alone,
-since a value that begins with its year says nothing about it.
+with the most votes is the file's layout. Day against month is settled between those two orders
+alone, since a value that begins with its year says nothing about it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -54,13 +54,13 @@ def _choose_layouts(readings: DataFrame, source: str) -> DataFrame:
         ),
     )
     votes = ballots.where("is_date").groupBy(source, "rank", "layout").count()
-    lead = sum(
-        sign * F.sum(F.when(F.col("rank") == FIELD_ORDERS.index(order), F.col("count")).otherwise(0))
-        for order, sign in (("mdy", 1), ("dmy", -1))
-    )
+    rank = F.col("rank")
+    side = F.when(rank == FIELD_ORDERS.index("mdy"), 1).when(rank == FIELD_ORDERS.index("dmy"), -1)
     winner = F.min(F.struct(-F.col("count"), "rank", "layout"))
     return votes.groupBy(source).agg(
-        winner["rank"].alias("rank"), winner["layout"].alias("date_layout"), lead.alias("month_lead")
+        winner["rank"].alias("rank"),
+        winner["layout"].alias("date_layout"),
+        F.sum(side * F.col("count")).alias("month_lead"),
     )
 
 

@@ -26,9 +26,12 @@ from repairlens.storage.scratch import materialize
 ARRIVAL_ORDER = ("landed_at", "file_id", "line_id")
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """A folder's table of delivered files and its table of their records."""
-    return read_table(spark, folder, "landed_files"), read_table(spark, folder, "landed_lines")
+def read_deliveries(
+    spark: SparkSession, folder: str, source: str = "landed"
+) -> tuple[DataFrame, DataFrame]:
+    """A folder's table of ``landed`` or ``station`` files, and its table of their records."""
+    files, lines = (read_table(spark, folder, f"{source}_{part}") for part in ("files", "lines"))
+    return files, lines
 
 
 def _by_feed(feeds: Sequence[str], value: Callable[[str], Column]) -> Column:

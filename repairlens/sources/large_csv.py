@@ -33,7 +33,7 @@ def _line_ending(spark: SparkSession, path: str) -> str:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its block, and whether it ends inside quotes if it begins outside or inside."""
+    """Each line with its block, and whether it ends in quotes if it begins outside or in them."""
     ending, line = _line_ending(spark, path), F.col("value")
     if ending == "\r\n":
         line = F.regexp_replace(line, r"\r\z", "")

@@ -83,8 +83,11 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.audit_headers(*landed.read_deliveries(spark, data_dir))
 
 
-def infer_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered timestamp, parsed with the date layout that its file's values point to."""
-    files, lines = landed.read_deliveries(spark, data_dir)
+def infer_date_formats(spark: SparkSession, data_dir: str, *, source: str = "landed") -> DataFrame:
+    """Every delivered timestamp, parsed with the date layout that its file's values point to.
+
+    The ``source`` is ``landed`` for the files of changes, or ``station`` for the stations' exports.
+    """
+    files, lines = landed.read_deliveries(spark, data_dir, source)
     texts = landed.field_texts(files, lines, date_layouts.TIMESTAMP_COLUMNS)
     return date_layouts.parse_with_inferred_layout(texts, "file_id")

@@ -229,3 +229,12 @@ def test_rma_number_and_timing_find_a_record_despite_two_errors_or_no_serial(
     answers = {truth: offered.get((typo, truth[1])) for truth, typo in typos.items()}
     assert None not in answers.values()
     assert sum(truth == answer for truth, answer in answers.items()) >= 50
+
+
+def test_links_agree_with_clerks_whose_reviews_the_model_never_sees(spark, feeds, medium_dir):
+    reviews = spark.read.parquet(f"{medium_dir}/link_reviews.parquet").orderBy("review_id")
+    key_and_record = ["serial_number", "rma_number", "rma_dim_id"]
+    chosen = {row[:2]: row[2] for row in tuples(reviews.select(key_and_record)) if row[2]}
+    links = unit_links(feeds, TRAINING_END).predictions.where("is_linked").select(key_and_record)
+    agreeing = [chosen[row[:2]] == row[2] for row in tuples(links) if row[:2] in chosen]
+    assert len(agreeing) > 0.85 * len(chosen) and statistics.fmean(agreeing) > 0.93

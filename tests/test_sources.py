@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -232,3 +232,11 @@ def test_inferred_layouts_agree_with_the_declared_ones(spark, medium_dir):
     assert len(declared) > 1_000
     assert set(declared) <= set(tuples(checkins))
     assert set(tuples(inferred.select("date_layout"))) == {("yyyy-MM-dd",), ("MM/dd/yyyy",)}
+
+
+def test_station_exports_in_regional_layouts_land_on_the_days_of_their_rows(spark, medium_dir):
+    inferred = queries.infer_date_formats(spark, medium_dir, source="station")
+    days = [time.date() for time in values(inferred.dropna(subset="parsed_at"), "parsed_at")]
+    assert len(days) > 0.9 * inferred.count()
+    assert sum(not date(2023, 1, 25) < day < date(2023, 9, 1) for day in days) < 0.01 * len(days)
+    assert {layout[:2] for layout in values(inferred.dropna(), "date_layout")} == {"yy", "MM", "dd"}
