@@ -1,7 +1,7 @@
 """The cutting-stock problem on a histogram of sizes (Gilmore and Gomory, 1961).
 
-A pattern says how many items of each size go into one bin. A linear program chooses how often to use
-each pattern, and a knapsack over its dual prices finds the next pattern worth adding. The work
+A pattern says how many items of each size go into one bin. A linear program chooses how often to
+use each pattern, and a knapsack over its dual prices finds the next pattern worth adding. The work
 depends on the number of different sizes only, not on the number of items.
 """
 

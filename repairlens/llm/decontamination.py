@@ -22,7 +22,8 @@ from repairlens.storage.scratch import materialize
 # The most characters of passages in one broadcast block, whose index then takes at most 50 MB.
 BLOCK_CHARS = 500_000
 
-_LEAKS = "array<struct<item_id: bigint, item_start: int, length: int, edits: int, text_end: bigint>>"
+_LEAK = "struct<item_id: bigint, item_start: int, length: int, edits: int, text_end: bigint>"
+_LEAKS = f"array<{_LEAK}>"
 
 
 @dataclass(frozen=True)
@@ -88,11 +89,12 @@ def _search(rows: DataFrame, block: list[Row], leak: Leak) -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
-    """Add ``leaks``, the benchmark passages in each ``text``, and ``contaminated``, if there are any.
+    """Add ``leaks``, the benchmark passages in each ``text``, and ``contaminated``, if it has any.
 
     A leak names its ``item_id``, its ``item_start`` and ``length`` in the folded item, the fewest
-    ``edits`` with which it occurs, and the character of the text at which that match ends. A passage
-    that several items share is listed under the smallest id. The two columns replace any namesakes.
+    ``edits`` with which it occurs, and the character of the text at which that match ends. A
+    passage that several items share is listed under the smallest id. The two columns replace any
+    namesakes.
 
     Every row gives one row, and ids play no part, so they may be null or repeated. A null or empty
     text, on either side, matches nothing. With an empty benchmark, all documents are clean.

@@ -176,7 +176,7 @@ class LanguageModel:
         longest: int = 4,
         ridge: float = 0.1,
     ) -> LanguageModel:
-        """Learn from the columns ``text`` and ``lang``, with n-grams of up to ``longest`` characters.
+        """Learn from ``text`` and ``lang``, with n-grams of up to ``longest`` characters.
 
         The sample is bounded: at most ``examples_per_language`` whole texts of each language. Rows
         with a null label or without a letter are left out, and copies count once. If no row is

@@ -4,12 +4,12 @@ Pages whose URLs are close come from one template. So pages are sorted by host a
 aligned with the pages beside it by a longest common subsequence of text lines, and the lines that
 they share are deleted. That finds a site's furniture even where nothing labels it.
 
-Differencing alone errs both ways, so the markup has the last word where it is explicit. It keeps the
-paragraphs of an article that a neighbour also quotes, and drops adverts and comments, which differ
-from page to page (see ``page_lines``).
+Differencing alone errs both ways, so the markup has the last word where it is explicit. It keeps
+the paragraphs of an article that a neighbour also quotes, and drops adverts and comments, which
+differ from page to page (see ``page_lines``).
 
-Only outlines, which hold a hash per line, are sorted. They are cut into even ranges, so a host may be
-of any size, and the pages themselves are moved once.
+Only outlines, which hold a hash per line, are sorted. They are cut into even ranges, so a host may
+be of any size, and the pages themselves are moved once.
 """
 
 from collections.abc import Sequence
@@ -50,7 +50,8 @@ def _aligned(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     if len(ours) <= 1 or not len(theirs):
         return np.array([line in theirs for line in ours], bool)
     top, bottom = ours[: len(ours) // 2], ours[len(ours) // 2 :]
-    split = np.argmax(_prefix_scores(top, theirs) + _prefix_scores(bottom[::-1], theirs[::-1])[::-1])
+    suffix_scores = _prefix_scores(bottom[::-1], theirs[::-1])[::-1]
+    split = np.argmax(_prefix_scores(top, theirs) + suffix_scores)
     return np.append(_aligned(top, theirs[:split]), _aligned(bottom, theirs[split:]))
 
 
@@ -72,10 +73,10 @@ def _outlines(htmls: pa.Array) -> list:
     ]
 
 
-def _differences(_: pa.Array, outlines: pa.Array, weights: pa.Array, partners: pa.Array) -> list:
+def _differences(_: pa.Array, *outlines: pa.Array) -> list:
     """The numbers of the lines that each page shares with all its partners, mirrors apart."""
     shared = []
-    for ours, weight, others in zip(outlines.to_pylist(), weights.to_pylist(), partners.to_pylist()):
+    for ours, weight, others in zip(*(column.to_pylist() for column in outlines)):
         limit = MIRROR_SHARE * sum(weight)
         aligned = [common_lines(ours, theirs) for theirs in others]
         templates = [lines for lines in aligned if sum(weight[line] for line in lines) <= limit]
@@ -84,7 +85,7 @@ def _differences(_: pa.Array, outlines: pa.Array, weights: pa.Array, partners: p
 
 
 def _closeness(neighbour: str) -> Column:
-    """How many leading path segments a page has in common with a neighbour; null on another host."""
+    """How many leading path segments a page shares with a neighbour; null on another host."""
     segments = F.split("path", "/"), F.split(f"{neighbour}.path", "/")
     same = F.zip_with(*segments, lambda ours, theirs: ours.eqNullSafe(theirs))
     first_difference = F.array_position(F.array_append(same, False), False)
@@ -97,7 +98,8 @@ def _with_partners(outlines: DataFrame) -> DataFrame:
     # The pages at the edges of a window are lent to the next one.
     windows = [F.floor((F.col("rank") + step) / _PAGES_PER_WINDOW) for step in (0, -1, 1)]
     lent = ranked.withColumn("window", F.explode(F.array_distinct(F.array(*windows))))
-    page, in_order = F.struct("host", "path", "hashes"), Window.partitionBy("window").orderBy("rank")
+    page = F.struct("host", "path", "hashes")
+    in_order = Window.partitionBy("window").orderBy("rank")
     beside = {"before": F.lag(page).over(in_order), "after": F.lead(page).over(in_order)}
     nearest = F.greatest(*map(_closeness, beside))
     partners = [F.when(_closeness(side) == nearest, F.col(side)["hashes"]) for side in beside]
@@ -133,16 +135,18 @@ def _remaining(htmls: pa.Array, shared: pa.Array) -> list:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the main ``text`` of each page's ``html``, with its blocks joined by single spaces.
 
-    Also adds ``n_lines``, the page's visible lines, and ``n_template_lines``, those that differencing
-    deleted. The three replace columns of the same names.
+    Also adds ``n_lines``, the page's visible lines, and ``n_template_lines``, those that
+    differencing deleted. The three replace columns of the same names.
 
     Every row gives one row, and repeated rows equal ones. Null or empty html gives an empty text.
     Broken markup is read as far as it goes. A page without a host in its ``url``, or alone on its
-    host, has no neighbour and is judged by its markup only. Pages with one path are ordered by a hash.
+    host, has no neighbour and is judged by its markup only. Pages with one path are ordered by a
+    hash.
     """
     with workspace(pages.sparkSession, "page-outlines") as keep:
-        place = _page_key().alias("page"), host_of("url").alias("host"), path_of("url").alias("path")
-        outlines = keep(pages.select(*place, computed(_outlines, ["html"], _OUTLINE)))
+        place = host_of("url").alias("host"), path_of("url").alias("path")
+        outline = computed(_outlines, ["html"], _OUTLINE)
+        outlines = keep(pages.select(_page_key().alias("page"), *place, outline))
         shared = stored(_shared_lines(outlines, keep), "template-lines")
         hot = hot_keys(outlines, ["page"])
     marked = lookup(boxed(pages, page=_page_key()), shared, ["page"], hot)

@@ -139,7 +139,7 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, length: int = 2_048, pad_id: int = 0) -> DataFrame:
-    """Per ``sequence_id``: its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """Per ``sequence_id``: its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     piece = F.struct("offset", "doc_id", "length", "ids")
     grouped = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     content = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))

@@ -22,7 +22,8 @@ _BLOCKS = _PROSE | set(
 _CLOSED_BY_SIBLING = {"dd", "dt", "li", "td", "th", "tr"}
 _FURNITURE = set("aside button dialog footer form menu nav select svg template".split())
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 
 # Class names and ids. One that begins with "has" or the like describes a wrapper, not its content.
@@ -68,7 +69,8 @@ class Line(NamedTuple):
 
 @lru_cache(maxsize=1_024)
 def _entered(outer: Context, tag: str, attribute_text: str) -> Context:
-    attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text.lower())}
+    written = _ATTRIBUTE.findall(attribute_text.lower())
+    attributes = {name: "".join(value) for name, *value in written}
     role, style = attributes.get("role"), attributes.get("style", "").replace(" ", "")
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     if tag in ("html", "body"):
@@ -144,6 +146,6 @@ def page_lines(html: str | None) -> list[Line]:
             held = []
     best = max((context.region for _, context, unwanted in found if not unwanted), default=PAGE)
     return [
-        Line(text, not unwanted and context.region == best, best == ARTICLE and context.block in _PROSE)
-        for text, context, unwanted in found
+        Line(text, not unwanted and region == best, region == ARTICLE and block in _PROSE)
+        for text, (block, region, *_), unwanted in found
     ]

@@ -1,10 +1,9 @@
 """Finding a block of passages in a chunk of texts, each within its budget of edits.
 
-The q-gram lemma: a passage of m characters that matches with k edits keeps at least
-m + 1 - q (k + 1) of its q-grams, and those lie on k + 1 neighbouring diagonals. So shared q-grams are
-counted in overlapping bands of diagonals, and only a band that reaches this bound is aligned
-(Rasmussen et al., "Efficient q-gram filters for finding all epsilon-matches", 2006). The filter
-loses no match.
+The q-gram lemma: a passage of m characters that matches with k edits keeps at least m + 1 - q (k +
+1) of its q-grams, and those lie on k + 1 neighbouring diagonals. So shared q-grams are counted in
+overlapping bands of diagonals, and only a band that reaches this bound is aligned (Rasmussen et
+al., "Efficient q-gram filters for finding all epsilon-matches", 2006). The filter loses no match.
 """
 
 from __future__ import annotations

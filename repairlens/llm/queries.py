@@ -15,6 +15,7 @@ from repairlens.llm.sketches import Similarity
 from repairlens.llm.token_files import read_token_files, write_token_files
 from repairlens.llm.tokens import Vocabulary
 from repairlens.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
+from repairlens.operators.frames import input_bytes
 from repairlens.storage.scratch import new_folder
 
 # The sites and sections that the corpus takes or leaves, whatever the patterns say.
@@ -22,10 +23,19 @@ SITE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK,
 # One in this many documents is held out from learning languages.
 FOLDS = 5
 
+_WORTH_SPREADING = range(2**21, 2**27)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's Parquet tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the folder's Parquet tables.
+
+    A lone file that is too small to have several row groups would be read by one task. Work on text
+    costs far more than moving it, so such a file is spread over all cores first.
+    """
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    if input_bytes(rows) in _WORTH_SPREADING and len(rows.inputFiles()) == 1:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +59,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 token ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), Vocabulary.load())
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    piece = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*piece, "doc_tokens", "sequence_id", "offset")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

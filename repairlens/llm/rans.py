@@ -36,7 +36,7 @@ class CorruptBlock(ValueError):
 
 
 def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
-    """Frequencies that follow the counts and add up to the scale; an id that occurs gets at least 1."""
+    """Frequencies that follow the counts and add up to the scale; no id that occurs gets 0."""
     frequencies = (counts > 0).astype(np.int64)
     spare = 2**SCALE_BITS - frequencies.sum()
     if spare < 0:
@@ -87,12 +87,11 @@ class Coder:
             kind, entries = _checkpoint_type(lanes), -(-count // span)
             checkpoints = np.frombuffer(frame, kind, entries, _HEADER.size)
             words = np.frombuffer(frame, "<u4", offset=_HEADER.size + checkpoints.nbytes)
-            sections = []
+            arrivals, sections = [*checkpoints["states"][1:], _LOWEST_STATE], []
             for number in range(start // span, -(-end // span)):
                 first_word, checksum, states = checkpoints[number].copy()
                 ids = self._pop(min(span, count - number * span), states, words[first_word:])
-                arrival = checkpoints["states"][number + 1] if number + 1 < entries else _LOWEST_STATE
-                if zlib.crc32(ids) != checksum or (states != arrival).any():
+                if zlib.crc32(ids) != checksum or (states != arrivals[number]).any():
                     raise ValueError("it does not match its checkpoints")
                 sections.append(ids)
         except (ValueError, ArithmeticError, struct.error) as problem:

@@ -7,13 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repairlens.settings import overriding
 from repairlens.storage.scratch import new_folder, temporary_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<id: bigint, content: bigint>"
 
 _MISSING_ID = 2**63 - 1
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A row can be megabytes long, so sizes are checked often, and a reader holds a whole row group.
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -59,12 +60,8 @@ def unboxed(rows: DataFrame) -> DataFrame:
 def _store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows and read them back. The shuffle files behind them are then of no more use."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with overriding(spark, _RELEASE_SHUFFLES):
         rows.write.options(**PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -102,7 +102,8 @@ class RunIndex:
         bits = np.zeros((rows[-1] // 64 + 1) * 64, bool)
         bits[starts] = True
         boundaries = np.packbits(bits).view(">u8").astype(np.uint64)
-        return cls(boundaries, offsets_of(np.bitwise_count(boundaries)), runs, rows[:count], offsets)
+        runs_before = offsets_of(np.bitwise_count(boundaries))
+        return cls(boundaries, runs_before, runs, rows[:count], offsets)
 
     def matching_statistics(self) -> np.ndarray:
         """For each byte of the strings, the length of the longest match there and anywhere else.

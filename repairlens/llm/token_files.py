@@ -42,7 +42,8 @@ def _plain_blocks(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         for texts, doc_ids, shards in chunks(batch.columns, **CHUNK_LIMITS):
             ids, offsets = vocabulary.encode(texts)
-            yield [[ids.tobytes()], shards[:1], [position], [doc_ids.to_pylist()], [np.diff(offsets)]]
+            index = [doc_ids.to_pylist()], [np.diff(offsets)]
+            yield [[ids.tobytes()], shards[:1], [position], *index]
             position += len(ids)
 
 
@@ -70,8 +71,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary) -> Non
     """Tokenise every ``text`` and write the ids in ascending order of ``doc_id``.
 
     The path must not hold token files yet. Every row is written, repeated or not. Null ids come
-    last, and a hash orders the texts under one id. A null or empty text is just the end id. An empty
-    table gives files that read as empty. Other columns are ignored.
+    last, and a hash orders the texts under one id. A null or empty text is just the end id. An
+    empty table gives files that read as empty. Other columns are ignored.
     """
     spark, stored_type = docs.sparkSession, vocabulary.compact_type
     with workspace(spark, "token-blocks") as keep:
@@ -82,9 +83,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary) -> Non
         shard_starts = arrays.offsets_of(_as_vector(lengths.groupBy("shard").sum("length")))
         coder = Coder(frequencies)
 
-        def compress(ids: pa.Array, shards: pa.Array, positions: pa.Array, *index: pa.Array) -> list:
+        def compress(ids: pa.Array, shards: pa.Array, starts: pa.Array, *index: pa.Array) -> list:
             frames = [coder.encode(np.frombuffer(block.as_buffer(), stored_type)) for block in ids]
-            return [frames, shards, shard_starts[shards.to_numpy()] + positions.to_numpy(), *index]
+            return [frames, shards, shard_starts[shards.to_numpy()] + starts.to_numpy(), *index]
 
         framed = map_chunks(blocks, compress, f"frame binary, {_INDEX}").withColumns(
             {"first_doc": F.array_min("doc_ids"), "last_doc": F.array_max("doc_ids")}
@@ -103,7 +104,7 @@ def _documents(
             doc_ids, offsets = doc_ids.values, arrays.offsets_of(lengths.values.to_numpy())
             if id_range:
                 known = pc.drop_null(doc_ids).to_numpy()
-                first, stop = known.searchsorted(id_range[0]), known.searchsorted(id_range[1], "right")
+                first, stop = np.sum(known < id_range[0]), np.sum(known <= id_range[1])
                 doc_ids, offsets = doc_ids[first:stop], offsets[first : stop + 1]
             if len(doc_ids):
                 ids = coder.decode(frame.as_py(), offsets[0], offsets[-1]).astype(ID_TYPE)
@@ -123,6 +124,7 @@ def read_token_files(
     layout = f"frame binary, {_INDEX}, first_doc bigint, last_doc bigint"
     blocks = spark.read.schema(layout).parquet(f"{path}/blocks")
     if id_range:
-        blocks = blocks.where((F.col("last_doc") >= id_range[0]) & (F.col("first_doc") <= id_range[1]))
+        first, last = id_range
+        blocks = blocks.where((F.col("last_doc") >= first) & (F.col("first_doc") <= last))
     wanted = blocks.select("frame", "first_token", "doc_ids", "lengths")
     return map_batches(wanted, partial(_documents, coder, id_range), _DOCUMENTS)

@@ -1,7 +1,7 @@
 """Turning whole texts into token ids with a ready-made vocabulary.
 
-Most of a corpus is a few words over and over. So where a tokenizer treats each word on its own, which
-a probe text decides, a worker remembers the ids of the words that it has seen.
+Most of a corpus is a few words over and over. So where a tokenizer treats each word on its own,
+which a probe text decides, a worker remembers the ids of the words that it has seen.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ _WORDS_PER_CALL = 1_024
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = ".,;:!?#$%&*"
 _PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
-_PROBE = f" Two  words,\nthen\tit's {_LETTERS} Éé. \r\n12 " + " ".join(f"é{m}a{m}{m}" for m in _MARKS)
+_PROBE = " ".join(
+    [f" Two  words,\nthen\tit's {_LETTERS} Éé. \r\n12", *(f"é{mark}a{mark * 2}" for mark in _MARKS)]
+)
 
 
 @dataclass(frozen=True)

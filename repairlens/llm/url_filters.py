@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by any number of rules, in built-in Spark functions only.
 
-Trying every rule on every URL would cost their product. Instead each rule is filed under one literal
-token that a matching URL must contain, the one that is rarest in the corpus. A URL's tokens fetch
-its candidate rules in a join, and only those run their regular expression.
+Trying every rule on every URL would cost their product. Instead each rule is filed under one
+literal token that a matching URL must contain, the one that is rarest in the corpus. A URL's tokens
+fetch its candidate rules in a join, and only those run their regular expression.
 
 A rule has a ``kind``, its text in ``rule``, and a ``verdict`` of ``allow`` or ``block``:
 
@@ -63,7 +63,8 @@ def _site_regex(rule: Column) -> Column:
 
 def _pattern_regex(rule: Column) -> Column:
     """Each part between wildcards is taken at its first place, so matching never backtracks far."""
-    opening = F.when(rule.startswith("|"), r"\A").when(rule.rlike(r"\A\p{Alnum}"), r"(?<!\p{Alnum})")
+    opening = F.when(rule.startswith("|"), r"\A")
+    opening = opening.when(rule.rlike(r"\A\p{Alnum}"), r"(?<!\p{Alnum})")
     closing = F.when(rule.endswith("|"), r"\z").when(rule.rlike(r"\p{Alnum}\z"), r"(?!\p{Alnum})")
     body = _quoted(F.regexp_replace(rule, r"\A\||\|\z", ""))
     parts = F.replace(body, F.lit(r"\*"), F.lit(")(?>.*?"))
@@ -101,7 +102,7 @@ def rule_index(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add each ``url``'s ``host``, ``path``, deciding site ``rule`` or ``pattern``, and ``verdict``.
+    """Add each url's ``host``, ``path``, deciding site ``rule`` or ``pattern``, and ``verdict``.
 
     These replace columns of the same names. Every row gives one row. A URL that no rule fits gets
     the default, as does one that is null or has no ``://``, whose host and path are empty. Repeated

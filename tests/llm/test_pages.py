@@ -31,7 +31,8 @@ def pages(spark, rows):
     ("markup", "text"),
     [
         ("<title>T</title><script>a='</p>'</script><style>p{}</style><!-- <p>c --><p>Kept", "Kept"),
-        ("<p>a&amp;b &lt;i&gt; &#233;&eacute;\n\t c<b>d</b>e<br>f</p>1 < 2", "a&b <i> éé cde f 1 < 2"),
+        ("<p>a&amp;b &lt;i&gt; &#233;&eacute;\n\t c", "a&b <i> éé c"),
+        ("<p>c<b>d</b>e<br>f</p>1 < 2", "cde f 1 < 2"),
         ("<nav>N</nav><p title='a>b' class=x>Kept<form>F</form><footer>F</footer>", "Kept"),
         ("<p class='ad'>Buy<p>Kept<li class=promo>Buy<li>too<div hidden>H</div>", "Kept too"),
         ("<p>Out</p><article><header><h1>Title</h1>By me</header><p>In</article>", "Title In"),
@@ -60,8 +61,9 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
 def test_differencing_deletes_each_sections_unlabelled_template(spark):
     def page(number):
         host, section = f"site{number % 2}.test", ("news", "shop", "wiki")[number % 3]
-        lines = [f"Welcome to {host}", f"Browse our {section}", prose(number, 20), "Thanks for reading"]
-        return number, f"http://{host}/{section}/{number}", "".join(f"<div>{x}</div>" for x in lines)
+        lines = [f"Welcome to {host}", f"Browse our {section}", prose(number, 20), "Goodbye"]
+        markup = "".join(f"<div>{line}</div>" for line in lines)
+        return number, f"http://{host}/{section}/{number}", markup
 
     with overriding(spark, MANY_PARTITIONS):
         texts = extract_main_text(pages(spark, list(map(page, range(200)))))
@@ -126,15 +128,19 @@ def test_the_index_decides_like_trying_every_pattern(spark, monkeypatch, broadca
     rng, names = random.Random(1), ["ab", "abc", "b", "cab", "d1"]
 
     def joined(separators, count):
-        return rng.choice(names) + "".join(rng.choice(separators) + rng.choice(names) for _ in range(count))
+        first = rng.choice(names)
+        return first + "".join(rng.choice(separators) + rng.choice(names) for _ in range(count))
 
     addresses = sorted({joined("./-", 5) for _ in range(300)})
     patterns = {joined("./-*", 2): rng.choice(["block", "block", "allow"]) for _ in range(40)}
     patterns["*1.d*"] = "block"
 
     def verdict(address):
-        edged = f" {address} "
-        fitting = {v for p, v in patterns.items() if fnmatch.fnmatch(edged, f"*[!a-z0-9]{p}[!a-z0-9]*")}
+        fitting = {
+            ruling
+            for pattern, ruling in patterns.items()
+            if fnmatch.fnmatch(f" {address} ", f"*[!a-z0-9]{pattern}[!a-z0-9]*")
+        }
         return "block" if fitting == {"block"} else "allow"
 
     unusable = [("pattern", None, "block"), ("pattern", "", "block"), ("pattern", "b", None)]

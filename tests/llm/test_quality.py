@@ -56,8 +56,8 @@ def test_one_objection_is_outweighed_and_a_clean_corpus_loses_nothing(spark):
 
 def test_verdicts_agree_with_unseen_labels_without_any_python(spark, medium_dir):
     verdicts = document_quality(spark, medium_dir)
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, medium_dir, "labels"), "doc_id")
-    outcomes = bag(labelled.select("quality", "kept"))
+    labelled = verdicts.join(read_table(spark, medium_dir, "labels"), "doc_id")
+    outcomes = bag(labelled.where("NOT base_failed").select("quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
     assert "Python" not in plan_of(verdicts)

@@ -53,7 +53,8 @@ def filled(pieces, length):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     rng, vocabulary = random.Random(1), Vocabulary.load(name)
-    parts = [*"aZéÉßÿ×÷ÃµİΣς1'.,!#<|> \n\t\x0b\x1c\x85\u00a0\u0301\u2003\0😀漢", "'s", "<|endoftext|>"]
+    parts = [*"aZéÉßÿ×÷ÃµİΣς1'.,!#<|> \n\t\x0b\x1c\x85\u00a0\u0301\u2003\0😀漢"]
+    parts += ["'s", "<|endoftext|>"]
     texts = [None, *("".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3_000))]
     ids, offsets = vocabulary.encode(pa.array(texts))
     found = [part.tobytes() for part in np.split(ids.astype(ID_TYPE), offsets[1:-1])]
@@ -88,7 +89,9 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, vocabulary, lengt
         for at, token in enumerate(np.frombuffer(ids, ID_TYPE).tolist(), start)
     )
     whole = [(doc_id, np.frombuffer(ids_of(vocabulary, text), ID_TYPE)) for doc_id, text in rows]
-    assert found == Counter((n, len(ids), *each) for n, ids in whole for each in enumerate(ids.tolist()))
+    assert found == Counter(
+        (doc_id, len(ids), *each) for doc_id, ids in whole for each in enumerate(ids.tolist())
+    )
 
     contents = defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece[5:]):
