@@ -2,9 +2,9 @@
 
     spark-submit corpus_pipeline.py <folder with documents and benchmark> <output folder>
 
-Each stage takes all that the one before it kept, read back from Parquet, so a lost executor costs at
-most a part of one stage. All but the last return the columns that they were given. Nulls, repeated
-rows and empty tables are handled as the stages' operators describe.
+Each stage takes all that the one before it kept, read back from Parquet, so a lost executor costs
+at most a part of one stage. All but the last return the columns that they were given. Nulls,
+repeated rows and empty tables are handled as the stages' operators describe.
 """
 
 import sys
@@ -43,7 +43,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents that share 80% of their five-word shingles, keep that with the smallest id."""
     return drop_near_duplicates(docs)
 
 
