@@ -124,7 +124,9 @@ class DatedLedger:
 
     def load(self) -> DataFrame:
         """All cases with their ``file_date``; empty if nothing has been recorded."""
-        return self._additions().read()
+        # Ledgers begun by earlier releases have a folder per day as well.
+        by_day = versions.complete(self.spark, f"{self.folder}/[0-9]*")
+        return self._additions().read().union(read_parquet(self.spark, by_day, DATED_CASE))
 
     def append(self, findings: DataFrame, run_date: date, steps: DataFrame | None = None) -> bool:
         """Add the findings that the ledger does not hold, and say whether there were any.
@@ -144,7 +146,7 @@ class DatedLedger:
         return self._add_unknown(conform(cases, DATED_CASE, "The ledger"), self.load(), ignore=[])
 
     def _additions(self) -> BatchTable:
-        return BatchTable(self.spark, self.folder, DATED_CASE, ["step_id"])
+        return BatchTable(self.spark, f"{self.folder}/additions", DATED_CASE, ["step_id"])
 
     def _add_unknown(self, batch: DataFrame, known: DataFrame, ignore: list[str]) -> bool:
         with temporary_folder(self.spark, "ledger-batch") as scratch:

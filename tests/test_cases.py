@@ -18,6 +18,7 @@ from repairlens.cases.findings import Findings, fold_labels
 from repairlens.cases.ledgers import DatedLedger, SnapshotLedger, read_cases
 from repairlens.schemas import RMA_FINDING, STEP_FINDING
 from repairlens.settings import overriding
+from repairlens.storage import versions
 from tests.support import bag, frame, tuples, values
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2023, 8, day) for day in (21, 22, 23))
@@ -147,3 +148,11 @@ def test_a_batch_with_another_date_is_refused(spark, cases, tmp_path, file_date)
     batch = cases(step_case(1)).withColumn("file_date", F.lit(file_date))
     with pytest.raises(ValueError, match="other than the run date"):
         DatedLedger(spark, str(tmp_path)).append(batch, TUESDAY)
+
+
+def test_a_dated_ledger_with_a_folder_per_day_is_carried_on(spark, cases, tmp_path):
+    with versions.publish(spark, str(tmp_path / "20230821")) as path:
+        cases(step_case(1)).withColumn("file_date", F.lit(MONDAY)).write.parquet(path)
+    ledger = DatedLedger(spark, str(tmp_path))
+    assert ledger.append(cases(step_case(1), step_case(2)), TUESDAY)
+    assert dict(tuples(ledger.load().select("step_id", "file_date"))) == {1: MONDAY, 2: TUESDAY}
