@@ -51,12 +51,6 @@ def stretches(
     return owners, firsts - offsets[owners], np.diff(cuts)[inside], anchors[firsts].view(np.int64)
 
 
-def with_shared_anchor(rows: DataFrame, is_shared: Column, keep: Keep) -> DataFrame:
-    """The stored, salted rows of each ``anchor`` for which the aggregate ``is_shared`` holds."""
-    shared = summarize(rows, ["anchor"], is_shared=is_shared).where("is_shared")
-    return join_summary(rows, keep(shared), ["anchor"], "left_semi")
-
-
 def with_shared_stretches(
     texts: DataFrame, symbols_of: Symbols, window: int, gram: int, is_shared: Column, keep: Keep
 ) -> DataFrame:
@@ -70,7 +64,9 @@ def with_shared_stretches(
         return [keys.take(owners), *fields]
 
     found = map_chunks(texts, locate, f"doc {KEY_TYPE}, first int, windows int, anchor bigint")
-    shared = with_shared_anchor(keep(salted(found, "doc")), is_shared, keep)
+    found = keep(salted(found, "doc"))
+    repeated = keep(summarize(found, ["anchor"], is_shared=is_shared).where("is_shared"))
+    shared = join_summary(found, repeated, ["anchor"], "left_semi")
     stretch = F.struct("first", "windows", "anchor")
     by_document = shared.groupBy("doc").agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
     return texts.join(keep(by_document), "doc").select("text", "doc", "stretches")

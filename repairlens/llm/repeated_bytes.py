@@ -31,7 +31,6 @@ from repairlens.llm.rows import (
 from repairlens.llm.run_index import RunIndex
 from repairlens.llm.salting import join_summary, salted, summarize
 from repairlens.llm.tasks import chunks, computed, map_batches, map_chunks
-from repairlens.operators.frames import stack
 
 # The most bytes of different pieces under one anchor. A shard is one chunk and one such group.
 GROUP_BYTES = 2**18
@@ -40,7 +39,9 @@ MAX_WINDOW = 2**16
 _ANCHOR_SHARE = 0.25
 # Each split leaves a window this many times fewer anchors to choose from.
 _SPLIT_FACTOR = 18
-_PIECES = f"piece binary, doc {KEY_TYPE}, first bigint, anchor bigint"
+_PIECES = "piece binary, owner {}, first bigint, anchor bigint, copies bigint"
+_PIECE_KEY = "struct<digest: binary, salts: bigint>"
+_MATCHES = f"key {_PIECE_KEY}, start bigint, end bigint"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _RESULT = f"n_bytes bigint, n_removed bigint, removed {_SPANS}, kept_bytes binary"
 
@@ -56,42 +57,14 @@ def _pieces(
 
 def _cut_documents(window: int, texts: pa.Array, keys: pa.Array, stretches: pa.Array) -> list:
     owners, firsts, counts, hashes = arrays.flat_records(stretches)
-    return [_pieces(window, texts, owners, firsts, counts), keys.take(owners), firsts, hashes]
+    pieces = _pieces(window, texts, owners, firsts, counts)
+    return [pieces, keys.take(owners), firsts, hashes, np.ones_like(owners)]
 
 
-def _cut_finer(window: int, gram: int, texts: pa.Array, keys: pa.Array, shifts: pa.Array) -> list:
+def _cut_finer(window: int, gram: int, texts: pa.Array, keys: pa.Array, copies: pa.Array) -> list:
     owners, firsts, counts, hashes = anchors.stretches(*arrays.flat_bytes(texts), window, gram)
     pieces = _pieces(window, texts, owners, firsts, counts)
-    return [pieces, keys.take(owners), shifts.to_numpy()[owners] + firsts, hashes]
-
-
-def _identified(pieces: DataFrame) -> DataFrame:
-    return salted(pieces.withColumn("digest", F.unhex(F.sha2("piece", 256))), "doc")
-
-
-def _crowded_anchors(pieces: DataFrame) -> DataFrame:
-    different = summarize(pieces, ["anchor", "digest"], size=F.max(F.length("piece") + 1))
-    totals = F.sum("size").alias("size"), F.bit_or("salts").alias("salts")
-    return different.groupBy("anchor").agg(*totals).where(F.col("size") > GROUP_BYTES)
-
-
-def _pieces_in_small_groups(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
-    """Pieces that hold every window that may be a repeat; equal windows share an ``anchor``."""
-    gram, occurs_twice = max(1, int(window * _ANCHOR_SHARE)), F.count("*") > 1
-    suspects = anchors.with_shared_stretches(
-        texts, arrays.flat_bytes, window, gram, occurs_twice, keep
-    )
-    pieces = keep(_identified(map_chunks(suspects, partial(_cut_documents, window), _PIECES)))
-    settled = []
-    while gram < window and not (crowded := keep(_crowded_anchors(pieces))).isEmpty():
-        settled.append(join_summary(pieces, crowded, ["anchor"], "left_anti"))
-        crowd = join_summary(pieces, crowded, ["anchor"], "left_semi")
-        gram = window - (window - gram) // _SPLIT_FACTOR
-        finer = map_chunks(
-            crowd.select("piece", "doc", "first"), partial(_cut_finer, window, gram), _PIECES
-        )
-        pieces = keep(anchors.with_shared_anchor(keep(_identified(finer)), occurs_twice, keep))
-    return stack([*settled, pieces])
+    return [pieces, keys.take(owners), firsts, hashes, copies.take(owners)]
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
@@ -110,31 +83,65 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
 
 def _long_matches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """For each different piece, the spans that matches of at least ``window`` bytes cover."""
-    for pieces, _, copies, digests, salts in _shards(batches):
-        data, offsets = arrays.flat_bytes(pieces)
-        lengths = RunIndex.of(data, offsets, np.minimum(copies.to_numpy(), 2)).matching_statistics()
+    for pieces, hashes, copies, keys in _shards(batches):
+        # A finer piece that is alone under its anchor has nothing to match.
+        sizes = np.diff(arrays.run_starts(hashes.to_numpy()), append=len(hashes))
+        wanted = np.flatnonzero(np.repeat(sizes, sizes) * copies.to_numpy() > 1)
+        if not len(wanted):
+            continue
+        data, offsets = arrays.flat_bytes(pieces.take(wanted))
+        index = RunIndex.of(data, offsets, np.minimum(copies.to_numpy()[wanted], 2))
+        lengths = index.matching_statistics()
         long = np.flatnonzero(lengths >= window)
         # A match that ends where the one before it does is only that one's tail.
         long = long[arrays.run_starts(long + lengths[long])]
         owners = np.searchsorted(offsets, long, "right") - 1
         starts = long - offsets[owners]
         owners, starts, ends = arrays.merge_spans_by_owner(owners, starts, starts + lengths[long])
-        yield [digests.take(owners), salts.take(owners), starts, ends]
+        yield [keys.take(wanted[owners]), starts, ends]
 
 
-def _repeated_spans(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
-    """Per ``doc``, the ``spans`` of bytes that repeats cover."""
-    pieces = _pieces_in_small_groups(texts, window, keep)
-    different = summarize(pieces, ["anchor", "digest"], piece=F.first("piece"), copies=F.count("*"))
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        owners, starts, ends = arrays.merge_spans_by_owner(*arrays.flat_records(batch["spans"]))
+        yield [batch["owner"].take(owners), starts, ends]
+
+
+def _searched(different: DataFrame, window: int) -> DataFrame:
     dealt = different.repartition("anchor").sortWithinPartitions("anchor")
-    matches = map_batches(
-        dealt.select("piece", "anchor", "copies", "digest", "salts"),
-        partial(_long_matches, window),
-        "digest binary, salts bigint, start int, end int",
-    )
-    found = join_summary(pieces.drop("piece"), keep(matches), ["digest"])
+    columns = dealt.select("piece", "anchor", "copies", "key")
+    return map_batches(columns, partial(_long_matches, window), _MATCHES)
+
+
+def _covered(pieces: DataFrame, window: int, gram: int, keep: Keep) -> DataFrame:
+    """Per ``owner`` of the pieces, a document or a longer piece, the ``spans`` of its repeats."""
+    pieces = keep(salted(pieces.withColumn("digest", F.unhex(F.sha2("piece", 256))), "owner"))
+    counted = summarize(pieces, ["anchor", "digest"], piece=F.first("piece"), copies=F.sum("copies"))
+    key = F.struct("digest", "salts").alias("key")
+    different = keep(salted(counted.select("piece", "anchor", "copies", key), "key"))
+    sizes = summarize(different, ["anchor"], size=F.sum(F.length("piece") + 1))
+    if gram == window or (crowded := keep(sizes.where(F.col("size") > GROUP_BYTES))).isEmpty():
+        matches = _searched(different, window)
+    else:
+        calm = join_summary(different, crowded, ["anchor"], "left_anti", few=True)
+        crowd = join_summary(different, crowded, ["anchor"], "left_semi", few=True)
+        gram = window - (window - gram) // _SPLIT_FACTOR
+        cut = partial(_cut_finer, window, gram)
+        finer = map_chunks(crowd.select("piece", "key", "copies"), cut, _PIECES.format(_PIECE_KEY))
+        in_crowd = map_batches(_covered(finer, window, gram, keep), _merged, _MATCHES)
+        matches = _searched(calm, window).union(in_crowd)
+    matches = keep(matches.select("key.*", "start", "end"))
+    found = join_summary(pieces.drop("piece"), matches, ["digest"])
     span = F.struct(*[(F.col("first") + F.col(side)).alias(side) for side in ("start", "end")])
-    return found.groupBy("doc").agg(F.collect_set(span).alias("spans"))
+    return found.groupBy("owner").agg(F.collect_set(span).alias("spans"))
+
+
+def _repeated_spans(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
+    """Per ``doc``, the ``spans`` of bytes that repeats cover."""
+    gram, is_shared = max(1, int(window * _ANCHOR_SHARE)), F.count("*") > 1
+    suspects = anchors.with_shared_stretches(texts, arrays.flat_bytes, window, gram, is_shared, keep)
+    pieces = map_chunks(suspects, partial(_cut_documents, window), _PIECES.format(KEY_TYPE))
+    return _covered(pieces, window, gram, keep).withColumnRenamed("owner", "doc")
 
 
 def _cut(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> list:
