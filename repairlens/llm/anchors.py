@@ -20,6 +20,9 @@ from repairlens.llm.tasks import map_chunks
 
 Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+# In periodic text an anchor recurs every few windows. About this many then form one stretch.
+_PERIODIC_STRETCH = 256
+
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
@@ -33,18 +36,19 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def stretches(
     symbols: np.ndarray, offsets: np.ndarray, window: int, gram: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut the windows of many sequences into stretches that share one occurrence of an anchor.
+    """Cut the windows of many sequences into stretches that share their anchor.
 
-    Returns each stretch's sequence, first window, number of windows and anchor. No two windows of
-    a stretch are equal, since the anchor first occurs at a different place in each.
+    Returns each stretch's sequence, first window, number of windows and anchor. An anchor that
+    recurs at once gets a second stretch, so one with a single stretch has no two equal windows.
     """
-    width = window - gram + 1
     grams = gram_hashes(symbols, gram)
-    anchors = _sliding_minimum(grams, width)
-    leaves_anchor = np.flatnonzero(grams[: len(anchors)] == anchors) + 1
+    anchors = _sliding_minimum(grams, window - gram + 1)
+    changes = sorted_distinct(np.append(run_starts(anchors), offsets))
+    passed = np.flatnonzero(grams[: len(anchors)] == anchors)
+    since = passed - changes[np.searchsorted(changes, passed, "right") - 1]
+    passed = passed[run_starts(passed - since % _PERIODIC_STRETCH)]
     window_ends = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    cuts = np.concatenate([run_starts(anchors), leaves_anchor, offsets, window_ends])
-    cuts = sorted_distinct(cuts)
+    cuts = sorted_distinct(np.concatenate([changes, passed + 1, window_ends]))
     owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
     inside = cuts[:-1] < window_ends[owners]
     owners, firsts = owners[inside], cuts[:-1][inside]

@@ -34,7 +34,7 @@ from repairlens.llm.tasks import chunks, computed, map_batches, map_chunks
 
 # The most bytes of different pieces under one anchor. A shard is one chunk and one such group.
 GROUP_BYTES = 2**18
-MAX_WINDOW = 2**16
+MAX_WINDOW = 2**12
 
 _ANCHOR_SHARE = 0.25
 # Each split leaves a window this many times fewer anchors to choose from.

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from repairlens.llm import queries, repeated_bytes
+from repairlens.llm.anchors import stretches
 from repairlens.llm.arrays import flat_bytes
 from repairlens.llm.repeated_bytes import remove_repeated_bytes
 from repairlens.llm.repeated_words import remove_repeated_words
@@ -68,6 +69,14 @@ def test_a_passage_in_many_surroundings_is_split_without_losing_a_match(spark, m
     assert_bytes_match(spark, rows, 400)
 
 
+def test_a_very_long_periodic_text_is_cut_into_few_pieces(spark):
+    text = "a" * 3_000_000
+    owners, *_ = stretches(*flat_bytes(pa.array([text])), 400, 100)
+    assert len(owners) < len(text) / 200
+    cut = remove_repeated_bytes(documents(spark, [(1, f"<{text}>")]))
+    assert tuples(cut.select("n_removed", "kept_bytes")) == [(len(text), b"<>")]
+
+
 def test_whole_characters_leave_valid_text(spark):
     rows = [(1, "é shared words é"), (2, "© shared words è")]
     cut = remove_repeated_bytes(documents(spark, [(n, f"{n}{t}{n}") for n, t in rows]), 8, True)
@@ -80,7 +89,7 @@ def test_an_empty_table_gives_no_rows(spark, operator):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.text("ab\0é", max_size=14), st.integers(1, 3)), min_size=1, max_size=5))
+@given(st.lists(st.tuples(st.text("ab\0é", max_size=14), st.integers(1, 3)), min_size=1))
 def test_matching_statistics_are_the_longest_matches_elsewhere(entries):
     texts, copies = zip(*entries)
     index = RunIndex.of(*flat_bytes(pa.array(texts)), np.array(copies))
