@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in _UNSEEN}
 
 
@@ -122,6 +124,10 @@ def _fragments(html: str) -> Iterator[tuple[str, Context] | None]:
     yield None
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _is_furniture(context: Context, only_links: bool) -> bool:
     is_title = context.block in _HEADINGS and context.region > PAGE
     is_menu = only_links and context.region < ARTICLE and not is_title
@@ -136,7 +142,7 @@ def page_lines(html: str | None) -> list[Line]:
             held.append(fragment)
         elif held:
             # Furniture inside a sentence, such as a button, goes without taking the sentence along.
-            shown = [(unescape(text), context) for text, context in held]
+            shown = [(_decoded(text), context) for text, context in held]
             if any(text.strip() and not context.is_furniture for text, context in shown):
                 shown = [(text, context) for text, context in shown if not context.is_furniture]
             if contexts := [context for text, context in shown if text.strip()]:

@@ -32,6 +32,7 @@ def pages(spark, rows):
     [
         ("<title>T</title><script>a='</p>'</script><style>p{}</style><!-- <p>c --><p>Kept", "Kept"),
         ("<p>a&amp;b &lt;i&gt; &#233;&eacute;\n\t c", "a&b <i> éé c"),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\ufffd", id="endless references"),
         ("<p>c<b>d</b>e<br>f</p>1 < 2", "cde f 1 < 2"),
         ("<nav>N</nav><p title='a>b' class=x>Kept<form>F</form><footer>F</footer>", "Kept"),
         ("<p class='ad'>Buy<p>Kept<li class=promo>Buy<li>too<div hidden>H</div>", "Kept too"),
