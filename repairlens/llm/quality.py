@@ -90,7 +90,7 @@ def _covered_by_repeats(windows: Column) -> Column:
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["words"] == before["words"]) | (entry["words"] == after["words"])
+            return (entry["hash"] == before["hash"]) | (entry["hash"] == after["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -100,17 +100,20 @@ def _covered_by_repeats(windows: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("words"), at.alias("start")))
+    placed = F.transform(windows, lambda each, at: F.struct(each.alias("hash"), at.alias("start")))
     return _given(_given(F.sort_array(placed), repeated_starts), covered)
 
 
 def _n_repeat_words(words: Column) -> Column:
+    """Windows are compared by a 64-bit hash, which within one text is as good as their words."""
+
     def count(windows: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(_covered_by_repeats(windows))
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.array_join(F.slice(words, at, REPEAT_WINDOW), " "))
+    n_windows = F.size(words) - REPEAT_WINDOW + 1
+    shifted = [F.slice(words, shift + 1, n_windows) for shift in range(REPEAT_WINDOW)]
+    windows = F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window))
     return F.when(F.size(words) > REPEAT_WINDOW, _given(windows, count)).otherwise(0)
 
 
