@@ -37,7 +37,9 @@ _PATTERNS = {
     "n_digits": r"[0-9]",
     "n_capital_runs": r"\p{Lu}{2,}+",
     "n_mark_runs": r"[!?#*$%&|<>=_~]{2,}+",
-    "n_plain_words": r"(?<!\S)[\p{Pi}(\"']?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[\p{Pf})\"'.,;:]*+[!?]?(?!\S)",
+    "n_plain_words": (
+        r"(?<!\S)[\p{Pi}(\"']?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[\p{Pf})\"'.,;:]*+[!?]?(?!\S)"
+    ),
     "n_short_words": r"\s[\p{Ll}\p{Lo}]{1,3}+(?=\s[\p{L}])",
 }
 
@@ -158,7 +160,7 @@ class Accuracy:
     on_bad: float = _PRIOR_ACCURACY
 
     def evidence(self, vote: int) -> float:
-        """What a vote adds to the log-odds of being good; nothing if the rule is worse than chance."""
+        """What a vote adds to the log-odds of being good; nothing if it is worse than chance."""
         if vote == ABSTAIN or self.on_good + self.on_bad <= 1:
             return 0.0
         if vote == GOOD:
@@ -213,10 +215,8 @@ class LabelModel:
         def rate(tally: dict[int, float], right: int) -> float:
             return _smoothed(tally[right], tally[GOOD] + tally[BAD], _PRIOR_ACCURACY)
 
-        return LabelModel(
-            _smoothed(sum(good[0].values()), sum(patterns.values()), 0.5),
-            [Accuracy(rate(of_good, GOOD), rate(of_bad, BAD)) for of_good, of_bad in zip(good, bad)],
-        )
+        accuracies = [Accuracy(rate(pro, GOOD), rate(con, BAD)) for pro, con in zip(good, bad)]
+        return LabelModel(_smoothed(sum(good[0].values()), sum(patterns.values()), 0.5), accuracies)
 
 
 def score_quality(

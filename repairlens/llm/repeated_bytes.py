@@ -116,7 +116,9 @@ def _searched(different: DataFrame, window: int) -> DataFrame:
 def _covered(pieces: DataFrame, window: int, gram: int, keep: Keep) -> DataFrame:
     """Per ``owner`` of the pieces, a document or a longer piece, the ``spans`` of its repeats."""
     pieces = keep(salted(pieces.withColumn("digest", F.unhex(F.sha2("piece", 256))), "owner"))
-    counted = summarize(pieces, ["anchor", "digest"], piece=F.first("piece"), copies=F.sum("copies"))
+    counted = summarize(
+        pieces, ["anchor", "digest"], piece=F.first("piece"), copies=F.sum("copies")
+    )
     key = F.struct("digest", "salts").alias("key")
     different = keep(salted(counted.select("piece", "anchor", "copies", key), "key"))
     sizes = summarize(different, ["anchor"], size=F.sum(F.length("piece") + 1))
@@ -138,8 +140,8 @@ def _covered(pieces: DataFrame, window: int, gram: int, keep: Keep) -> DataFrame
 
 def _repeated_spans(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
     """Per ``doc``, the ``spans`` of bytes that repeats cover."""
-    gram, is_shared = max(1, int(window * _ANCHOR_SHARE)), F.count("*") > 1
-    suspects = anchors.with_shared_stretches(texts, arrays.flat_bytes, window, gram, is_shared, keep)
+    gram, twice = max(1, int(window * _ANCHOR_SHARE)), F.count("*") > 1
+    suspects = anchors.with_shared_stretches(texts, arrays.flat_bytes, window, gram, twice, keep)
     pieces = map_chunks(suspects, partial(_cut_documents, window), _PIECES.format(KEY_TYPE))
     return _covered(pieces, window, gram, keep).withColumnRenamed("owner", "doc")
 
