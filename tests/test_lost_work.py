@@ -12,8 +12,8 @@ def lose_the_first_map_output_of_every_shuffle(spark):
     """What the loss of one executor does: some outputs go, and the others are used as they are."""
     environment = spark.sparkContext._jsc.sc().env()
     tracker, holder = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
-    shuffles = tracker.shuffleStatuses().keys().mkString(",")
-    for shuffle in map(int, shuffles.split(",")):
+    shuffles = tracker.shuffleStatuses().keys().mkString(" ")
+    for shuffle in map(int, shuffles.split()):
         status = tracker.shuffleStatuses().get(shuffle)
         if status.isDefined() and status.get().numAvailableMapOutputs():
             status.get().removeMapOutput(0, holder)
