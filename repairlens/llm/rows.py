@@ -1,8 +1,10 @@
 """What all corpus operators do with rows: identify them, carry their columns, and store them."""
 
 import itertools
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "2",
 }
 
+_RESULTS_FOLDER: ContextVar[str | None] = ContextVar("results_folder", default=None)
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -67,9 +71,22 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows now into the shared folder, where they stay for a result that is read later."""
+    if folder := _RESULTS_FOLDER.get():
+        return _store(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}")
     return _store(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what the operators in a block have stored when it ends; write their results in it."""
+    with temporary_folder(spark, "results") as folder:
+        outer = _RESULTS_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _RESULTS_FOLDER.reset(outer)
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """Give a function that computes rows into the shared folder, until the block ends."""
