@@ -18,7 +18,7 @@ from repairlens.llm.packing import pack_documents
 from repairlens.llm.quality import score_quality
 from repairlens.llm.queries import read_table
 from repairlens.llm.repeated_bytes import remove_repeated_bytes
-from repairlens.llm.rows import WORD, workspace
+from repairlens.llm.rows import WORD, short_lived_results, workspace
 from repairlens.llm.tokens import Vocabulary
 from repairlens.session import build_session
 
@@ -86,7 +86,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with workspace(spark, "corpus-stages") as keep:
         for _, stage in cleaning:
-            docs = keep(stage(spark, docs, sf_dir))
+            with short_lived_results(spark):
+                docs = keep(stage(spark, docs, sf_dir))
         # Packing stores the token ids, so its result outlives the documents of the workspace.
         return pack(spark, docs, sf_dir)
 
