@@ -3,7 +3,9 @@
 import pytest
 
 import corpus_pipeline
-from repairlens.storage.scratch import stage
+from repairlens.storage import files
+from repairlens.storage.code import ship_package
+from repairlens.storage.scratch import shared_folder, stage
 from tests.llm.samples import prose, with_clashing_columns
 from tests.support import frame, tuples, values
 
@@ -45,6 +47,11 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("texts", "packed"), [(TEXTS, [*range(30), 34, 35]), ({}, [])])
-def test_a_whole_run_packs_what_is_left(spark, tmp_path, texts, packed):
+def test_a_whole_run_packs_what_is_left_and_keeps_only_its_ids(spark, tmp_path, texts, packed):
+    ship_package(spark)
+    scratch = f"{shared_folder(spark)}/repairlens/*"
+    before = files.matching(spark, scratch)
     pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, texts))
     assert values(pieces.where("start = 0"), "doc_id") == packed
+    [left_over] = set(files.matching(spark, scratch)) - set(before)
+    assert "/token-ids-" in left_over
