@@ -38,18 +38,20 @@ from repairlens.operators.frames import stack
 from repairlens.operators.joins import matched
 from repairlens.operators.skew import hot_keys
 
-# A block holds about this many texts, or fewer if they average more shingles than given here.
+# A block holds about this many texts, or fewer if they average more bytes than given here.
 BLOCK_TEXTS = 128
-BLOCK_TEXT_SHINGLES = 2_048
-# Comparing with central texts goes on while a pass labels this share of the texts that it tries.
+BLOCK_TEXT_BYTES = 2**14
+# Another central text is tried while a pass labels this share of its texts and leaves this many
+# blocks of them. Otherwise the tiles are the cheaper way to the same links.
 _MIN_PROGRESS = 0.25
+_MIN_BLOCKS_LEFT = 16
 
 
 def _shared_buckets(originals: DataFrame, keep: Keep) -> DataFrame:
     """The texts that are not alone in all their buckets, with the others and their sizes."""
-    places = originals.select("doc", "n_shingles", "salt", F.explode("buckets").alias("bucket"))
+    places = originals.select("doc", "n_bytes", "salt", F.explode("buckets").alias("bucket"))
     sizes = summarize(places, ["bucket"], size=F.count("*")).where("size > 1")
-    by_text = join_summary(places, keep(sizes), ["bucket"]).groupBy("doc", "n_shingles", "salt")
+    by_text = join_summary(places, sizes, ["bucket"]).groupBy("doc", "n_bytes", "salt")
     return by_text.agg(F.collect_list(F.struct("bucket", "size")).alias("shared"))
 
 
@@ -66,12 +68,11 @@ def _central_labels(
     crowd = members.select("doc", "salt", rank, crowded["bucket"].alias("buckets"))
     crowd = crowd.where(F.size("buckets") > 0)
     labels = crowd.select("doc", F.col("doc").alias("label")).limit(0)
-    while crowd.count() > BLOCK_TEXTS:
+    waiting = crowd.count()
+    while waiting:
         places = crowd.select("doc", "salt", "rank", F.explode("buckets").alias("bucket"))
         centres = summarize(places, ["bucket"], centre=F.max("rank"), waiting=F.count("*"))
-        centres = keep(centres.where(F.col("waiting") > BLOCK_TEXTS))
-        if centres.isEmpty():
-            break
+        centres = centres.where(F.col("waiting") > BLOCK_TEXTS)
         offers = join_summary(places, centres, ["bucket"]).groupBy("doc", "salt")
         chosen = keep(offers.agg(F.max("centre")["doc"].alias("label")))
         models = summarize(chosen, ["label"]).join(texts.toDF("label", "model"), "label")
@@ -79,7 +80,8 @@ def _central_labels(
         verdict = computed(similarity.pairs_linked, ["text", "model"], "linked boolean")
         found = keep(pairs.select("doc", "label", verdict).where("linked").drop("linked"))
         labels = labels.unionByName(found)
-        if found.count() < _MIN_PROGRESS * chosen.count():
+        tried, waiting = waiting, waiting - found.count()
+        if not _MIN_BLOCKS_LEFT * BLOCK_TEXTS < waiting <= (1 - _MIN_PROGRESS) * tried:
             break
         crowd = keep(crowd.join(found, "doc", "left_anti"))
     return labels
@@ -92,7 +94,7 @@ def _in_blocks(members: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
     bucket, its guests apart, so that a text meets all its partners in few tiles.
     """
     labelled = members.join(labels, "doc", "left").select(
-        "doc", "n_shingles", "salt", F.coalesce("label", "doc").alias("label"), F.inline("shared")
+        "doc", "n_bytes", "salt", F.coalesce("label", "doc").alias("label"), F.inline("shared")
     )
     parties = summarize(labelled, ["bucket", "label"], texts=F.count("*")).groupBy("bucket")
     mixed = parties.agg(
@@ -102,12 +104,12 @@ def _in_blocks(members: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
     ).where("labels > 1")
     seat = F.struct("bucket", (F.col("label") != F.col("host.label")).alias("is_guest"))
     open_texts = keep(
-        join_summary(labelled, keep(mixed), ["bucket"])
-        .groupBy("doc", "label", "n_shingles", "salt")
+        join_summary(labelled, mixed, ["bucket"])
+        .groupBy("doc", "label", "n_bytes", "salt")
         .agg(F.max("host")["label"].alias("host"), F.collect_list(seat).alias("seats"))
         .withColumn("home", F.xxhash64("host", F.col("host") == F.col("label")))
     )
-    load = F.sum(F.greatest(F.col("n_shingles") / BLOCK_TEXT_SHINGLES, F.lit(1)))
+    load = F.sum(F.greatest(F.col("n_bytes") / BLOCK_TEXT_BYTES, F.lit(1)))
     homes = summarize(open_texts, ["home"], blocks=F.ceil(load / BLOCK_TEXTS))
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc"), "blocks"))
     blocked = join_summary(open_texts, homes, ["home"])
@@ -161,10 +163,11 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         all_texts = keyed_texts(docs)
         sketch = computed(similarity.buckets, ["text"], "n_shingles bigint, buckets array<bigint>")
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
-        sketched = keep(salted(all_texts.select("doc", digest, sketch), "doc"))
+        n_bytes = F.octet_length("text").alias("n_bytes")
+        sketched = keep(salted(all_texts.select("doc", digest, n_bytes, sketch), "doc"))
         worded = sketched.where("n_shingles > 0")
         copies = summarize(
-            worded, ["digest", "n_shingles"], doc=F.min("doc"), buckets=F.first("buckets")
+            worded, ["digest", "n_bytes"], doc=F.min("doc"), buckets=F.first("buckets")
         )
         originals = keep(salted(copies, "doc"))
 
@@ -173,10 +176,11 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = keep(wanted.dropDuplicates(["doc"]).select("doc", "text"))
         labels = _central_labels(members, texts, similarity, keep)
         links = _tile_links(keep(_in_blocks(members, labels, keep)), texts, similarity)
-        linked = connected_components(labels.unionByName(keep(links)), "doc", "label")
+        linked = connected_components(labels.unionByName(links), "doc", "label")
 
         by_text = originals.join(linked.withColumnRenamed("node", "doc"), "doc", "left")
-        by_text = by_text.select("digest", "salts", F.coalesce("component", "doc").alias("component"))
+        component = F.coalesce("component", "doc").alias("component")
+        by_text = by_text.select("digest", "salts", component)
         wordless = sketched.where("n_shingles = 0").withColumn("component", F.col("doc"))
         rows = stack([join_summary(worded, by_text, ["digest"]), wordless])
         return stored(rows.select("doc", "n_shingles", "component"), "near-duplicates")

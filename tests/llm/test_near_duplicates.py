@@ -28,14 +28,15 @@ def test_chains_limits_and_odd_rows_equal_all_pairs(spark):
     base = words("chain", 400)
     rows = [(100 - step, " ".join(base[5 * step :][:60])) for step in range(40)]
     exactly_enough, too_few = words("enough", 6), words("few", 5)
-    texts = [exactly_enough, exactly_enough[:-1], too_few, too_few[:-1], ["One"], ["oNE"], ["É"], ["é"]]
-    rows += [*enumerate(map(" ".join, texts)), *ODD_ROWS]
+    texts = [exactly_enough, exactly_enough[:-1], too_few, too_few[:-1]]
+    rows += [*enumerate([*map(" ".join, texts), "One", "oNE", "É", "é"]), *ODD_ROWS]
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, rows)), Similarity(2))
     assert bag(groups) == Counter(brute_force.near_duplicate_groups(rows, 2))
 
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 12)
+    monkeypatch.setattr(near_duplicates, "_MIN_BLOCKS_LEFT", 1)
     texts = [*variants(1, 150, 9), *variants(2, 60, 2), *variants(3, 9, 6)]
     rows = list(enumerate(random.Random(0).sample(texts, len(texts))))
     expected = Counter(brute_force.near_duplicate_groups(rows, 2))
