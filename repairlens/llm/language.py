@@ -9,17 +9,18 @@ those. Scoring is a matrix product per chunk of documents, with no shuffle.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.llm import arrays
 from repairlens.llm.arrays import Folded
-from repairlens.llm.rows import Keep, boxed, unboxed, workspace
+from repairlens.llm.rows import boxed, unboxed, workspace
 from repairlens.llm.tasks import CHUNK_ROWS, chunks, computed, map_batches
 
 UNDETERMINED = "und"
@@ -29,7 +30,8 @@ LANDMARK_CHARS = 1_024
 
 _HAS_LETTER = r"\p{L}"
 _MIN_LANDMARKS_PER_LANGUAGE = 4
-_DRAW_GROUPS = 1_024
+# Draws are counted in classes on a doubling scale, with this many classes to each doubling.
+_CLASSES_PER_DOUBLING = 16
 _GRAMS_AT_ONCE = 2**13
 _ROW_BITS = (CHUNK_ROWS - 1).bit_length()
 _MULTIPLIER = 0xD6E8FEB86659FD93
@@ -109,34 +111,33 @@ class StringKernel:
         return np.unpackbits(self._bits[places], axis=1, count=self.size).astype(np.float32)
 
 
-def _lowest_draws(rows: DataFrame, count: int) -> DataFrame:
-    """Per ``lang``, the rows with the lowest ``draw``; in two steps, so no task gets a language."""
-    for group in (["lang", F.pmod("draw", F.lit(_DRAW_GROUPS))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        rows = rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
-    return rows
-
-
-def _examples(labelled: DataFrame, per_language: int, keep: Keep) -> tuple[list[str], DataFrame]:
-    """The languages, and up to so many different texts of each, drawn by their hash."""
-    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_HAS_LETTER))
-    drawn = usable.select("text", "lang", F.xxhash64("text").alias("draw"))
-    lowest = _lowest_draws(drawn.select("lang", "draw").distinct(), per_language)
-    limits = dict(lowest.groupBy("lang").max("draw").take(MAX_LANGUAGES + 1))
+def _sample(rows: DataFrame, count: int) -> tuple[list[str], DataFrame]:
+    """The languages, and of each the different texts with the lowest hashes: at most ``count``.
+
+    Where to cut is read from a histogram of the hashes, so no task has to sort a language.
+    """
+    drawn = rows.select("text", "lang", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"))
+    level = F.floor(_CLASSES_PER_DOUBLING * F.log2(F.col("draw") + 1.0))
+    classes = drawn.select("lang", "draw").distinct().groupBy("lang", level)
+    histogram = classes.agg(F.count("*"), F.min("draw"), F.max("draw"))
+    limits, taken = {}, Counter()
+    most_classes = 64 * _CLASSES_PER_DOUBLING * (MAX_LANGUAGES + 1)
+    for lang, _, size, lowest, highest in sorted(histogram.take(most_classes)):
+        taken[lang] += size
+        limits[lang] = highest if taken[lang] <= count else limits.get(lang, lowest)
     if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
     if not limits:
-        return [], drawn
+        return [], rows
     limit_of = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))
     chosen = drawn.where(F.col("draw") <= limit_of[F.col("lang")])
-    return sorted(limits), keep(chosen.dropDuplicates(["lang", "draw"]))
+    return list(limits), chosen.dropDuplicates(["lang", "draw"]).select("text", "lang")
 
 
 def _landmarks(examples: DataFrame, per_language: int) -> pa.Array:
     passages = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{LANDMARK_CHARS - 1}}}"), 0)
-    cut = examples.select("lang", F.explode(passages).alias("passage")).distinct()
-    chosen = _lowest_draws(cut.withColumn("draw", F.xxhash64("passage")), per_language)
-    return chosen.toArrow()["passage"].combine_chunks().sort()
+    _, chosen = _sample(examples.withColumn("text", F.explode(passages)), per_language)
+    return chosen.toArrow()["text"].combine_chunks().sort()
 
 
 def _moments(examples: DataFrame, kernel: StringKernel, languages: Sequence[str]) -> np.ndarray:
@@ -182,10 +183,12 @@ class LanguageModel:
         with a null label or without a letter are left out, and copies count once. If no row is
         left, the model knows no language and calls every text undetermined.
         """
+        usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_HAS_LETTER))
+        languages, examples = _sample(usable, examples_per_language)
+        if not languages:
+            return cls([], longest, np.empty(0, np.uint64), np.empty((0, 0), np.float32))
         with workspace(labelled.sparkSession, "language-examples") as keep:
-            languages, examples = _examples(labelled, examples_per_language, keep)
-            if not languages:
-                return cls([], longest, np.empty(0, np.uint64), np.empty((0, 0), np.float32))
+            examples = keep(examples)
             share = max(landmarks // len(languages), _MIN_LANDMARKS_PER_LANGUAGE)
             passages = _landmarks(examples, share)
             kernel = StringKernel(passages, longest)
