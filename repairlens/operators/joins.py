@@ -23,6 +23,8 @@ from repairlens.operators.skew import SLOT, Hot, Keys, hot_keys, is_hot, with_ev
 from repairlens.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 4 * 2**20
+# Files up to this size count as small unread; larger ones may hold far more than they weigh.
+MAX_UNMEASURED_BYTES = 16 * 2**10
 MAX_BROADCAST_HASHES = 2_000_000
 # Narrowing a table to a batch pays off once the table is this many times as large.
 MIN_NARROWING_RATIO = 4
@@ -129,9 +131,16 @@ def _join_few_keys(rows: DataFrame, table: DataFrame, size: int, keys: Keys, how
     return _join(rows, table, keys, hot_keys(rows, keys), how)
 
 
+def _decoded_bytes(table: DataFrame) -> int:
+    return table.agg(F.zeroifnull(F.sum(F.octet_length(row_text(table.columns))))).first()[0]
+
+
 def with_dimension(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Join rows to a stored table that is expected to be small, going by the size of its files."""
-    return _join_few_keys(rows, table, input_bytes(table), keys, how)
+    """Join rows to a stored table that is expected to be small, measuring it if in doubt."""
+    size = input_bytes(table)
+    if MAX_UNMEASURED_BYTES < size <= MAX_BROADCAST_BYTES:
+        size = _decoded_bytes(table)
+    return _join_few_keys(rows, table, size, keys, how)
 
 
 def with_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
@@ -140,8 +149,7 @@ def with_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "in
     Left alone, Spark would shuffle all the rows before it learns how small the summary is.
     """
     summary = materialize(summary)
-    size = summary.agg(F.zeroifnull(F.sum(F.octet_length(row_text(summary.columns))))).first()[0]
-    return _join_few_keys(rows, summary, size, keys, how)
+    return _join_few_keys(rows, summary, _decoded_bytes(summary), keys, how)
 
 
 def _near(batch: DataFrame, key: str) -> Column:

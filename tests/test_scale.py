@@ -10,6 +10,7 @@ from repairlens.catalog import all_queries
 from repairlens.checks import standard
 from repairlens.history.timelines import status_at_checkin
 from repairlens.operators import joins, ordered, skew
+from repairlens.operators.frames import input_bytes
 from repairlens.operators.inequality import pairs_in_order
 from repairlens.operators.similar import within_edit_distance
 from repairlens.operators.skew import hot_keys
@@ -129,6 +130,15 @@ def test_a_summary_is_broadcast_only_if_it_measures_small(spark, monkeypatch, is
         assert sorted(tuples(joined)) == [(n, n % 4, 25) for n in range(100)]
 
 
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark, tmp_path):
+    padded = F.concat(F.col("id"), F.repeat(F.lit("x"), 1_000))
+    spark.range(20_000).withColumn("text", padded).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert input_bytes(table) < joins.MAX_BROADCAST_BYTES
+    with overriding(spark, NO_BROADCASTS):
+        assert "Broadcast" not in plan_of(joins.with_dimension(spark.range(9), table, ["id"]))
+
+
 def test_a_salted_join_spreads_a_hot_key_evenly(spark, skewed):
     hot = hot_keys(skewed, ["k"])
     assert len(hot) == 1
