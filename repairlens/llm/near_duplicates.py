@@ -48,7 +48,7 @@ _MIN_BLOCKS_LEFT = 16
 
 
 def _shared_buckets(originals: DataFrame, keep: Keep) -> DataFrame:
-    """The texts that are not alone in all their buckets, with the others and their sizes."""
+    """The texts that share any bucket, with those ``shared`` buckets and their sizes."""
     places = originals.select("doc", "n_bytes", "salt", F.explode("buckets").alias("bucket"))
     sizes = summarize(places, ["bucket"], size=F.count("*")).where("size > 1")
     by_text = join_summary(places, sizes, ["bucket"]).groupBy("doc", "n_bytes", "salt")
@@ -90,8 +90,8 @@ def _central_labels(
 def _in_blocks(members: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
     """The texts that share a bucket with another label, with those ``seats`` and a ``block``.
 
-    A bucket's host is its most frequent label. Texts are blocked by the host of their largest
-    bucket, its guests apart, so that a text meets all its partners in few tiles.
+    A bucket's host is its most frequent label. Texts are blocked by the strongest of their
+    hosts, its guests apart, so that a text meets all its partners in few tiles.
     """
     labelled = members.join(labels, "doc", "left").select(
         "doc", "n_bytes", "salt", F.coalesce("label", "doc").alias("label"), F.inline("shared")
