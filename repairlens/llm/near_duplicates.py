@@ -90,8 +90,9 @@ def _central_labels(
 def _in_blocks(members: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
     """The texts that share a bucket with another label, with those ``seats`` and a ``block``.
 
-    A bucket's host is its most frequent label. Texts are blocked by the strongest of their
-    hosts, its guests apart, so that a text meets all its partners in few tiles.
+    A bucket's host is its most frequent label. Texts are blocked by the strongest of their hosts,
+    its guests apart, so that a text meets all its partners in few tiles. Each text also gets a
+    ``ticket``, a number that stands for it once these rows are stored.
     """
     labelled = members.join(labels, "doc", "left").select(
         "doc", "n_bytes", "salt", F.coalesce("label", "doc").alias("label"), F.inline("shared")
@@ -113,20 +114,27 @@ def _in_blocks(members: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
     homes = summarize(open_texts, ["home"], blocks=F.ceil(load / BLOCK_TEXTS))
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc"), "blocks"))
     blocked = join_summary(open_texts, homes, ["home"])
-    return blocked.select("doc", "label", "seats", block.alias("block"))
+    ticket = F.monotonically_increasing_id().alias("ticket")
+    return blocked.select("doc", "label", "seats", block.alias("block"), ticket)
 
 
 def _visits(blocked: DataFrame) -> DataFrame:
-    """Each ``doc`` with every ``tile`` in which it may have a partner. Hosts meet only guests."""
-    seats = blocked.select("doc", "block", F.inline("seats"))
+    """Each ``ticket`` with every ``tile`` in which it may have a partner; hosts meet guests.
+
+    The texts of one block travel through the join together, as one row per bucket.
+    """
+    seats = blocked.select("ticket", "block", F.inline("seats"))
     guests, hot = seats.where("is_guest"), hot_keys(seats, ["bucket"])
 
     def meeting(visitors: DataFrame, others: DataFrame) -> DataFrame:
+        parties = visitors.groupBy("bucket", "block").agg(F.collect_list("ticket").alias("party"))
         blocks = others.select("bucket", F.col("block").alias("other")).distinct()
-        return matched(visitors, blocks, ["bucket"], hot)
+        return matched(parties, blocks, ["bucket"], hot)
 
     tile = F.sort_array(F.array("block", "other")).alias("tile")
-    return stack([meeting(seats, guests), meeting(guests, seats)]).select("doc", tile).distinct()
+    tiles = stack([meeting(seats, guests), meeting(guests, seats)]).groupBy(tile)
+    visitors = tiles.agg(F.array_distinct(F.flatten(F.collect_list("party"))).alias("party"))
+    return visitors.select("tile", F.explode("party").alias("ticket"))
 
 
 def _tile_links(blocked: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -153,7 +161,7 @@ def _tile_links(blocked: DataFrame, texts: DataFrame, similarity: Similarity) ->
         ends = {"doc": moved, "label": examples[groups[moved]]}
         return pa.table({name: rows["label"].take(end) for name, end in ends.items()})
 
-    tiles = blocked.join(texts, "doc").join(_visits(blocked), "doc").drop("doc").groupBy("tile")
+    tiles = blocked.join(texts, "doc").join(_visits(blocked), "ticket").groupBy("tile")
     return tiles.applyInArrow(connect, f"doc {KEY_TYPE}, label {KEY_TYPE}")
 
 
