@@ -73,4 +73,4 @@ def with_shared_stretches(
     shared = join_summary(found, repeated, ["anchor"], "left_semi")
     stretch = F.struct("first", "windows", "anchor")
     by_document = shared.groupBy("doc").agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
-    return texts.join(keep(by_document), "doc").select("text", "doc", "stretches")
+    return texts.join(keep(by_document).hint("merge"), "doc").select("text", "doc", "stretches")

@@ -181,6 +181,6 @@ def remove_repeated_bytes(
         raise ValueError(f"A window has 1 to {MAX_WINDOW} bytes")
     with workspace(docs.sparkSession, "run-index") as keep:
         spans = stored(_repeated_spans(keyed_texts(docs), window, keep), "repeated-bytes")
-    marked = boxed(docs, doc=row_key("doc_id", "text")).join(spans, "doc", "left")
+    marked = boxed(docs, doc=row_key("doc_id", "text")).join(spans.hint("merge"), "doc", "left")
     cut = computed(partial(_cut, whole_characters), ["row.text", "spans"], _RESULT)
     return unboxed(marked.select("row", cut))

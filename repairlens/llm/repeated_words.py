@@ -152,6 +152,6 @@ def remove_repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("A window needs at least two words")
     with workspace(docs.sparkSession, "word-graph") as keep:
         spans = stored(_repeated_spans(keyed_texts(docs), window, keep), "repeated-words")
-    marked = boxed(docs, doc=row_key("doc_id", "text")).join(spans, "doc", "left")
+    marked = boxed(docs, doc=row_key("doc_id", "text")).join(spans.hint("merge"), "doc", "left")
     cut = marked.select("row", computed(_cut, ["row.text", "spans"], _RESULT))
     return unboxed(cut.withColumn("kept_text", F.col("kept_text").cast("string")))
