@@ -22,6 +22,9 @@ from repairlens.llm.rows import WORD, short_lived_results, workspace
 from repairlens.llm.tokens import Vocabulary
 from repairlens.session import build_session
 
+# A repeat is cut from this many bytes or from this many words, whichever it reaches first.
+REPEAT_BYTES, REPEAT_WORDS = 400, 51
+
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """The documents with every other column renamed, so that no operator's result replaces it."""
@@ -48,8 +51,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 400-byte string that occurs twice, and drop a document that loses all its words."""
-    cut = remove_repeated_bytes(_shielded(docs), whole_characters=True)
+    """Cut every long string that occurs twice, and drop a document that loses all its words."""
+    cut = remove_repeated_bytes(
+        _shielded(docs), REPEAT_BYTES, whole_characters=True, words=REPEAT_WORDS
+    )
     is_whole, kept = F.col("n_removed") == 0, F.col("kept_bytes").cast("string")
     new_values = {"text": kept, "n_chars": F.length(kept)}
     changes = {

@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repairlens.llm.arrays import gram_hashes, run_starts, sorted_distinct
+from repairlens.llm.arrays import gram_hashes, run_starts, sorted_distinct, span_hashes
 from repairlens.llm.rows import KEY_TYPE, Keep
 from repairlens.llm.salting import join_summary, salted, summarize
 from repairlens.llm.tasks import map_chunks
 
-Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Spans = tuple[np.ndarray, np.ndarray]
+Stretches = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 # In periodic text an anchor recurs every few windows. About this many then form one stretch.
 _PERIODIC_STRETCH = 256
@@ -33,9 +34,19 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def stretches(
-    symbols: np.ndarray, offsets: np.ndarray, window: int, gram: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least value of each range, from two runs of a power of two that cover it."""
+    minima, pending, covered = np.empty(len(starts), values.dtype), np.arange(len(starts)), 1
+    while len(pending):
+        fits = ends[pending] - starts[pending] <= 2 * covered
+        done, pending = pending[fits], pending[~fits]
+        minima[done] = np.minimum(values[starts[done]], values[ends[done] - covered])
+        values = np.minimum(values[:-covered], values[covered:])
+        covered *= 2
+    return minima
+
+
+def stretches(symbols: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Stretches:
     """Cut the windows of many sequences into stretches that share their anchor.
 
     Returns each stretch's sequence, first window, number of windows and anchor. An anchor that
@@ -55,8 +66,37 @@ def stretches(
     return owners, firsts - offsets[owners], np.diff(cuts)[inside], anchors[firsts].view(np.int64)
 
 
+def uneven_stretches(
+    symbols: np.ndarray, offsets: np.ndarray, windows: Spans, grams: Spans
+) -> Stretches:
+    """:func:`stretches` for windows and grams of varying length, given as ascending spans.
+
+    Every window must hold a gram. A stretch's size is here the number of symbols that it covers.
+    """
+    owners = np.searchsorted(offsets, windows[0], "right") - 1
+    inside = windows[1] <= offsets[owners + 1]
+    owners, starts, ends = owners[inside], windows[0][inside], windows[1][inside]
+    hashes = span_hashes(symbols, *grams).view(np.int64)
+    # Ranks tell the occurrences of one gram apart, so that a window chooses its first.
+    order = np.argsort(hashes, kind="stable")
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.arange(len(order))
+    held = np.searchsorted(grams[0], starts), np.searchsorted(grams[1], ends, "right")
+    chosen = order[_range_minima(ranks, *held)]
+    anchors = hashes[chosen]
+    changes = sorted_distinct(np.append(run_starts(anchors), run_starts(owners)))
+    moves = run_starts(chosen)
+    since = starts[moves] - starts[changes[np.searchsorted(changes, moves, "right") - 1]]
+    recurring, since = moves[since > 0], since[since > 0]
+    recurring = recurring[run_starts(starts[recurring] - since % _PERIODIC_STRETCH)]
+    cuts = sorted_distinct(np.concatenate([changes, recurring, [len(starts)]]))
+    firsts, lasts = cuts[:-1], cuts[1:] - 1
+    owners, starts = owners[firsts], starts[firsts]
+    return owners, starts - offsets[owners], ends[lasts] - starts, anchors[firsts]
+
+
 def with_shared_stretches(
-    texts: DataFrame, symbols_of: Symbols, window: int, gram: int, is_shared: Column, keep: Keep
+    texts: DataFrame, stretches_of: Callable[[pa.Array], Stretches], is_shared: Column, keep: Keep
 ) -> DataFrame:
     """The ``text`` and ``doc`` of the rows that may hold repeats, and the ``stretches`` that may.
 
@@ -64,13 +104,13 @@ def with_shared_stretches(
     """
 
     def locate(chunk: pa.Array, keys: pa.Array) -> list:
-        owners, *fields = stretches(*symbols_of(chunk), window, gram)
+        owners, *fields = stretches_of(chunk)
         return [keys.take(owners), *fields]
 
-    found = map_chunks(texts, locate, f"doc {KEY_TYPE}, first int, windows int, anchor bigint")
+    found = map_chunks(texts, locate, f"doc {KEY_TYPE}, first int, size int, anchor bigint")
     found = keep(salted(found, "doc"))
     repeated = keep(summarize(found, ["anchor"], is_shared=is_shared).where("is_shared"))
     shared = join_summary(found, repeated, ["anchor"], "left_semi")
-    stretch = F.struct("first", "windows", "anchor")
+    stretch = F.struct("first", "size", "anchor")
     by_document = shared.groupBy("doc").agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
     return texts.join(keep(by_document).hint("merge"), "doc").select("text", "doc", "stretches")

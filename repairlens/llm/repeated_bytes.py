@@ -31,14 +31,14 @@ from repairlens.llm.rows import (
 from repairlens.llm.run_index import RunIndex
 from repairlens.llm.salting import join_summary, salted, summarize
 from repairlens.llm.tasks import chunks, computed, map_batches, map_chunks
+from repairlens.llm.windows import Window, in_words
 
 # The most bytes of different pieces under one anchor. A shard is one chunk and one such group.
 GROUP_BYTES = 2**18
 MAX_WINDOW = 2**12
+# A longer rest of a cut word stays: it is most likely a sentence in a script without spaces.
+MAX_STUMP_BYTES = 32
 
-_ANCHOR_SHARE = 0.25
-# Each split leaves a window this many times fewer anchors to choose from.
-_SPLIT_FACTOR = 18
 _PIECES = "piece binary, owner {}, first bigint, anchor bigint, copies bigint"
 _PIECE_KEY = "struct<digest: binary, salts: bigint>"
 _MATCHES = f"key {_PIECE_KEY}, start bigint, end bigint"
@@ -47,23 +47,25 @@ _RESULT = f"n_bytes bigint, n_removed bigint, removed {_SPANS}, kept_bytes binar
 
 
 def _pieces(
-    window: int, texts: pa.Array, owners: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    texts: pa.Array, owners: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
 ) -> list[bytes]:
     data, offsets = arrays.flat_bytes(texts)
     source, starts = data.tobytes(), offsets[owners] + firsts
-    ends = starts + counts + window - 1
+    ends = starts + lengths
     return [source[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def _cut_documents(window: int, texts: pa.Array, keys: pa.Array, stretches: pa.Array) -> list:
-    owners, firsts, counts, hashes = arrays.flat_records(stretches)
-    pieces = _pieces(window, texts, owners, firsts, counts)
+def _cut_documents(texts: pa.Array, keys: pa.Array, stretches: pa.Array) -> list:
+    owners, firsts, lengths, hashes = arrays.flat_records(stretches)
+    pieces = _pieces(texts, owners, firsts, lengths)
     return [pieces, keys.take(owners), firsts, hashes, np.ones_like(owners)]
 
 
-def _cut_finer(window: int, gram: int, texts: pa.Array, keys: pa.Array, copies: pa.Array) -> list:
-    owners, firsts, counts, hashes = anchors.stretches(*arrays.flat_bytes(texts), window, gram)
-    pieces = _pieces(window, texts, owners, firsts, counts)
+def _cut_finer(
+    window: Window, gram: Window, texts: pa.Array, keys: pa.Array, copies: pa.Array
+) -> list:
+    owners, firsts, lengths, hashes = window.pieces(gram, texts)
+    pieces = _pieces(texts, owners, firsts, lengths)
     return [pieces, keys.take(owners), firsts, hashes, copies.take(owners)]
 
 
@@ -81,8 +83,8 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         yield held
 
 
-def _long_matches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """For each different piece, the spans that matches of at least ``window`` bytes cover."""
+def _long_matches(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """For each different piece, the spans of the windows that lie inside a match."""
     for pieces, hashes, copies, keys in _shards(batches):
         # A finer piece that is alone under its anchor has nothing to match.
         sizes = np.diff(arrays.run_starts(hashes.to_numpy()), append=len(hashes))
@@ -91,13 +93,11 @@ def _long_matches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[li
             continue
         data, offsets = arrays.flat_bytes(pieces.take(wanted))
         index = RunIndex.of(data, offsets, np.minimum(copies.to_numpy()[wanted], 2))
-        lengths = index.matching_statistics()
-        long = np.flatnonzero(lengths >= window)
-        # A match that ends where the one before it does is only that one's tail.
-        long = long[arrays.run_starts(long + lengths[long])]
-        owners = np.searchsorted(offsets, long, "right") - 1
-        starts = long - offsets[owners]
-        owners, starts, ends = arrays.merge_spans_by_owner(owners, starts, starts + lengths[long])
+        starts, ends = window.spans(data)
+        long = np.flatnonzero(index.matching_statistics()[starts] >= ends - starts)
+        owners = np.searchsorted(offsets, starts[long], "right") - 1
+        starts, ends = starts[long] - offsets[owners], ends[long] - offsets[owners]
+        owners, starts, ends = arrays.merge_spans_by_owner(owners, starts, ends)
         yield [keys.take(wanted[owners]), starts, ends]
 
 
@@ -107,13 +107,13 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [batch["owner"].take(owners), starts, ends]
 
 
-def _searched(different: DataFrame, window: int) -> DataFrame:
+def _searched(different: DataFrame, window: Window) -> DataFrame:
     dealt = different.repartition("anchor").sortWithinPartitions("anchor")
     columns = dealt.select("piece", "anchor", "copies", "key")
     return map_batches(columns, partial(_long_matches, window), _MATCHES)
 
 
-def _covered(pieces: DataFrame, window: int, gram: int, keep: Keep) -> DataFrame:
+def _covered(pieces: DataFrame, window: Window, gram: Window, keep: Keep) -> DataFrame:
     """Per ``owner`` of the pieces, a document or a longer piece, the ``spans`` of its repeats."""
     pieces = keep(salted(pieces.withColumn("digest", F.unhex(F.sha2("piece", 256))), "owner"))
     counted = summarize(
@@ -127,7 +127,7 @@ def _covered(pieces: DataFrame, window: int, gram: int, keep: Keep) -> DataFrame
     else:
         calm = join_summary(different, crowded, ["anchor"], "left_anti", few=True)
         crowd = join_summary(different, crowded, ["anchor"], "left_semi", few=True)
-        gram = window - (window - gram) // _SPLIT_FACTOR
+        gram = window.longer_gram(gram)
         cut = partial(_cut_finer, window, gram)
         finer = map_chunks(crowd.select("piece", "key", "copies"), cut, _PIECES.format(_PIECE_KEY))
         in_crowd = map_batches(_covered(finer, window, gram, keep), _merged, _MATCHES)
@@ -138,17 +138,27 @@ def _covered(pieces: DataFrame, window: int, gram: int, keep: Keep) -> DataFrame
     return found.groupBy("owner").agg(F.collect_set(span).alias("spans"))
 
 
-def _repeated_spans(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: Window, keep: Keep) -> DataFrame:
     """Per ``doc``, the ``spans`` of bytes that repeats cover."""
-    gram, twice = max(1, int(window * _ANCHOR_SHARE)), F.count("*") > 1
-    suspects = anchors.with_shared_stretches(texts, arrays.flat_bytes, window, gram, twice, keep)
-    pieces = map_chunks(suspects, partial(_cut_documents, window), _PIECES.format(KEY_TYPE))
+    gram, twice = window.first_gram(), F.count("*") > 1
+    suspects = anchors.with_shared_stretches(texts, partial(window.pieces, gram), twice, keep)
+    pieces = map_chunks(suspects, _cut_documents, _PIECES.format(KEY_TYPE))
     return _covered(pieces, window, gram, keep).withColumnRenamed("owner", "doc")
 
 
-def _cut(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> list:
+def _cut(whole_words: bool, whole_characters: bool, texts: pa.Array, spans: pa.Array) -> list:
     data, offsets = arrays.flat_bytes(texts)
-    owners, starts, ends = arrays.flat_records(spans)
+    owners, starts, ends = arrays.merge_spans_by_owner(*arrays.flat_records(spans))
+    if whole_words:
+        worded = in_words(data)
+        is_break = np.ones(len(data) + 1, bool)
+        is_break[1:-1] = ~(worded[1:] & worded[:-1])
+        is_break[offsets] = True
+        breaks, origins = np.flatnonzero(is_break), offsets[owners]
+        before = breaks[np.searchsorted(breaks, origins + starts, "right") - 1] - origins
+        after = breaks[np.searchsorted(breaks, origins + ends)] - origins
+        starts = np.where(starts - before <= MAX_STUMP_BYTES, before, starts)
+        ends = np.where(after - ends <= MAX_STUMP_BYTES, after, ends)
     if whole_characters:
         continues = np.append(data & 0xC0 == 0x80, False)
         continues[offsets] = False
@@ -165,7 +175,7 @@ def _cut(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> list:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 400, whole_characters: bool = False
+    docs: DataFrame, window: int = 400, whole_characters: bool = False, words: int | None = None
 ) -> DataFrame:
     """Remove each UTF-8 byte inside ``window`` bytes that also start anywhere else.
 
@@ -174,13 +184,19 @@ def remove_repeated_bytes(
     those names. With ``whole_characters``, a character that loses a byte goes altogether, so that
     ``kept_bytes`` can be cast to a string.
 
+    With ``words``, a repeat of that many words goes too, however few bytes it has. A cut inside a
+    word then takes the rest of the word along, if that is at most ``MAX_STUMP_BYTES`` long.
+
     Every row gives one row. A null text counts as empty, and a text shorter than the window stays
     whole. Ids play no part, so they may be null, and a repeated row is a copy like any other.
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"A window has 1 to {MAX_WINDOW} bytes")
+    if words is not None and words < 3:
+        raise ValueError("A window has at least 3 words")
     with workspace(docs.sparkSession, "run-index") as keep:
-        spans = stored(_repeated_spans(keyed_texts(docs), window, keep), "repeated-bytes")
+        spans = _repeated_spans(keyed_texts(docs), Window(window, words), keep)
+        spans = stored(spans, "repeated-bytes")
     marked = boxed(docs, doc=row_key("doc_id", "text")).join(spans.hint("merge"), "doc", "left")
-    cut = computed(partial(_cut, whole_characters), ["row.text", "spans"], _RESULT)
+    cut = computed(partial(_cut, bool(words), whole_characters), ["row.text", "spans"], _RESULT)
     return unboxed(marked.select("row", cut))

@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repairlens.llm import arrays
-from repairlens.llm.anchors import with_shared_stretches
+from repairlens.llm import anchors, arrays
 from repairlens.llm.arrays import Words
 from repairlens.llm.rows import (
     KEY_TYPE,
@@ -50,6 +49,10 @@ def _word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.offsets
 
 
+def _stretches(window: int, texts: pa.Array) -> anchors.Stretches:
+    return anchors.stretches(*_word_symbols(texts), window, max(1, int(window * _ANCHOR_SHARE)))
+
+
 def _walks(window: int, texts: pa.Array, keys: pa.Array, stretches: pa.Array) -> list:
     """Each unbroken run of edges that may be repeats, as its words joined by single spaces."""
     words = Words.of(texts)
@@ -111,9 +114,10 @@ def _compacted(walks: DataFrame, window: int, keep: Keep) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
     """Per ``doc``, the ``spans`` of words whose path also occurs in an earlier document."""
-    gram = max(1, int(window * _ANCHOR_SHARE))
     in_two_documents = F.min("doc.id") < F.max("doc.id")
-    suspects = with_shared_stretches(texts, _word_symbols, window, gram, in_two_documents, keep)
+    suspects = anchors.with_shared_stretches(
+        texts, partial(_stretches, window), in_two_documents, keep
+    )
     ddl = f"words binary, doc {KEY_TYPE}, first int"
     walks = map_chunks(suspects, partial(_walks, window), ddl)
     walks = keep(salted(walks.withColumn("walk", F.monotonically_increasing_id()), "walk"))

@@ -46,6 +46,34 @@ def without_repeated_words(rows, length):
         yield doc_id, len(words), len(gone), kept
 
 
+def shortest_long_strings(data, n_bytes, n_words):
+    """The spans with that many bytes or words which fall short if they lose either end."""
+
+    def is_long(start, end):
+        return end - start >= n_bytes or len(data[start:end].split()) >= n_words
+
+    end = 0
+    for start in range(len(data)):
+        while end < len(data) and not is_long(start, end):
+            end += 1
+        if is_long(start, end) and not is_long(start + 1, end):
+            yield start, end
+
+
+def without_long_repeats(rows, n_bytes, n_words):
+    """doc_id and the bytes outside repeated windows and the stumps of words beside them."""
+    texts = [(text or "").encode() for _, text in rows]
+    spans = [list(shortest_long_strings(data, n_bytes, n_words)) for data in texts]
+    counts = Counter(data[a:b] for data, own in zip(texts, spans) for a, b in own)
+    for (doc_id, _), data, own in zip(rows, texts, spans):
+        gone = {at for a, b in own if counts[data[a:b]] > 1 for at in range(a, b)}
+        for word in re.finditer(rb"\S+", data):
+            if hit := sorted(gone.intersection(range(*word.span()))):
+                stumps = range(word.start(), hit[0]), range(hit[-1] + 1, word.end())
+                gone.update(at for stump in stumps if len(stump) <= 32 for at in stump)
+        yield doc_id, bytes(byte for at, byte in enumerate(data) if at not in gone)
+
+
 def without_repeated_bytes(rows, length):
     """doc_id, n_bytes, n_removed, n_spans and the kept bytes."""
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]

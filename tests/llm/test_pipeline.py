@@ -46,6 +46,16 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     assert left == [(n, text, len(text), "KEPT", "leaks") for n, text in expected.items()]
 
 
+def test_a_passage_of_over_fifty_words_is_cut_however_short_they_are(spark):
+    passages = prose("long enough", 51), " ".join(prose(1, 20).replace(" ", "")[:51]), prose(2, 50)
+    assert all(len(passage) < 400 for passage in passages)
+    texts = [f"from{n} {passages[n // 2]} {n}to" for n in range(6)]
+    docs = frame(spark, list(enumerate(texts)), "doc_id bigint, text string")
+    expected = [f"from{n}  {n}to" for n in range(4)] + texts[4:]
+    cut = corpus_pipeline.cut_repeated_strings(spark, docs, "")
+    assert sorted(tuples(cut)) == list(enumerate(expected))
+
+
 @pytest.mark.parametrize(("texts", "packed"), [(TEXTS, [*range(30), 34, 35]), ({}, [])])
 def test_a_whole_run_packs_what_is_left_and_keeps_only_its_ids(spark, tmp_path, texts, packed):
     ship_package(spark)

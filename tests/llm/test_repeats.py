@@ -17,6 +17,7 @@ from repairlens.llm.arrays import flat_bytes
 from repairlens.llm.repeated_bytes import remove_repeated_bytes
 from repairlens.llm.repeated_words import remove_repeated_words
 from repairlens.llm.run_index import RunIndex
+from repairlens.llm.windows import Window
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import bag, tuples
@@ -83,6 +84,48 @@ def test_whole_characters_leave_valid_text(spark):
     assert sorted(tuples(cut.select("kept_bytes"))) == [(b"11",), (b"22",)]
 
 
+def assert_either_limit_matches(spark, rows, window, words):
+    cut = remove_repeated_bytes(documents(spark, rows), window, words=words)
+    expected = brute_force.without_long_repeats(rows, window, words)
+    assert bag(cut.select("doc_id", "kept_bytes")) == Counter(expected)
+
+
+def test_a_repeat_goes_by_its_bytes_or_by_its_words(spark):
+    loops = [(70, "q " * 8), (71, "r " * 9), (72, "s t\n" * 400), (73, " " * 50)]
+    unspaced = [(74, "漢" * 3 + "0123456789" * 4 + prose(74, 12).replace(" ", ""))]
+    rows = tangled(4, ["a ", "b\n", "é", "ab"], 70, 90) + loops + unspaced
+    assert_either_limit_matches(spark, rows + ODD_ROWS, 24, 8)
+
+
+def test_a_short_passage_among_many_neighbours_is_split_without_losing_a_match(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "GROUP_BYTES", 1_500)
+    sides = [text for _, text in tangled(5, "ab ", 121, 40)]
+    rows = [(n, f"{sides[n]} {prose('stock', 48)} {sides[n + 1]}") for n in range(120)]
+    assert_either_limit_matches(spark, rows, 400, 51)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text("ab \né", max_size=60), min_size=1), st.integers(1, 20), st.integers(3, 9))
+def test_each_window_is_in_one_piece_and_equal_windows_meet(texts, n_bytes, n_words):
+    window, encoded = Window(n_bytes, n_words), [text.encode() for text in texts]
+    expected = [
+        (owner, start, end)
+        for owner, data in enumerate(encoded)
+        for start, end in brute_force.shortest_long_strings(data, n_bytes, n_words)
+    ]
+    for gram in (window.first_gram(), window):
+        pieces, found, anchors_of = list(zip(*window.pieces(gram, pa.array(texts)))), [], {}
+        for owner, first, length, anchor in pieces:
+            piece = encoded[owner][first : first + length]
+            for start, end in brute_force.shortest_long_strings(piece, n_bytes, n_words):
+                found.append((owner, first + start, first + end))
+                anchors_of.setdefault(piece[start:end], []).append(anchor)
+        assert found == expected
+        n_pieces = Counter(anchor for *_, anchor in pieces)
+        for anchor, *others in anchors_of.values():
+            assert not others or (set(others) == {anchor} and n_pieces[anchor] > 1)
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_words, remove_repeated_bytes])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents(spark, [])).isEmpty()
