@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repairlens.checks.framework import evidence
 from repairlens.history.lookups import first_milestones, latest_events
-from repairlens.operators.joins import totals_by_key
+from repairlens.operators.joins import sifted, totals_by_key
 from repairlens.schemas import RECORD_KEY, STEP_KEY, UNIT_KEY
 from repairlens.sources.feeds import Feeds
 
@@ -50,12 +50,20 @@ def receipts(feeds: Feeds) -> DataFrame:
     return first_milestones(feeds.logistics, {"received_at": feeds.rules.received})
 
 
-@evidence(STEP_KEY)
-def step_entries(feeds: Feeds) -> DataFrame:
-    """``has_entries`` for every step with parameters, and when the last one was entered."""
+def _entry_totals(entries: DataFrame) -> DataFrame:
     return totals_by_key(
-        feeds.entries,
+        entries,
         STEP_KEY,
         F.max("datetime_script").alias("max_parameter_entry_datetime"),
         F.lit(True).alias("has_entries"),
     )
+
+
+def _entries_of(feeds: Feeds, steps: DataFrame) -> DataFrame:
+    return _entry_totals(sifted(feeds.entries, steps, STEP_KEY)[0])
+
+
+@evidence(STEP_KEY, summarize_for=_entries_of)
+def step_entries(feeds: Feeds) -> DataFrame:
+    """``has_entries`` for every step with parameters, and when the last one was entered."""
+    return _entry_totals(feeds.entries)

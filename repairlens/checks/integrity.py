@@ -14,6 +14,8 @@ from repairlens.sources.extracts import STEP_TABLES, TIMED_TABLES, Extracts, row
 from repairlens.sources.feeds import Feeds
 
 _COMPARED_DAYS_BACK = (7, 14, 21, 28)
+# One key in so many is searched for repeats before all the others are.
+_FIRST_SEARCH = 16
 
 
 def steps_sharing_a_key(extracts: Extracts) -> DataFrame:
@@ -24,8 +26,13 @@ def steps_sharing_a_key(extracts: Extracts) -> DataFrame:
 
 
 def has_critical_error(feeds: Feeds) -> bool:
-    """Whether any steps share a key, found without fetching the steps themselves."""
-    return not feeds.steps.groupBy(*STEP_ROW_KEY).count().where(F.col("count") > 1).isEmpty()
+    """Whether any steps share a key, found without fetching the steps themselves.
+
+    One repeat settles it, so the keys are searched in two parts, the small one first.
+    """
+    is_first = F.xxhash64(*STEP_ROW_KEY) % _FIRST_SEARCH == 0
+    parts = (feeds.steps.where(part).groupBy(*STEP_ROW_KEY) for part in (is_first, ~is_first))
+    return any(not part.count().where(F.col("count") > 1).isEmpty() for part in parts)
 
 
 def units_without_current_step(feeds: Feeds) -> DataFrame:

@@ -40,7 +40,7 @@ def check_unknown_operation(rules: Rules) -> Column:
     return F.isnull("opn_map")
 
 
-@check("RMA not found in Portal", STEPS, needs=(evidence.portal_units,))
+@check("RMA not found in Portal", STEPS, needs=(evidence.portal_units,), by_key=True)
 def check_rma_portal_match(rules: Rules) -> Column:
     """No portal unit in scope has the step's serial and RMA number."""
     return F.isnull("in_portal")
@@ -80,7 +80,7 @@ def check_late_parameters(rules: Rules) -> Column:
     return F.isnotnull("serial_number") & is_late
 
 
-@check("Oracle shipped units still in WIP", STEPS, needs=(evidence.portal_units,))
+@check("Oracle shipped units still in WIP", STEPS, needs=(evidence.portal_units,), by_key=True)
 def check_shipped_in_wip(rules: Rules) -> Column:
     """The portal has shipped the unit, so its steps should have left the shop floor's extract."""
     return F.isnotnull("shipped_at")

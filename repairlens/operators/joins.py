@@ -8,16 +8,20 @@ partition is left to adaptive execution, which can split the left side of all th
 right side only of an inner one. So a right side is either reduced to few rows per key beforehand or
 joined as an inner join.
 
-A side is broadcast only if it was measured here or is below the session's size threshold.
+A side is broadcast only if it was measured here or is below the session's size threshold. Some
+joins broadcast a Bloom filter of bounded size, and shuffle only the rows that it leaves in doubt.
 """
 
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.functions.keys import row_text
+from repairlens.functions.predicates import holds
+from repairlens.operators.bloom import POSSIBLE, with_possible_tags
 from repairlens.operators.frames import input_bytes, stack
 from repairlens.operators.skew import SLOT, Hot, Keys, hot_keys, is_hot, with_every_slot, with_slot
 from repairlens.storage.scratch import materialize
@@ -79,10 +83,37 @@ def lookup_totals(rows: DataFrame, totals: DataFrame, keys: Keys, hot: Hot) -> D
     same_types = rows.select(*keys).dtypes == totals.select(*keys).dtypes
     if hot or not same_types or not set(TOTALS_KEY) <= set(totals.columns):
         return lookup(rows, totals.drop(*TOTALS_KEY), keys, hot)
-    keyed = rows.select("*", *_totals_key(keys))
+    keyed = rows if set(TOTALS_KEY) <= set(rows.columns) else rows.select("*", *_totals_key(keys))
     return keyed.join(totals.drop(*keys), list(TOTALS_KEY), "left").drop(*TOTALS_KEY)
 
 
+def with_flags(
+    rows: DataFrame, totals: DataFrame, keys: Keys, hot: Hot, flags: Mapping[str, Column]
+) -> DataFrame:
+    """Add whether each of up to four conditions holds for the ``totals`` of the row's key.
+
+    Only the distinct keys are joined, and a Bloom filter takes their outcomes back to the rows. A
+    key's true outcome is always among the possible ones, so a single possibility is certain. The
+    few other rows are joined in full. The rows are scanned three times, so pass stored ones.
+    """
+    outcomes = range(2 ** len(flags))
+    outcome = sum(holds(flag).cast("int") * 2**place for place, flag in enumerate(flags.values()))
+    judged = lookup_totals(totals_by_key(rows, keys, F.lit(True).alias("_seen")), totals, keys, ())
+    digest, possible = F.xxhash64(*keys), F.col(POSSIBLE)
+    marked = with_possible_tags(rows, digest, judged.select(digest, outcome), len(outcomes))
+    is_certain = F.bit_count(possible) == 1
+    read_off = {
+        name: possible.bitwiseAND(sum(2**each for each in outcomes if each & 2**place)) != 0
+        for place, name in enumerate(flags)
+    }
+    doubtful = lookup_totals(marked.where(~is_certain), totals, keys, hot)
+    parts = [
+        marked.where(is_certain).withColumns(read_off),
+        doubtful.withColumns({name: holds(flag) for name, flag in flags.items()}),
+    ]
+    return stack(part.select(*rows.columns, *flags) for part in parts)
+
+
 def matched(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
     """One row for each row and partner in ``other``, with the columns of both."""
     return _join(rows, other, keys, hot, "inner")
@@ -98,6 +129,14 @@ def without_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ())
     return _join(rows, other.select(*keys).distinct(), keys, hot, "left_anti")
 
 
+def sifted(rows: DataFrame, other: DataFrame, keys: Keys) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner in ``other``, and those that certainly have none."""
+    members = other.select(F.xxhash64(*_typed_like(rows, other, keys)), F.lit(0))
+    marked = with_possible_tags(rows, F.xxhash64(*keys), members)
+    may_match = F.col(POSSIBLE) != 0
+    return marked.where(may_match).drop(POSSIBLE), marked.where(~may_match).drop(POSSIBLE)
+
+
 def lookup_all(rows: DataFrame, table: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
     """The result of :func:`lookup`, for a table in which one key may have very many rows.
 

@@ -24,6 +24,11 @@ Keys = Sequence[str]
 Hot = Sequence[int]
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are large enough for a further scan to pay off."""
+    return input_bytes(rows) >= MIN_INPUT_BYTES
+
+
 def _frequent(sample: DataFrame, *groups: str) -> DataFrame:
     return sample.groupBy(*groups).count().where(F.col("count") >= HOT_ROWS * SAMPLE_SHARE)
 
@@ -36,7 +41,7 @@ def hot_keys(
     They are sampled now, so the rows should be cheap to read. If the key comes from a join, pass
     that as ``through``, and only the sample is joined.
     """
-    if input_bytes(rows) < MIN_INPUT_BYTES:
+    if not is_large(rows):
         return []
     sample = through(rows.sample(SAMPLE_SHARE, seed=0)).select(F.xxhash64(*keys).alias("digest"))
     hottest_first = _frequent(sample, "digest").orderBy(F.desc("count"))
@@ -46,7 +51,7 @@ def hot_keys(
 def hot_keys_of_each(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[Keys, list[int]]:
     """:func:`hot_keys` for several keys, from one scan."""
     found = {key: [] for key in keys}
-    if input_bytes(rows) >= MIN_INPUT_BYTES:
+    if is_large(rows):
         digests = F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("key", "digest")
         frequent = _frequent(rows.sample(SAMPLE_SHARE, seed=0).select(digests), "key", "digest")
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count")))

@@ -81,7 +81,7 @@ def ready_for_checks(
         return rows
 
     tables = concurrently(spark, [partial(load, name) for name in EXTRACTS])
-    return feeds.replacing(**dict(zip(EXTRACTS, tables)))
+    return feeds.replacing(**dict(zip(EXTRACTS, tables))).with_units_stored(f"{scratch}/units")
 
 
 def _count(findings: Findings, suite: Suite) -> dict[str, int]:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from repairlens.functions.keys import clean_serial, rma_number_of
 from repairlens.functions.predicates import differs
 from repairlens.operators.joins import lookup, lookup_all, with_dimension
-from repairlens.operators.skew import Hot, Keys, hot_keys, hot_keys_of_each
+from repairlens.operators.skew import Hot, Keys, hot_keys, hot_keys_of_each, is_large
 from repairlens.rules import Rules
 from repairlens.schemas import RECORD_KEY, STEP, STEP_KEY, UNIT, UNIT_KEY
 from repairlens.settings import configured
 from repairlens.sources.csv_files import CsvOptions
 from repairlens.sources.extracts import Extracts, row_time
+from repairlens.storage.scratch import stage
 
 _SERIAL_KEY = ("serial_detail_id",)
 # The keys that the feeds are joined on.
@@ -70,6 +71,23 @@ class Feeds:
         """The feeds with some raw tables exchanged."""
         return replace(self, extracts=self.extracts.replacing(**tables))
 
+    def with_units_stored(self, path: str) -> Feeds:
+        """The feeds with the portal units, which several checks need, joined once and stored.
+
+        Small feeds stay as they are. Feeds derived from the result join the units anew.
+        """
+        if not is_large(self.steps):
+            return self
+        return self.with_units(stage(self.units, path))
+
+    def with_units(self, units: DataFrame) -> Feeds:
+        """The feeds, reading their portal units from a copy of them."""
+        # Grouped by id, the distinct units are already where the joins on that id need them.
+        records = units.groupBy(*RECORD_KEY).agg(F.collect_set(F.struct(*UNIT_KEY)).alias("keys"))
+        feeds, distinct = replace(self), records.select(*RECORD_KEY, F.inline("keys"))
+        vars(feeds).update(units=units, distinct_units=distinct)
+        return feeds
+
     def hot(self, view: DataFrame, keys: Keys) -> Hot:
         """The hot values of a key in one of these views. One scan serves all its join keys."""
         keys, known = tuple(keys), self._samples.setdefault(view, {})
