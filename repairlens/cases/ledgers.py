@@ -6,10 +6,12 @@ A dated ledger holds everything ever found, each case with the date on which it
 
 import logging
 from collections.abc import Callable
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, suppress
 from dataclasses import dataclass
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +25,7 @@ from repairlens.operators.joins import narrowed_to
 from repairlens.schemas import DATED_CASE
 from repairlens.sources.csv_files import read_csv, write_csv
 from repairlens.storage import files, versions
-from repairlens.storage.scratch import stage, temporary_folder
+from repairlens.storage.scratch import stage, temporary_folder, write_compact
 from repairlens.storage.tables import BatchTable, read_parquet
 
 log = logging.getLogger(__name__)
@@ -50,10 +52,17 @@ def read_cases(spark: SparkSession, path: str, grain: str) -> DataFrame:
     return read_case_file(spark, path, GRAINS[grain])
 
 
-def write_typed_copy(findings: Findings, path: str) -> None:
-    """Add a copy to a snapshot that spares the next run parsing its CSV."""
+def add_typed_copy(findings: Findings, staged: str, path: str) -> None:
+    """Add a copy to a snapshot that spares the next run parsing its CSV.
+
+    ``staged`` is the run's own scratch folder with the findings by grain. It becomes the copy if
+    the file system can move it there, so the findings must not be read afterwards.
+    """
+    with suppress(OSError, IllegalArgumentException, Py4JJavaError):
+        files.move(findings.steps.sparkSession, staged, f"{path}/{_TYPED_COPY}")
+        return
     for grain, rows in zip(GRAINS, findings):
-        conform(rows, GRAINS[grain]).write.parquet(f"{path}/{_TYPED_COPY}/{grain}")
+        write_compact(conform(rows, GRAINS[grain]), f"{path}/{_TYPED_COPY}/{grain}")
 
 
 def write_findings(

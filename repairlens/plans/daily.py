@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repairlens.cases.compare import case_turnover, new_cases
 from repairlens.cases.findings import Findings
-from repairlens.cases.ledgers import DatedLedger, SnapshotLedger, write_findings, write_typed_copy
+from repairlens.cases.ledgers import DatedLedger, SnapshotLedger, add_typed_copy, write_findings
 from repairlens.checks.integrity import has_critical_error
 from repairlens.checks.suite import Suite
 from repairlens.functions.predicates import holds
@@ -142,8 +142,8 @@ def run_daily(
         steps, rmas, critical_error, known = concurrently(
             spark,
             [
-                lambda: stage(suite.step_findings(feeds), f"{scratch}/step_findings"),
-                lambda: stage(suite.rma_findings(feeds), f"{scratch}/rma_findings"),
+                lambda: stage(suite.step_findings(feeds), f"{scratch}/findings/steps"),
+                lambda: stage(suite.rma_findings(feeds), f"{scratch}/findings/rmas"),
                 lambda: has_critical_error(feeds),
                 lambda: _known_before(spark, output_dir, run_date, growing_ledger),
             ],
@@ -166,9 +166,9 @@ def run_daily(
                     lambda: write_reports(findings, suite, reports_path),
                     lambda: write_findings(unknown, cases_path),
                     lambda: write_findings(findings, ledger_path, ledger_written),
-                    lambda: write_typed_copy(findings, ledger_path),
                 ],
             )
+            add_typed_copy(findings, f"{scratch}/findings", ledger_path)
         if growing_ledger:
             dated_ledger_of(spark, output_dir).append(output.new_cases().steps, run_date)
     progress("Published the reports, the new cases and the ledgers")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from repairlens.functions.parsing import ISO, missing_to_null, parse_as, parse_timestamp_with
-from repairlens.operators.frames import computed_once, require_columns
+from repairlens.operators.frames import computed_once, input_bytes, require_columns
 from repairlens.settings import configured
 from repairlens.sources.large_csv import data_records
 from repairlens.storage import files, versions
@@ -21,6 +21,8 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Spark reads an empty field as its null token and a quoted empty field as empty text, then turns
 # the token into null. With a token that no file holds, null and empty text stay apart.
 _NULL_TOKEN = uuid.uuid4().hex
+# As CSV, rows take five to ten times the room that they take as Parquet.
+MAX_PLAIN_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -54,11 +56,12 @@ class CsvOptions:
 class CsvOutput:
     """How a session writes its reports, cases and ledgers.
 
-    ``compression``: a codec such as ``gzip``. Readers go by a file's extension, so it can be
+    ``compression``: ``none``, a codec such as ``gzip``, or ``auto``, which is gzip for rows made
+    from more than ``MAX_PLAIN_BYTES`` of files. Readers go by a file's extension, so it can be
     changed between runs.
     """
 
-    compression: str = "none"
+    compression: str = "auto"
 
 
 def _reader_options(options: CsvOptions) -> dict[str, object]:
@@ -143,11 +146,18 @@ def stream_csv(
     return _bound(texts, path, schema, options, aliases or {})
 
 
+def _codec(rows: DataFrame) -> str:
+    codec = configured(rows.sparkSession, CsvOutput).compression
+    if codec != "auto":
+        return codec
+    return "gzip" if input_bytes(rows) > MAX_PLAIN_BYTES else "none"
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV parts from which :func:`read_csv` gets back every value."""
     rows.write.partitionBy(*partition_by).options(
         **_DIALECT,
-        compression=configured(rows.sparkSession, CsvOutput).compression,
+        compression=_codec(rows),
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

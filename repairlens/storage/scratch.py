@@ -56,7 +56,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def write_compact(rows: DataFrame, path: str) -> None:
+    """Write a new Parquet table with delta encodings, which suit ids and times, and Zstandard."""
+    rows.write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
+
+
 def stage(rows: DataFrame, path: str) -> DataFrame:
     """Compute rows once, now, into a Parquet table that later scans can prune and filter."""
-    rows.write.parquet(path)
+    write_compact(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
