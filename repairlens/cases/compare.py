@@ -13,13 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repairlens.operators.frames import constant_table, record, rows_of, stack
-from repairlens.operators.joins import without_match
-from repairlens.operators.skew import Hot, hot_keys
+from repairlens.functions.keys import row_key
+from repairlens.operators.frames import conform, constant_table, record, rows_of, stack
+from repairlens.operators.joins import without_match, without_usual_match
+from repairlens.operators.skew import Hot, hot_keys, is_large
 from repairlens.schemas import LABEL
 
 log = logging.getLogger(__name__)
 
+# With 128 bits, the chance that any two of a billion cases share a key is below one in 10**20.
+_CASE_KEY_BYTES = 16
+
 
 class Guard(StrEnum):
     """What decided the result of :func:`guarded_new_cases`."""
@@ -43,8 +47,15 @@ def new_cases(
     """All copies of the findings that equal no known case, leaving the ``ignore`` columns aside.
 
     Unless the ``hot`` cases are given, the findings are sampled for them, so pass stored rows.
+    Two large tables are then compared by the first 128 bits of their rows' SHA-256 case keys.
     """
-    case = findings.drop(*ignore).columns
+    cases = findings.drop(*ignore)
+    case = cases.columns
+    if hot is None and is_large(findings) and is_large(known):
+        key = F.unhex(F.substring(row_key(case), 1, 2 * _CASE_KEY_BYTES)).alias("_case")
+        keyed, known_keys = findings.select("*", key), conform(known, cases.schema).select(key)
+        unknown = without_usual_match(keyed, known_keys, ["_case"], hot_keys(keyed, ["_case"]))
+        return unknown.drop("_case")
     return without_match(findings, known, case, hot_keys(findings, case) if hot is None else hot)
 
 

@@ -23,7 +23,16 @@ from repairlens.functions.keys import row_text
 from repairlens.functions.predicates import holds
 from repairlens.operators.bloom import POSSIBLE, with_possible_tags
 from repairlens.operators.frames import input_bytes, stack
-from repairlens.operators.skew import SLOT, Hot, Keys, hot_keys, is_hot, with_every_slot, with_slot
+from repairlens.operators.skew import (
+    SLOT,
+    Hot,
+    Keys,
+    hot_keys,
+    is_hot,
+    is_large,
+    with_every_slot,
+    with_slot,
+)
 from repairlens.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 4 * 2**20
@@ -137,6 +146,23 @@ def sifted(rows: DataFrame, other: DataFrame, keys: Keys) -> tuple[DataFrame, Da
     return marked.where(may_match).drop(POSSIBLE), marked.where(~may_match).drop(POSSIBLE)
 
 
+def with_rare_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
+    """:func:`with_match` where few rows have a partner. Hardly any others are shuffled."""
+    return with_match(sifted(rows, other, keys)[0] if is_large(rows) else rows, other, keys, hot)
+
+
+def without_usual_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
+    """:func:`without_match` for stored rows that mostly have a partner. Only their keys move."""
+    if not is_large(rows):
+        return without_match(rows, other, keys, hot)
+    sides = rows.select(*keys, F.lit(False).alias("_is_partner")).union(
+        other.select(*_typed_like(rows, other, keys), F.lit(True))
+    )
+    per_key = sides.groupBy(*keys).agg(F.bool_or("_is_partner").alias("_has_partner"))
+    unmatched = materialize(per_key.where(~F.col("_has_partner")).select(*keys))
+    return with_rare_match(rows, unmatched, keys, hot)
+
+
 def lookup_all(rows: DataFrame, table: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
     """The result of :func:`lookup`, for a table in which one key may have very many rows.
 

@@ -13,6 +13,7 @@ from repairlens.operators.joins import MAX_BROADCAST_BYTES, with_dimension, with
 from repairlens.operators.latest import latest_per_key
 from repairlens.operators.skew import hot_keys
 from repairlens.storage import versions
+from repairlens.storage.scratch import write_compact
 
 _FOLDED = "-folded"
 
@@ -44,7 +45,7 @@ class BatchTable:
             self._merge(batch_id - size, size)
             size *= self.fan_in
         with versions.publish(self.spark, self._place(batch_id, 1)) as path:
-            conform(rows, self.schema).write.parquet(path)
+            write_compact(conform(rows, self.schema), path)
 
     def next_id(self) -> int:
         """The number of batches, found by bisection and without listing them."""

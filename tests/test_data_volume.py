@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repairlens import Feeds, Suite
+from repairlens.cases.compare import new_cases
 from repairlens.cases.findings import GRAINS, Findings
 from repairlens.cases.ledgers import SnapshotLedger, add_typed_copy
 from repairlens.checks import integrity
@@ -103,3 +104,11 @@ def test_staged_findings_become_the_typed_copy_or_are_copied(
         add_typed_copy(findings, str(staged) if is_movable else "elsewhere:/staged", path)
     assert staged.exists() != is_movable
     assert bag(ledger.load(prefer_typed=True).combined()) == expected
+
+
+def test_known_cases_are_subtracted_without_shuffling_their_rows(spark, large, shuffled):
+    old = [(None, "x"), ("a", "bc"), ("", None), *((str(n), "late") for n in range(100))]
+    new = [("x", None), ("ab", "c"), (None, None), ("null", "x")]
+    findings, known = (frame(spark, rows * 2, "a string, b string") for rows in (old + new, old))
+    assert bag(new_cases(findings, known)) == dict.fromkeys(new, 2)
+    assert [rows.count() for rows in shuffled] == [2 * len(new)]
