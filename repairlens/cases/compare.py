@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # With 128 bits, the chance that any two of a billion cases share a key is below one in 10**20.
 _CASE_KEY_BYTES = 16
+# Each run in a comparison adds a counter to every case.
+_RUNS_AT_ONCE = 8
 
 
 class Guard(StrEnum):
@@ -159,22 +161,31 @@ def change_impact(before: DataFrame, after: DataFrame, labels: Sequence[str]) ->
     return _turnover(_count_sides(before, after, after.columns), expected)
 
 
+def _count_runs(previous: DataFrame, runs: Mapping[date, DataFrame]) -> DataFrame:
+    """Per case and run, its number of rows in the run ``before`` and, as ``after``, in that run."""
+    sides = [previous, *runs.values()]
+    tagged = stack(rows.withColumn("_run", F.lit(at)) for at, rows in enumerate(sides))
+    counts = [F.count_if(F.col("_run") == at).alias(f"_rows_{at}") for at in range(len(sides))]
+    pairs = rows_of(
+        record(run_date=day, before=F.col(f"_rows_{at}"), after=F.col(f"_rows_{at + 1}"))
+        for at, day in enumerate(runs)
+    )
+    return tagged.groupBy(*previous.columns).agg(*counts).select(LABEL, pairs)
+
+
 def case_turnover(runs: Mapping[date, DataFrame], labels: Sequence[str]) -> DataFrame:
     """Per run and label, the rows found, and those new or cleared since the run before.
 
-    Each run is read once and counted twice, as itself and as the next run's predecessor, so all
-    comparisons share one shuffle.
+    Consecutive runs are compared in one shuffle, to which each sends its cases once.
     """
     dates = sorted(runs)
     first_run = runs[dates[0]]
-    tagged = []
-    for index, run_date in enumerate(dates):
-        roles = [record(run_date=day, is_own=day == run_date) for day in dates[index : index + 2]]
-        tagged.append(runs[run_date].select("*", rows_of(roles)))
-    cases = (
-        stack(tagged)
-        .groupBy("run_date", *first_run.columns)
-        .agg(F.count_if(~F.col("is_own")).alias("before"), F.count_if("is_own").alias("after"))
+    cases = stack(
+        _count_runs(
+            runs[dates[start - 1]] if start else first_run.limit(0),
+            {day: runs[day] for day in dates[start : start + _RUNS_AT_ONCE]},
+        )
+        for start in range(0, len(dates), _RUNS_AT_ONCE)
     )
     grid = constant_table(first_run.sparkSession, [{"run_date": day} for day in dates]).withColumn(
         LABEL, F.explode(F.lit(list(labels)))

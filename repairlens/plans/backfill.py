@@ -11,6 +11,7 @@ from repairlens.cases.ledgers import SnapshotLedger
 from repairlens.checks.suite import Suite
 from repairlens.session import concurrently
 from repairlens.sources.feeds import Feeds
+from repairlens.storage.scratch import stage, temporary_folder
 
 
 def backfill(
@@ -28,9 +29,13 @@ def backfill(
     if not dates:
         raise ValueError("A backfill needs at least one run date")
 
-    def replay(run_date: date) -> DataFrame:
-        ledger.save(suite.findings(feeds.as_of(datetime.combine(run_date, cutoff_time))), run_date)
+    def replay(run_date: date, units: DataFrame) -> DataFrame:
+        past = feeds.as_of(datetime.combine(run_date, cutoff_time)).with_units(units)
+        ledger.save(suite.findings(past), run_date)
         return ledger.load(up_to=run_date).combined()
 
-    snapshots = concurrently(ledger.spark, [partial(replay, run_date) for run_date in dates])
+    with temporary_folder(ledger.spark, "backfill-units") as scratch:
+        # Portal units have no time, so they are the same at every cut-off.
+        units = stage(feeds.units, scratch)
+        snapshots = concurrently(ledger.spark, [partial(replay, day, units) for day in dates])
     return case_turnover(dict(zip(dates, snapshots)), suite.labels)

@@ -1,10 +1,13 @@
 """Large inputs take paths that shuffle and write less, and that give the same rows."""
 
+import re
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from repairlens import Feeds, Suite
-from repairlens.cases.compare import new_cases
+from repairlens.cases.compare import case_turnover, new_cases
 from repairlens.cases.findings import GRAINS, Findings
 from repairlens.cases.ledgers import SnapshotLedger, add_typed_copy
 from repairlens.checks import integrity
@@ -15,7 +18,7 @@ from repairlens.period import RUN_DATE
 from repairlens.settings import PREFIX, overriding
 from repairlens.sources.csv_files import read_csv, write_csv
 from repairlens.storage.scratch import stage
-from tests.support import assert_matches_sql, bag, frame
+from tests.support import assert_matches_sql, bag, frame, plan_of, tuples
 
 
 @pytest.fixture
@@ -112,3 +115,15 @@ def test_known_cases_are_subtracted_without_shuffling_their_rows(spark, large, s
     findings, known = (frame(spark, rows * 2, "a string, b string") for rows in (old + new, old))
     assert bag(new_cases(findings, known)) == dict.fromkeys(new, 2)
     assert [rows.count() for rows in shuffled] == [2 * len(new)]
+
+
+def test_a_run_sends_its_cases_to_the_comparison_once(spark):
+    days = [date(2023, 8, day) for day in range(1, 11)]
+    runs = {
+        day: frame(spark, [(None, "late"), *[(at % 2, "late")] * 2], "id int, dh_failure string")
+        for at, day in enumerate(days)
+    }
+    expected = [(days[0], "late", 3, 3, 0), *((day, "late", 3, 2, 2) for day in days[1:])]
+    turnover = case_turnover(runs, ["late"])
+    assert not re.search(r"hashpartitioning\(run_date#\d+, id#", plan_of(turnover))
+    assert sorted(tuples(turnover)) == expected
