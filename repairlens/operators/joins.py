@@ -151,6 +151,14 @@ def with_rare_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ()
     return with_match(sifted(rows, other, keys)[0] if is_large(rows) else rows, other, keys, hot)
 
 
+def without_rare_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
+    """:func:`without_match` for stored rows that seldom have a partner. Most stay in place."""
+    if not is_large(rows):
+        return without_match(rows, other, keys, hot)
+    doubtful, unmatched = sifted(rows, other, keys)
+    return stack([unmatched, without_match(doubtful, other, keys, hot)])
+
+
 def without_usual_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
     """:func:`without_match` for stored rows that mostly have a partner. Only their keys move."""
     if not is_large(rows):

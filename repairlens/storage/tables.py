@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repairlens.operators.frames import conform, empty, input_bytes
-from repairlens.operators.joins import MAX_BROADCAST_BYTES, with_dimension, without_match
+from repairlens.operators.joins import MAX_BROADCAST_BYTES, with_dimension, without_rare_match
 from repairlens.operators.latest import latest_per_key
-from repairlens.operators.skew import hot_keys
+from repairlens.operators.skew import hot_keys, is_large
 from repairlens.storage import versions
 from repairlens.storage.scratch import write_compact
 
@@ -140,10 +140,10 @@ class KeyedTable:
         initial = read_parquet(self.spark, newest, self.schema)
         if not newest:
             return initial
-        if self.is_cheap_to_read():
+        if self.is_cheap_to_read() and not is_large(initial):
             changed_keys = self._changes().select(*self.keys)
             return with_dimension(initial, changed_keys, self.keys, "left_anti")
-        return without_match(initial, self._changes(), self.keys, hot_keys(initial, self.keys))
+        return without_rare_match(initial, self._changes(), self.keys, hot_keys(initial, self.keys))
 
     def is_cheap_to_read(self) -> bool:
         """Whether the changes are few enough to be applied without shuffling the initial rows."""

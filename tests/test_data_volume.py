@@ -17,6 +17,7 @@ from repairlens.operators.frames import input_bytes
 from repairlens.period import RUN_DATE
 from repairlens.settings import PREFIX, overriding
 from repairlens.sources.csv_files import read_csv, write_csv
+from repairlens.storage import tables
 from repairlens.storage.scratch import stage
 from tests.support import assert_matches_sql, bag, frame, plan_of, tuples
 
@@ -127,3 +128,19 @@ def test_a_run_sends_its_cases_to_the_comparison_once(spark):
     turnover = case_turnover(runs, ["late"])
     assert not re.search(r"hashpartitioning\(run_date#\d+, id#", plan_of(turnover))
     assert sorted(tuples(turnover)) == expected
+
+
+@pytest.mark.parametrize(("blocks", "most_shuffled"), [(1, 1_000), (2**18, 110)])
+def test_changes_are_applied_without_shuffling_untouched_rows(
+    spark, tmp_path, large, shuffled, monkeypatch, blocks, most_shuffled
+):
+    monkeypatch.setattr(bloom, "BLOCKS", blocks)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+    changed = [(key, 1) for key in (None, -1, *range(100))]
+    changes = frame(spark, changed, "k int, n int")
+    table = tables.KeyedTable(spark, str(tmp_path), changes.schema, ["k"], ["n"])
+    table.load(frame(spark, [(key,) for key in (None, *range(500))] * 2, "k int"))
+    table.merge(changes)
+    kept = {(key, None): 2 for key in range(100, 500)}
+    assert bag(table.read()) == dict.fromkeys(changed, 1) | kept
+    assert shuffled[0].distinct().count() < most_shuffled
