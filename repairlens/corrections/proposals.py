@@ -10,7 +10,7 @@ from repairlens.audits.steps import step_extents
 from repairlens.checks.standard import check_workorder_format
 from repairlens.functions.keys import clean_serial
 from repairlens.functions.predicates import holds
-from repairlens.operators.joins import lookup, with_match, without_match
+from repairlens.operators.joins import lookup, lookup_rare, with_rare_match, without_usual_match
 from repairlens.operators.ordered import as_of_join
 from repairlens.operators.skew import Keys, hot_keys
 from repairlens.schemas import RECORD_KEY, STEP_KEY, UNIT_KEY
@@ -73,9 +73,9 @@ def proposed_steps(feeds: Feeds) -> DataFrame:
     without a serial or a time gets null.
     """
     entries = feeds.entries.select(*_ENTRY_KEY)
-    stray = without_match(entries, feeds.steps, STEP_KEY, hot_keys(entries, STEP_KEY))
+    stray = without_usual_match(entries, feeds.steps, STEP_KEY, hot_keys(entries, STEP_KEY))
     stray, hot = materialize(stray.distinct()), feeds.hot(feeds.steps, _SERIAL)
-    steps = step_extents(with_match(feeds.steps, stray, _SERIAL, hot))
+    steps = step_extents(with_rare_match(feeds.steps, stray, _SERIAL, hot))
     steps = steps.dropna(subset=[*_SERIAL, "began"]).withColumn("is_open", F.isnull("ended"))
     time, hot = F.col("datetime_script"), [*hot, *hot_keys(stray, _SERIAL)]
     by_end = ["is_open", "ended", "trans_seq"]
@@ -93,7 +93,7 @@ def _accepting(raw: DataFrame, proposals: DataFrame, keys: Keys, column: str) ->
     proposed = f"proposed_{column}"
     rows = raw.withColumn("serial_number", clean_serial(F.col("serial_no")))
     made = proposals.select(*keys, proposed).dropna(subset=proposed)
-    informed = lookup(rows, made, keys, hot_keys(rows, keys))
+    informed = lookup_rare(rows, made, keys, hot_keys(rows, keys))
     return informed.withColumn(column, F.coalesce(proposed, column)).select(*raw.columns)
 
 
@@ -101,7 +101,8 @@ def corrected_tables(feeds: Feeds, bases: Sequence[str] = SAFE_BASES) -> dict[st
     """The shop floor's raw tables with the proposed steps, and the work orders with these bases."""
     raw, accepted = feeds.extracts, proposed_workorders(feeds).where(F.col("basis").isin(*bases))
     workorders, steps = concurrently(
-        feeds.steps.sparkSession, [partial(materialize, accepted), partial(proposed_steps, feeds)]
+        feeds.steps.sparkSession,
+        [partial(materialize, accepted), lambda: materialize(proposed_steps(feeds))],
     )
     corrections = {
         "process_steps": (workorders, _WORKORDER_KEY, "workorder"),

@@ -171,6 +171,14 @@ def without_usual_match(rows: DataFrame, other: DataFrame, keys: Keys, hot: Hot
     return with_rare_match(rows, unmatched, keys, hot)
 
 
+def lookup_rare(rows: DataFrame, table: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
+    """:func:`lookup` for stored rows that seldom have a partner. Most stay in place."""
+    if not is_large(rows):
+        return lookup(rows, table, keys, hot)
+    doubtful, unmatched = sifted(rows, table, keys)
+    return stack([lookup(doubtful, table, keys, hot), unmatched])
+
+
 def lookup_all(rows: DataFrame, table: DataFrame, keys: Keys, hot: Hot = ()) -> DataFrame:
     """The result of :func:`lookup`, for a table in which one key may have very many rows.
 
