@@ -153,9 +153,9 @@ def findings_after_delivery(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the delivered steps, entries and portal records, and run all checks on the result."""
-    folder = output_dir or new_folder(spark, "merged")
-    feeds = with_deliveries(Feeds.read(spark, data_dir), folder, new_folder(spark, "extracts"))
-    return Suite().findings(feeds).combined()
+    folder, scratch = output_dir or new_folder(spark, "merged"), new_folder(spark, "extracts")
+    feeds = with_deliveries(Feeds.read(spark, data_dir), folder, scratch)
+    return Suite().findings(feeds.with_units_stored(f"{scratch}/units")).combined()
 
 
 def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
