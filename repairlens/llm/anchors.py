@@ -96,11 +96,16 @@ def uneven_stretches(
 
 
 def with_shared_stretches(
-    texts: DataFrame, stretches_of: Callable[[pa.Array], Stretches], is_shared: Column, keep: Keep
+    texts: DataFrame,
+    stretches_of: Callable[[pa.Array], Stretches],
+    is_shared: Column,
+    keep: Keep,
+    settled: DataFrame | None = None,
 ) -> DataFrame:
     """The ``text`` and ``doc`` of the rows that may hold repeats, and the ``stretches`` that may.
 
-    ``is_shared`` is an aggregate over the ``doc`` keys of an anchor's stretches.
+    ``is_shared`` is an aggregate over the ``doc`` keys of an anchor's stretches. ``settled`` lists,
+    once each, the ``doc`` keys that need no answer; an anchor that only they have is left out.
     """
 
     def locate(chunk: pa.Array, keys: pa.Array) -> list:
@@ -108,7 +113,12 @@ def with_shared_stretches(
         return [keys.take(owners), *fields]
 
     found = map_chunks(texts, locate, f"doc {KEY_TYPE}, first int, size int, anchor bigint")
-    found = keep(salted(found, "doc"))
+    found = salted(found, "doc")
+    if settled is not None:
+        marks = settled.select("doc", F.lit(True).alias("settled"))
+        found = found.join(marks.hint("merge"), "doc", "left")
+        is_shared = is_shared & F.bool_or(F.isnull("settled"))
+    found = keep(found)
     repeated = keep(summarize(found, ["anchor"], is_shared=is_shared).where("is_shared"))
     shared = join_summary(found, repeated, ["anchor"], "left_semi")
     stretch = F.struct("first", "size", "anchor")

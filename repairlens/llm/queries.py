@@ -98,14 +98,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without any 400-byte string that occurs twice."""
-    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cut.select(
+    """What is left of each document without any 400-byte string that occurs twice.
+
+    A repeated passage of over 50 words often has fewer bytes, and stays. ``has_repeat`` tells
+    whether the document held a repeat of either kind.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs, flag_words=51).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "has_repeat",
     )
 
 

@@ -138,14 +138,27 @@ def _covered(pieces: DataFrame, window: Window, gram: Window, keep: Keep) -> Dat
     return found.groupBy("owner").agg(F.collect_set(span).alias("spans"))
 
 
-def _repeated_spans(texts: DataFrame, window: Window, keep: Keep) -> DataFrame:
-    """Per ``doc``, the ``spans`` of bytes that repeats cover."""
+def _repeated_spans(
+    texts: DataFrame, window: Window, keep: Keep, settled: DataFrame | None = None
+) -> DataFrame:
+    """Per ``doc``, the ``spans`` of bytes that repeats cover.
+
+    The ``settled`` documents serve as matches for the others, but may lack spans of their own.
+    """
     gram, twice = window.first_gram(), F.count("*") > 1
-    suspects = anchors.with_shared_stretches(texts, partial(window.pieces, gram), twice, keep)
+    stretches_of = partial(window.pieces, gram)
+    suspects = anchors.with_shared_stretches(texts, stretches_of, twice, keep, settled)
     pieces = map_chunks(suspects, _cut_documents, _PIECES.format(KEY_TYPE))
     return _covered(pieces, window, gram, keep).withColumnRenamed("owner", "doc")
 
 
+def _repeating(texts: DataFrame, window: Window, known: DataFrame) -> DataFrame:
+    """The ``doc`` keys of all texts with a repeated window, given some ``known`` to have one."""
+    with workspace(texts.sparkSession, "run-index") as keep:
+        others = _repeated_spans(texts, window, keep, known).select("doc")
+        return stored(others.union(known).distinct(), "repeating-documents")
+
+
 def _cut(whole_words: bool, whole_characters: bool, texts: pa.Array, spans: pa.Array) -> list:
     data, offsets = arrays.flat_bytes(texts)
     owners, starts, ends = arrays.merge_spans_by_owner(*arrays.flat_records(spans))
@@ -175,7 +188,11 @@ def _cut(whole_words: bool, whole_characters: bool, texts: pa.Array, spans: pa.A
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 400, whole_characters: bool = False, words: int | None = None
+    docs: DataFrame,
+    window: int = 400,
+    whole_characters: bool = False,
+    words: int | None = None,
+    flag_words: int | None = None,
 ) -> DataFrame:
     """Remove each UTF-8 byte inside ``window`` bytes that also start anywhere else.
 
@@ -187,16 +204,23 @@ def remove_repeated_bytes(
     With ``words``, a repeat of that many words goes too, however few bytes it has. A cut inside a
     word then takes the rest of the word along, if that is at most ``MAX_STUMP_BYTES`` long.
 
+    With ``flag_words``, a repeat of that many words is reported, and no more is cut for it. Adds
+    ``has_repeat``: whether the text holds such a repeat or one that is removed.
+
     Every row gives one row. A null text counts as empty, and a text shorter than the window stays
     whole. Ids play no part, so they may be null, and a repeated row is a copy like any other.
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"A window has 1 to {MAX_WINDOW} bytes")
-    if words is not None and words < 3:
+    if any(count is not None and count < 3 for count in (words, flag_words)):
         raise ValueError("A window has at least 3 words")
     with workspace(docs.sparkSession, "run-index") as keep:
         spans = _repeated_spans(keyed_texts(docs), Window(window, words), keep)
         spans = stored(spans, "repeated-bytes")
     marked = boxed(docs, doc=row_key("doc_id", "text")).join(spans.hint("merge"), "doc", "left")
     cut = computed(partial(_cut, bool(words), whole_characters), ["row.text", "spans"], _RESULT)
-    return unboxed(marked.select("row", cut))
+    if flag_words is None:
+        return unboxed(marked.select("row", cut))
+    repeating = _repeating(keyed_texts(docs), Window(window, flag_words), spans.select("doc"))
+    marked = marked.join(repeating.withColumn("found", F.lit(True)).hint("merge"), "doc", "left")
+    return unboxed(marked.select("row", cut, F.isnotnull("found").alias("has_repeat")))

@@ -87,6 +87,13 @@ def without_repeated_bytes(rows, length):
         yield doc_id, len(data), sum(gone), len(re.findall(b"\1+", gone)), kept
 
 
+def cut_and_flagged(rows, n_bytes, n_words):
+    """The cut by bytes, and whether the text holds a repeat of that many bytes or words."""
+    by_either = without_long_repeats(rows, n_bytes, n_words)
+    for (doc_id, size, *cut), (_, kept) in zip(without_repeated_bytes(rows, n_bytes), by_either):
+        yield doc_id, size, *cut, len(kept) < size
+
+
 def shingles_of(text, length):
     words = tuple(word.encode().lower() for word in words_of(text))
     return set(windows_of(words, length)) or ({words} if words else set())

@@ -104,6 +104,18 @@ def test_a_short_passage_among_many_neighbours_is_split_without_losing_a_match(s
     assert_either_limit_matches(spark, rows, 400, 51)
 
 
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_repeated_words_are_flagged_without_changing_the_cut(spark, is_empty):
+    loops = [(70, "q " * 8), (71, "r " * 9), (72, "s t\n" * 400), (73, " " * 50), (74, "z" * 25)]
+    twice = [(75, "c d e f g h i j"), (None, "k l m n o p u v")] * 2
+    rows = tangled(6, ["a ", "b\n", "é "], 70, 30) + loops + twice + ODD_ROWS
+    rows = [] if is_empty else rows
+    docs = with_clashing_columns(documents(spark, rows), "found", "settled", "has_repeat")
+    cut = remove_repeated_bytes(docs, 24, flag_words=8)
+    columns = "doc_id", "n_bytes", "n_removed", "size(removed)", "kept_bytes", "has_repeat"
+    assert bag(cut.selectExpr(*columns)) == Counter(brute_force.cut_and_flagged(rows, 24, 8))
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.text("ab \né", max_size=60), min_size=1), st.integers(1, 20), st.integers(3, 9))
 def test_each_window_is_in_one_piece_and_equal_windows_meet(texts, n_bytes, n_words):
@@ -145,6 +157,19 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(entries):
     assert index.matching_statistics().tolist() == list(map(longest, range(len(suffixes))))
 
 
+def test_the_query_flags_passages_of_over_fifty_words_that_have_too_few_bytes(spark, tmp_path):
+    too_few, short, quoted, long = (prose(n, count) for n, count in enumerate((50, 51, 51, 100)))
+    assert max(len(short), len(quoted)) + 2 < 400 < len(long)
+    passages = [too_few, too_few, short, short, long, long, quoted]
+    rows = [(n, f"from{n} {passage} {n}to") for n, passage in enumerate(passages)]
+    source = f"{prose('before', 40)} {quoted} {prose('after', 40)}"
+    docs = documents(spark, [*rows, (7, source), (8, source), (9, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    cut = queries.repeated_strings(spark, str(tmp_path)).select("doc_id", "n_removed", "has_repeat")
+    removed = {4: len(long) + 2, 5: len(long) + 2, 7: len(source), 8: len(source)}
+    assert sorted(tuples(cut)) == [(n, removed.get(n, 0), n not in (0, 1, 9)) for n in range(10)]
+
+
 def test_the_queries_equal_brute_force_on_the_sample_data(spark, small_dir):
     rows = tuples(queries.read_table(spark, small_dir, "documents").select("doc_id", "text"))
     assert bag(queries.repeated_passages(spark, small_dir)) == Counter(
@@ -152,6 +177,6 @@ def test_the_queries_equal_brute_force_on_the_sample_data(spark, small_dir):
         for *counts, kept in brute_force.without_repeated_words(rows, 50)
     )
     assert bag(queries.repeated_strings(spark, small_dir)) == Counter(
-        (*counts, hashlib.sha256(kept).hexdigest())
-        for *counts, kept in brute_force.without_repeated_bytes(rows, 400)
+        (*counts, hashlib.sha256(kept).hexdigest(), has_repeat)
+        for *counts, kept, has_repeat in brute_force.cut_and_flagged(rows, 400, 51)
     )
