Sum up each history once for all dates, in backfill_runs

Symptom: Every replayed date read and sampled the whole step, entry, repair and logistics histories again.
Evidence: On 0.09 GB and four dates, the steps were scanned 28 times, the repair history 8 times and the entries 4 times.
Fix: Store the rows that count at any cut-off once, take the standard evidence from them, and sample hot keys once. Custom evidence still reads the whole extracts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2485 -> 2115 s, shuffle 4.98 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 5.07 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9433 -> 7351 s, shuffle 30.40 -> 30.33 GB, spill 2.52 -> 2.28 GB, read 51.72 -> 30.74 GB, longest task 33 -> 37 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 3119 -> 2561 s, shuffle 6.77 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 5.45 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -97,17 +97,24 @@ def lookup_totals(rows: DataFrame, totals: DataFrame, keys: Keys, hot: Hot) -> D
 
 
 def with_flags(
-    rows: DataFrame, totals: DataFrame, keys: Keys, hot: Hot, flags: Mapping[str, Column]
+    rows: DataFrame,
+    totals: DataFrame,
+    keys: Keys,
+    hot: Hot,
+    flags: Mapping[str, Column],
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add whether each of up to four conditions holds for the ``totals`` of the row's key.
 
     Only the distinct keys are joined, and a Bloom filter takes their outcomes back to the rows. A
     key's true outcome is always among the possible ones, so a single possibility is certain. The
     few other rows are joined in full. The rows are scanned three times, so pass stored ones.
+    ``keys_from``, a smaller table that has every key of the rows, saves one of those scans.
     """
     outcomes = range(2 ** len(flags))
     outcome = sum(holds(flag).cast("int") * 2**place for place, flag in enumerate(flags.values()))
-    judged = lookup_totals(totals_by_key(rows, keys, F.lit(True).alias("_seen")), totals, keys, ())
+    seen = totals_by_key(rows if keys_from is None else keys_from, keys, F.lit(True).alias("_seen"))
+    judged = lookup_totals(seen, totals, keys, ())
     digest, possible = F.xxhash64(*keys), F.col(POSSIBLE)
     marked = with_possible_tags(rows, digest, judged.select(digest, outcome), len(outcomes))
     is_certain = F.bit_count(possible) == 1

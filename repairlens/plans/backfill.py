@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from repairlens.cases.compare import case_turnover
 from repairlens.cases.ledgers import SnapshotLedger
+from repairlens.checks.replays import store_digest
 from repairlens.checks.suite import Suite
 from repairlens.session import concurrently
 from repairlens.sources.feeds import Feeds
@@ -23,19 +24,31 @@ def backfill(
 ) -> DataFrame:
     """Store a ledger snapshot for each run date, and count the found, new and cleared cases.
 
-    A replayed run depends on its cut-off alone and not on the run before, so all go at once.
+    A replayed run depends on its cut-off alone and not on the run before, so all go at once. What
+    they have in common is worked out first.
     """
     dates = sorted(set(run_dates))
     if not dates:
         raise ValueError("A backfill needs at least one run date")
-
-    def replay(run_date: date, units: DataFrame) -> DataFrame:
-        past = feeds.as_of(datetime.combine(run_date, cutoff_time)).with_units(units)
-        ledger.save(suite.findings(past), run_date)
+    cutoffs = [datetime.combine(day, cutoff_time) for day in dates]
+
+    def replay(cutoff: datetime) -> DataFrame:
+        past, run_date = feeds.as_of(cutoff).with_units(units), cutoff.date()
+        checks = digest.suite_at(cutoff, suite)
+        for each in checks.checks:
+            past.assume_hot(each.feed(past), hot[each.name])
+        ledger.save(checks.findings(past), run_date)
         return ledger.load(up_to=run_date).combined()
 
-    with temporary_folder(ledger.spark, "backfill-units") as scratch:
+    with temporary_folder(ledger.spark, "backfill-digest") as scratch:
         # Portal units have no time, so they are the same at every cut-off.
-        units = stage(feeds.units, scratch)
-        snapshots = concurrently(ledger.spark, [partial(replay, day, units) for day in dates])
+        units = stage(feeds.units, f"{scratch}/units")
+        # The last run sees every row that an earlier one does, so its hot keys serve them all.
+        last = feeds.as_of(cutoffs[-1]).with_units(units)
+        hot = {
+            each.name: {item.keys: last.hot(each.feed(last), item.keys) for item in each.needs}
+            for each in suite.checks
+        }
+        digest = store_digest(last, cutoffs, scratch)
+        snapshots = concurrently(ledger.spark, [partial(replay, cutoff) for cutoff in cutoffs])
     return case_turnover(dict(zip(dates, snapshots)), suite.labels)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
@@ -97,6 +98,10 @@ class Feeds:
             known.update(hot_keys_of_each(view, present))
         return known[keys]
 
+    def assume_hot(self, view: DataFrame, hot: Mapping[Keys, Hot]) -> None:
+        """Take these as the hot values of some keys in a view, so that it need not be sampled."""
+        self._samples.setdefault(view, {}).update(hot)
+
     @cached_property
     def steps(self) -> DataFrame:
         """The step history with its unit key, one row per raw row."""

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
@@ -11,16 +12,18 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from repairlens.operators import skew
 from repairlens.schemas import TABLES
+from repairlens.settings import overriding
 
 # Without this, a small table ends up in one partition and no boundary between two is ever crossed.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+_FINAL_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "9999"}
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -103,6 +106,32 @@ def every_key_hot(monkeypatch: pytest.MonkeyPatch) -> None:
         monkeypatch.setattr(skew, name, value)
 
 
+def watch_writes(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """A list that receives every frame that is written from now on."""
+    written = []
+
+    def watched(write):
+        def run(writer, *arguments, **options):
+            written.append(writer._df)
+            return write(writer, *arguments, **options)
+
+        return run
+
+    for name in ("csv", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    return written
+
+
+def scans_of(frames: Iterable[DataFrame], place: str) -> int:
+    """How often the frames' plans scan a path that contains ``place``. Reused shuffles are free."""
+    count = 0
+    for rows in frames:
+        with overriding(rows.sparkSession, _FINAL_PLAN):
+            plan = plan_of(rows.select("*"))
+        count += sum(place in paths for paths in re.findall(r"Location: [^\[]*\[(.*?)\]", plan))
+    return count
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action, the plan that ran."""
     with redirect_stdout(io.StringIO()) as output:
