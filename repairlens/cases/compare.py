@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.functions.keys import row_key
-from repairlens.operators.frames import conform, constant_table, record, rows_of, stack
+from repairlens.operators.frames import conform, constant_table, input_bytes, record, rows_of, stack
 from repairlens.operators.joins import without_match, without_usual_match
 from repairlens.operators.skew import Hot, hot_keys, is_large
 from repairlens.schemas import LABEL
@@ -53,6 +53,9 @@ def new_cases(
     """
     cases = findings.drop(*ignore)
     case = cases.columns
+    if not input_bytes(known):
+        # Spark leaves out a join with an empty table, so there is nothing to salt.
+        hot = ()
     if hot is None and is_large(findings) and is_large(known):
         key = F.unhex(F.substring(row_key(case), 1, 2 * _CASE_KEY_BYTES)).alias("_case")
         keyed, known_keys = findings.select("*", key), conform(known, cases.schema).select(key)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.checks.framework import evidence
+from repairlens.functions.predicates import holds
 from repairlens.history.lookups import first_milestones, latest_events
 from repairlens.operators.joins import sifted, totals_by_key
+from repairlens.operators.skew import is_large
 from repairlens.schemas import RECORD_KEY, STEP_KEY, UNIT_KEY
 from repairlens.sources.feeds import Feeds
 
@@ -41,7 +43,12 @@ def closed_units(feeds: Feeds) -> DataFrame:
     """``is_closed`` for every unit with a portal record whose repair is closed."""
     is_closed = F.col("current_repair_status") == feeds.rules.repair_closed
     closed_records = repair_statuses.build(feeds).where(is_closed)
-    return _flagged_units(feeds.distinct_units.join(closed_records, "rma_dim_id"), "is_closed")
+    if not is_large(feeds.steps):
+        return _flagged_units(feeds.distinct_units.join(closed_records, "rma_dim_id"), "is_closed")
+    # An inner join would filter both scans, so that other evidence could not share their shuffles.
+    units = feeds.distinct_units.withColumn("in_scope", F.lit(True))
+    records = units.join(closed_records, "rma_dim_id", "full")
+    return _flagged_units(records.where(holds(F.col("in_scope") & is_closed)), "is_closed")
 
 
 @evidence(RECORD_KEY)

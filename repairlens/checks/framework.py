@@ -133,7 +133,8 @@ def _failing(rows: DataFrame, checks: Sequence[Check], rules: Rules) -> DataFram
         # As a plain filter, the condition can be pushed below the joins.
         return rows.where(checks[0].fails(rules)).withColumn(LABEL, F.lit(checks[0].label))
     labels = F.array(*[F.when(each.fails(rules), each.label) for each in checks])
-    judged = rows.withColumn(LABEL, labels).withColumn(LABEL, F.explode(LABEL))
+    # Ahead of a plain ``explode``, Spark would judge each row twice to rule out an empty array.
+    judged = rows.withColumn(LABEL, labels).withColumn(LABEL, F.explode_outer(LABEL))
     return judged.where(F.isnotnull(LABEL))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POSSIBLE = "_possible"
+# Must be a power of two.
 BLOCKS = 2**18
 MAX_TAGS = 16
 
@@ -33,7 +34,8 @@ def with_possible_tags(
     """
     if tag_count > MAX_TAGS:
         raise ValueError(f"A filter tells at most {MAX_TAGS} tags apart")
-    block, offsets = F.pmod("_digest", F.lit(BLOCKS)), _offsets(tag_count)
+    # Spark takes ``pmod`` for nullable, and would compute each member's key twice to test for that.
+    block, offsets = F.col("_digest").bitwiseAND(BLOCKS - 1), _offsets(tag_count)
     one, tag = F.lit(1).cast("long"), F.col("_tag")
     lanes = [
         F.bit_or(F.call_function("shiftleft", one, offset + tag)).alias(lane)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repairlens.cases.compare import case_turnover, new_cases
-from repairlens.cases.findings import Findings
+from repairlens.cases.findings import GRAINS, Findings
 from repairlens.cases.ledgers import DatedLedger, SnapshotLedger, add_typed_copy, write_findings
 from repairlens.checks.integrity import has_critical_error
 from repairlens.checks.suite import Suite
@@ -24,7 +24,7 @@ from repairlens.sources.csv_files import CsvOptions
 from repairlens.sources.extracts import STEP_TABLES, is_parquet
 from repairlens.sources.feeds import Feeds
 from repairlens.storage import versions
-from repairlens.storage.scratch import stage, temporary_folder
+from repairlens.storage.scratch import stage, stage_together, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,11 @@ def ready_for_checks(
     return feeds.replacing(**dict(zip(EXTRACTS, tables))).with_units_stored(f"{scratch}/units")
 
 
+def _staged_findings(feeds: Feeds, suite: Suite, folder: str) -> Findings:
+    """Run all checks in one job, so that the evidence which both grains need is built once."""
+    return Findings(*stage_together(dict(zip(GRAINS, suite.findings(feeds))), folder))
+
+
 def _count(findings: Findings, suite: Suite) -> dict[str, int]:
     found = dict(findings.combined().groupBy(LABEL).count().collect())
     return {check.name: found.get(check.label, 0) for check in suite.checks}
@@ -139,11 +144,10 @@ def run_daily(
             feeds = with_deliveries(feeds, merged_dir, f"{scratch}/merged")
             costly = [name for name in costly if name not in DELIVERED_FEEDS]
         feeds = ready_for_checks(spark, feeds, costly, scratch)
-        steps, rmas, critical_error, known = concurrently(
+        findings, critical_error, known = concurrently(
             spark,
             [
-                lambda: stage(suite.step_findings(feeds), f"{scratch}/findings/steps"),
-                lambda: stage(suite.rma_findings(feeds), f"{scratch}/findings/rmas"),
+                lambda: _staged_findings(feeds, suite, f"{scratch}/findings"),
                 lambda: has_critical_error(feeds),
                 lambda: _known_before(spark, output_dir, run_date, growing_ledger),
             ],
@@ -152,7 +156,6 @@ def run_daily(
             log.warning("Critical error: some steps share a serial, trans_seq and sn_attr_code")
         progress("Ran the checks")
 
-        findings = Findings(steps, rmas)
         unknown = Findings(*map(new_cases, findings, known))
         with (
             ledger.next_snapshot(run_date) as ledger_path,

@@ -5,11 +5,14 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from repairlens.operators.frames import stack
+from repairlens.settings import overriding
 from repairlens.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,12 +59,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def write_compact(rows: DataFrame, path: str) -> None:
+def write_compact(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new Parquet table with delta encodings, which suit ids and times, and Zstandard."""
-    rows.write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
+    writer = rows.write.partitionBy(*partition_by).option("parquet.writer.version", "v2")
+    writer.parquet(path, compression="zstd")
 
 
 def stage(rows: DataFrame, path: str) -> DataFrame:
     """Compute rows once, now, into a Parquet table that later scans can prune and filter."""
     write_compact(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_together(tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
+    """:func:`stage` tables under their names, in one job that runs their common shuffles once.
+
+    Columns of the same name must have the same type.
+    """
+    tagged = stack(rows.withColumn("staged_as", F.lit(name)) for name, rows in tables.items())
+    spark = tagged.sparkSession
+    # Without enough writers for all tables, every task would sort its rows by table first.
+    with overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
+        write_compact(tagged, folder, ["staged_as"])
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        written, path = f"{folder}/staged_as={name}", f"{folder}/{name}"
+        if not files.exists(spark, written):
+            return stage(rows.limit(0), path)
+        files.move(spark, written, path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return [stored(name, rows) for name, rows in tables.items()]
