@@ -6,12 +6,10 @@ A dated ledger holds everything ever found, each case with the date on which it
 
 import logging
 from collections.abc import Callable
-from contextlib import AbstractContextManager, suppress
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +18,7 @@ from repairlens.cases.compare import new_cases
 from repairlens.cases.findings import GRAINS, Findings
 from repairlens.functions.keys import clean_serial
 from repairlens.functions.predicates import differs
-from repairlens.operators.frames import conform, empty
+from repairlens.operators.frames import conform, empty, input_bytes
 from repairlens.operators.joins import narrowed_to
 from repairlens.schemas import DATED_CASE
 from repairlens.sources.csv_files import read_csv, write_csv
@@ -58,8 +56,7 @@ def add_typed_copy(findings: Findings, staged: str, path: str) -> None:
     ``staged`` is the run's own scratch folder with the findings by grain. It becomes the copy if
     the file system can move it there, so the findings must not be read afterwards.
     """
-    with suppress(OSError, IllegalArgumentException, Py4JJavaError):
-        files.move(findings.steps.sparkSession, staged, f"{path}/{_TYPED_COPY}")
+    if files.try_move(findings.steps.sparkSession, staged, f"{path}/{_TYPED_COPY}"):
         return
     for grain, rows in zip(GRAINS, findings):
         write_compact(conform(rows, GRAINS[grain]), f"{path}/{_TYPED_COPY}/{grain}")
@@ -137,13 +134,23 @@ class DatedLedger:
         by_day = versions.complete(self.spark, f"{self.folder}/[0-9]*")
         return self._additions().read().union(read_parquet(self.spark, by_day, DATED_CASE))
 
-    def append(self, findings: DataFrame, run_date: date, steps: DataFrame | None = None) -> bool:
+    def append(
+        self,
+        findings: DataFrame,
+        run_date: date,
+        steps: DataFrame | None = None,
+        *,
+        since: date | None = None,
+    ) -> bool:
         """Add the findings that the ledger does not hold, and say whether there were any.
 
         Cases already added under this date count as held, so repeating a call adds nothing. If the
-        findings come from a few ``steps``, pass those, and only their cases are compared.
+        findings come from a few ``steps``, pass those, and only their cases are compared. If they
+        are known to equal no undated case and none before a day, pass that day as ``since``.
         """
         batch, known = conform(stamped(findings, run_date), DATED_CASE, "The batch"), self.load()
+        if since is not None:
+            known = known.where(F.col("file_date") >= F.lit(since))
         if steps is not None:
             known = narrowed_to(known, steps, ["step_id"])
         if not (any_added := self._add_unknown(batch, known, ignore=["file_date"])):
@@ -159,9 +166,10 @@ class DatedLedger:
 
     def _add_unknown(self, batch: DataFrame, known: DataFrame, ignore: list[str]) -> bool:
         with temporary_folder(self.spark, "ledger-batch") as scratch:
-            # Once stored, the batch is cheap to sample for much repeated cases.
-            batch = stage(batch, f"{scratch}/batch")
+            if input_bytes(known):
+                # Once stored, the batch is cheap to sample for much repeated cases.
+                batch = stage(batch, f"{scratch}/batch")
             unknown = stage(new_cases(batch, known, ignore), f"{scratch}/unknown")
             if any_added := not unknown.isEmpty():
-                self._additions().append(unknown, self._additions().next_id())
+                self._additions().append(unknown, self._additions().next_id(), f"{scratch}/unknown")
         return any_added

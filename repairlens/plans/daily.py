@@ -173,6 +173,8 @@ def run_daily(
             )
             add_typed_copy(findings, f"{scratch}/findings", ledger_path)
         if growing_ledger:
-            dated_ledger_of(spark, output_dir).append(output.new_cases().steps, run_date)
+            # These have just been compared with the cases of all earlier dates.
+            added = output.new_cases().steps
+            dated_ledger_of(spark, output_dir).append(added, run_date, since=run_date)
     progress("Published the reports, the new cases and the ledgers")
     return RunResult(output, critical_error, finding_counts)

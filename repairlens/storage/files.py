@@ -1,6 +1,8 @@
 """File operations on any file system that Spark can reach."""
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 
@@ -68,3 +70,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
     if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def try_move(spark: SparkSession, source: str, target: str) -> bool:
+    """:func:`move` a folder if the file system can, and say whether it did."""
+    try:
+        move(spark, source, target)
+    except (OSError, IllegalArgumentException, Py4JJavaError):
+        return False
+    return True

@@ -12,7 +12,7 @@ from repairlens.operators.frames import conform, empty, input_bytes
 from repairlens.operators.joins import MAX_BROADCAST_BYTES, with_dimension, without_rare_match
 from repairlens.operators.latest import latest_per_key
 from repairlens.operators.skew import hot_keys, is_large
-from repairlens.storage import versions
+from repairlens.storage import files, versions
 from repairlens.storage.scratch import write_compact
 
 _FOLDED = "-folded"
@@ -38,14 +38,19 @@ class BatchTable:
     order: Sequence[str] = ()
     fan_in: int = 8
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, in place of any earlier attempt. Those before it can no longer change."""
+    def append(self, rows: DataFrame, batch_id: int, staged: str | None = None) -> None:
+        """Store a batch, in place of any earlier attempt. Those before it can no longer change.
+
+        ``staged`` is the run's own scratch folder with the rows, in the table's types. It becomes
+        the batch if the file system can move it there, so the rows must not be read afterwards.
+        """
         size = self.fan_in
         while batch_id and batch_id % size == 0:
             self._merge(batch_id - size, size)
             size *= self.fan_in
         with versions.publish(self.spark, self._place(batch_id, 1)) as path:
-            write_compact(conform(rows, self.schema), path)
+            if not (staged and files.try_move(self.spark, staged, path)):
+                write_compact(conform(rows, self.schema), path)
 
     def next_id(self) -> int:
         """The number of batches, found by bisection and without listing them."""

@@ -19,7 +19,7 @@ from repairlens.cases.ledgers import DatedLedger, SnapshotLedger, read_cases
 from repairlens.schemas import RMA_FINDING, STEP_FINDING
 from repairlens.settings import overriding
 from repairlens.storage import versions
-from tests.support import bag, frame, tuples, values
+from tests.support import bag, frame, tuples, values, watch_writes
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2023, 8, day) for day in (21, 22, 23))
 
@@ -134,6 +134,26 @@ def test_a_dated_ledger_keeps_each_cases_first_date(spark, cases, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("is_movable", "writes"), [(True, 1), (False, 2)])
+def test_a_first_batch_is_moved_into_the_ledger_or_else_copied(
+    spark, cases, tmp_path, monkeypatch, is_movable, writes
+):
+    def refuse(*_):
+        raise OSError("Another file system")
+
+    if not is_movable:
+        monkeypatch.setattr("repairlens.storage.files.move", refuse)
+    ledger = DatedLedger(spark, str(tmp_path))
+    assert not ledger.append(cases(), MONDAY)
+    assert not list(tmp_path.iterdir())
+
+    batch = cases(step_case(1), step_case(1), step_case(2, status=None))
+    written = watch_writes(monkeypatch)
+    assert ledger.append(batch, MONDAY)
+    assert len(written) == writes
+    assert bag(ledger.load().drop("file_date")) == bag(batch)
+
+
 def test_an_empty_or_repeated_batch_writes_nothing(spark, cases, tmp_path):
     ledger = DatedLedger(spark, str(tmp_path))
     ledger.append(cases(step_case(1)).withColumn("file_date", F.lit(MONDAY)), MONDAY)
